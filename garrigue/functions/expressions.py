@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 def literal(value: str | float) -> str:
     """A string or a double as a SQL literal that reads back exactly."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An escaped brace keeps Spark from substituting a variable for ${...}.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     return f"({float(value)!r}D)"
 
 

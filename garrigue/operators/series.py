@@ -57,17 +57,17 @@ class Feature:
 
 def position(name: str, start: int = 0) -> Feature:
     """Each row's number in its series."""
-    return Feature({name: f"_{name} + {start - 1}"}, [Tally(f"_{name}", "1")])
+    return Feature({name: f"_for_{name} + {start - 1}"}, [Tally(f"_for_{name}", "1")])
 
 
 def running_total(name: str, amount: str) -> Feature:
     """The sum of a never-null ``amount`` up to and including each row."""
-    return Feature({name: f"_{name}"}, [Tally(f"_{name}", amount)])
+    return Feature({name: f"_for_{name}"}, [Tally(f"_for_{name}", amount)])
 
 
 def series_total(name: str, amount: str) -> Feature:
     """The sum of a never-null ``amount`` over each row's whole series."""
-    return Feature({name: f"_{name}_total"}, [Tally(f"_{name}", amount)])
+    return Feature({name: f"_for_{name}_total"}, [Tally(f"_for_{name}", amount)])
 
 
 def streak(name: str, condition: str) -> Feature:
@@ -75,13 +75,13 @@ def streak(name: str, condition: str) -> Feature:
 
     A row on which the condition is null shows null and leaves the streak as it was.
     """
-    tally = Tally(f"_{name}", f"if({condition}, 1, 0)", f"NOT ({condition})")
-    return Feature({name: f"if(({condition}) IS NULL, NULL, int(_{name}))"}, [tally])
+    tally = Tally(f"_for_{name}", f"if({condition}, 1, 0)", f"NOT ({condition})")
+    return Feature({name: f"if(({condition}) IS NULL, NULL, int(_for_{name}))"}, [tally])
 
 
 def rows_between_events(name: str, event: str) -> Feature:
     """The rows since the last event: null before the first event, and from the last one on."""
-    since, events = f"_{name}", f"_{name}_events"
+    since, events = f"_for_{name}", f"_for_{name}_events"
     return Feature(
         {name: f"if({events} > 0 AND {events} < {events}_total, int({since}), NULL)"},
         [Tally(since, "1", event), Tally(events, f"if({event}, 1, 0)")],

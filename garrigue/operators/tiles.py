@@ -183,7 +183,7 @@ class Tiles:
             tile = F.expr(f"part.{'part_no' if level else 'place.place_no'} DIV {TILE_PARTS} _tile")
             rows = rows.selectExpr("* EXCEPT (_part)", "_part.part_no AS _tile")
             tiles = parts.groupBy(*self._by, tile).agg(content)
-            return balanced_join(rows, tiles, [*self._by, "_tile"], "inner")
+            return balanced_join(rows, tiles, [*self._by, "_tile"], "inner").drop("_tile")
         if self._by:
             return balanced_join(rows, parts.groupBy(*self._by).agg(content), self._by, "inner")
         return rows.withColumn("_parts", parts.agg(content).scalar())

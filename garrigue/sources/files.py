@@ -13,6 +13,7 @@ class Location:
     """A path, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -55,18 +56,23 @@ class Location:
 class Document:
     """A small JSON value, such as a model or a report, kept as numbered files in a folder.
 
-    Saving adds the next number, and the highest number is the current value.
+    Saving adds the next number, and the highest number is the current value. Saving after a load
+    fails if another run has saved in between, since it would undo that run's change.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
+        self._seen: int | None = None
 
     def load(self) -> Any | None:
         """The current value, or None if none was ever saved."""
-        name = self._folder.last_name("[0-9]*.json")
-        return json.loads(self._folder.read_text(name)) if name else None
+        self._seen = self._last_number()
+        return json.loads(self._folder.read_text(f"{self._seen:010d}.json")) if self._seen else None
 
     def save(self, value: Any) -> None:
-        name = self._folder.last_name("[0-9]*.json")
-        number = int(name.removesuffix(".json")) + 1 if name else 1
+        number = 1 + (self._last_number() if self._seen is None else self._seen)
         self._folder.create_text(f"{number:010d}.json", json.dumps(value, default=str))
+        self._seen = number
+
+    def _last_number(self) -> int:
+        return int((self._folder.last_name("[0-9]*.json") or "0").removesuffix(".json"))

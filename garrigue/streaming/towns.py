@@ -18,7 +18,7 @@ from garrigue.session import materialize
 from garrigue.sources.output import JobOutput, Partition, Table
 from garrigue.streaming.runner import Pace, read_stream, run_stream
 from garrigue.survival.baseline import PROBABILITIES
-from garrigue.survival.model import saved_model
+from garrigue.survival.model import RiskModel, saved_model
 
 _PLACE = f"struct({', '.join(DAY_ORDER)})"
 
@@ -86,9 +86,10 @@ def stream_risk_scoring(
     it, so that all its scores are comparable. Its state is one row per town.
     """
     out = JobOutput(spark, out_dir, "stream_risk_scoring")
-    model = saved_model(
-        out.document("model"), lambda: read_weather_model(spark, data_dir, out.out_dir), "frozen"
-    )
+    own_copy = out.document("model")
+    model = RiskModel.load(own_copy)
+    if model is None:
+        model = saved_model(own_copy, lambda: read_weather_model(spark, data_dir, out.out_dir))
     days = read_stream(spark, data_dir, "town_days", pace, [*TOWN_ROW, *WEATHER_FEATURES])
     current = last_row(
         model.score(days.where("ville IS NOT NULL")),

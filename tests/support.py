@@ -4,13 +4,17 @@ import json
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from garrigue.sources.files import Location
+from garrigue.sources.output import JobOutput
 from garrigue.sources.tables import SCHEMAS
 from garrigue.statements import statement
 
@@ -99,6 +103,27 @@ def _in_order(table, exact, inexact):
     return rows.loc[keys.sort_values(exact + inexact).index].reset_index(drop=True)
 
 
+def report_of(spark, out_dir, job):
+    return JobOutput(spark, out_dir, job).document("report").load()
+
+
+@contextmanager
+def stopped_before_publishing(table, nth=1):
+    """Make a run die after it has written a table's files for the nth time, but not its note."""
+    create_text, attempts = Location.create_text, []
+
+    def create_or_die(folder, name, text):
+        if f"/{table}/" in folder.path:
+            attempts.append(name)
+            if len(attempts) == nth:
+                raise OSError("stopped by the test")
+        create_text(folder, name, text)
+
+    with patch.object(Location, "create_text", create_or_die):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 @contextmanager
 def setting(spark, name, value):
     before = spark.conf.get(name, None)
