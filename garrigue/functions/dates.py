@@ -20,6 +20,12 @@ def date_from_parts(year: str, month: str, day: str) -> str:
     return f"if({year} BETWEEN 1 AND 9999, try_cast({dashed} AS date), NULL)"
 
 
+def day_first_date(text: str) -> str:
+    """The date with which the text starts, as ``yyyy-MM-dd`` or ``dd/MM/yyyy``; else null."""
+    reordered = rf"regexp_replace({text}, r'\A(\d\d?)/(\d\d?)/(\d{{4}})', '$3-$2-$1')"
+    return f"try_cast({reordered} AS date)"
+
+
 def alert_time(text: str) -> str:
     """The zoneless time written ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy HH:mm``, else null."""
     day = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"

@@ -22,6 +22,11 @@ def literals(values: Iterable[str | float]) -> str:
     return ", ".join(map(literal, values))
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_known(columns: Iterable[str]) -> str:
     """True where none of the columns is null."""
     return "(" + (" AND ".join(f"{column} IS NOT NULL" for column in columns) or "true") + ")"
@@ -32,6 +37,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def computed_once(df: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column through a generator, so that later filters do not work it out again."""
+    return df.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
 def with_exprs(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: add the named columns or replace them in place."""
     return df.withColumns({name: F.expr(text) for name, text in columns.items()}) if columns else df

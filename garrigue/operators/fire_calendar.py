@@ -12,6 +12,8 @@ from garrigue.columns import TOWN
 from garrigue.functions.expressions import all_known, exprs, with_exprs
 from garrigue.operators.skew import balanced_join
 
+_MONTH = "12 * year(obs_date) + month(obs_date) - 1 AS _month"
+
 # Bit d of _fire_days says that the town burnt on day d of the month. Once the days gone by are
 # shifted out, the zeros below the lowest remaining bit are the days left to wait.
 _FIRES_TO_COME = "shiftright(_fire_days, day(obs_date))"
@@ -36,7 +38,7 @@ FIRE_TOTALS = ("annee", "mois", "fires_in_year", "fires_in_month")
 SURVIVAL_TARGETS = ("has_event", "duration", "observed_days")
 
 
-def with_fire_calendar(days: DataFrame, *facts: str) -> DataFrame:
+def with_fire_calendar(days: DataFrame, *facts: str, source: DataFrame | None = None) -> DataFrame:
     """Add the named ``FACTS`` to rows that have ``dep``, ``ville``, ``obs_date`` and ``feux``.
 
     * ``next_fire_date``, ``countdown``: the town's first fire on or after the day, and the calendar
@@ -46,10 +48,11 @@ def with_fire_calendar(days: DataFrame, *facts: str) -> DataFrame:
     * ``fires_in_year``, ``fires_in_month``: the town's fire rows in the row's ``annee`` and
       ``mois``, later ones included.
 
-    Rows without a town see no fire and have no totals.
+    Rows without a town see no fire and have no totals. The calendar is read from ``source``, if
+    that has the same rows and is cheaper to read again than ``days``.
     """
-    rows = with_exprs(days, {"_month": "12 * year(obs_date) + month(obs_date) - 1"})
-    rows = balanced_join(rows, _town_months(rows), [*TOWN, "_month"])
+    months = _town_months((source or days).selectExpr("*", _MONTH))
+    rows = balanced_join(days.selectExpr("*", _MONTH), months, [*TOWN, "_month"])
     kept = [name for name in days.columns if name not in facts]
     added = [f"{FACTS[name]} AS {name}" for name in facts]
     return with_exprs(rows, {"_countdown": _COUNTDOWN}).selectExpr(*kept, *added)

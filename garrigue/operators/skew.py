@@ -13,7 +13,7 @@ from garrigue.session import materialize, shuffle_partitions
 
 # The session setting, and its default, for the number of rows up to which a key is never split.
 HOT_KEY_ROWS_SETTING = "spark.garrigue.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,13 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(f"{key_hash(keys)} IN ({', '.join(map(str, hot))})", sum(hot.values()))
 
 
+def hot_key_salt(df: DataFrame, keys: Sequence[str]) -> str:
+    """An expression that scatters the rows of hot keys over all tasks, and is 0 on other rows."""
+    hot = find_hot_keys(df, keys)
+    scattered = f"pmod(xxhash64(*), {2 * shuffle_partitions(df.sparkSession)})"
+    return f"if({hot.condition}, {scattered}, 0)" if hot else "0"
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -84,7 +91,9 @@ def _salted_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     one, every = f"int(pmod(xxhash64(_row), {side}))", f"explode(sequence(0, {side - 1}))"
     lines = left.selectExpr("* EXCEPT (_row)", f"{one} AS _line", f"{every} AS _column")
     columns = right.selectExpr("* EXCEPT (_row)", f"{one} AS _column", f"{every} AS _line")
-    return lines.join(columns, [*keys, "_line", "_column"]).drop("_line", "_column")
+    # Few rows can make very many pairs, so the number of tasks must not follow the input's size.
+    cell = [*keys, "_line", "_column"]
+    return lines.repartition(side**2, *cell).join(columns, cell).drop("_line", "_column")
 
 
 def _unpaired(left: DataFrame, right: DataFrame, keys: list[str]) -> list[DataFrame]:

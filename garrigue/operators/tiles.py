@@ -21,7 +21,7 @@ from garrigue.functions.ellipsoid import CURVATURE_RATIO, geodesic_km
 from garrigue.functions.expressions import exprs, literal, with_exprs
 from garrigue.functions.sphere import chord, great_circle_km, unit_vector, z_order
 from garrigue.operators.series import position, with_series_features
-from garrigue.operators.skew import balanced_join
+from garrigue.operators.skew import balanced_join, key_hash
 from garrigue.session import materialize, shuffle_partitions
 
 # The most parts in a tile, and in a group's top tile. These bound every array built here.
@@ -172,20 +172,25 @@ class Tiles:
 
     def _start(self, positions: DataFrame) -> DataFrame:
         # A position is a few bytes but much arithmetic, so tasks must not be merged by size.
-        dealt = positions.repartition(shuffle_partitions(positions.sparkSession), *positions.columns)
+        tasks = shuffle_partitions(positions.sparkSession)
+        dealt = positions.repartition(tasks, F.expr(key_hash(positions.columns)))
         vector = {f"_{axis}": text for axis, text in unit_vector(*COORDINATES).items()}
         return with_exprs(dealt, vector)
 
     def _open(self, rows: DataFrame, level: int) -> DataFrame:
-        """Give each row, as ``_parts``, the content of the tile that it has come to."""
+        """Give each row, as ``_parts``, the content of the tile that it has come to.
+
+        In an inner join Spark might broadcast the positions, and leave the search to the one task
+        that holds the top tile. A left join rules that out.
+        """
         parts, content = self._parts(level), F.expr("collect_list(part) AS _parts")
         if level < self.top_level:
             tile = F.expr(f"part.{'part_no' if level else 'place.place_no'} DIV {TILE_PARTS} _tile")
             rows = rows.selectExpr("* EXCEPT (_part)", "_part.part_no AS _tile")
             tiles = parts.groupBy(*self._by, tile).agg(content)
-            return balanced_join(rows, tiles, [*self._by, "_tile"], "inner").drop("_tile")
+            return balanced_join(rows, tiles, [*self._by, "_tile"]).drop("_tile")
         if self._by:
-            return balanced_join(rows, parts.groupBy(*self._by).agg(content), self._by, "inner")
+            return balanced_join(rows, parts.groupBy(*self._by).agg(content), self._by)
         return rows.withColumn("_parts", parts.agg(content).scalar())
 
     def _parts(self, level: int) -> DataFrame:

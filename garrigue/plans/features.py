@@ -57,6 +57,24 @@ def days_to_next_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fire_calendar(days, "next_fire_date", "countdown", "fire_ahead").drop("feux")
 
 
+def fire_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per department and year how many town days are fire days, and how many await a fire.
+
+    The share that awaits one falls towards the end of the data, which a model may mistake for a
+    falling risk.
+    """
+    days = with_fire_calendar(read_town_days(spark, data_dir, "feux"), "annee", "fire_ahead")
+    return days.groupBy("dep", "annee").agg(
+        *exprs(
+            "count(*) AS n_rows",
+            "sum(feux) AS fire_rows",
+            "sum(fire_ahead) AS fire_ahead_rows",
+            "avg(feux) AS fire_share",
+            "avg(fire_ahead) AS fire_ahead_share",
+        )
+    )
+
+
 def town_fire_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each town day the town's number of fires in that whole year and month."""
     return with_fire_calendar(read_town_days(spark, data_dir, "feux"), *FIRE_TOTALS).drop("feux")

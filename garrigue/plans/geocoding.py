@@ -28,11 +28,15 @@ def unplaced_towns(days: DataFrame) -> DataFrame:
     return days.where("ville IS NOT NULL").groupBy(*TOWN).agg(*counts).where("rows_missing > 0")
 
 
+def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "geocoder_replies", spread=True)
+
+
 def read_supplement(spark: SparkSession, data_dir: str) -> DataFrame:
     """One geocoded position per town; empty as long as the geocoder has never been asked."""
     if not has_table(spark, data_dir, "geocoder_replies"):
         return spark.createDataFrame([], declared_schema("town_days", [*TOWN, *COORDINATES]))
-    return materialize(town_supplement(read_table(spark, data_dir, "geocoder_replies")))
+    return materialize(town_supplement(_read_replies(spark, data_dir)))
 
 
 def with_supplement(days: DataFrame, supplement: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def geocoder_supplement_build(
     Stores ``supplement`` as CSV per department, and counts replies that are broken or have no hit.
     """
     out = JobOutput(spark, out_dir, "geocoder_supplement_build")
-    replies = read_table(spark, data_dir, "geocoder_replies")
+    replies = _read_replies(spark, data_dir)
     hits = materialize(commune_hits(replies))
     out.report(
         hits=out.csv("supplement", ["dep"], separator=",").write(hits),
@@ -90,7 +94,7 @@ def geocode_resume(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             start = spark.createDataFrame([], declared_schema("town_coords"))
         stored.write(start.selectExpr("*", "'kept' AS outcome"))
 
-    replies = with_features(read_table(spark, data_dir, "geocoder_replies"))
+    replies = with_features(_read_replies(spark, data_dir))
     replies = with_exprs(replies, feature_position("get(features, 0)"))
     answers = last_row(replies, ["ville"], ["-reply_id"], COORDINATES).selectExpr(
         "ville",

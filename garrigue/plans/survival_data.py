@@ -49,8 +49,9 @@ def feature_table(days: DataFrame) -> DataFrame:
     averaged = [name for name in AVERAGED_MEASURES if name in days.columns]
     needing = {"rr": DRY_DAYS, "tx": HOT_DAYS, "etpgrille": ETP_7}
     drought = [feature for measure, feature in needing.items() if measure in days.columns]
-    dated = with_fire_calendar(days.where("ville IS NOT NULL"), *SURVIVAL_TARGETS, *FIRE_TOTALS)
-    rows = with_town_features(dated, [centred_means(averaged, AVERAGE_WIDTHS), *drought, COUNTER])
+    named = days.where("ville IS NOT NULL")
+    rows = with_town_features(named, [centred_means(averaged, AVERAGE_WIDTHS), *drought, COUNTER])
+    rows = with_fire_calendar(rows, *SURVIVAL_TARGETS, *FIRE_TOTALS, source=named)
     return rows.selectExpr(*TOWN_ROW, *COORDINATES, *SURVIVAL_TARGETS, *features_in(rows))
 
 

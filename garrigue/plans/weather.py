@@ -17,7 +17,7 @@ from garrigue.columns import (
     UNUSED_MEASURES,
 )
 from garrigue.functions.dates import compact_date
-from garrigue.functions.expressions import literal, with_exprs
+from garrigue.functions.expressions import all_known, computed_once, literal, with_exprs
 from garrigue.functions.text import plain_decimal, station_commune, station_id, title_case
 from garrigue.operators.rows import last_row, value_counts
 from garrigue.operators.series import centred_means, with_series_features
@@ -43,21 +43,19 @@ _FAULT = (
 
 
 def read_raw_readings(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES, spread: bool = True
 ) -> DataFrame:
     """The archive's rows, as text, with the given measures."""
-    columns = [*_RAW_KEY, *measures]
-    return read_table(spark, data_dir, "station_days", columns, spread=measures == MEASURES)
+    return read_table(spark, data_dir, "station_days", [*_RAW_KEY, *measures], spread=spread)
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
     """The rows with a station id and a real date, with ``obs_date`` and numeric measures."""
-    typed = {
-        "poste": f"{station_id('poste')} AS poste",
-        "date_txt": f"{compact_date('date_txt')} AS obs_date",
-        **{name: f"{plain_decimal(name)} AS {name}" for name in MEASURES},
-    }
-    return raw.where(f"{_FAULT} IS NULL").selectExpr(*(typed.get(name, name) for name in raw.columns))
+    key = f"struct({station_id('poste')} AS poste, {compact_date('date_txt')} AS obs_date)"
+    key_parts = {"poste": "_key.poste", "date_txt": "_key.obs_date"}
+    valid = computed_once(raw, "_key", key).where(all_known(key_parts.values()))
+    typed = key_parts | {name: f"{plain_decimal(name)} AS {name}" for name in MEASURES}
+    return valid.selectExpr(*(typed.get(name, name) for name in raw.columns))
 
 
 def invalid_readings(raw: DataFrame) -> DataFrame:

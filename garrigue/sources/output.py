@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garrigue.functions.expressions import exprs
+from garrigue.functions.expressions import exprs, quoted
+from garrigue.operators.skew import hot_key_salt
 from garrigue.session import shared_folder
 from garrigue.sources.files import Document
 
@@ -98,7 +99,7 @@ class Table:
             listed = F.from_json(F.lit(json.dumps(live)), "array<array<string>>")
             own = F.expr(f"array_prepend({self._partition()}, version)")
             rows = rows.where(F.array_contains(listed, own))
-        return rows.selectExpr(*("`" + name.replace("`", "``") + "`" for name in schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def write(self, rows: DataFrame, stamp: str | int | None = None) -> int:
         """Make ``rows`` the whole table."""
@@ -118,25 +119,36 @@ class Table:
             return self._state["written"]
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if self._by:
-            # Few files per partition, while a very large partition is still split among tasks.
-            rows = rows.hint("rebalance", *self._by)
+            rows = self._gathered(rows)
         seen = Observation()
         metrics = exprs("count(*) AS written", f"collect_set({self._partition()}) AS partitions")
         writer = self._with_format(rows.observe(seen, *metrics).write)
         (writer.partitionBy(*self._by) if self._by else writer).save(self._folder(version))
         figures = seen.get
+        # An empty table keeps its one file, so that even then a CSV has its header.
+        added = figures["partitions"] if self._by or kept else [()]
         state = {
             "schema": rows.schema.jsonValue(),
             "layout": (self._by, self._format, self._options),
             "stamp": stamp,
             "written": figures["written"],
-            "versions": {**kept, version: figures["partitions"] if self._by else [()]},
+            "versions": {**kept, version: added},
         }
         self._note.save(state)
         self._state = state
         log.info("wrote %d rows to %s", state["written"], self._folder(version))
         return state["written"]
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it has few files.
+
+        Spark splits a partition of many bytes among tasks again. That is too late for text, which
+        is slow to write, so there the hot partitions are looked for and salted beforehand.
+        """
+        salt = "0" if self._format == "parquet" else hot_key_salt(rows, self._by)
+        salted = rows.withColumn("_salt", F.expr(salt))
+        return salted.hint("rebalance", *self._by, "_salt").drop("_salt")
+
     def _versions(
         self, wanted: Callable[[Partition], bool] = lambda part: True
     ) -> dict[str, list[Partition]]:

@@ -68,7 +68,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # Tables of this many bytes per core, or more, have enough row groups to keep all cores busy.
 _BYTES_PER_CORE = 64 << 20
 # Below this size, a shuffle costs more than reading with one core.
-_WORTH_SPREADING_BYTES = 256 << 10
+_WORTH_SPREADING_BYTES = 128 << 10
+# Below this size, a shuffle costs less than finding out whether it is needed.
+_WORTH_CHECKING_BYTES = 8 << 20
 
 
 class SchemaError(ValueError):
@@ -99,8 +101,8 @@ def read_table(
     """Read ``columns`` (by default all declared ones) and those of ``optional`` that exist.
 
     Raises ``SchemaError`` before any work is done if the table does not fit. ``spread`` is for
-    jobs that parse much text per row: a small table in few files is then dealt out to all cores.
-    Large tables are never shuffled for it.
+    jobs that parse much text per row: a small table in few row groups is then dealt out to all
+    cores. Large tables are never shuffled for it.
     """
     path = table_path(data_dir, name)
     df = spark.read.parquet(path)
@@ -109,12 +111,19 @@ def read_table(
     _check_columns(name, wanted, found)
     rows = df.selectExpr(*wanted)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(df.inputFiles()) < cores:
-        if _WORTH_SPREADING_BYTES < Location(spark, path).size() < cores * _BYTES_PER_CORE:
-            return rows.repartition(cores, wanted[0])
+    if spread and _leaves_cores_idle(df, Location(spark, path).size(), cores):
+        return rows.repartition(cores, wanted[0])
     return rows
 
 
+def _leaves_cores_idle(df: DataFrame, size: int, cores: int) -> bool:
+    if not _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE:
+        return False
+    # Of the tasks of a scan, only those that hold a row group have anything to do.
+    busy_tasks = df.selectExpr("_metadata.file_path", "_metadata.file_block_start").distinct()
+    return size < _WORTH_CHECKING_BYTES or 2 * busy_tasks.count() < cores
+
+
 def _check_columns(name: str, wanted: Sequence[str], found: dict[str, str]) -> None:
     absent = [column for column in wanted if column not in found]
     if absent:

@@ -33,7 +33,8 @@ def read_stream(
     if not Location(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a table in one file is named by pattern.
         path = path.removesuffix(".parquet") + ".{parquet}"
-    reader = spark.readStream.schema(declared_schema(name, columns))
+    # By default, Spark passes over a file that is a week older than the newest one.
+    reader = spark.readStream.schema(declared_schema(name, columns)).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
@@ -47,7 +48,7 @@ def run_stream(
     pace: Pace,
 ) -> DataFrame:
     """Apply all batches that the job's ``progress`` folder does not list yet; read ``result``."""
-    writer = stream.writeStream.queryName(out.job).outputMode("update").foreachBatch(apply_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.trigger(**trigger).option("checkpointLocation", f"{out.path}/progress").start()
     try:

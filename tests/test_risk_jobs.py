@@ -1,5 +1,7 @@
 """The jobs that SQL cannot state: models, splits and estimates."""
 
+from datetime import timedelta
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -151,3 +153,23 @@ def test_estimated_commune_counts_are_within_five_percent(spark, data_dir):
     assert {row[:3]: row.n_rows for row in rows} == {key: len(codes) for key, codes in expected.items()}
     for row in rows:
         assert row.n_communes == pytest.approx(len(set(expected[row[:3]])), rel=0.05, abs=2)
+
+
+def test_calibration_accounts_for_every_day_with_a_known_outcome(spark, data_dir, records):
+    bands = JOBS["risk_calibration"](spark, data_dir).toPandas()
+    cutoff = sorted(records.obs_date)[-(-len(records) * 7 // 10) - 1]
+    last_day = records.groupby(["dep", "ville"]).obs_date.transform("max")
+    known = records[(records.obs_date > cutoff) & (records.obs_date + timedelta(30) <= last_day)]
+    assert bands.n_rows.sum() == len(known)
+    burnt = (known.has_event & (known.duration <= 30)).sum()
+    assert (bands.observed * bands.n_rows).sum() == pytest.approx(burnt)
+    assert (100 * bands.predicted).between(bands.band_percent, bands.band_percent + 5).all()
+
+
+def test_raw_data_leads_to_a_map_that_ranks_held_out_days_well(spark, data_dir):
+    scored = JOBS["raw_to_risk_map"](spark, data_dir, departments=["13", "20"]).toPandas()
+    dataset = stated(data_dir, "raw_to_model_dataset").to_pandas().query("dep in ('13', '20')")
+    rows = scored.merge(dataset, on=["dep", "ville", "obs_date"], validate="1:1")
+    assert len(rows) == len(scored) == len(dataset)
+    test = rows[rows.is_test]
+    assert brute_force.c_index(test.countdown.fillna(0), test.fire_ahead == 1, test.log_risk) >= 0.72
