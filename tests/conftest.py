@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from garrigue.jobs import JOBS
 from garrigue.operators.skew import HOT_KEY_ROWS_SETTING
 from garrigue.session import build_session
 from tests.support import setting
@@ -12,6 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables", default="sf0.01", help="the folder in TEST_DATA_DIR on which whole jobs run"
     )
+    parser.addoption("--awkward-seed", type=int, default=1, help="which awkward tables to make up")
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +44,23 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture(scope="module")
+def run_jobs(request, spark):
+    """Run the jobs that a module's tests name, several at a time, as each leaves cores idle."""
+
+    def run(name, folder):
+        result = JOBS[name](spark, folder)
+        return SimpleNamespace(frame=result, rows=result.toArrow())
+
+    def run_all(folder):
+        tests = (item for item in request.session.items if item.module is request.module)
+        names = [item.callspec.params["name"] for item in tests if hasattr(item, "callspec")]
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, folder) for name in names}
+
+    return run_all
+
+
 @pytest.fixture(params=["whole", "split"])
 def either_path(request, spark):
     """Run a test as usual, and once more with every sizeable key treated as hot."""

@@ -95,6 +95,12 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert actual[name].null_count == expected[name].null_count, name
 
 
+def assert_as_stated(actual, data_dir, name):
+    # The statements only approximate the geodesic.
+    tolerance = 1e-6 if name in ("nearest_complete_town", "imputation_error") else 1e-9
+    assert_same_rows(actual, stated(data_dir, name), tolerance)
+
+
 def _in_order(table, exact, inexact):
     rows = table.to_pandas(integer_object_nulls=True)
     for name in (name for name in exact if name.endswith("_json")):

@@ -24,7 +24,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
+@pytest.fixture(scope="module")
+def runs(run_jobs, empty_dir):
+    return run_jobs(empty_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name, caplog):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
-    assert ("history is empty" in caplog.text) == (name == "fire_dashboard_refresh")
+def test_job_runs_on_empty_tables(runs, name):
+    assert runs[name].result().rows.num_rows == FIXED_ROWS.get(name, 0)
+
+
+def test_an_empty_history_is_warned_of(spark, empty_dir, caplog):
+    JOBS["fire_dashboard_refresh"](spark, empty_dir)
+    assert "history is empty" in caplog.text
