@@ -17,7 +17,7 @@ from garrigue.sources.output import JobOutput, log
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("garrigue", description="Wildfire-risk analytics on Spark.")
     parser.add_argument("job", nargs="?", help="the job to run; without one, all jobs are listed")
-    parser.add_argument("--data", help="the folder of input tables; without it, the job is described")
+    parser.add_argument("--data", help="the folder of input tables; omit it to read about the job")
     parser.add_argument("--out", help="the folder for stored tables, models and reports")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--save", action="store_true", help="store the result as JOB/result too")

@@ -16,7 +16,8 @@ def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                parameters = list(inspect.signature(function).parameters)
+                takes_tables = parameters[:2] == ["spark", "data_dir"]
                 is_step = name.startswith(("_", "read_")) or function.__module__ != found.name
                 if takes_tables and not is_step:
                     yield name, function

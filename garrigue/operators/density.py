@@ -36,8 +36,8 @@ def with_neighbourhood(points: DataFrame, weight: str, radius_km: float) -> Data
     totals = totals.agg(
         *exprs("sum(part_n_points) - 1 AS n_neighbours", "sum(part_weight) AS weight_nearby")
     )
-    closest = tiles.nearest(asking, GREAT_CIRCLE, other_name=True)
-    closest = closest.where(f"distance_km <= {literal(radius_km)}").select("place_no", "distance_km")
+    nearest = tiles.nearest(asking, GREAT_CIRCLE, other_name=True).select("place_no", "distance_km")
+    closest = nearest.where(f"distance_km <= {literal(radius_km)}")
     described = spots.join(totals, "place_no").join(closest, "place_no", "left")
     nearest_km = "if(n_points > 1, 0D, distance_km) AS nearest_km"
     figures = described.selectExpr(*COORDINATES, "n_neighbours", "weight_nearby", nearest_km)

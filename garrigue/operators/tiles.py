@@ -185,7 +185,8 @@ class Tiles:
         """
         parts, content = self._parts(level), F.expr("collect_list(part) AS _parts")
         if level < self.top_level:
-            tile = F.expr(f"part.{'part_no' if level else 'place.place_no'} DIV {TILE_PARTS} _tile")
+            number = "part.part_no" if level else "part.place.place_no"
+            tile = F.expr(f"{number} DIV {TILE_PARTS} AS _tile")
             rows = rows.selectExpr("* EXCEPT (_part)", "_part.part_no AS _tile")
             tiles = parts.groupBy(*self._by, tile).agg(content)
             return balanced_join(rows, tiles, [*self._by, "_tile"]).drop("_tile")

@@ -41,8 +41,8 @@ def plan_requests(
         for year, end in ends.items()
     )
     requests = stations.where("poste_ouvert").selectExpr("*", f"inline(array({periods}))")
-    file_name = "concat(dep, '/', dep, '_', replace(nom, ' ', '_'), '_', annee, '.csv') AS file_name"
-    return requests.selectExpr("poste", "annee", "period_start", "period_end", file_name)
+    name = "concat(dep, '/', dep, '_', replace(nom, ' ', '_'), '_', annee, '.csv') AS file_name"
+    return requests.selectExpr("poste", "annee", "period_start", "period_end", name)
 
 
 def station_request_plan(
@@ -60,14 +60,15 @@ def station_request_plan(
     requests = plan_requests(read_table(spark, data_dir, "stations"), years, last_day)
     clashes = requests.groupBy("file_name").agg(F.expr("count(*) > 1 AS name_clash"))
     plan = JobOutput(spark, out_dir, "station_request_plan").table("plan")
-    plan.write(balanced_join(requests, clashes, ["file_name"]).select(*requests.columns, "name_clash"))
+    checked = balanced_join(requests, clashes, ["file_name"])
+    plan.write(checked.select(*requests.columns, "name_clash"))
     return plan.read()
 
 
 def station_downloads_pending(
     spark: SparkSession, data_dir: str, years: Sequence[int] = PLANNED_YEARS
 ) -> DataFrame:
-    """List the planned downloads that were never fetched, or whose last attempt has no data line."""
+    """List the planned downloads that were never fetched, or whose last attempt has no data."""
     requests = plan_requests(read_table(spark, data_dir, "stations"), years)
     files = read_table(spark, data_dir, "weather_files")
     newest_last = ["fetched_at", "file_id"]

@@ -44,8 +44,8 @@ def fire_dashboard_refresh(
     counts = buckets.where("value IS NOT NULL").toDF("chart", "bucket", "n_fires")
     # One row per chart.
     totals = F.broadcast(counts.groupBy("chart").agg(F.expr("sum(n_fires) AS total")))
-    shares = counts.join(totals, "chart").selectExpr(*counts.columns, "n_fires / total AS fire_share")
-    shares = materialize(shares)
+    share = "n_fires / total AS fire_share"
+    shares = materialize(counts.join(totals, "chart").selectExpr(*counts.columns, share))
     out = JobOutput(spark, out_dir, "fire_dashboard_refresh")
     sizes = {chart: out.table(chart).write(shares.where(f"chart = '{chart}'")) for chart in CHARTS}
     if not any(sizes.values()):
@@ -67,12 +67,16 @@ def fires_month_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     twelve = ", ".join(f"sum(if(mois = {month}, count, 0))" for month in range(1, 13))
     years = counts.groupBy("annee").agg(*exprs(f"array({twelve}) AS months", "sum(count) AS total"))
     return years.selectExpr("*", "posexplode(months) AS (at, n_fires)").selectExpr(
-        "annee", "at + 1 AS mois", f"{month_name('at + 1')} month_name", "n_fires", "total year_total"
+        "annee",
+        "at + 1 AS mois",
+        f"{month_name('at + 1')} AS month_name",
+        "n_fires",
+        "total AS year_total",
     )
 
 
 def top_departments_share(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Rank the departments with most fires, with their share of all fires and of the ranked ones."""
+    """Rank the departments with most fires, with their share of all fires and of those ranked."""
     return top_counts(_read_named_fires(spark, data_dir), "departement", limit).selectExpr(
         "departement",
         "rank_no",
@@ -85,8 +89,9 @@ def top_departments_share(spark: SparkSession, data_dir: str, limit: int = 10) -
 def top_departments_island_merged(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Rank the areas with most fires, counting the island's two departments as one."""
     island = literal("/".join(ISLAND_DEPARTMENTS))
-    area = f"if(departement IN ({literals(ISLAND_DEPARTMENTS)}), {island}, departement) AS area_code"
-    top = top_counts(_read_named_fires(spark, data_dir).selectExpr(area), "area_code", limit)
+    area = f"if(departement IN ({literals(ISLAND_DEPARTMENTS)}), {island}, departement)"
+    areas = _read_named_fires(spark, data_dir).selectExpr(f"{area} AS area_code")
+    top = top_counts(areas, "area_code", limit)
     return top.selectExpr(
         "area_code", "rank_no", "count AS n_fires", "format_number(count, 0) AS count_label"
     )

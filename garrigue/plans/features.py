@@ -124,7 +124,8 @@ def longest_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         "fire_days": "int(count_if(burnt))",
     }
     spells = dry.groupBy(*TOWN, "spell").agg(
-        *exprs("year(min(obs_date)) AS annee", *(f"{how} AS {name}" for name, how in figures.items()))
+        F.expr("year(min(obs_date)) AS annee"),
+        *exprs(*(f"{how} AS {name}" for name, how in figures.items())),
     )
     return last_row(spells, [*TOWN, "annee"], ["n_days", "-unix_date(first_day)"], list(figures))
 
@@ -192,7 +193,8 @@ def refresh_countdowns(labels: Table, delivery: DataFrame) -> DataFrame:
     unsettled = labels.read().where(fire_date.isNull() | (fire_date >= first_day))
     stored = unsettled.selectExpr(*TOWN_ROW, "int(countdown <=> 0) feux", "countdown AS before")
     new = delivery.join(stored, "row_id", "left_anti").selectExpr("*", "'appended' AS change_kind")
-    rows = stored.selectExpr("*", "'closed' AS change_kind").unionByName(new, allowMissingColumns=True)
+    waiting = stored.selectExpr("*", "'closed' AS change_kind")
+    rows = waiting.unionByName(new, allowMissingColumns=True)
     relabelled = with_fire_calendar(materialize(rows), "countdown", "annee")
     changed = relabelled.where("change_kind = 'appended' OR NOT countdown <=> before")
     changes = materialize(changed.selectExpr(*TOWN_ROW, "countdown", "annee", "change_kind"))

@@ -70,7 +70,8 @@ def geocode_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A name that was looked up in vain is not listed again. Stores ``backlog`` as CSV.
     """
     registered = _town_names(read_table(spark, data_dir, "fires"))
-    exported = _town_names(exported_fires(export_lines(read_table(spark, data_dir, "fire_exports"))))
+    lines = export_lines(read_table(spark, data_dir, "fire_exports"))
+    exported = _town_names(exported_fires(lines))
     names = registered.selectExpr("*", "false AS fresh").union(exported.selectExpr("*", "true"))
     counts = exprs("count_if(NOT fresh) AS register_rows", "count_if(fresh) AS export_rows")
     looked_up = read_table(spark, data_dir, "town_coords", ["ville"]).distinct()

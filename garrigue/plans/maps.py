@@ -117,7 +117,8 @@ def fire_cluster_summary(
     )
     members = balanced_join(points.select("cluster_no", *COORDINATES), clusters, ["cluster_no"])
     distance = great_circle_km("centre_latitude", "centre_longitude", *COORDINATES)
-    measured = members.groupBy(clusters.columns).agg(F.expr(f"round(max({distance}), 3) radius_km"))
+    radius = F.expr(f"round(max({distance}), 3) AS radius_km")
+    measured = members.groupBy(clusters.columns).agg(radius)
     return measured.selectExpr("* EXCEPT (top_ville)", "top_ville")
 
 

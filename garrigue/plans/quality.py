@@ -110,7 +110,7 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches missing from each station's series, across which averages reach too far."""
+    """List the stretches missing from each station's series, where averages reach too far."""
     days = valid_readings(read_raw_readings(spark, data_dir, ())).select(*STATION_DAY).distinct()
     # A station has at most one row per calendar day here.
     following = "lead(obs_date) OVER (PARTITION BY poste ORDER BY obs_date) AS next_day"

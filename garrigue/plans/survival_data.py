@@ -29,7 +29,14 @@ WEATHER_FEATURES = ("rr", "um", "etpmon", "tn", "tx")
 DROUGHT_FEATURES = ("dry_days", "hot_days", "etp_7")
 
 # Centred averages, fire totals and the counter all reveal something about later days.
-ALL_FEATURES = (*WEATHER_FEATURES, *AVERAGES, *FIRE_TOTALS, *DROUGHT_FEATURES, "counter", "counter_log")
+ALL_FEATURES = (
+    *WEATHER_FEATURES,
+    *AVERAGES,
+    *FIRE_TOTALS,
+    *DROUGHT_FEATURES,
+    "counter",
+    "counter_log",
+)
 FORECAST_FEATURES = (*WEATHER_FEATURES, *DROUGHT_FEATURES, "mois")
 
 
@@ -59,21 +66,25 @@ def features_in(records: DataFrame) -> list[str]:
     return [name for name in ALL_FEATURES if name in records.columns]
 
 
-def read_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, str]:
+def read_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[DataFrame, str]:
     """The stored ``feature_table``, rebuilt if ``town_days`` has changed, and that fingerprint."""
     stamp = fingerprint(spark, data_dir, "town_days")
     table = JobOutput(spark, out_dir, "survival_feature_table").table("features")
     if not table.has_stamp(stamp):
-        required, measures = [*TOWN_ROW, *COORDINATES, "feux"], [*WEATHER_FEATURES, "ffm", "etpgrille"]
-        table.write(feature_table(read_table(spark, data_dir, "town_days", required, measures)), stamp)
+        required = [*TOWN_ROW, *COORDINATES, "feux"]
+        optional = [*WEATHER_FEATURES, "ffm", "etpgrille"]
+        days = read_table(spark, data_dir, "town_days", required, optional)
+        table.write(feature_table(days), stamp)
     return table.read(), stamp
 
 
 def survival_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn town days into survival records: whether a fire follows, and after how many days.
 
-    A row that sees no further fire has ``duration`` 0, while its ``observed_days`` run to the end of
-    its town's series.
+    A row that sees no further fire has ``duration`` 0, while its ``observed_days`` run to the end
+    of its town's series.
     """
     return read_survival_records(spark, data_dir)
 
@@ -126,7 +137,7 @@ def baseline_survival_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how well heat, wind and evapotranspiration each order the waits for a fire."""
+    """Measure exactly how well heat, wind and evaporation each order the waits for a fire."""
     scores = ("tx", "ffm", "etpmon")
     records = read_survival_records(spark, data_dir, *scores)
     return concordance(records, dict(zip(scores, scores))).withColumnRenamed("name", "score_name")

@@ -81,7 +81,9 @@ def official_towns(communes: DataFrame) -> DataFrame:
 
 def listed_towns(codes: DataFrame) -> DataFrame:
     """Postal code and town name from the scraped lists, which know the island's station codes."""
-    return codes.selectExpr("code_insee", "code_postale AS code_postal", "nom_de_la_commune AS ville")
+    return codes.selectExpr(
+        "code_insee", "code_postale AS code_postal", "nom_de_la_commune AS ville"
+    )
 
 
 def with_town(readings: DataFrame, towns: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def with_station_averages(readings: DataFrame, wanted: str | None = None) -> Dat
     """
     if wanted:
         stations = readings.where(wanted).select("poste").distinct()
-        readings = balanced_join(readings, stations, ["poste"], "left_semi").select(readings.columns)
+        readings = balanced_join(readings, stations, ["poste"], "left_semi")
     averages = centred_means(AVERAGED_MEASURES, AVERAGE_WIDTHS)
     return with_series_features(readings, ["poste"], DAY_ORDER, averages).where(wanted or "true")
 
@@ -152,7 +154,8 @@ def weather_moving_averages(
     The spans are centred and never mix stations. Stores ``readings``, with all measures and the
     eight averages, as CSV per department.
     """
-    readings = materialize(with_station_averages(valid_readings(read_raw_readings(spark, data_dir))))
+    raw = read_raw_readings(spark, data_dir)
+    readings = materialize(with_station_averages(valid_readings(raw)))
     JobOutput(spark, out_dir, "weather_moving_averages").csv("readings", ["dep"]).write(readings)
     return readings.selectExpr("row_id", *STATION_DAY, *AVERAGES)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_DOCUMENT = "features array<struct<properties: struct<code: string, nom: string>, geometry: string>>"
+_DOCUMENT = "features array<struct<properties struct<code string, nom string>, geometry string>>"
 _RINGS = "array<array<array<double>>>"
 
 

@@ -183,7 +183,8 @@ class JobOutput:
         return Table(self.spark, f"{self.path}/{name}", by)
 
     def csv(self, name: str, by: Sequence[str] = (), separator: str = ";") -> Table:
-        return Table(self.spark, f"{self.path}/{name}", by, "csv", {**CSV_OPTIONS, "sep": separator})
+        options = {**CSV_OPTIONS, "sep": separator}
+        return Table(self.spark, f"{self.path}/{name}", by, "csv", options)
 
     def json(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", file_format="json")

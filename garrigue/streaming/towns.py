@@ -44,7 +44,8 @@ def stream_town_state(
 
     def apply_batch(days: DataFrame, batch_id: int) -> None:
         touched = towns.partitions_of(days)
-        news = days.selectExpr(*TOWN, "1L n_rows", *(f"{how} {name}" for name, how in _LATEST.items()))
+        latest = (f"{how} AS {name}" for name, how in _LATEST.items())
+        news = days.selectExpr(*TOWN, "1L AS n_rows", *latest)
         merged = exprs("sum(n_rows) AS n_rows", *(f"max({name}) AS {name}" for name in _LATEST))
         marks = materialize(_with_stored(news, towns, touched).groupBy(*TOWN).agg(*merged))
 

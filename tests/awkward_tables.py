@@ -10,7 +10,8 @@ from tests.support import day
 
 NAMES = ["Évry"] * 6 + ["L'Île", "Bourg", "Col", "Pic", "Val", "Roc", "Zé", "zé", "\N{FIRE}", "ﬁn"]
 MISSPELT = [" Évry ", "ÉVRY", "E\N{COMBINING ACUTE ACCENT}vry", "Evry", "Évry\t", "", " ", None]
-STATIONS = ["13001001"] * 9 + ["13001002", "06001001", "6001001", "20004001", "20005001", "99999001"]
+STATIONS = ["13001001"] * 9 + "13001002 06001001 6001001 20004001 20005001 99999001".split()
+WEATHER = [0.0, 0.0, -0.0, 30.0, 30.5, 31.0]
 CODES = ["13001"] * 5 + ["06001", "2A004", "2B005", "20004", "", None]
 DEPARTMENTS = ["13"] * 5 + ["6", "06", "2A", "2B", "20", "2", "974", "", None]
 JUNK = [None, "", " ", "NaN", "1,2,3", "1e3", "-0", " +3,5 ", "\t1"]
@@ -24,7 +25,8 @@ def awkward_tables(seed):
         return pick(odd) if draw.random() < share else usual
 
     def some_day():
-        return day(pick([365, draw.randrange(355, 375), draw.randrange(355, 375), draw.randrange(900)]))
+        new_year = draw.randrange(355, 375), draw.randrange(355, 375)
+        return day(pick([365, *new_year, draw.randrange(900)]))
 
     def position():
         return {
@@ -32,10 +34,14 @@ def awkward_tables(seed):
             "longitude": rarely([None], pick([0.0, -0.0, 0.03125, -0.03125, 0.5])),
         }
 
+    def cell():
+        return rarely(JUNK, f"{draw.randrange(-9, 40)},{pick('05')}", 0.01)
+
     def reading():
-        cells = {name: rarely(JUNK, f"{draw.randrange(-9, 40)},{pick('05')}", 0.01) for name in MEASURES}
+        cells = {name: cell() for name in MEASURES}
         date_txt = rarely([None, "20210229", "2021011"], f"{some_day():%Y%m%d}")
-        return {"poste": rarely([None, "130010", "POSTE"], pick(STATIONS)), "date_txt": date_txt, **cells}
+        poste = rarely([None, "130010", "POSTE"], pick(STATIONS))
+        return {"poste": poste, "date_txt": date_txt, **cells}
 
     def fire(numero):
         alert = some_day().strftime(pick(["%Y-%m-%d 23:59:59", "%d/%m/%Y 00:00"]))
@@ -62,7 +68,8 @@ def awkward_tables(seed):
     def weather_file(file_id):
         columns = draw.sample(["poste", "date_txt", "rr", "tx", "um"], pick([5, 5, 4]))
         header = [name.removesuffix("_txt").upper() for name in columns]
-        rows = [[reading()[name] for name in columns][: pick([3, 9, 9])] for _ in range(pick([0, 30]))]
+        whole_rows = ([reading()[name] for name in columns] for _ in range(pick([0, 30])))
+        rows = [row[: pick([3, 9, 9])] for row in whole_rows]
         text = pick(["\n", "\r\n"]).join(csv_lines(header, rows, pick(";,\t")))
         return {
             "file_id": file_id,
@@ -84,7 +91,10 @@ def awkward_tables(seed):
         hits = [
             {
                 "geometry": {"coordinates": list(position().values())[::-1][: pick([1, 2, 2])]},
-                "properties": {"id": pick([*CODES, "13001_1"]), "name": pick(["ÉVRY", "col", None])},
+                "properties": {
+                    "id": pick([*CODES, "13001_1"]),
+                    "name": pick(["ÉVRY", "col", None]),
+                },
             }
             for _ in range(draw.randrange(3))
         ]
@@ -96,8 +106,9 @@ def awkward_tables(seed):
 
     def town_day(row_id):
         ville = rarely([None], pick(NAMES))
-        values = {name: rarely([None], pick([0.0, 0.0, -0.0, 30.0, 30.5, 31.0]), 0.03) for name in MEASURES}
-        town = {"dep": pick(["13", "13", "13", "20"]), "ville": ville, **rarely([position()], homes[ville])}
+        values = {name: rarely([None], pick(WEATHER), 0.03) for name in MEASURES}
+        dep = pick(["13", "13", "13", "20"])
+        town = {"dep": dep, "ville": ville, **rarely([position()], homes[ville])}
         return {"row_id": row_id, **town, "obs_date": some_day(), "feux": rarely([1], 0), **values}
 
     def outline(code, north):
@@ -109,9 +120,11 @@ def awkward_tables(seed):
         return draw.sample(range(-(10**15), 10**15), n)
 
     fires = [fire(numero) for numero in range(200)]
-    listed = [("code", "name"), ("20004", "Évry"), ("20004", "Évry"), ("20004", "Col"), ("13001", "Pic")]
-    listing = "".join(f"<tr><td></td><td>{name}</td><td><p>{code}</p></td></tr>" for code, name in listed)
-    outlines = [outline("13", 43), outline("06", 43.03125), outline("13", 43.25)]
+    listed = zip(["code", *["20004"] * 3, "13001"], ["name", "Évry", "Évry", "Col", "Pic"])
+    listing = "".join(
+        f"<tr><td></td><td>{name}</td><td><p>{code}</p></td></tr>" for code, name in listed
+    )
+    outlines = {"features": [outline("13", 43), outline("06", 43.03125), outline("13", 43.25)]}
     return {
         "station_days": [
             {"row_id": n, "dep": rarely(["20", "06"], (row["poste"] or "").zfill(8)[:2]), **row}
@@ -119,7 +132,8 @@ def awkward_tables(seed):
         ],
         "weather_files": [weather_file(n) for n in ids(30)],
         "stations": [
-            {"poste": poste, "dep": "13", "nom": pick("ABCD"), "poste_ouvert": pick([True, True, None])}
+            {"poste": poste, "dep": "13", "nom": pick("ABCD")}
+            | {"poste_ouvert": pick([True, True, None])}
             | position()
             for poste in sorted({poste.zfill(8) for poste in STATIONS})
         ],
@@ -143,6 +157,6 @@ def awkward_tables(seed):
         "town_coords": [{"ville": name, **position()} for name in NAMES[4:]] * pick([1, 2]),
         "web_files": [
             {"file_name": "a", "file_kind": "html", "file_text": f"<table>{listing}</table>" * 3},
-            {"file_name": "b", "file_kind": "geojson", "file_text": json.dumps({"features": outlines})},
+            {"file_name": "b", "file_kind": "geojson", "file_text": json.dumps(outlines)},
         ],
     }

@@ -90,8 +90,8 @@ def cumulative_hazard(time, event, horizon):
 
 
 def cox_loss(time, event, log_risk):
-    log_sums = {moment: np.log(np.exp(log_risk[time >= moment]).sum()) for moment in set(time[event])}
-    return np.mean([log_sums[moment] for moment in time[event]] - log_risk[event])
+    sums = {moment: np.exp(log_risk[time >= moment]).sum() for moment in set(time[event])}
+    return np.mean(np.log([sums[moment] for moment in time[event]]) - log_risk[event])
 
 
 def cox_slope(time, event, x, coefficients):

@@ -22,9 +22,10 @@ from tests.support import frame, report_of, tuples, write_tables
 
 def test_fields_are_split_like_the_csv_module_does(spark):
     draw = random.Random(2)
-    pieces = ["", "a", " b ", '"x;y"', '""', '"say ""no"""', 'in"side', '"open', "é,\t", "\\", '""""']
+    quoting = ['"x;y"', '""', '"say ""no"""', 'in"side', '"open']
+    pieces = ["", "a", " b ", *quoting, "é,\t", "\\", '""""']
     lines = [";".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(4500)]
-    lines = [line for line in lines if '"open;' not in line] + ['"' + 'long "" text; ' * 5000 + '"']
+    lines.append('"' + 'long "" text; ' * 5000 + '"')
     files = frame(spark, "id int, file_text string", [(1, "\r\n".join(["A;B;C", *lines]))])
     expected = [
         (number, len(fields) - 3, *[field or None for field in (fields + ["", ""])[:3]])
@@ -45,8 +46,9 @@ def save_files(folder, texts):
 
 
 def test_a_folder_of_weather_files_is_compiled_with_every_column(spark, tmp_path, out_dir):
+    lines = ["\N{BOM}POSTE;DATE;RR;QRR", "6001001;20250101;1,5;1", "", "1;2;3;4;5"]
     texts = {
-        "06/06_L'ILE + 5%_2025.csv": "\N{BOM}POSTE;DATE;RR;QRR\r\n6001001;20250101;1,5;1\r\n\r\n1;2;3;4;5",
+        "06/06_L'ILE + 5%_2025.csv": "\r\n".join(lines),
         "13/13_B_2025.csv": 'DATE,POSTE,TX,rr,a.b\n20250102,13001001,"9,5",x,y\n20250103\n',
         "13/13_EMPTY_2025.csv": "",
         "13/13_JUNK_2025.csv": b"\xff\xfe not text",
@@ -93,11 +95,15 @@ def test_code_lists_follow_the_markup(spark, tmp_path, out_dir):
         "<td><p></p><img src=x><p>&#8195;20004</p></td></TR>",
         "<tr><td>too</td><td>short</td></tr>",
         "<tr><td>20100</td><td> <b>late</b></td><td><div><p>nested</p></div></td><td>4</td></tr>",
-        "<tr><td>no<pre>no</pre><p>1 < 2</p></td><td><!-- <td> -->&amp;lt;</td><td><p> <i>x</i></p></td></tr>",
+        "<tr><td>no<pre>no</pre><p>1 < 2</p></td><td><!-- <td> -->&amp;lt;</td>"
+        "<td><p> <i>x</i></p></td></tr>",
+    ]
+    empty = "<table></table>"
+    page = f"<!-- {empty} -->{empty}{empty}<Table id=3>{''.join(rows)}</table>"
+    pages = [
+        {"file_name": name, "file_kind": "html", "file_text": text}
+        for name, text in (("list", page), ("other", empty))
     ]
-    page = "<!-- <table></table> -->" + "<table></table>" * 2 + f"<Table id=3>{''.join(rows)}</table>"
-    pages = [{"file_name": name, "file_kind": "html", "file_text": text} for name, text in
-             (("list", page), ("other", "<table></table>"))]
     write_tables(tmp_path, web_files=pages)
     commune_codes_scrape(spark, tmp_path, out_dir)
     assert tuples(commune_codes_scrape(spark, tmp_path, out_dir)) == [
@@ -114,9 +120,13 @@ def test_only_whole_geocoder_replies_count(spark, tmp_path, out_dir):
     outline = {"geometry": {"coordinates": [[[1, 2]]]}}
     hits = [hit("20004"), hit("2A004_1"), None, hit("2B001", geometry={"coordinates": [9, 42.5]})]
     whole = json.dumps({"features": [*hits, hit("2A002", **outline)], "query": "x"})
-    texts = [whole, whole[:-4], whole + "}", whole.replace('"query"', "'query'"), f"[{whole}]", "", None]
-    replies = [{"reply_id": n, "dep": "20", "ville": "x", "reply_text": t} for n, t in enumerate(texts)]
-    result = geocoder_supplement_build(spark, write_tables(tmp_path, geocoder_replies=replies), out_dir)
+    broken = [whole[:-4], whole + "}", whole.replace('"query"', "'query'"), f"[{whole}]", "", None]
+    replies = [
+        {"reply_id": number, "dep": "20", "ville": "x", "reply_text": text}
+        for number, text in enumerate([whole, *broken])
+    ]
+    write_tables(tmp_path, geocoder_replies=replies)
+    result = geocoder_supplement_build(spark, tmp_path, out_dir)
     assert tuples(result) == [
         (0, 4, "20", "2B001", "L'Île", None, 42.5, 9.0),
         (0, 5, "20", "2A002", "L'Île", None, None, None),
@@ -126,10 +136,11 @@ def test_only_whole_geocoder_replies_count(spark, tmp_path, out_dir):
 
 def test_any_text_survives_the_csv_handover(spark, tmp_path, out_dir):
     draw = random.Random(4)
-    pieces = [*' ;"\\\n\r\t#,\0é', "\r\n", "e\N{COMBINING ACUTE ACCENT}", "\N{BOM}", "null", "007", "🔥"]
+    unusual = ["e\N{COMBINING ACUTE ACCENT}", "\N{BOM}", "null", "007", "\N{FIRE}"]
+    pieces = [*' ;"\\\n\r\t#,\0é', "\r\n", *unusual]
     texts = [*pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 5))) for _ in range(3000))]
     texts += ["long; remark " * 100_000, "", None]
-    fires = [{"numero": n, "annee": 2020, "nature": t, "commentaire": t} for n, t in enumerate(texts)]
+    fires = [{"numero": n, "nature": text, "commentaire": text} for n, text in enumerate(texts)]
     result = register_csv_handover(spark, write_tables(tmp_path, fires=fires), out_dir)
     damaged = [
         (texts[number], *values)
@@ -143,7 +154,8 @@ def test_the_handover_refuses_a_changed_header(spark, tmp_path, out_dir):
     register_csv_handover(spark, write_tables(tmp_path, fires=[{"numero": 1, "annee": 2}]), out_dir)
     table = JobOutput(spark, out_dir, "register_csv_handover").csv("register")
     (file,) = Path(table.folders()[0]).glob("*.csv")
-    file.with_name("swapped.csv").write_text(file.read_text().replace("numero;annee", "annee;numero"))
+    swapped = file.read_text().replace("numero;annee", "annee;numero")
+    file.with_name("swapped.csv").write_text(swapped)
     with pytest.raises(Exception, match="header does not conform"):
         table.read().collect()
 

@@ -17,7 +17,7 @@ def data_files(folder):
 
 
 def test_odd_partition_values_survive(spark, out_dir):
-    rows = [(1, "06", "a"), (2, "6", "b"), (3, None, "c"), (4, "2A/2B = 100%", "d"), (5, "[*]", "e")]
+    rows = [(n, dep, "x") for n, dep in enumerate(["06", "6", None, "2A/2B = 100%", "[*]"])]
     Table(spark, out_dir, ["dep"]).write(frame(spark, DDL, rows))
     reopened = Table(spark, out_dir)
     assert tuples(reopened.read()) == rows
@@ -28,8 +28,9 @@ def test_odd_partition_values_survive(spark, out_dir):
 def test_a_failed_write_leaves_the_previous_table(spark, out_dir):
     table = Table(spark, out_dir)
     table.write(spark.range(3))
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('disk full'), id) AS id")
     with pytest.raises(Exception, match="disk full"):
-        table.write(spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('disk full'), id) id"))
+        table.write(failing)
     assert tuples(Table(spark, out_dir).read()) == [(0,), (1,), (2,)]
 
 
@@ -52,7 +53,8 @@ def test_upsert_rewrites_only_where_keys_go_or_were(spark, out_dir):
     table = Table(spark, out_dir, ["dep"])
     table.write(frame(spark, DDL, [(1, "13", "old"), (2, "20", "old"), (3, "84", "old")]))
     before = data_files(out_dir)
-    upsert(table, frame(spark, DDL, [(1, "20", "moved"), (4, "20", "new")]), ["id"], keys_may_move=True)
+    fresh = frame(spark, DDL, [(1, "20", "moved"), (4, "20", "new")])
+    upsert(table, fresh, ["id"], keys_may_move=True)
     expected = [(1, "20", "moved"), (2, "20", "old"), (3, "84", "old"), (4, "20", "new")]
     assert tuples(table.read()) == expected
     after = data_files(out_dir)

@@ -41,8 +41,9 @@ def test_first_known_mixes_rows_and_last_row_does_not(spark):
     given = [(1, 3, "c", None), (1, 1, "a", None), (1, 2, None, 2.0), (2, None, None, None)]
     rows = frame(spark, "key int, arrival int, text string, number double", given)
     columns = ["text", "number"]
-    assert tuples(first_known(rows, ["key"], "arrival", columns)) == [(1, "a", 2.0), (2, None, None)]
-    assert tuples(last_row(rows, ["key"], ["arrival"], columns)) == [(1, "c", None), (2, None, None)]
+    unknown = (2, None, None)
+    assert tuples(first_known(rows, ["key"], "arrival", columns)) == [(1, "a", 2.0), unknown]
+    assert tuples(last_row(rows, ["key"], ["arrival"], columns)) == [(1, "c", None), unknown]
 
 
 def test_repeat_rows_numbers_every_copy(spark):
@@ -56,5 +57,5 @@ def test_rankings_break_ties_by_value(spark, either_path):
     rows = frame(spark, "cause string", [(cause,) for cause in [*"bbbaaBBéd", "", None]])
     ranking = [(1, "b"), (2, "B"), (3, "a"), (4, ""), (5, "d"), (6, "é")]
     assert tuples(ranked_counts(rows, "cause"), "rank_no", "cause") == ranking
-    top = top_counts(rows, "cause", 2)
-    assert tuples(top, "rank_no", "cause", "total", "top_total") == [(1, "b", 10, 5), (2, "B", 10, 5)]
+    top = tuples(top_counts(rows, "cause", 2), "rank_no", "cause", "total", "top_total")
+    assert top == [(1, "b", 10, 5), (2, "B", 10, 5)]

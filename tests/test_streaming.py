@@ -44,7 +44,9 @@ def run_with_a_failure(spark, job, deliveries, inbox, out_dir, last_table):
         ("stream_town_state", ["town_days"], "towns"),
     ],
 )
-def test_stream_survives_disorder_and_failure(spark, data_dir, tmp_path, out_dir, job, inputs, last_table):
+def test_stream_survives_disorder_and_failure(
+    spark, data_dir, tmp_path, out_dir, job, inputs, last_table
+):
     thirds = zip(*(shuffled_thirds(data_dir, name) for name in inputs))
     deliveries = [dict(zip(inputs, tables)) for tables in thirds]
     result = run_with_a_failure(spark, job, deliveries, tmp_path, out_dir, last_table)
@@ -62,22 +64,24 @@ def test_stream_survives_disorder_and_failure(spark, data_dir, tmp_path, out_dir
         assert out.table("quarantine").read().count() == left_out
 
 
-def test_scoring_stream_keeps_its_model_and_each_towns_newest_row(spark, data_dir, tmp_path, out_dir):
+def test_scoring_stream_keeps_its_model_and_the_newest_rows(spark, data_dir, tmp_path, out_dir):
+    job = "stream_risk_scoring"
     scored = JOBS["horizon_probabilities"](spark, data_dir, out_dir).toPandas()
     towns = scored.sort_values(["obs_date", "row_id"]).groupby(["dep", "ville"])
     figures = towns.agg(peak_proba_7=("proba_7", "max"), n_scored=("row_id", "size"))
     expected = towns.tail(1).drop(columns="hazard_ratio").join(figures, ["dep", "ville"])
 
     model = JobOutput(spark, out_dir, "cox_linear_fit").document("model").load()
-    JobOutput(spark, out_dir, "stream_risk_scoring").document("model").save(model)
+    JobOutput(spark, out_dir, job).document("model").save(model)
     deliveries = [{"town_days": rows} for rows in shuffled_thirds(data_dir, "town_days")]
-    result = run_with_a_failure(spark, "stream_risk_scoring", deliveries, tmp_path, out_dir, "risks")
+    result = run_with_a_failure(spark, job, deliveries, tmp_path, out_dir, "risks")
     assert_same_rows(result, spark.createDataFrame(expected))
-    assert_same_rows(JOBS["stream_risk_scoring"](spark, data_dir), result)
+    assert_same_rows(JOBS[job](spark, data_dir), result)
 
 
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir):
     (tmp_path / "fires.parquet").mkdir()
     assert JOBS["stream_fire_intervals"](spark, tmp_path, out_dir).isEmpty()
-    write_tables(tmp_path, fires=[{"numero": 1, "code_insee": "2A004", "date_alerte": "01/07/2020 14:00"}])
+    fire = {"numero": 1, "code_insee": "2A004", "date_alerte": "01/07/2020 14:00"}
+    write_tables(tmp_path, fires=[fire])
     assert JOBS["stream_fire_intervals"](spark, tmp_path, out_dir).count() == 1
