@@ -38,7 +38,9 @@ FIRE_TOTALS = ("annee", "mois", "fires_in_year", "fires_in_month")
 SURVIVAL_TARGETS = ("has_event", "duration", "observed_days")
 
 
-def with_fire_calendar(days: DataFrame, *facts: str, source: DataFrame | None = None) -> DataFrame:
+def with_fire_calendar(
+    days: DataFrame, *facts: str, source: DataFrame | None = None, counted: str = "true"
+) -> DataFrame:
     """Add the named ``FACTS`` to rows that have ``dep``, ``ville``, ``obs_date`` and ``feux``.
 
     * ``next_fire_date``, ``countdown``: the town's first fire on or after the day, and the calendar
@@ -48,21 +50,21 @@ def with_fire_calendar(days: DataFrame, *facts: str, source: DataFrame | None =
     * ``fires_in_year``, ``fires_in_month``: the town's fire rows in the row's ``annee`` and
       ``mois``, later ones included.
 
-    Rows without a town see no fire and have no totals. The calendar is read from ``source``, if
-    that has the same rows and is cheaper to read again than ``days``.
+    Rows without a town see no fire and have no totals. The calendar may be read from another
+    ``source`` with the same rows or more. Only its rows that meet ``counted`` enter the totals.
     """
-    months = _town_months((source or days).selectExpr("*", _MONTH))
+    months = _town_months((source or days).selectExpr("*", _MONTH), counted)
     rows = balanced_join(days.selectExpr("*", _MONTH), months, [*TOWN, "_month"])
     kept = [name for name in days.columns if name not in facts]
     added = [f"{FACTS[name]} AS {name}" for name in facts]
     return with_exprs(rows, {"_countdown": _COUNTDOWN}).selectExpr(*kept, *added)
 
 
-def _town_months(rows: DataFrame) -> DataFrame:
+def _town_months(rows: DataFrame, counted: str) -> DataFrame:
     summary = exprs(
         "bit_or(if(feux = 1, shiftleft(1L, day(obs_date)), 0L)) AS _fire_days",
         "min(if(feux = 1, obs_date, NULL)) AS first_fire",
-        "sum(feux) AS _month_fires",
+        f"sum(if({counted}, feux, 0)) AS _month_fires",
         "max(obs_date) AS last_day",
     )
     months = rows.where(all_known(TOWN)).groupBy(*TOWN, "_month").agg(*summary)

@@ -145,14 +145,21 @@ def _centred_mean(name: str, width: int) -> str:
 
 
 def with_series_features(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *features: Feature
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *features: Feature,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add features to each series of rows with equal ``keys``, in ascending ``order``.
 
     The order must tell all rows of a series apart. Rows with a null key belong to no series and
-    get nulls. The key columns are read once beforehand, to find series that need slicing.
+    get nulls. The keys are read once beforehand, to find series that need slicing: from
+    ``source``, if that has the same rows and ``df`` is costly to compute twice.
     """
-    hot = find_hot_keys(df.where(all_known(keys)), keys)
+    hot = find_hot_keys((source or df).where(all_known(keys)), keys)
+    if hot and source:
+        df = materialize(df)
     tallies = [tally for feature in features for tally in feature.tallies]
     window = _Window(["_slice", *keys], order)
     apart = f"if({all_known(keys)}, {key_hash(keys)}, {key_hash(order)})"

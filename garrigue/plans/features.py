@@ -30,9 +30,6 @@ from garrigue.sources.tables import read_table
 
 HOT_DAY_CELSIUS = 30
 
-DRY_DAYS = streak("dry_days", "rr = 0")
-HOT_DAYS = streak("hot_days", f"tx > {HOT_DAY_CELSIUS}")
-ETP_7 = trailing_mean("etp_7", "etpgrille", 7)
 COUNTER = rows_between_events("counter", "feux = 1")
 COUNTER_FORMS = {"counter_log": "ln(1 + counter)", "counter_sq": "bigint(counter) * counter"}
 
@@ -40,14 +37,28 @@ COUNTER_FORMS = {"counter_log": "ln(1 + counter)", "counter_sq": "bigint(counter
 DRY_BANDS = (0, 1, 7, 30)
 
 
+def drought_features(prefix: str = "") -> dict[str, Feature]:
+    """The dry streak, hot streak and weekly evapotranspiration, by the measure that each reads."""
+    return {
+        "rr": streak("dry_days", f"{prefix}rr = 0"),
+        "tx": streak("hot_days", f"{prefix}tx > {HOT_DAY_CELSIUS}"),
+        "etpgrille": trailing_mean("etp_7", f"{prefix}etpgrille", 7),
+    }
+
+
+DRY_DAYS, HOT_DAYS, ETP_7 = drought_features().values()
+
+
 def read_town_days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Row id, town and date of every town day, with the given columns."""
     return read_table(spark, data_dir, "town_days", [*TOWN_ROW, *columns])
 
 
-def with_town_features(days: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Add series features per town. The counter comes with its logarithm and square."""
-    rows = with_series_features(days, TOWN, DAY_ORDER, *features)
+def with_town_features(
+    days: DataFrame, features: Sequence[Feature], source: DataFrame | None = None
+) -> DataFrame:
+    """``with_series_features`` per town. The counter comes with its logarithm and square."""
+    rows = with_series_features(days, TOWN, DAY_ORDER, *features, source=source)
     return with_exprs(rows, COUNTER_FORMS) if COUNTER in features else rows
 
 

@@ -24,6 +24,8 @@ from garrigue.sources.output import JobOutput
 from garrigue.sources.tables import read_table
 
 _EXPORT_ORDER = ("export_id", "line_no")
+# A mistyped year must not open a partition of its own.
+_FILED_YEAR = "if(annee BETWEEN 1900 AND 2199, annee, NULL) AS filed_year"
 _DIGEST = f"sha2(to_json(struct({', '.join(FIRE_DETAILS)})), 256)"
 
 
@@ -111,10 +113,11 @@ def fire_register_upsert(
     exports again changes nothing. Lines that are overlong or lack a number go to ``quarantine``.
     """
     out = JobOutput(spark, out_dir, "fire_register_upsert")
-    register = out.table("register", ["annee"])
+    register = out.table("register", ["filed_year"])
     if not register.exists():
         origin = {"export_id": "bigint(NULL)", "line_no": "int(NULL)", "first_digest": _DIGEST}
-        register.write(with_exprs(read_table(spark, data_dir, "fires").distinct(), origin))
+        fires = read_table(spark, data_dir, "fires").distinct()
+        register.write(with_exprs(fires, origin).selectExpr("*", _FILED_YEAR))
     lines = materialize(export_lines(read_table(spark, data_dir, "fire_exports")))
     rejected = lines.where("extra_fields > 0 OR numero IS NULL")
     reason = "if(extra_fields > 0, 'overlong', 'no_numero') AS reason"
@@ -131,7 +134,7 @@ def fire_register_upsert(
 
 def _latest_versions(fires: DataFrame) -> DataFrame:
     columns, digest = [*FIRE_DETAILS, *_EXPORT_ORDER], "max(first_digest) AS first_digest"
-    return last_row(fires, ["numero"], _EXPORT_ORDER, columns, digest)
+    return last_row(fires, ["numero"], _EXPORT_ORDER, columns, digest).selectExpr("*", _FILED_YEAR)
 
 
 def register_csv_handover(

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from garrigue.columns import AVERAGE_WIDTHS, AVERAGED_MEASURES, AVERAGES, COORDINATES, TOWN_ROW
 from garrigue.operators.fire_calendar import FIRE_TOTALS, SURVIVAL_TARGETS, with_fire_calendar
 from garrigue.operators.series import centred_means
-from garrigue.plans.features import (
-    COUNTER,
-    DRY_DAYS,
-    ETP_7,
-    HOT_DAYS,
-    read_town_days,
-    with_town_features,
-)
+from garrigue.plans.features import COUNTER, drought_features, read_town_days, with_town_features
 from garrigue.sources.output import JobOutput
 from garrigue.sources.tables import fingerprint, read_table
 from garrigue.survival.baseline import curve_at_horizons, hazard_curve
@@ -54,8 +47,7 @@ def read_survival_records(spark: SparkSession, data_dir: str, *columns: str) ->
 def feature_table(days: DataFrame) -> DataFrame:
     """Position, survival targets and every one of ``ALL_FEATURES`` that the measures allow."""
     averaged = [name for name in AVERAGED_MEASURES if name in days.columns]
-    needing = {"rr": DRY_DAYS, "tx": HOT_DAYS, "etpgrille": ETP_7}
-    drought = [feature for measure, feature in needing.items() if measure in days.columns]
+    drought = [feature for name, feature in drought_features().items() if name in days.columns]
     named = days.where("ville IS NOT NULL")
     rows = with_town_features(named, [centred_means(averaged, AVERAGE_WIDTHS), *drought, COUNTER])
     rows = with_fire_calendar(rows, *SURVIVAL_TARGETS, *FIRE_TOTALS, source=named)

@@ -22,7 +22,8 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": 4,
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving time, which no result may depend on.
