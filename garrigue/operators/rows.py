@@ -11,7 +11,7 @@ from garrigue.functions.expressions import exprs
 from garrigue.operators.series import position, series_total, with_series_features
 from garrigue.session import materialize, shuffle_partitions
 
-_COPIES_PER_TASK = 4096
+_LEAST_COPIES_PER_RUN = 4096
 
 
 def first_known(
@@ -39,9 +39,11 @@ def last_row(
 
 def repeat_rows(df: DataFrame, count: str, number: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 1. A big count is shared among tasks."""
-    starts = f"explode(sequence(1L, {count}, {_COPIES_PER_TASK}L)) AS _start"
+    # Neither the list of runs nor a run is ever much longer than the count's square root.
+    length = f"greatest({_LEAST_COPIES_PER_RUN}, ceil(sqrt({count})))"
+    starts = f"explode(sequence(1L, {count}, {length})) AS _start"
     runs = df.where(f"{count} > 0").selectExpr("*", starts)
-    copies = f"explode(sequence(_start, least(_start + {_COPIES_PER_TASK - 1}, {count})))"
+    copies = f"explode(sequence(_start, least(_start + {length} - 1, {count})))"
     dealt = runs.repartition(shuffle_partitions(df.sparkSession), *runs.columns)
     return dealt.selectExpr(*df.columns, f"{copies} AS {number}")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import all_known, exprs, with_exprs
 from garrigue.operators.skew import HotKeys, find_hot_keys, key_hash
-from garrigue.session import materialize, shuffle_partitions
+from garrigue.session import materialize
 
 # Stands for the PARTITION BY and ORDER BY of the series in a feature's expressions.
 _SERIES = "<series>"
@@ -25,8 +25,6 @@ _SO_FAR = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _BEFORE = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _THROUGHOUT = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
-_SLICES_PER_TASK = 4
-
 # Readings from this size on are summed apart, so that a sensor's fill value such as 1e36 cannot
 # swallow the digits of all later readings.
 _OUTSIZED = "1e5"
@@ -183,7 +181,7 @@ def with_series_features(
     if hot is None:
         return result
     reach = max(feature.reach for feature in features)
-    return result.unionByName(finish(_sliced(df, hot, keys, window, tallies, reach)))
+    return result.unionByName(finish(_sliced(df, hot, window, tallies, reach)))
 
 
 @dataclass(frozen=True)
@@ -210,15 +208,10 @@ def _tally_within_slices(rows: DataFrame, window: _Window, tallies: Sequence[Tal
 
 
 def _sliced(
-    df: DataFrame,
-    hot: HotKeys,
-    keys: Sequence[str],
-    window: _Window,
-    tallies: Sequence[Tally],
-    reach: int,
+    df: DataFrame, hot: HotKeys, window: _Window, tallies: Sequence[Tally], reach: int
 ) -> DataFrame:
     """The rows of oversized series in slices, with tallies that run through the whole series."""
-    n_slices = _SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
+    keys, n_slices = hot.keys, hot.pieces(hot.n_rows)
     rows = df.where(f"{hot.condition} AND {all_known(keys)}")
     # Range boundaries differ from one evaluation to the next, so the slices are stored.
     ranges = rows.repartitionByRange(n_slices, *keys, *window.order)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,30 @@ from garrigue.session import materialize, shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.garrigue.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# Pieces are smaller than a task's fair share, so that it does no harm if a few meet in one task.
+_PIECES_PER_SHARE = 6
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A condition, never null, that holds on the rows of oversized keys, and their number."""
+    """Oversized keys: their numbers of rows by ``key_hash``, and one task's fair share of rows."""
+
+    keys: Sequence[str]
+    sizes: Mapping[int, int]
+    fair_share: float
+
+    @property
+    def condition(self) -> str:
+        """True on the rows of these keys, and never null."""
+        return f"{key_hash(self.keys)} IN ({', '.join(map(str, self.sizes))})"
 
-    condition: str
-    n_rows: int
+    @property
+    def n_rows(self) -> int:
+        return sum(self.sizes.values())
+
+    def pieces(self, n_rows: int) -> int:
+        """Into how many pieces to cut this many rows: at most a few per shuffle partition."""
+        return math.ceil(_PIECES_PER_SHARE * n_rows / self.fair_share)
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -31,7 +48,7 @@ def key_hash(keys: Sequence[str]) -> str:
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Find the keys that exceed both the hot-key setting and one task's fair share of ``df``.
 
-    There are fewer of these than shuffle partitions, so they fit in a literal condition. Keys are
+    There cannot be more of these than shuffle partitions, so they fit in a literal. Keys are
     compared by hash; a collision only sends an ordinary key down the same path as a hot one.
     """
     spark = df.sparkSession
@@ -41,16 +58,16 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     largest = sizes.orderBy(F.desc("count")).limit(tasks).collect()
     fair_share = df.count() / tasks if largest else 0
     hot = {code: size for code, size in largest if size >= fair_share}
-    if not hot:
-        return None
-    return HotKeys(f"{key_hash(keys)} IN ({', '.join(map(str, hot))})", sum(hot.values()))
+    return HotKeys(keys, hot, fair_share) if hot else None
 
 
 def hot_key_salt(df: DataFrame, keys: Sequence[str]) -> str:
-    """An expression that scatters the rows of hot keys over all tasks, and is 0 on other rows."""
+    """An expression that scatters each hot key in proportion to its size, and is 0 elsewhere."""
     hot = find_hot_keys(df, keys)
-    scattered = f"pmod(xxhash64(*), {2 * shuffle_partitions(df.sparkSession)})"
-    return f"if({hot.condition}, {scattered}, 0)" if hot else "0"
+    if hot is None:
+        return "0"
+    pieces = ", ".join(f"{code}L, {hot.pieces(size)}" for code, size in hot.sizes.items())
+    return f"if({hot.condition}, pmod(xxhash64(*), map({pieces})[{key_hash(keys)}]), 0)"
 
 
 def balanced_join(
@@ -79,26 +96,41 @@ def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     left, right = (materialize(side.withColumn("_row", numbered)) for side in (left, right))
     cold = f"NOT {hot.condition}"
     joined = left.where(cold).drop("_row").join(right.where(cold).drop("_row"), keys, "full")
+
     left, right = left.where(hot.condition), right.where(hot.condition)
-    for part in (_salted_pairs(left, right, keys), *_unpaired(left, right, keys)):
+    # One row per hot key that both sides have, so no more than there are shuffle partitions.
+    grids = F.broadcast(materialize(_grids(left, right, keys)))
+    unpaired = (side.drop("_row").join(grids, keys, "left_anti") for side in (left, right))
+    for part in (_pairs_by_cell(left.join(grids, keys), right.join(grids, keys), keys), *unpaired):
         joined = joined.unionByName(part, allowMissingColumns=True)
     return joined
 
 
-def _salted_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Lay each key out as a grid: a left row fills one line of it, a right row one column."""
-    side = math.isqrt(4 * shuffle_partitions(left.sparkSession))
-    one, every = f"int(pmod(xxhash64(_row), {side}))", f"explode(sequence(0, {side - 1}))"
-    lines = left.selectExpr("* EXCEPT (_row)", f"{one} AS _line", f"{every} AS _column")
-    columns = right.selectExpr("* EXCEPT (_row)", f"{one} AS _column", f"{every} AS _line")
-    # Few rows can make very many pairs, so the number of tasks must not follow the input's size.
-    cell = [*keys, "_line", "_column"]
-    return lines.repartition(side**2, *cell).join(columns, cell).drop("_line", "_column")
+def _grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Lay each key's pairs out in ``_lines`` of left rows and ``_columns`` of right rows.
+
+    A row is copied to every cell of its line or column. The grid has the proportions of the two
+    sides, which needs the fewest copies: a side that is much the larger is not copied at all.
+    """
+    cells = _PIECES_PER_SHARE * shuffle_partitions(left.sparkSession)
+    n_left = left.groupBy(*keys).agg(F.expr("count(*) AS n_left"))
+    n_right = right.groupBy(*keys).agg(F.expr("count(*) AS n_right"))
+    lines = f"least(ceil(sqrt({cells} * n_left / n_right)), {cells})"
+    shape = f"{lines} AS _lines", f"{cells} DIV {lines} AS _columns"
+    return n_left.join(n_right, keys).selectExpr(*keys, *shape)
 
 
-def _unpaired(left: DataFrame, right: DataFrame, keys: list[str]) -> list[DataFrame]:
-    # Both sides hold hot keys only, and there are fewer of those than shuffle partitions.
-    return [
-        rows.drop("_row").join(F.broadcast(other.select(*keys).distinct()), keys, "left_anti")
-        for rows, other in ((left, right), (right, left))
-    ]
+def _pairs_by_cell(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    cell = [*keys, "_line", "_column"]
+
+    def in_cells(rows: DataFrame, own: str, crossed: str) -> DataFrame:
+        copies = rows.selectExpr(
+            "* EXCEPT (_row, _lines, _columns)",
+            f"pmod(xxhash64(_row), {own}s) AS {own}",
+            f"explode(sequence(0L, {crossed}s - 1)) AS {crossed}",
+        )
+        # Few rows can make very many pairs, so the number of tasks must not follow their size.
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    pairs = in_cells(left, "_line", "_column").join(in_cells(right, "_column", "_line"), cell)
+    return pairs.drop("_line", "_column")

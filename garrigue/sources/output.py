@@ -44,6 +44,10 @@ CSV_OPTIONS = {
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
+# The partitions that are current in each version folder.
+Versions = dict[str, list[Partition]]
+# What a write was made from: a fingerprint of the input, or the number of a batch.
+Stamp = str | int | None
 
 
 class Table:
@@ -70,7 +74,7 @@ class Table:
     def exists(self) -> bool:
         return self._state is not None
 
-    def has_stamp(self, stamp: str | int | None) -> bool:
+    def has_stamp(self, stamp: Stamp) -> bool:
         return stamp is not None and self.exists() and self._state["stamp"] == stamp
 
     def folders(self) -> list[str]:
@@ -101,22 +105,27 @@ class Table:
             rows = rows.where(F.array_contains(listed, own))
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def write(self, rows: DataFrame, stamp: str | int | None = None) -> int:
+    def write(self, rows: DataFrame, stamp: Stamp = None) -> int:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, {}, stamp)
+        return self._publish_once(rows, {}, stamp)
 
-    def append(self, rows: DataFrame, stamp: str | int | None = None) -> int:
-        return self._publish(rows, self._versions(), stamp)
+    def append(self, rows: DataFrame, stamp: Stamp = None) -> int:
+        return self._publish_once(rows, self._versions(), stamp)
 
     def replace(
-        self, partitions: Collection[Partition], rows: DataFrame, stamp: str | int | None = None
+        self, partitions: Collection[Partition], rows: DataFrame, stamp: Stamp = None
     ) -> int:
         """Put ``rows`` in the place of these partitions and leave the others' files untouched."""
-        return self._publish(rows, self._versions(lambda part: part not in partitions), stamp)
+        return self._publish_once(rows, self._versions(lambda part: part not in partitions), stamp)
 
-    def _publish(self, rows: DataFrame, kept: Mapping[str, list[Partition]], stamp) -> int:
-        if self.has_stamp(stamp):
-            return self._state["written"]
+    def compact(self) -> int:
+        """Rewrite the table as one version, after many small writes. It keeps its stamp."""
+        return self._publish(self.read(), {}, self._state["stamp"])
+
+    def _publish_once(self, rows: DataFrame, kept: Versions, stamp: Stamp) -> int:
+        return self._state["written"] if self.has_stamp(stamp) else self._publish(rows, kept, stamp)
+
+    def _publish(self, rows: DataFrame, kept: Versions, stamp: Stamp) -> int:
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if self._by:
             rows = self._gathered(rows)
@@ -149,9 +158,7 @@ class Table:
         salted = rows.withColumn("_salt", F.expr(salt))
         return salted.hint("rebalance", *self._by, "_salt").drop("_salt")
 
-    def _versions(
-        self, wanted: Callable[[Partition], bool] = lambda part: True
-    ) -> dict[str, list[Partition]]:
+    def _versions(self, wanted: Callable[[Partition], bool] = lambda part: True) -> Versions:
         versions = self._state["versions"] if self.exists() else {}
         chosen = {name: list(filter(wanted, map(tuple, parts))) for name, parts in versions.items()}
         return {name: parts for name, parts in chosen.items() if parts}

@@ -40,6 +40,15 @@ def test_a_repeated_stamp_is_skipped(spark, out_dir):
     assert Table(spark, out_dir).read().count() == 4
 
 
+def test_compacting_keeps_the_rows_and_the_stamp(spark, out_dir):
+    table = Table(spark, out_dir)
+    for batch in range(3):
+        table.append(spark.range(batch, batch + 1), batch)
+    table.compact()
+    table.append(spark.range(2, 3), stamp=2)
+    assert (tuples(table.read()), len(table.folders())) == ([(0,), (1,), (2,)], 1)
+
+
 def test_a_write_that_would_undo_another_is_refused(spark, out_dir):
     Table(spark, out_dir).write(spark.range(1))
     first, second = Table(spark, out_dir), Table(spark, out_dir)

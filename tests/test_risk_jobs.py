@@ -8,7 +8,7 @@ import pytest
 
 from garrigue.jobs import JOBS
 from garrigue.plans import risk
-from garrigue.plans.survival_data import WEATHER_FEATURES
+from garrigue.plans.survival_data import FORECAST_FEATURES, WEATHER_FEATURES
 from garrigue.sources.output import JobOutput
 from garrigue.survival.baseline import HORIZONS
 from garrigue.survival.boosted import Boosting
@@ -107,6 +107,13 @@ def test_risk_map_uses_features_at_hand_and_follows_new_data(spark, data_dir, tm
     assert models[0].baseline != models[1].baseline
 
 
+def test_risk_map_can_do_without_hindsight(spark, data_dir, records, out_dir):
+    scored = by_row(JOBS["fire_risk_map"](spark, data_dir, out_dir, Boosting(n_trees=2), False))
+    assert set(report_of(spark, out_dir, "fire_risk_map")["features"]) == set(FORECAST_FEATURES)
+    training = records[~scored.is_test]
+    assert_probabilities(scored, scored.log_risk, training.observed_days, training.has_event)
+
+
 def test_towns_are_ranked_by_their_latest_row(spark, data_dir, records):
     towns = by_row(JOBS["latest_town_risk"](spark, data_dir))
     latest = records.sort_values(["obs_date", "row_id"]).groupby(["dep", "ville"]).tail(1)
