@@ -20,6 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", help="the folder of input tables; omit it to read about the job")
     parser.add_argument("--out", help="the folder for stored tables, models and reports")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--save", action="store_true", help="store the result as JOB/result too")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     parser.add_argument(
@@ -48,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(given.master)
+    spark = build_session(given.master, dict(one.partition("=")[::2] for one in given.conf))
     result = job(spark, given.data, **parameters)
     if given.save:
         table = JobOutput(spark, given.out, given.job).table("result")

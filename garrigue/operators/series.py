@@ -139,7 +139,8 @@ def _centred_mean(name: str, width: int) -> str:
         f" + if(_later < {half}, ({half} - _later) * _last.{name}, 0)"
     )
     # The inner rounding drops the noise of the running sums, so that a half is seen as a half.
-    return f"if({spanned('unknown')} = 0, rint(rint(({total}) / {width} * 1e8) / 1e6) / 100, NULL)"
+    rounded = f"rint(rint(({total}) / {width} * 1e10) / 1e8) / 100"
+    return f"if({spanned('unknown')} = 0, {rounded}, NULL)"
 
 
 def with_series_features(
@@ -153,7 +154,7 @@ def with_series_features(
 
     The order must tell all rows of a series apart. Rows with a null key belong to no series and
     get nulls. The keys are read once beforehand, to find series that need slicing: from
-    ``source``, if that has the same rows and ``df`` is costly to compute twice.
+    ``source``, if that has the same rows or more and ``df`` is costly to compute twice.
     """
     hot = find_hot_keys((source or df).where(all_known(keys)), keys)
     if hot and source:

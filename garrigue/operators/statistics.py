@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garrigue.functions.expressions import exprs, literals, with_exprs
+from garrigue.functions.expressions import exprs, literal, literals, quoted, with_exprs
 from garrigue.operators.series import running_total, series_total, with_series_features
 
+# Spark generates no code for a scan of over 100 columns, so a wide table is read in strips.
+_COLUMNS_PER_SCAN = 24
+
 # Beyond this many bandwidths, a normal curve is below 1e-17 of its peak.
 _KERNEL_REACH = 9
 
@@ -35,16 +39,16 @@ def with_every_name(summary: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def count_nulls(df: DataFrame) -> DataFrame:
     """``column_name``, ``n_null``, ``null_pct`` for each column with nulls, and ``*`` for all."""
-    known = ", ".join(f"count({name})" for name in df.columns)
-    totals = df.selectExpr("count(*) AS n_rows", f"array({known}) AS known")
-    cells = f"n_rows * {len(df.columns)}"
-    each = (
-        f"zip_with(array({literals(df.columns)}), known, (name, n_known) ->"
-        " struct(name AS column_name, n_rows - n_known AS n_null, n_rows AS cells))"
-    )
-    missing = f"{cells} - aggregate(known, 0L, (so_far, n_known) -> so_far + n_known)"
-    overall = f"struct('*' AS column_name, {missing} AS n_null, {cells} AS cells)"
-    rows = totals.selectExpr(f"inline(array_append({each}, {overall}))")
+    parts = []
+    for start in range(0, len(df.columns), _COLUMNS_PER_SCAN):
+        figures = ", ".join(
+            f"struct({literal(name)} AS name, count({quoted(name)}) AS known, count(*) AS cells)"
+            for name in df.columns[start : start + _COLUMNS_PER_SCAN]
+        )
+        parts.append(df.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)"))
+    totals = reduce(DataFrame.union, parts).rollup("name")
+    rows = totals.agg(*exprs("sum(cells - known) AS n_null", "sum(cells) AS cells"))
+    rows = with_exprs(rows, {"column_name": "coalesce(name, '*')"})
     return rows.where("n_null > 0 OR column_name = '*'").selectExpr(
         "column_name", "n_null", "try_divide(100D * n_null, cells) AS null_pct"
     )

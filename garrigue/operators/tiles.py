@@ -75,17 +75,23 @@ def nearest_places(
         spot = ", ".join([*by, *COORDINATES])
         order = f"row_number() OVER (PARTITION BY {spot} ORDER BY {name} NULLS LAST) AS _order"
         firsts = places.selectExpr("*", order).where(f"_order <= {k + other_name}")
-        places = number_places(materialize(firsts.drop("_order")), by, [name])
+        places = number_places(firsts.drop("_order"), by, [name], source=places)
     tiles = Tiles(places, by, largest, name)
     asking = positions.select(*by, *COORDINATES, *([name] if other_name else [])).distinct()
     return tiles.nearest(asking, metric, k, other_name)
 
 
-def number_places(places: DataFrame, by: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+def number_places(
+    places: DataFrame,
+    by: Sequence[str] = (),
+    ties: Sequence[str] = (),
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Add ``place_no``, from 0 in each group, so that places with close numbers lie close."""
     curved = with_exprs(places, {"_curve": z_order(*COORDINATES)})
     order = ["_curve", *COORDINATES, *ties]
-    return materialize(with_series_features(curved, by, order, position("place_no")).drop("_curve"))
+    numbered = with_series_features(curved, by, order, position("place_no"), source=source)
+    return materialize(numbered.drop("_curve"))
 
 
 class Tiles:

@@ -12,7 +12,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_runs_with_parameters_and_saves_its_result(spark, data_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    monkeypatch.setattr(command_line, "build_session", lambda master, settings: spark)
     folders = ["--data", data_dir, "--out", out_dir]
     command_line.main(["top_departments_share", *folders, "--set", "limit=3", "--save"])
     assert JobOutput(spark, out_dir, "top_departments_share").table("result").read().count() == 3
