@@ -16,7 +16,7 @@ from garrigue.functions.expressions import exprs, literal
 from garrigue.operators.components import connected_components
 from garrigue.operators.series import position, with_series_features
 from garrigue.operators.skew import balanced_join
-from garrigue.operators.tiles import GREAT_CIRCLE, Tiles, number_places
+from garrigue.operators.tiles import Tiles, number_places
 from garrigue.session import materialize
 
 NOISE = -1
@@ -36,7 +36,7 @@ def with_neighbourhood(points: DataFrame, weight: str, radius_km: float) -> Data
     totals = totals.agg(
         *exprs("sum(part_n_points) - 1 AS n_neighbours", "sum(part_weight) AS weight_nearby")
     )
-    nearest = tiles.nearest(asking, GREAT_CIRCLE, other_name=True).select("place_no", "distance_km")
+    nearest = tiles.nearest(asking, other_name=True).select("place_no", "distance_km")
     closest = nearest.where(f"distance_km <= {literal(radius_km)}")
     described = spots.join(totals, "place_no").join(closest, "place_no", "left")
     nearest_km = "if(n_points > 1, 0D, distance_km) AS nearest_km"

@@ -3,8 +3,8 @@
 Places are sorted so that neighbours follow one another, and packed into tiles of a fixed size.
 Those tiles are packed into larger tiles in the same way, until one is left per group. A search
 joins each position with its group's top tile, keeps the parts that can still hold an answer, and
-joins with those in turn. Since tiles are cut by count and not by area, a crowded valley or a
-position on the far side of the globe costs about as much as any other.
+joins with those in turn. Since tiles are cut by count and not by area, a position in a crowded
+valley opens only a few more of them than any other.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garrigue.columns import COORDINATES
-from garrigue.functions.ellipsoid import CURVATURE_RATIO, geodesic_km
+from garrigue.functions.ellipsoid import geodesic_km, longest_geodesic, surface_point
 from garrigue.functions.expressions import exprs, literal, with_exprs
 from garrigue.functions.sphere import chord, great_circle_km, unit_vector, z_order
 from garrigue.operators.series import position, with_series_features
@@ -30,25 +30,31 @@ TOP_TILE_PARTS = 256
 
 _AXES = "xyz"
 _ROUNDING = 1e-12
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _ENDS = ("latitude", "longitude", "place.latitude", "place.longitude")
 
 # Squared straight distances from a position to a part's sample place, to the nearest point of the
 # box around the part, and to that box's farthest corner.
 _TO_SAMPLE = " + ".join(f"pow(part.{a} - _{a}, 2)" for a in _AXES)
 _TO_BOX = " + ".join(f"pow(greatest(part.{a}0 - _{a}, _{a} - part.{a}1, 0D), 2)" for a in _AXES)
-_PAST_BOX = " + ".join(f"pow(greatest(_{a} - _part.{a}0, _part.{a}1 - _{a}), 2)" for a in _AXES)
+_PAST_BOX = " + ".join(f"pow(greatest(_{a} - part.{a}0, part.{a}1 - _{a}), 2)" for a in _AXES)
 
 
 @dataclass(frozen=True)
 class Metric:
-    """A distance in km, and by what factor it may order places differently from a sphere."""
+    """A ``distance`` in km along a surface, and how to narrow down a search by straight lines.
+
+    ``point`` puts a position in space. Given the straight line to one place, no place beyond
+    ``reach`` of that length can be as near along the surface.
+    """
 
     distance: Callable[[str, str, str, str], Column]
-    slack: float
+    point: Callable[[str, str], dict[str, str]]
+    reach: Callable[[str], str]
 
 
-GREAT_CIRCLE = Metric(lambda *ends: F.expr(great_circle_km(*ends)), 1.0)
-GEODESIC = Metric(geodesic_km, CURVATURE_RATIO)
+GREAT_CIRCLE = Metric(lambda *ends: F.expr(great_circle_km(*ends)), unit_vector, lambda line: line)
+GEODESIC = Metric(geodesic_km, surface_point, longest_geodesic)
 
 
 def nearest_places(
@@ -64,7 +70,8 @@ def nearest_places(
 
     Both sides have the ``by`` columns and non-null ``latitude`` and ``longitude``; places are
     distinct in those and ``name``. Ties go to the smallest ``name``, nulls last. With
-    ``other_name``, positions have a ``name`` too, and places that share it are passed over.
+    ``other_name``, positions have a ``name`` too, and places that share it (by its 64-bit
+    hash) are passed over.
 
     Returns the position's columns, the ``place`` as a struct, ``distance_km`` and ``rank_no``.
     """
@@ -76,9 +83,9 @@ def nearest_places(
         order = f"row_number() OVER (PARTITION BY {spot} ORDER BY {name} NULLS LAST) AS _order"
         firsts = places.selectExpr("*", order).where(f"_order <= {k + other_name}")
         places = number_places(firsts.drop("_order"), by, [name], source=places)
-    tiles = Tiles(places, by, largest, name)
+    tiles = Tiles(places, by, largest, name, metric=metric)
     asking = positions.select(*by, *COORDINATES, *([name] if other_name else [])).distinct()
-    return tiles.nearest(asking, metric, k, other_name)
+    return tiles.nearest(asking, k, other_name)
 
 
 def number_places(
@@ -109,18 +116,17 @@ class Tiles:
         largest: int,
         name: str,
         weights: Sequence[str] = (),
+        metric: Metric = GREAT_CIRCLE,
     ):
-        self._by, self._name, self._weights = list(by), name, list(weights)
+        self._by, self._name, self._weights, self._metric = list(by), name, list(weights), metric
         self._described = [column for column in places.columns if column not in by]
-        labelled = {**unit_vector(*COORDINATES), "label": f"xxhash64({name})"}
+        labelled = {**metric.point(*COORDINATES), "label": f"xxhash64({name})"}
         self._places = with_exprs(places, {f"_{key}": text for key, text in labelled.items()})
         self.top_level = 0
         while largest > TOP_TILE_PARTS * TILE_PARTS**self.top_level:
             self.top_level += 1
 
-    def nearest(
-        self, positions: DataFrame, metric: Metric, k: int = 1, other_name: bool = False
-    ) -> DataFrame:
+    def nearest(self, positions: DataFrame, k: int = 1, other_name: bool = False) -> DataFrame:
         """``nearest_places`` for positions that are distinct already."""
         rows = with_exprs(self._start(positions), {"_bound": "double('inf')"})
         if other_name:
@@ -129,26 +135,35 @@ class Tiles:
         samples = f"transform(_parts, part -> {sample})"
         ordered = f"sort_array(array_compact({samples}))"
         kth = f"array_min({samples})" if k == 1 else f"get({ordered}, {k - 1})"
-        limit = f"pow(sqrt(_bound) * {literal(metric.slack)} + {literal(_ROUNDING)}, 2)"
+        # Samples are real places, so nothing beyond the k-th nearest of them can be an answer.
+        bound = {"_bound": f"least(_bound, {kth})"}
+        limit = {"_limit": f"pow({self._metric.reach('sqrt(_bound)')} + {literal(_ROUNDING)}, 2)"}
+        asker = f"PARTITION BY _asker, {', '.join(positions.columns)}"
         for level in range(self.top_level, -1, -1):
-            # Samples are real places, so nothing beyond the k-th nearest of them can be an answer.
-            rows = with_exprs(self._open(rows, level), {"_bound": f"least(_bound, {kth})"})
-            rows = _parts_in_reach(with_exprs(rows, {"_limit": limit}), level)
-        found = rows.selectExpr(*positions.columns, "_part.place AS place")
-        if other_name:
-            found = found.where(f"place.{self._name} != {self._name}")
+            rows = with_exprs(self._open(rows, level), bound)
+            # A part that holds nothing but namesakes of the position has nothing to offer it.
+            useful = f"part.label != _label{' OR part.mixed' if level else ''}"
+            rows = _parts_in_reach(with_exprs(rows, limit), level, useful if other_name else "true")
+            if 0 < level < self.top_level:
+                # A search that has branched pools its samples before it opens any more tiles.
+                branches = f"OVER ({asker} ORDER BY {sample} {_ALL_ROWS})"
+                pooled = f"least(_bound, nth_value({sample}, {k}) IGNORE NULLS {branches})"
+                rows = with_exprs(with_exprs(rows, {"_bound": pooled}), limit)
+                rows = rows.where(f"{_TO_BOX} <= _limit")
+        found = rows.selectExpr("_asker", *positions.columns, "part.place AS place")
         rank = (
-            f"row_number() OVER (PARTITION BY {', '.join(positions.columns)} ORDER BY distance_km,"
+            f"row_number() OVER ({asker} ORDER BY distance_km,"
             f" place.{self._name} NULLS LAST, place.latitude, place.longitude) AS rank_no"
         )
-        measured = found.withColumn("distance_km", metric.distance(*_ENDS))
-        return measured.selectExpr("*", rank).where(f"rank_no <= {k}")
+        measured = found.withColumn("distance_km", self._metric.distance(*_ENDS))
+        return measured.selectExpr("*", rank).where(f"rank_no <= {k}").drop("_asker")
 
     def within(self, positions: DataFrame, radius_km: float) -> DataFrame:
         """Pair each position with parts that hold each place within the radius exactly once.
 
-        A tile that lies wholly inside the circle is not opened, so a dense spot yields few rows.
-        Returns the position's columns, ``level``, ``part_no`` and ``part_{weight}``.
+        For ``GREAT_CIRCLE`` tiles. One that lies wholly inside the circle is not opened, so a dense
+        spot yields few rows. Returns the position's columns, ``level``, ``part_no`` and
+        ``part_{weight}``.
         """
         reach = chord(radius_km)
         rows = with_exprs(self._start(positions), {"_limit": literal((reach + _ROUNDING) ** 2)})
@@ -157,11 +172,11 @@ class Tiles:
         for level in range(self.top_level, -1, -1):
             rows = _parts_in_reach(self._open(rows, level), level)
             if level:
-                taken, source, number = rows.where(inside), "_part", "part_no"
+                taken, source, number = rows.where(inside), "part", "part_no"
                 rows = rows.where(f"NOT {inside}")
             else:
                 near = f"{great_circle_km(*_ENDS)} <= {literal(radius_km)}"
-                taken = rows.selectExpr("*", "_part.place AS place").where(near)
+                taken = rows.selectExpr("*", "part.place AS place").where(near)
                 source, number = "place", "place_no"
             weights = (f"{source}.{weight} AS part_{weight}" for weight in self._weights)
             part = f"{level} AS level", f"{source}.{number} AS part_no", *weights
@@ -179,8 +194,9 @@ class Tiles:
     def _start(self, positions: DataFrame) -> DataFrame:
         # A position is a few bytes but much arithmetic, so tasks must not be merged by size.
         tasks = shuffle_partitions(positions.sparkSession)
-        dealt = positions.repartition(tasks, F.expr(key_hash(positions.columns)))
-        vector = {f"_{axis}": text for axis, text in unit_vector(*COORDINATES).items()}
+        hashed = with_exprs(positions, {"_asker": key_hash(positions.columns)})
+        dealt = hashed.repartition(tasks, "_asker")
+        vector = {f"_{axis}": text for axis, text in self._metric.point(*COORDINATES).items()}
         return with_exprs(dealt, vector)
 
     def _open(self, rows: DataFrame, level: int) -> DataFrame:
@@ -193,7 +209,7 @@ class Tiles:
         if level < self.top_level:
             number = "part.part_no" if level else "part.place.place_no"
             tile = F.expr(f"{number} DIV {TILE_PARTS} AS _tile")
-            rows = rows.selectExpr("* EXCEPT (_part)", "_part.part_no AS _tile")
+            rows = rows.selectExpr("* EXCEPT (part)", "part.part_no AS _tile")
             tiles = parts.groupBy(*self._by, tile).agg(content)
             return balanced_join(rows, tiles, [*self._by, "_tile"]).drop("_tile")
         if self._by:
@@ -212,6 +228,7 @@ class Tiles:
             **{field: f"min_by(_{field}, {off_centre})" for field in sample},
             **{f"{axis}0": f"min(_{axis})" for axis in _AXES},
             **{f"{axis}1": f"max(_{axis})" for axis in _AXES},
+            "mixed": "min(_label) != max(_label)",
             **{weight: f"sum({weight})" for weight in self._weights},
         }
         tiles = self._places.groupBy(*self._by, F.expr(f"place_no DIV {span} AS part_no"))
@@ -219,6 +236,6 @@ class Tiles:
         return parts.selectExpr(*self._by, f"struct(part_no, {', '.join(fields)}) AS part")
 
 
-def _parts_in_reach(rows: DataFrame, level: int) -> DataFrame:
-    near = f"filter(_parts, part -> {_TO_BOX if level else _TO_SAMPLE} <= _limit)"
-    return rows.selectExpr("* EXCEPT (_parts)", f"explode({near}) AS _part")
+def _parts_in_reach(rows: DataFrame, level: int, useful: str = "true") -> DataFrame:
+    near = f"filter(_parts, part -> ({useful}) AND {_TO_BOX if level else _TO_SAMPLE} <= _limit)"
+    return rows.selectExpr("* EXCEPT (_parts)", f"explode({near}) AS part")

@@ -2,13 +2,15 @@ import numpy as np
 import pytest
 
 from garrigue.functions.ellipsoid import geodesic_lengths
-from garrigue.operators import tiles
+from garrigue.operators import imputation, tiles
 from garrigue.operators.components import connected_components
 from garrigue.operators.density import with_clusters, with_neighbourhood
 from garrigue.operators.imputation import fill_from_any_distance, fill_from_nearest_few
 from garrigue.operators.polygons import covering_polygons
+from garrigue.plans.gap_filling import impute_weather_any_distance
 from tests import brute_force
-from tests.support import day, frame, setting, tuples
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_as_stated, day, frame, setting, tuples, write_tables
 
 PLACES = "kind int, name string, latitude double, longitude double"
 POINTS = "name string, latitude double, longitude double, fires bigint"
@@ -151,3 +153,13 @@ def test_gaps_are_filled_by_rank_day_and_arrival(spark):
         assert filled.count() == len(rows)
         given = filled.dropna(subset="donor_row_id")
         assert tuples(given, "row_id", "donor_row_id", "rr", "tx") == expected
+
+
+@pytest.mark.parametrize("few_places", [0, 2])
+def test_towns_with_many_places_donate_just_the_same(
+    spark, tile_sizes, tmp_path, monkeypatch, few_places
+):
+    monkeypatch.setattr(imputation, "FEW_PLACES_PER_TOWN", few_places)
+    data_dir = write_tables(tmp_path, **awkward_tables(5))
+    filled = impute_weather_any_distance(spark, data_dir)
+    assert_as_stated(filled, data_dir, "impute_weather_any_distance")
