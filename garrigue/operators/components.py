@@ -47,11 +47,16 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         links = pa.Table.from_batches(held)
         ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]).astype(np.int64)
         nodes, numbers = np.unique(ends, return_inverse=True)
-        a, b = numbers.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (a != b).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-            a, b = root[a], root[b]
+        root = merge_links(np.arange(len(nodes)), *numbers.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "piece": nodes[root]})
+
+
+def merge_links(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's ``root``, the smallest of its piece, the roots after linking a to b."""
+    a, b = root[a], root[b]
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root

@@ -65,12 +65,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "web_files": _typed("string", "file_name", "file_kind", "file_text"),
 }
 
-# Tables of this many bytes per core, or more, have enough row groups to keep all cores busy.
-_BYTES_PER_CORE = 64 << 20
-# Below this size, a shuffle costs more than reading with one core.
-_WORTH_SPREADING_BYTES = 128 << 10
-# Below this size, a shuffle costs less than finding out whether it is needed.
-_WORTH_CHECKING_BYTES = 8 << 20
+# A Parquet file up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class SchemaError(ValueError):
@@ -101,8 +97,8 @@ def read_table(
     """Read ``columns`` (by default all declared ones) and those of ``optional`` that exist.
 
     Raises ``SchemaError`` before any work is done if the table does not fit. ``spread`` is for
-    jobs that parse much text per row: a small table in few row groups is then dealt out to all
-    cores. Large tables are never shuffled for it.
+    jobs that parse much text per row: a table that is one small file is then dealt out to all
+    cores. Other tables are never shuffled for it.
     """
     path = table_path(data_dir, name)
     df = spark.read.parquet(path)
@@ -110,18 +106,16 @@ def read_table(
     wanted = [*(columns or SCHEMAS[name]), *(column for column in optional if column in found)]
     _check_columns(name, wanted, found)
     rows = df.selectExpr(*wanted)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _leaves_cores_idle(df, Location(spark, path).size(), cores):
-        return rows.repartition(cores, wanted[0])
-    return rows
-
-
-def _leaves_cores_idle(df: DataFrame, size: int, cores: int) -> bool:
-    if not _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE:
-        return False
-    # Of the tasks of a scan, only those that hold a row group have anything to do.
-    busy_tasks = df.selectExpr("_metadata.file_path", "_metadata.file_block_start").distinct()
-    return size < _WORTH_CHECKING_BYTES or 2 * busy_tasks.count() < cores
+    return spread_lone_file(rows, path) if spread else rows
+
+
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a table that is one small file out to all cores, by their first column."""
+    spark = rows.sparkSession
+    table = Location(spark, path)
+    if table.is_folder() or table.size() > _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
 
 
 def _check_columns(name: str, wanted: Sequence[str], found: dict[str, str]) -> None:
