@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from garrigue.sources.files import ScratchFolder
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+_SCRATCH: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, object] | None = None
@@ -47,12 +53,34 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and carry on from that table.
 
     Like a checkpoint, this cuts the lineage and survives lost executors. Unlike one, it lets later
-    steps read single columns, and tells the planner the true size when it weighs a broadcast.
+    steps read single columns, and tells the planner the true size when it weighs a broadcast. The
+    table lasts as long as the enclosing ``scratch_space``, or else the application.
+    """
+    return _store(df, _SCRATCH.get())
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` makes within this block when the block ends.
+
+    The block gets a function that stores a result outside it, for what is still needed afterwards.
     """
+    outer, own = _SCRATCH.get(), ScratchFolder(spark, shared_folder(spark))
+    token = _SCRATCH.set(own)
+    try:
+        yield lambda result: _store(result, outer)
+    finally:
+        _SCRATCH.reset(token)
+        own.remove()
+
+
+def _store(df: DataFrame, space: ScratchFolder | None) -> DataFrame:
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = ScratchFolder(spark, space.path if space else shared_folder(spark))
+    df.write.parquet(table.path)
+    if space is None:
+        table.remove_at_exit()
+    return spark.read.schema(df.schema).parquet(table.path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

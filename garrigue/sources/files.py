@@ -53,6 +53,19 @@ class Location:
             raise FileExistsError(f"Another run has just written {target.toString()}.")
 
 
+class ScratchFolder(Location):
+    """A folder with a new random name. It is the only kind of path that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
 class Document:
     """A small JSON value, such as a model or a report, kept as numbered files in a folder.
 
