@@ -6,15 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garrigue.llm.chat import audit_examples, expand_prefix_targets
+from garrigue.llm.cross_entropy import cross_entropy_difference, mark_target
 from garrigue.llm.decontamination import find_contamination
+from garrigue.llm.page_templates import extract_main_text
+from garrigue.llm.piece_encoding import encode_pieces
+from garrigue.llm.piece_model import load_model
 from garrigue.llm.secret_ledger import BASE_RULES, scan_secrets
 from garrigue.llm.sharding import assign_shards
 from garrigue.llm.simhash import near_duplicate_groups
 from garrigue.llm.threshold_search import quantized, top_k_search
+from garrigue.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from garrigue.session import materialize
 from garrigue.sources.output import JobOutput, Table
 from garrigue.sources.tables import spread_lone_file, table_path
 
+# The fifth of the documents whose labels no model learns from, so that it can be tested on them.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
@@ -61,6 +69,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, items).drop("text_hash")
 
 
+def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like those labelled as good: the lower its score, the more."""
+    good = read_corpus(spark, data_dir, "labels").where("quality = 1")
+    marked = mark_target(read_corpus(spark, data_dir, "documents"), good)
+    return cross_entropy_difference(marked, "in_target")
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix-target examples, and read their digests back from those."""
     return audit_examples(expand_prefix_targets(turns, keep_unanswered=True))
@@ -94,6 +109,35 @@ def secret_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page without the site around it, and its length in code points."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Each document's token ids, their number, and whether they decode to the text again."""
+    documents = read_corpus(spark, data_dir, "documents")
+    encoded = encode_pieces(documents, load_model(spark, model_path), verify=True)
+    return encoded.selectExpr("doc_id", "token_ids", "array_size(token_ids) AS n_tokens", "round_trips")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's documents and of their labels, bar the held-out ones."""
+    labels = read_corpus(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return fit_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return score_toxicity(documents, toxicity_model(spark, data_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))

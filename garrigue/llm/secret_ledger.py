@@ -81,16 +81,26 @@ def scan_secrets(
     also if it is repeated or its path is null.
     """
     update_ledger(versions, ledger, rules, path_columns, text_column)
-    number = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule")).cast("int")
-    kind = F.element_at(F.lit([rule.kind for rule in rules]), number)
-    finding = F.struct(kind.alias("kind"), "start", "secret_start", "end")
-    ordered = F.sort_array(F.collect_list(F.struct("start", number, finding.alias("finding"))))
-    known = ledger.read().select("blob", F.inline("findings")).where(number > 0)
-    found = materialize(known.groupBy("blob").agg(ordered["finding"].alias("findings")))
+    found = _with_findings(versions.drop("blob", "findings"), ledger, rules, text_column)
+    return found.select("row.*", "blob", "findings")
 
-    addressed = versions.withColumn("blob", _address(text_column)).drop("findings")
-    findings = F.coalesce("findings", F.array()).alias("findings")
-    return addressed.join(found, "blob", "left").select(*map(quoted, addressed.columns), findings)
+
+def redact_secrets(
+    versions: DataFrame,
+    ledger: Table,
+    rules: Sequence[Rule] = RULES,
+    path_columns: Sequence[str] = ("doc_id",),
+    text_column: str = "text",
+    mask: str = "[SECRET]",
+) -> DataFrame:
+    """The same rows and columns, with ``mask`` in the place of what ``scan_secrets`` finds.
+
+    Overlapping secrets share one mask. Null texts stay null.
+    """
+    update_ledger(versions, ledger, rules, path_columns, text_column)
+    masked = _redacted(F.col("row")[text_column], F.col("findings"), mask)
+    found = _with_findings(versions, ledger, rules, text_column)
+    return found.withColumn("row", F.col("row").withField(quoted(text_column), masked)).select("row.*")
 
 
 def update_ledger(
@@ -124,8 +134,21 @@ def update_ledger(
     return ledger.append(_scanned(unseen, rules))
 
 
-def redacted(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
-    """The text with ``mask`` in the place of each secret; overlapping secrets share one mask."""
+def _with_findings(
+    versions: DataFrame, ledger: Table, rules: Sequence[Rule], text_column: str
+) -> DataFrame:
+    number = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule")).cast("int")
+    kind = F.element_at(F.lit([rule.kind for rule in rules]), number)
+    finding = F.struct(kind.alias("kind"), "start", "secret_start", "end")
+    ordered = F.sort_array(F.collect_list(F.struct("start", number, finding.alias("finding"))))
+    known = ledger.read().select("blob", F.inline("findings")).where(number > 0)
+    found = materialize(known.groupBy("blob").agg(ordered["finding"].alias("findings")))
+    row = F.struct(*map(quoted, versions.columns)).alias("row")
+    joined = versions.select(row, _address(text_column).alias("blob")).join(found, "blob", "left")
+    return joined.withColumn("findings", F.coalesce("findings", F.array()))
+
+
+def _redacted(text: Column, findings: Column, mask: str) -> Column:
     # With starts and ends sorted apart, the text outside all secrets lies between each end and
     # the following start, where that is later.
     gaps = F.arrays_zip(
