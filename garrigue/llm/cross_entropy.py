@@ -6,8 +6,9 @@ have the same vocabulary, order and smoothing:
     P(w | v) = (count(v, w) + prior * P(w)) / (count(v) + prior)
 
 where P(w) is the add-one share of the word. The vocabulary has a proven bound and is broadcast. The
-bigram counts grow with the corpus, so they stay in shards, and the documents' bigrams are sent to
-them. Bigrams travel as arrays, one row per shard and batch of documents.
+bigram counts grow with the corpus, so they are spread over shards. Each batch of documents sends a
+shard its own counts of that shard's bigrams, and is answered with their counts in the whole corpus.
+A batch names a bigram only once, so even the commonest is no hot key.
 """
 
 from __future__ import annotations
@@ -25,23 +26,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs, quoted
-from garrigue.llm.batches import Words, as_lists, by_bytes, flat, run_starts
-from garrigue.session import materialize, shuffle_partitions
+from garrigue.llm.batches import (
+    Words,
+    as_lists,
+    by_bytes,
+    flat,
+    list_lengths,
+    offsets_of,
+    run_starts,
+)
+from garrigue.session import materialize, scratch_space, shuffle_partitions
 
 # Up to this many ids of target documents are broadcast.
 BROADCAST_IDS = 8_000_000
 
-_BATCH_BYTES = 6 << 20
-# Losses are summed as whole multiples of this many nats, so that no sum depends on its order.
-_LOSS_UNIT = 2.0**-20
+_SPLIT_BYTES = 12 << 20
 
 # The first two ids: the border between documents, and any word outside the vocabulary.
 _BORDER, _UNKNOWN, _FIRST_WORD = range(3)
 
+_MODELS = ("target", "background")
 _WORD_COUNTS = "word string, target bigint, background bigint"
-_PAIR_COUNTS = "shard int, cell array<int>, target array<bigint>, background array<bigint>"
-_USES = "shard int, cell array<int>, doc_id array<bigint>, times array<int>, own array<boolean>"
-_LOSSES = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
+_TOKENS = "batch int, doc_id bigint, in_target boolean, ids array<int>"
+_REQUESTS = "shard int, batch int, cell array<int>, target array<int>, background array<int>"
+_ANSWERS = "shard int, batch int, target array<bigint>, background array<bigint>"
+_LOSSES = "doc_id bigint, n_tokens int, target_loss double, background_loss double"
 
 
 @dataclass(frozen=True)
@@ -50,12 +59,12 @@ class BigramSettings:
 
     A word is in the vocabulary if it occurs twice in the target and makes up ``min_share`` of it,
     so there are at most ``1 / min_share`` such words; all others are counted and scored as one
-    unknown word. ``task_tokens`` sizes the tasks and does not change the result.
+    unknown word. ``batch_tokens`` sizes the work in memory and does not change the result.
     """
 
     min_share: float = 1e-6
     prior: float = 1000.0
-    task_tokens: int = 1_000_000
+    batch_tokens: int = 1_000_000
 
 
 def cross_entropy_difference(
@@ -65,7 +74,7 @@ def cross_entropy_difference(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Score each ``doc_id``: its ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
+    """Each row's ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     The background model learns from all rows, the target model from those whose ``target_column``
     is true. Losses are nats per token, and the score is the first minus the second: the lower, the
@@ -73,8 +82,8 @@ def cross_entropy_difference(
     target's documents would win by being remembered.
 
     Tokens are the lower-case words of the whole text and its end, so a null or empty text has one.
-    Rows that share an id are scored together. Rows with a null id teach the models but get no
-    score, which is how a separate target corpus is given. Without target rows every word is unknown.
+    Repeated rows and rows with null ids are counted and scored like any other. Without target rows,
+    every word is unknown.
     """
     spark = documents.sparkSession
     rows = documents.selectExpr(
@@ -82,38 +91,20 @@ def cross_entropy_difference(
         f"{quoted(text_column)} AS text",
         f"coalesce({quoted(target_column)}, false) AS in_target",
     )
-    vocabulary = spark.sparkContext.broadcast(_shared_vocabulary(rows, settings))
-
-    def per_batch(step, schema: str) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (step(vocabulary.value, part) for part in _parts(batches))
-
-        return rows.mapInArrow(run, schema)
-
-    partial_counts = per_batch(_Vocabulary.pair_counts, _PAIR_COUNTS).groupBy("shard")
-    shards = materialize(
-        partial_counts.applyInArrow(_merge_counts, f"{_PAIR_COUNTS}, n_tokens bigint")
-    )
-    # A shard with a very common bigram is copied, and each copy meets a share of the documents.
-    copies = shards.withColumn("copies", F.ceil(F.col("n_tokens") / (2 * settings.task_tokens)))
-    served = copies.withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-    uses = (
-        per_batch(_Vocabulary.pair_uses, _USES)
-        .join(materialize(copies.where("copies > 1").select("shard", "copies")), "shard", "left")
-        .withColumn("copy", F.expr("pmod(xxhash64(doc_id[0]), coalesce(copies, 1))"))
-    )
-    numerators = (
-        served.groupBy("shard", "copy")
-        .cogroup(uses.groupBy("shard", "copy"))
-        .applyInArrow(lambda shard, used: vocabulary.value.pair_losses(shard, used), _LOSSES)
-    )
-    losses = numerators.unionByName(per_batch(_Vocabulary.context_losses, _LOSSES))
-    means = losses.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("target") * _LOSS_UNIT / F.sum("n_tokens")).alias("target_loss"),
-        (F.sum("background") * _LOSS_UNIT / F.sum("n_tokens")).alias("background_loss"),
-    )
-    return means.withColumn("score", F.expr("target_loss - background_loss"))
+    words, counts = _shared_vocabulary(rows, settings.min_share)
+    # A shard may hear from every batch, so there are no more batches than tokens in a batch.
+    n_tokens = int(counts[1].sum())
+    n_batches = min(n_tokens // settings.batch_tokens, math.isqrt(n_tokens))
+    n_batches = max(n_batches, shuffle_partitions(spark))
+    models = spark.sparkContext.broadcast(_Models(words, counts, settings.prior, n_batches))
+
+    dealt = rows.withColumn("batch", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_batches}))"))
+    tokens = materialize(dealt.mapInArrow(lambda b: map(models.value.tokens, _parts(b)), _TOKENS))
+    requests = tokens.groupBy("batch").applyInArrow(lambda b: models.value.requests(b), _REQUESTS)
+    answers = requests.groupBy("shard").applyInArrow(_answers, _ANSWERS)
+    answered = tokens.groupBy("batch").cogroup(answers.groupBy("batch"))
+    losses = answered.applyInArrow(lambda batch, got: models.value.losses(batch, got), _LOSSES)
+    return losses.withColumn("score", F.expr("target_loss - background_loss"))
 
 
 def mark_target(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -122,27 +113,27 @@ def mark_target(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     if listed.count() <= BROADCAST_IDS:
         return texts.join(F.broadcast(listed), "doc_id", "left")
-    # Scoring reads the texts several times, and they are to be shuffled only once.
+    # Scoring reads the texts twice, and they are to be shuffled only once.
     return materialize(texts.join(listed, "doc_id", "left"))
 
 
-def _shared_vocabulary(rows: DataFrame, settings: BigramSettings) -> _Vocabulary:
+def _shared_vocabulary(rows: DataFrame, min_share: float) -> tuple[pa.Array, np.ndarray]:
+    """The known words, and for both models the count of every id."""
     sums = exprs("sum(target) AS target", "sum(background) AS background")
     partial = rows.mapInArrow(lambda batches: map(_word_counts, _parts(batches)), _WORD_COUNTS)
-    words = materialize(partial.groupBy("word").agg(*sums))
-    totals = np.array([total or 0 for total in words.agg(*sums).first()])
-    least = max(2, math.ceil(settings.min_share * totals[0]))
-    known = words.where(f"word IS NULL OR target >= {least}").toArrow()
+    with scratch_space(rows.sparkSession):
+        words = materialize(partial.groupBy("word").agg(*sums))
+        totals = np.array([total or 0 for total in words.agg(*sums).first()])
+        least = max(2, math.ceil(min_share * totals[0]))
+        known = words.where(f"word IS NULL OR target >= {least}").toArrow()
     known = known.sort_by("word", null_placement="at_start")
-    counts = np.stack([known["target"].to_numpy(), known["background"].to_numpy()])
+    counts = np.stack([known[name].to_numpy() for name in _MODELS])
     borders, unknown = counts[:, :1].sum(axis=1), totals - counts.sum(axis=1)
-    counts = np.column_stack([borders, unknown, counts[:, 1:]])
-    tasks = max(totals[1] // settings.task_tokens, shuffle_partitions(rows.sparkSession))
-    return _Vocabulary(known["word"][1:].combine_chunks(), counts, settings.prior, int(tasks))
+    return known["word"][1:].combine_chunks(), np.column_stack([borders, unknown, counts[:, 1:]])
 
 
-class _Vocabulary:
-    """The shared words with their counts in both models, and the steps that tasks take with them.
+class _Models:
+    """The part of both models that every task has, and the steps that are taken with it.
 
     Bigram ``(v, w)`` has the key ``v * size + w``. The key's remainder by the number of shards is
     its shard and the quotient its cell, which there are enough shards to keep within an int.
@@ -155,68 +146,63 @@ class _Vocabulary:
         enough = count(max(least_shards, self._size**2 // 2**31 + 1))
         self._n_shards = next(n for n in enough if math.gcd(n, self._size) == 1)
 
-    def pair_counts(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        owner, context, word = self._bigrams(rows)
-        cell, shard = np.divmod(context * self._size + word, self._n_shards)
-        keys = np.sort(shard << 32 | cell << 1 | _in_target(rows)[owner])
-        starts = run_starts(keys >> 1)
-        return _by_shard(
-            keys[starts] >> 32,
-            cell=(keys[starts] >> 1 & 0x7FFF_FFFF).astype(np.int32),
-            target=np.add.reduceat(keys & 1, starts),
-            background=np.diff(starts, append=len(keys)),
-        )
-
-    def pair_uses(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        rows = rows.filter(rows["doc_id"].is_valid())
-        owner, context, word = self._bigrams(rows)
-        keys, times = _tally((owner * self._size + context) * self._size + word)
-        owner, key = np.divmod(keys, self._size**2)
-        cell, shard = np.divmod(key, self._n_shards)
-        order = np.argsort(shard.astype(np.min_scalar_type(self._n_shards)), kind="stable")
-        return _by_shard(
-            shard[order],
-            cell=cell.astype(np.int32)[order],
-            doc_id=rows["doc_id"].to_numpy()[owner[order]],
-            times=times.astype(np.int32)[order],
-            own=_in_target(rows)[owner[order]],
-        )
-
-    def pair_losses(self, shard: pa.Table, uses: pa.Table) -> pa.Table:
-        """Each document's part of the loss that comes from the numerators in one shard."""
-        cell, times = flat(uses["cell"]), flat(uses["times"])
-        at = pc.index_in(cell, pa.array(flat(shard["cell"]))).to_numpy()
-        word = (cell.astype(np.int64) * self._n_shards + shard["shard"][0].as_py()) % self._size
-        losses = {"doc_id": flat(uses["doc_id"]), "n_tokens": np.zeros(len(cell), np.int8)}
-        for model, (name, own) in enumerate([("target", flat(uses["own"])), ("background", 1)]):
-            others = flat(shard[name])[at] - own * times
-            losses[name] = -times * _log(others + self._prior * self._shares[model][word])
-        sums = [(name, "sum") for name in list(losses)[1:]]
-        return pa.table(losses).group_by("doc_id", False).aggregate(sums).rename_columns([*losses])
-
-    def context_losses(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Each document's part of the loss that comes from the denominators."""
-        rows = rows.filter(rows["doc_id"].is_valid())
-        owner, context, _ = self._bigrams(rows)
-        keys, times = _tally(owner * self._size + context)
-        owner, context = np.divmod(keys, self._size)
-        parts = {"n_tokens": times}
-        for model, (name, own) in enumerate([("target", _in_target(rows)[owner]), ("background", 1)]):
-            parts[name] = times * _log(self._counts[model][context] - own * times + self._prior)
-        sums = {name: np.add.reduceat(part, run_starts(owner)) for name, part in parts.items()}
-        return pa.record_batch({"doc_id": rows["doc_id"], **sums})
-
-    def _bigrams(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: the number of its row, the id before it, and its own id."""
+    def tokens(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         words = _words(rows["text"])
-        numbers = pc.add(pc.index_in(words.spellings, self._words), _FIRST_WORD)
-        word = np.insert(numbers.fill_null(_UNKNOWN).to_numpy()[words.codes], words.offsets[1:], _BORDER)
-        owner = np.repeat(np.arange(len(rows)), np.diff(words.offsets) + 1)
-        return owner, np.roll(word, 1), word
+        id_of = pc.add(pc.index_in(words.spellings, self._words), _FIRST_WORD).fill_null(_UNKNOWN)
+        ids = np.insert(id_of.to_numpy().astype(np.int32)[words.codes], words.offsets[1:], _BORDER)
+        lists = as_lists(offsets_of(np.diff(words.offsets) + 1), ids)
+        return rows.select(["batch", "doc_id", "in_target"]).append_column("ids", lists)
+
+    def requests(self, batch: pa.Table) -> pa.Table:
+        """The batch's distinct bigrams with their counts, in order, in one row per shard."""
+        in_target = np.repeat(batch["in_target"].to_numpy(), list_lengths(batch["ids"]))
+        marked = np.sort(self._places(flat(batch["ids"])) << 1 | in_target)
+        starts = run_starts(marked >> 1)
+        shard, cell = np.divmod(marked[starts] >> 1, 2**31)
+        target, background = np.add.reduceat(marked & 1, starts), np.diff(starts, append=len(marked))
+        offsets = np.append(run_starts(shard), len(shard))
+        shards = shard[offsets[:-1]].astype(np.int32)
+        lists = (as_lists(offsets, part.astype(np.int32)) for part in (cell, target, background))
+        columns = [shards, np.full_like(shards, batch["batch"][0].as_py()), *lists]
+        return pa.table(columns, ["shard", "batch", "cell", *_MODELS])
+
+    def losses(self, batch: pa.Table, answers: pa.Table) -> pa.Table:
+        """The mean loss of each document's tokens under both models."""
+        word, lengths, answers = flat(batch["ids"]), list_lengths(batch["ids"]), answers.sort_by("shard")
+        context, owner = np.roll(word, 1), np.repeat(np.arange(len(batch)), lengths)
+        bigram = np.unique(self._places(word), return_inverse=True)[1]
+        own_pairs, own_contexts = _uses_by_owner(owner, bigram), _uses_by_owner(owner, context)
+        result = {"doc_id": batch["doc_id"], "n_tokens": lengths}
+        for model, is_member in enumerate([batch["in_target"].to_numpy()[owner], True]):
+            pairs = flat(answers[_MODELS[model]])[bigram] - is_member * own_pairs
+            contexts = self._counts[model][context] - is_member * own_contexts
+            chance = (pairs + self._prior * self._shares[model][word]) / (contexts + self._prior)
+            result[f"{_MODELS[model]}_loss"] = np.bincount(owner, -np.log(chance)) / lengths
+        return pa.table(result)
+
+    def _places(self, ids: np.ndarray) -> np.ndarray:
+        """Shard and cell of each token's bigram, as one number. Every text ends in a border."""
+        cell, shard = np.divmod(np.roll(ids, 1).astype(np.int64) * self._size + ids, self._n_shards)
+        return shard << 31 | cell
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    """Replace the counts in all requests to a shard by their totals."""
+    cell = pa.array(flat(requests["cell"])).dictionary_encode().indices.to_numpy()
+    offsets, answers = offsets_of(list_lengths(requests["cell"])), requests.select(["shard", "batch"])
+    for name in _MODELS:
+        totals = np.bincount(cell, flat(requests[name])).astype(np.int64)
+        answers = answers.append_column(name, as_lists(offsets, totals[cell]))
+    return answers
+
+
+def _uses_by_owner(owner: np.ndarray, item: np.ndarray) -> np.ndarray:
+    _, inverse, uses = np.unique(owner << 32 | item, return_inverse=True, return_counts=True)
+    return uses.astype(np.int32)[inverse]
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for batch in batches for run in by_bytes(batch["text"], _BATCH_BYTES))
+    return (batch[run] for batch in batches for run in by_bytes(batch["text"], _SPLIT_BYTES))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -226,9 +212,9 @@ def _words(texts: pa.Array) -> Words:
 
 def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
     """The counts of a batch's words, with null for the ends of its texts."""
-    words, in_target = _words(rows["text"]), _in_target(rows)
+    words, in_target = _words(rows["text"]), rows["in_target"].to_numpy(zero_copy_only=False)
     size = len(words.spellings)
-    target = np.bincount(words.codes[in_target[words.owners]], minlength=size)
+    target = np.bincount(words.codes[np.repeat(in_target, np.diff(words.offsets))], minlength=size)
     return pa.record_batch(
         {
             "word": pa.concat_arrays([words.spellings, pa.nulls(1, pa.string())]),
@@ -236,35 +222,3 @@ def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
             "background": np.append(np.bincount(words.codes, minlength=size), len(rows)),
         }
     )
-
-
-def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's partial counts, holding only the running totals and one batch."""
-    names, totals = ["cell", "target", "background"], []
-    for batch in batches:
-        both = pa.concat_tables([*totals, pa.table([batch[name].flatten() for name in names], names)])
-        summed = both.group_by("cell", False).aggregate([("target", "sum"), ("background", "sum")])
-        totals = [summed.rename_columns(names)]
-    lists = {name: as_lists([0, len(summed)], totals[0][name].combine_chunks()) for name in names}
-    n_tokens = [pc.sum(totals[0]["background"]).as_py()]
-    yield pa.record_batch({"shard": batch["shard"][:1], **lists, "n_tokens": n_tokens})
-
-
-def _by_shard(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    starts = run_starts(shard)
-    lists = {name: as_lists(np.append(starts, len(shard)), own) for name, own in columns.items()}
-    return pa.record_batch({"shard": shard[starts].astype(np.int32), **lists})
-
-
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys.sort()
-    starts = run_starts(keys)
-    return keys[starts], np.diff(starts, append=len(keys))
-
-
-def _in_target(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["in_target"].to_numpy(zero_copy_only=False)
-
-
-def _log(values: np.ndarray) -> np.ndarray:
-    return np.rint(np.log(values) / _LOSS_UNIT).astype(np.int64)

@@ -1,5 +1,5 @@
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from string import punctuation
 
 import numpy as np
@@ -21,7 +21,7 @@ DDL = "doc_id bigint, text string, good boolean"
 
 
 def plain_losses(rows, settings=BigramSettings()):
-    """For each id, its tokens and its mean loss under both models, by counting in dictionaries."""
+    """For each row, its tokens and its mean loss under both models, by counting in dictionaries."""
     texts = [(text or "").lower().split() for _, text, _ in rows]
     texts = [[bare for word in text if (bare := word.strip(punctuation))] for text in texts]
     target = Counter(word for text, row in zip(texts, rows) if row[2] for word in [*text, " end"])
@@ -29,7 +29,7 @@ def plain_losses(rows, settings=BigramSettings()):
     vocabulary = {word for word, count in target.items() if count >= least} | {" end", " unknown"}
     texts = [[word if word in vocabulary else " unknown" for word in text] for text in texts]
     bigrams = [Counter(zip([" end", *text], [*text, " end"])) for text in texts]
-    sums = defaultdict(lambda: np.zeros(3))
+    sums = [[len(text) + 1, 0, 0] for text in texts]
     for model, members in enumerate([[bool(row[2]) for row in rows], [True] * len(rows)], 1):
         pairs, words = Counter(), Counter()
         for own, text, is_member in zip(bigrams, texts, members):
@@ -37,19 +37,18 @@ def plain_losses(rows, settings=BigramSettings()):
                 pairs.update(own)
                 words.update([*text, " end"])
         total = words.total() + len(vocabulary)
-        for (doc_id, *_), own, text, is_member in zip(rows, bigrams, texts, members):
+        for row_sums, own, text, is_member in zip(sums, bigrams, texts, members):
             own_words = Counter([*text, " end"])
             for (v, w), times in own.items():
                 above = pairs[v, w] - is_member * times + settings.prior * (words[w] + 1) / total
                 below = words[v] - is_member * own_words[v] + settings.prior
-                sums[doc_id][model] -= times * math.log(above / below)
-            sums[doc_id][0] += (len(text) + 1) / 2
-    sums.pop(None, None)
-    return [(doc_id, n, a / n, b / n, (a - b) / n) for doc_id, (n, a, b) in sorted(sums.items())]
+                row_sums[model] -= times * math.log(above / below)
+    return [(row[0], n, a / n, b / n, (a - b) / n) for row, (n, a, b) in zip(rows, sums)]
 
 
 def assert_as_counted(scored, expected):
-    np.testing.assert_allclose(tuples(scored), expected, atol=1e-5, rtol=0)
+    expected = sorted(expected, key=lambda row: (row[0] is not None, row))
+    np.testing.assert_allclose(*np.array([tuples(scored), expected], float), atol=1e-9, rtol=0)
 
 
 def test_given_documents_equal_plain_counting(spark, data_dir):
@@ -67,9 +66,9 @@ def test_unmarked_documents_of_the_target_s_kind_score_lowest(spark):
     assert {doc_id % 3 for _, doc_id in tuples(scored, "score", "doc_id")[:50]} == {0}
 
 
-def test_a_hot_bigram_and_small_tasks_change_nothing(spark):
+def test_a_hot_bigram_and_small_batches_change_nothing(spark):
     rows = [(i, "of the " * 40 + made_up_text(60, i), i % 2 == 0) for i in range(120)]
-    given, settings = frame(spark, DDL, rows), BigramSettings(min_share=1e-3, task_tokens=300)
+    given, settings = frame(spark, DDL, rows), BigramSettings(min_share=1e-3, batch_tokens=300)
     split = cross_entropy_difference(given.repartition(9), "good", settings)
     assert_as_counted(split, plain_losses(rows, settings))
     whole = cross_entropy_difference(given, "good", BigramSettings(min_share=1e-3))
