@@ -9,6 +9,7 @@ one task is cut into slices, and still gets exactly the same values:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,10 +26,6 @@ _SO_FAR = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _BEFORE = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _THROUGHOUT = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
-# Readings from this size on are summed apart, so that a sensor's fill value such as 1e36 cannot
-# swallow the digits of all later readings.
-_OUTSIZED = "1e5"
-
 
 @dataclass(frozen=True)
 class Tally:
@@ -96,51 +93,50 @@ def centred_means(columns: Sequence[str], widths: Sequence[int]) -> Feature:
     """``{column}_avg_{width}``: the mean of the ``width`` rows centred on each row.
 
     The first and last value stand in for places beyond the ends of the series. A null in the span
-    gives null. Means are rounded to two decimals, halves to even. Each is the difference of two
-    running sums, so its cost does not depend on the width.
+    gives null. Means are rounded to two decimals, halves to even. A span is added up from short
+    blocks that lie wholly inside it, so no value outside it has any effect, however extreme, and
+    the cost grows only with the root of the width.
     """
     if any(width < 1 or width % 2 == 0 for width in widths):
         raise ValueError(f"Only an odd number of rows has a centre; got {list(widths)}.")
     if not columns:
         return Feature({})
-    sums = ", ".join(
-        f"sum(if(abs({name}) < {_OUTSIZED}, {name}, 0)) {_SO_FAR} AS {name}_usual, "
-        f"sum(if(abs({name}) >= {_OUTSIZED}, {name}, 0)) {_SO_FAR} AS {name}_outsized, "
-        f"sum(int({name} IS NULL)) {_SO_FAR} AS {name}_unknown"
-        for name in columns
-    )
-    values = f"struct({', '.join(columns)})"
-    running = {
-        "_sums": f"struct({sums})",
+    reach = max(widths) // 2
+    block = max(math.isqrt(reach), 1)
+    helpers = {
         "_earlier": f"row_number() OVER ({_SERIES}) - 1",
         "_later": f"count(*) {_THROUGHOUT} - row_number() OVER ({_SERIES})",
     }
-    ends = {
-        "_first": f"first({values}) {_THROUGHOUT}",
-        "_last": f"last({values}) {_THROUGHOUT}",
-        "_all": f"last(_sums) {_THROUGHOUT}",
-    }
-    for width in widths:
-        ends[f"_upto_{width}"] = f"lead(_sums, {width // 2}) OVER ({_SERIES})"
-        ends[f"_below_{width}"] = f"lag(_sums, {width // 2 + 1}) OVER ({_SERIES})"
-    outputs = {f"{name}_avg_{w}": _centred_mean(name, w) for name in columns for w in widths}
-    return Feature(outputs, helpers=[running, ends], reach=max(widths) // 2)
+    for name in columns:
+        helpers[f"_{name}_behind"] = _sum_around(name, block - 1, 0)
+        helpers[f"_{name}_ahead"] = _sum_around(name, 0, block - 1)
+        helpers[f"_{name}_first"] = f"first({name}) {_THROUGHOUT}"
+        helpers[f"_{name}_last"] = f"last({name}) {_THROUGHOUT}"
+    outputs = {f"{name}_avg_{w}": _centred_sum(name, w, block) for name in columns for w in widths}
+    means = {f"{name}_avg_{w}": _rounded(f"{name}_avg_{w} / {w}") for name in columns for w in widths}
+    return Feature(means, helpers=[helpers, outputs], reach=reach)
 
 
-def _centred_mean(name: str, width: int) -> str:
-    def spanned(part: str) -> str:
-        upto, below = f"_upto_{width}.{name}_{part}", f"_below_{width}.{name}_{part}"
-        return f"(coalesce({upto}, _all.{name}_{part}) - coalesce({below}, 0))"
+def _sum_around(name: str, before: int, after: int) -> str:
+    """A null counts as NaN, which unlike null carries through sums."""
+    frame = f"OVER ({_SERIES} ROWS BETWEEN {before} PRECEDING AND {after} FOLLOWING)"
+    return f"sum(coalesce({name}, double('NaN'))) {frame}"
 
+
+def _centred_sum(name: str, width: int, block: int) -> str:
     half = width // 2
-    total = (
-        f"{spanned('usual')} + {spanned('outsized')}"
-        f" + if(_earlier < {half}, ({half} - _earlier) * _first.{name}, 0)"
-        f" + if(_later < {half}, ({half} - _later) * _last.{name}, 0)"
-    )
-    # The inner rounding drops the noise of the running sums, so that a half is seen as a half.
-    rounded = f"rint(rint(({total}) / {width} * 1e10) / 1e8) / 100"
-    return f"if({spanned('unknown')} = 0, {rounded}, NULL)"
+    terms = [_sum_around(name, half % block, half % block)]
+    for distance in range(half % block + 1, half + 1, block):
+        terms.append(f"lag(_{name}_behind, {distance}, 0D) OVER ({_SERIES})")
+        terms.append(f"lead(_{name}_ahead, {distance}, 0D) OVER ({_SERIES})")
+    terms.append(f"if(_earlier < {half}, ({half} - _earlier) * _{name}_first, 0)")
+    terms.append(f"if(_later < {half}, ({half} - _later) * _{name}_last, 0)")
+    return " + ".join(terms)
+
+
+def _rounded(mean: str) -> str:
+    # The inner rounding drops the noise of summing, so that a half is seen as a half.
+    return f"if(abs({mean}) < 1e15, rint(rint({mean} * 1e10) / 1e8) / 100, nanvl({mean}, NULL))"
 
 
 def with_series_features(
