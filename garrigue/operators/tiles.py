@@ -39,6 +39,10 @@ _TO_SAMPLE = " + ".join(f"pow(part.{a} - _{a}, 2)" for a in _AXES)
 _TO_BOX = " + ".join(f"pow(greatest(part.{a}0 - _{a}, _{a} - part.{a}1, 0D), 2)" for a in _AXES)
 _PAST_BOX = " + ".join(f"pow(greatest(_{a} - part.{a}0, part.{a}1 - _{a}), 2)" for a in _AXES)
 
+# A set of days of the year is an array of this many 64-bit words.
+_DAY_WORDS = range(6)
+_IS_OPEN = "getbit(part.open_days[day_no DIV 64], day_no % 64) = 1"
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -71,21 +75,45 @@ def nearest_places(
     Both sides have the ``by`` columns and non-null ``latitude`` and ``longitude``; places are
     distinct in those and ``name``. Ties go to the smallest ``name``, nulls last. With
     ``other_name``, positions have a ``name`` too, and places that share it (by its 64-bit
-    hash) are passed over.
+    hash) are passed over. If places have ``open_days``, a ``set_of_days``, then positions have a
+    ``day_no``, and find the one nearest place that is open on it.
 
     Returns the position's columns, the ``place`` as a struct, ``distance_km`` and ``rank_no``.
     """
     places = materialize(places)
     largest = places.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    by_day = "open_days" in places.columns
+    if by_day and (k > 1 or other_name):
+        raise ValueError("A search by day finds the nearest place only.")
     if largest > TOP_TILE_PARTS:
         # Of many places on one spot, only the first few by name can ever win.
-        spot = ", ".join([*by, *COORDINATES])
-        order = f"row_number() OVER (PARTITION BY {spot} ORDER BY {name} NULLS LAST) AS _order"
-        firsts = places.selectExpr("*", order).where(f"_order <= {k + other_name}")
-        places = number_places(firsts.drop("_order"), by, [name], source=places)
+        spot = f"PARTITION BY {', '.join([*by, *COORDINATES])} ORDER BY {name} NULLS LAST"
+        firsts = _first_each_day(places, spot) if by_day else _first(places, spot, k + other_name)
+        places = number_places(firsts, by, [name], source=places)
     tiles = Tiles(places, by, largest, name, metric=metric)
-    asking = positions.select(*by, *COORDINATES, *([name] if other_name else [])).distinct()
-    return tiles.nearest(asking, k, other_name)
+    asked_with = [name] if other_name else ["day_no"] if by_day else []
+    return tiles.nearest(positions.select(*by, *COORDINATES, *asked_with).distinct(), k, other_name)
+
+
+def set_of_days(day_no: str) -> str:
+    """An aggregate of days of the year, for ``open_days``."""
+    bit = f"shiftleft(1L, {day_no} % 64)"
+    return _day_words(lambda word: f"bit_or(if({day_no} DIV 64 = {word}, {bit}, 0L))")
+
+
+def _day_words(expression: Callable[[int], str]) -> str:
+    return f"array({', '.join(map(expression, _DAY_WORDS))})"
+
+
+def _first(places: DataFrame, spot: str, count: int) -> DataFrame:
+    numbered = places.selectExpr("*", f"row_number() OVER ({spot}) AS _order")
+    return numbered.where(f"_order <= {count}").drop("_order")
+
+
+def _first_each_day(places: DataFrame, spot: str) -> DataFrame:
+    earlier = f"OVER ({spot} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    own = _day_words(lambda w: f"open_days[{w}] & ~coalesce(bit_or(open_days[{w}]) {earlier}, 0L)")
+    return with_exprs(places, {"open_days": own}).where("exists(open_days, word -> word != 0)")
 
 
 def number_places(
@@ -119,7 +147,8 @@ class Tiles:
         metric: Metric = GREAT_CIRCLE,
     ):
         self._by, self._name, self._weights, self._metric = list(by), name, list(weights), metric
-        self._described = [column for column in places.columns if column not in by]
+        self._by_day = "open_days" in places.columns
+        self._described = [column for column in places.columns if column not in (*by, "open_days")]
         labelled = {**metric.point(*COORDINATES), "label": f"xxhash64({name})"}
         self._places = with_exprs(places, {f"_{key}": text for key, text in labelled.items()})
         self.top_level = 0
@@ -131,19 +160,16 @@ class Tiles:
         rows = with_exprs(self._start(positions), {"_bound": "double('inf')"})
         if other_name:
             rows = with_exprs(rows, {"_label": f"xxhash64({self._name})"})
-        sample = f"if(part.label = _label, NULL, {_TO_SAMPLE})" if other_name else _TO_SAMPLE
-        samples = f"transform(_parts, part -> {sample})"
-        ordered = f"sort_array(array_compact({samples}))"
-        kth = f"array_min({samples})" if k == 1 else f"get({ordered}, {k - 1})"
-        # Samples are real places, so nothing beyond the k-th nearest of them can be an answer.
-        bound = {"_bound": f"least(_bound, {kth})"}
         limit = {"_limit": f"pow({self._metric.reach('sqrt(_bound)')} + {literal(_ROUNDING)}, 2)"}
         asker = f"PARTITION BY _asker, {', '.join(positions.columns)}"
         for level in range(self.top_level, -1, -1):
-            rows = with_exprs(self._open(rows, level), bound)
-            # A part that holds nothing but namesakes of the position has nothing to offer it.
-            useful = f"part.label != _label{' OR part.mixed' if level else ''}"
-            rows = _parts_in_reach(with_exprs(rows, limit), level, useful if other_name else "true")
+            useful, sample = self._offer(level, other_name)
+            samples = f"transform(_parts, part -> {sample})"
+            ordered = f"sort_array(array_compact({samples}))"
+            kth = f"array_min({samples})" if k == 1 else f"get({ordered}, {k - 1})"
+            # Each sample stands for a real place, so nothing beyond the k-th can be an answer.
+            rows = with_exprs(self._open(rows, level), {"_bound": f"least(_bound, {kth})"})
+            rows = _parts_in_reach(with_exprs(rows, limit), level, useful)
             if 0 < level < self.top_level:
                 # A search that has branched pools its samples before it opens any more tiles.
                 branches = f"OVER ({asker} ORDER BY {sample} {_ALL_ROWS})"
@@ -191,6 +217,15 @@ class Tiles:
         )
         return places.selectExpr("*", f"inline(array({parts}))")
 
+    def _offer(self, level: int, other_name: bool) -> tuple[str, str]:
+        """Whether a part may hold an answer, and a squared distance within which it surely does."""
+        if other_name:
+            useful = f"part.label != _label{' OR part.mixed' if level else ''}"
+            return useful, f"if(part.label = _label, NULL, {_TO_SAMPLE})"
+        if self._by_day:
+            return _IS_OPEN, f"if({_IS_OPEN}, {_PAST_BOX if level else _TO_SAMPLE}, NULL)"
+        return "true", _TO_SAMPLE
+
     def _start(self, positions: DataFrame) -> DataFrame:
         # A position is a few bytes but much arithmetic, so tasks must not be merged by size.
         tasks = shuffle_partitions(positions.sparkSession)
@@ -219,9 +254,9 @@ class Tiles:
     def _parts(self, level: int) -> DataFrame:
         sample = [*_AXES, "label"]
         if not level:
-            fields = ", ".join(f"_{field} AS {field}" for field in sample)
-            place = f"struct({', '.join(self._described)}) AS place"
-            return self._places.selectExpr(*self._by, f"struct({fields}, {place}) AS part")
+            fields = [f"_{field} AS {field}" for field in sample] + ["open_days"] * self._by_day
+            fields.append(f"struct({', '.join(self._described)}) AS place")
+            return self._places.selectExpr(*self._by, f"struct({', '.join(fields)}) AS part")
         span = TILE_PARTS**level
         off_centre = f"abs(4 * (place_no % {span}) - {2 * span - 1})"
         fields = {
@@ -231,6 +266,8 @@ class Tiles:
             "mixed": "min(_label) != max(_label)",
             **{weight: f"sum({weight})" for weight in self._weights},
         }
+        if self._by_day:
+            fields["open_days"] = _day_words(lambda word: f"bit_or(open_days[{word}])")
         tiles = self._places.groupBy(*self._by, F.expr(f"place_no DIV {span} AS part_no"))
         parts = tiles.agg(*exprs(*(f"{text} AS {field}" for field, text in fields.items())))
         return parts.selectExpr(*self._by, f"struct(part_no, {', '.join(fields)}) AS part")

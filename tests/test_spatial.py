@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
+from garrigue.columns import CORE_MEASURES
 from garrigue.functions.ellipsoid import geodesic_lengths
-from garrigue.operators import imputation, tiles
+from garrigue.operators import tiles
 from garrigue.operators.components import connected_components
 from garrigue.operators.density import with_clusters, with_neighbourhood
 from garrigue.operators.imputation import fill_from_any_distance, fill_from_nearest_few
@@ -155,11 +156,38 @@ def test_gaps_are_filled_by_rank_day_and_arrival(spark):
         assert tuples(given, "row_id", "donor_row_id", "rr", "tx") == expected
 
 
-@pytest.mark.parametrize("few_places", [0, 2])
-def test_towns_with_many_places_donate_just_the_same(
-    spark, tile_sizes, tmp_path, monkeypatch, few_places
-):
-    monkeypatch.setattr(imputation, "FEW_PLACES_PER_TOWN", few_places)
+def test_towns_with_many_places_donate_just_the_same(spark, tile_sizes, tmp_path):
     data_dir = write_tables(tmp_path, **awkward_tables(5))
     filled = impute_weather_any_distance(spark, data_dir)
     assert_as_stated(filled, data_dir, "impute_weather_any_distance")
+
+
+def wandering_towns(n_towns, reach):
+    """Towns that are somewhere else on each of 80 days around New Year, and lack half of them."""
+    chance = np.random.default_rng(n_towns)
+    homes, rows = chance.uniform(43, 44, (n_towns, 2)), []
+    for town, home in enumerate(homes):
+        for number in range(80):
+            north, east = (43.5, 43.5) if number == 7 else home + chance.uniform(-reach, reach, 2)
+            place = {"dep": "13", "ville": f"T{town}", "latitude": north, "longitude": east}
+            weather = dict.fromkeys(CORE_MEASURES, 1.0 if chance.random() < 0.5 else None)
+            rows.append({"row_id": len(rows), "obs_date": day(326 + number), **place, **weather})
+    return rows
+
+
+@pytest.mark.parametrize("reach", [0.01, 1.0], ids=["near home", "all over the department"])
+def test_twice_the_wandering_towns_make_about_twice_the_rows(spark, tmp_path, monkeypatch, reach):
+    def counted(*given):
+        pairs = parts_in_reach(*given)
+        n_pairs[-1] += pairs.count()
+        return pairs
+
+    parts_in_reach, n_pairs = tiles._parts_in_reach, []
+    monkeypatch.setattr(tiles, "_parts_in_reach", counted)
+    for n_towns in (30, 60):
+        n_pairs.append(0)
+        days = wandering_towns(n_towns, reach)
+        data_dir = write_tables(tmp_path / str(n_towns), town_days=days, geocoder_replies=[])
+        filled = impute_weather_any_distance(spark, data_dir)
+        assert_as_stated(filled, data_dir, "impute_weather_any_distance")
+    assert n_pairs[1] < 2.6 * n_pairs[0]
