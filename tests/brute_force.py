@@ -102,6 +102,36 @@ def cox_slope(time, event, x, coefficients):
     return slope / event.sum()
 
 
+def boost(time, event, x, cuts, n_trees, depth, rate):
+    """Cox trees grown one after the other by trying every cut; the trees and each one's loss."""
+    at_risk = (time[:, None] >= time[event]).astype(float)
+    log_risk, trees, losses = np.zeros(len(time)), [], []
+
+    def grow(rows, levels_left):
+        def merit(side):
+            return slope[side].sum() ** 2 / (curvature[side].sum() + 1)
+
+        best, least_gain = None, 1e-9
+        for feature, own_cuts in enumerate(cuts if levels_left else ()):
+            for cut in own_cuts:
+                sides = rows & (x[:, feature] <= cut), rows & (x[:, feature] > cut)
+                gain = sum(map(merit, sides)) - merit(rows)
+                if gain > least_gain and min(curvature[side].sum() for side in sides) >= 1:
+                    best, least_gain = (feature, cut, sides), gain * (1 + 1e-9)
+        if best is None:
+            log_risk[rows] += (value := -rate * slope[rows].sum() / (curvature[rows].sum() + 1))
+            return value
+        return [*best[:2], *(grow(side, levels_left - 1) for side in best[2])]
+
+    for _ in range(n_trees):
+        shares = at_risk * np.exp(log_risk)[:, None]
+        shares /= shares.sum(axis=0)
+        slope, curvature = shares.sum(axis=1) - event, (shares * (1 - shares)).sum(axis=1)
+        trees.append(grow(np.ones(len(time), bool), depth))
+        losses.append(cox_loss(time, event, log_risk))
+    return trees, losses
+
+
 def standardised(values, training=slice(None)):
     filled = np.where(np.isnan(values), np.nanmedian(values[training], axis=0), values)
     return (filled - filled[training].mean(axis=0)) / filled[training].std(axis=0)
