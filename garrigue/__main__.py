@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from garrigue.jobs import JOBS
-from garrigue.session import build_session
+from garrigue.session import build_session, scratch_space
 from garrigue.sources.output import JobOutput, log
 
 
@@ -52,13 +52,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(given.master, dict(one.partition("=")[::2] for one in given.conf))
-    result = job(spark, given.data, **parameters)
-    if given.save:
-        table = JobOutput(spark, given.out, given.job).table("result")
-        table.write(result)
-        result = table.read()
-    if given.show:
-        result.show(given.show)
+    with scratch_space(spark, given.out):
+        result = job(spark, given.data, **parameters)
+        if given.save:
+            table = JobOutput(spark, given.out, given.job).table("result")
+            table.write(result)
+            result = table.read()
+        if given.show:
+            result.show(given.show)
 
 
 def _parameters(job: Callable, settings: Sequence[str], out_dir: str | None) -> dict:

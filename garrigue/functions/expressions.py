@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def literal(value: str | float) -> str:
@@ -45,3 +47,10 @@ def computed_once(df: DataFrame, name: str, expression: str) -> DataFrame:
 def with_exprs(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: add the named columns or replace them in place."""
     return df.withColumns({name: F.expr(text) for name, text in columns.items()}) if columns else df
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few figures as a DataFrame. Going through Arrow spares starting any task."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: list(values) for name, values in zip(fields.names, zip(*rows))}
+    return spark.createDataFrame(pa.table(columns), fields)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garrigue.operators.skew import balanced_join
-from garrigue.session import materialize
+from garrigue.session import materialize, scratch_space
 
 # How many Arrow batches of links a task holds in memory at a time.
 _BATCHES_AT_ONCE = 128
@@ -24,6 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     collapses at once when neighbours have close numbers. Pieces from different tasks that share a
     node make the far smaller graph of the next pass.
     """
+    with scratch_space(links.sparkSession) as keep:
+        return keep(_contracted(links))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     links = materialize(links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     labels = None
     while labels is None or not links.isEmpty():

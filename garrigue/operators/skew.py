@@ -61,15 +61,6 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(keys, hot, fair_share) if hot else None
 
 
-def hot_key_salt(df: DataFrame, keys: Sequence[str]) -> str:
-    """An expression that scatters each hot key in proportion to its size, and is 0 elsewhere."""
-    hot = find_hot_keys(df, keys)
-    if hot is None:
-        return "0"
-    pieces = ", ".join(f"{code}L, {hot.pieces(size)}" for code, size in hot.sizes.items())
-    return f"if({hot.condition}, pmod(xxhash64(*), map({pieces})[{key_hash(keys)}]), 0)"
-
-
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

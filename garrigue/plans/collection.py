@@ -19,9 +19,12 @@ from garrigue.sources.weather_files import (
     HEADER_NAMES,
     audit_files,
     file_lines,
-    header_names_found,
+    header_lines,
     read_weather_folder,
     skipped_files,
+    surplus_columns,
+    surplus_fields,
+    wide_columns,
 )
 
 PLANNED_YEARS = (2025,)
@@ -59,9 +62,10 @@ def station_request_plan(
     """
     requests = plan_requests(read_table(spark, data_dir, "stations"), years, last_day)
     clashes = requests.groupBy("file_name").agg(F.expr("count(*) > 1 AS name_clash"))
-    plan = JobOutput(spark, out_dir, "station_request_plan").table("plan")
+    out = JobOutput(spark, out_dir, "station_request_plan")
+    plan = out.table("plan")
     checked = balanced_join(requests, clashes, ["file_name"])
-    plan.write(checked.select(*requests.columns, "name_clash"))
+    out.report(requests=plan.write(checked.select(*requests.columns, "name_clash")))
     return plan.read()
 
 
@@ -94,28 +98,40 @@ def weather_files_compile(
     Reads the ``weather_files`` table, or the files ``DEP/NAME.csv`` below ``files_dir``. Overlong
     lines are skipped and short ones padded. Stores ``compiled``, comma-separated per department
     with every column found, and ``skipped_files``. Returns station, date and the kept measures.
+
+    A header of absurd width, as when a file's line ends are lost, does not disturb the others. The
+    file is listed in ``oversized_files``, and its further columns go to ``surplus_fields``.
     """
     out = JobOutput(spark, out_dir, "weather_files_compile")
     if files_dir:
-        files = materialize(read_weather_folder(spark, files_dir))
+        files, raw_lines = read_weather_folder(spark, files_dir)
+        files = openings = materialize(files)
     else:
-        files = read_table(spark, data_dir, "weather_files")
-    n_skipped = out.table("skipped_files").write(skipped_files(files))
-    found = header_names_found(files)
-    if not found:
+        files, raw_lines = read_table(spark, data_dir, "weather_files"), None
+        openings = materialize(header_lines(files))
+    n_skipped = out.table("skipped_files").write(skipped_files(openings))
+    any_readable = openings.count() > n_skipped
+    if not any_readable:
         log.warning("None of the %d weather files is readable, so nothing is compiled.", n_skipped)
 
-    headers = list(dict.fromkeys([*found, *HEADER_NAMES.values()]))
-    field = {header: f"field_{number}" for number, header in enumerate(headers)}
-    lines = file_lines(files, {field[header]: header for header in headers})
-    lines = materialize(lines.where("extra_fields <= 0").drop("line"))
-    written = found or headers
-    wide = lines.selectExpr("dep", *(field[header] for header in written))
-    wide = wide.toDF(*_told_apart(["dep", *written]))
-    n_lines = out.csv("compiled", ["dep"], separator=",").write(wide)
-    out.report(any_file_readable=bool(found), skipped_files=n_skipped, compiled_lines=n_lines)
-    kept = (f"{field[header]} AS {name}" for name, header in HEADER_NAMES.items())
-    return lines.selectExpr("file_id", "line_no", "dep", *kept)
+    written = wide_columns(openings) or list(HEADER_NAMES.values())
+    fields = {f"field_{number}": header for number, header in enumerate(written)}
+    lines = file_lines(files, fields, raw_lines).where("extra_fields <= 0")
+    in_order = lines.drop("line").sortWithinPartitions("dep", "file_id", "line_no")
+    wide = in_order.select("dep", *fields).toDF(*_told_apart(["dep", *written]))
+    surplus = materialize(surplus_columns(openings, written))
+    oversized = surplus.groupBy("file_id", "file_name").agg(F.expr("count(*) AS surplus_columns"))
+    out.report(
+        any_file_readable=any_readable,
+        skipped_files=n_skipped,
+        compiled_lines=out.csv("compiled", ["dep"], separator=",").write(wide),
+        oversized_files=(n_oversized := out.table("oversized_files").write(oversized)),
+        surplus_fields=out.table("surplus_fields").write(
+            surplus_fields(surplus, lines if n_oversized else lines.limit(0))
+        ),
+    )
+    kept = file_lines(files, HEADER_NAMES, raw_lines).where("extra_fields <= 0")
+    return kept.select("file_id", "line_no", "dep", *HEADER_NAMES)
 
 
 def _told_apart(names: Sequence[str]) -> list[str]:
@@ -141,6 +157,7 @@ def commune_codes_scrape(
     Stores the JSON records ``codes`` in place of those of an earlier run, and reads them back with
     their declared schema.
     """
-    codes = JobOutput(spark, out_dir, "commune_codes_scrape").json("codes")
-    codes.write(scrape_commune_codes(read_table(spark, data_dir, "web_files")))
+    out = JobOutput(spark, out_dir, "commune_codes_scrape")
+    codes = out.json("codes")
+    out.report(codes=codes.write(scrape_commune_codes(read_table(spark, data_dir, "web_files"))))
     return codes.read()

@@ -22,9 +22,10 @@ from garrigue.operators.series import (
     trailing_mean,
     with_series_features,
 )
+from garrigue.operators.skew import balanced_join
 from garrigue.operators.statistics import density_curves, histograms
 from garrigue.operators.upsert import upsert
-from garrigue.session import materialize
+from garrigue.session import materialize, scratch_space
 from garrigue.sources.output import JobOutput, Table
 from garrigue.sources.tables import read_table
 
@@ -178,36 +179,42 @@ def _counter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def countdown_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, recent_days: int = 90
 ) -> DataFrame:
-    """Add the most recent days to the stored countdown ``labels``, and return what changed.
+    """Add all rows that the stored countdown ``labels`` lack, and return what changed.
 
-    The first run starts the table from the older days alone. Changes are recent rows that were
-    ``appended``, and earlier rows that a recent fire has ``closed``; a repeated run finds none.
+    The first run starts the table from all but the ``recent_days``. Changes are the rows that were
+    ``appended``, however late, and stored rows that a new fire has ``closed``; a repeated run finds
+    none.
     """
-    days = read_town_days(spark, data_dir, "feux")
-    (newest,) = days.selectExpr("coalesce(unix_date(max(obs_date)), 0)").first()
-    recent = f"obs_date > date_from_unix_date({newest - recent_days})"
-    days = days.where("ville IS NOT NULL")
-    labels = JobOutput(spark, out_dir, "countdown_refresh").table("labels", ["annee"])
+    out = JobOutput(spark, out_dir, "countdown_refresh")
+    labels = out.table("labels", ["annee"])
+    all_days = read_town_days(spark, data_dir, "feux")
+    days = all_days.where("ville IS NOT NULL")
     if not labels.exists():
-        old = days.where(f"NOT {recent}")
+        (newest,) = all_days.selectExpr("coalesce(unix_date(max(obs_date)), 0)").first()
+        old = days.where(f"obs_date <= date_from_unix_date({newest - recent_days})")
         labels.write(with_fire_calendar(old, "countdown", "annee").drop("feux"))
-    return refresh_countdowns(labels, days.where(recent))
+    changes = refresh_countdowns(labels, days)
+    out.report(changed_rows=changes.count())
+    return changes
 
 
 def refresh_countdowns(labels: Table, delivery: DataFrame) -> DataFrame:
     """Merge town days into a table of countdowns, and return the rows that this adds or alters.
 
-    A stored row whose fire came before the delivery's first day is settled and is not looked at.
+    A stored row whose fire came before its town's first new day is settled and is not relabelled.
     """
-    first_day = delivery.agg(F.min("obs_date")).scalar()
-    fire_date = F.expr("date_add(obs_date, countdown)")
-    unsettled = labels.read().where(fire_date.isNull() | (fire_date >= first_day))
-    stored = unsettled.selectExpr(*TOWN_ROW, "int(countdown <=> 0) feux", "countdown AS before")
-    new = delivery.join(stored, "row_id", "left_anti").selectExpr("*", "'appended' AS change_kind")
-    waiting = stored.selectExpr("*", "'closed' AS change_kind")
-    rows = waiting.unionByName(new, allowMissingColumns=True)
-    relabelled = with_fire_calendar(materialize(rows), "countdown", "annee")
-    changed = relabelled.where("change_kind = 'appended' OR NOT countdown <=> before")
-    changes = materialize(changed.selectExpr(*TOWN_ROW, "countdown", "annee", "change_kind"))
+    with scratch_space(delivery.sparkSession) as keep:
+        new = materialize(delivery.join(labels.read(), "row_id", "left_anti"))
+        first_days = new.groupBy(*TOWN).agg(F.expr("min(obs_date) AS first_day"))
+        stored = balanced_join(labels.read(), first_days, TOWN, "inner")
+        unsettled = stored.where("countdown IS NULL OR date_add(obs_date, countdown) >= first_day")
+        waiting = unsettled.selectExpr(
+            *TOWN_ROW, "int(countdown <=> 0) AS feux", "countdown AS before", "'closed' change_kind"
+        )
+        appended = new.selectExpr("*", "'appended' AS change_kind")
+        rows = materialize(waiting.unionByName(appended, allowMissingColumns=True))
+        relabelled = with_fire_calendar(rows, "countdown", "annee")
+        changed = relabelled.where("change_kind = 'appended' OR NOT countdown <=> before")
+        changes = keep(changed.selectExpr(*TOWN_ROW, "countdown", "annee", "change_kind"))
     upsert(labels, changes.drop("change_kind"), ["row_id"])
     return changes.drop("annee")

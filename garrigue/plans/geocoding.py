@@ -58,7 +58,7 @@ def geocoder_supplement_build(
     replies = _read_replies(spark, data_dir)
     hits = materialize(commune_hits(replies))
     out.report(
-        hits=out.csv("supplement", ["dep"], separator=",").write(hits),
+        hits=out.csv("supplement", ["dep"], ["reply_id"], separator=",").write(hits),
         unusable_replies=with_features(replies).where("nvl(array_size(features), 0) = 0").count(),
     )
     return hits
@@ -76,7 +76,8 @@ def geocode_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     counts = exprs("count_if(NOT fresh) AS register_rows", "count_if(fresh) AS export_rows")
     looked_up = read_table(spark, data_dir, "town_coords", ["ville"]).distinct()
     backlog = materialize(names.groupBy("ville").agg(*counts).join(looked_up, "ville", "left_anti"))
-    JobOutput(spark, out_dir, "geocode_backlog").csv("backlog").write(backlog)
+    out = JobOutput(spark, out_dir, "geocode_backlog")
+    out.report(towns=out.csv("backlog", order=["ville"]).write(backlog))
     return backlog
 
 
@@ -87,7 +88,8 @@ def geocode_resume(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     town's first reply makes it ``found`` or ``failed``, and no later run looks at it again. Towns
     without a reply are returned as ``pending`` but not stored.
     """
-    stored = JobOutput(spark, out_dir, "geocode_resume").table("coordinates")
+    out = JobOutput(spark, out_dir, "geocode_resume")
+    stored = out.table("coordinates")
     if not stored.exists():
         if has_table(spark, data_dir, "town_coords"):
             start = read_table(spark, data_dir, "town_coords")
@@ -105,7 +107,7 @@ def geocode_resume(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     towns = _town_names(read_table(spark, data_dir, "fires")).distinct()
     new = towns.join(stored.read().select("ville").distinct(), "ville", "left_anti")
     new = materialize(new.join(answers, "ville", "left").fillna({"outcome": "pending"}))
-    stored.append(new.where("outcome != 'pending'"))
+    out.report(finished_towns=stored.append(new.where("outcome != 'pending'")))
     return stored.read().unionByName(new.where("outcome = 'pending'"))
 
 
@@ -117,7 +119,8 @@ def towns_to_geocode(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """List the towns whose daily rows lack coordinates. Stores ``towns`` as CSV per department."""
     days = read_table(spark, data_dir, "town_days", [*TOWN, "latitude"])
     towns = materialize(unplaced_towns(days))
-    JobOutput(spark, out_dir, "towns_to_geocode").csv("towns", ["dep"]).write(towns)
+    out = JobOutput(spark, out_dir, "towns_to_geocode")
+    out.report(towns=out.csv("towns", ["dep"], ["ville"]).write(towns))
     return towns
 
 

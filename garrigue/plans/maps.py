@@ -16,7 +16,7 @@ from garrigue.operators.skew import balanced_join
 from garrigue.operators.tiles import GREAT_CIRCLE, nearest_places
 from garrigue.plans.geocoding import PLACED
 from garrigue.plans.register import named_fires, read_fire_history
-from garrigue.session import materialize
+from garrigue.session import materialize, scratch_space
 from garrigue.sources.outlines import department_outlines
 from garrigue.sources.output import JobOutput
 from garrigue.sources.tables import read_table
@@ -91,9 +91,9 @@ def fire_clusters(
 
     Every burnt place is ``core``, ``border`` or ``noise``. Stores all but noise as ``hot_spots``.
     """
-    clustered = materialize(_clustered_points(spark, data_dir, radius_km, min_fires))
-    hot_spots = JobOutput(spark, out_dir, "fire_clusters").table("hot_spots")
-    hot_spots.write(clustered.where(f"cluster_no != {NOISE}"))
+    clustered = _clustered_points(spark, data_dir, radius_km, min_fires)
+    out = JobOutput(spark, out_dir, "fire_clusters")
+    out.report(points=out.table("hot_spots").write(clustered.where(f"cluster_no != {NOISE}")))
     return clustered
 
 
@@ -105,7 +105,7 @@ def fire_cluster_summary(
 ) -> DataFrame:
     """Describe each hot spot: its size, fire-weighted centre, reach and worst-hit town."""
     points = _clustered_points(spark, data_dir, radius_km, min_fires)
-    points = materialize(points.where(f"cluster_no != {NOISE}"))
+    points = points.where(f"cluster_no != {NOISE}")
     clusters = points.groupBy("cluster_no").agg(
         *exprs(
             "count(*) AS n_points",
@@ -125,8 +125,9 @@ def fire_cluster_summary(
 def _clustered_points(
     spark: SparkSession, data_dir: str, radius_km: float, min_fires: int
 ) -> DataFrame:
-    points = materialize(_read_burnt_points(spark, data_dir))
-    return with_clusters(points, "n_fires", radius_km, min_fires, _POINT)
+    with scratch_space(spark) as keep:
+        points = materialize(_read_burnt_points(spark, data_dir))
+        return keep(with_clusters(points, "n_fires", radius_km, min_fires, _POINT))
 
 
 def rescue_sites_classify(

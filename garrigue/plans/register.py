@@ -70,14 +70,14 @@ def fire_exports_ingest(
     """
     out = JobOutput(spark, out_dir, "fire_exports_ingest")
     if files_dir:
-        exports = read_export_folder(spark, files_dir, skip_lines)
+        lines = read_export_folder(spark, files_dir, skip_lines)
     else:
-        exports = read_table(spark, data_dir, "fire_exports")
-    lines = materialize(export_lines(exports))
+        lines = export_lines(read_table(spark, data_dir, "fire_exports"))
+    lines = materialize(lines)
     fires = exported_fires(lines)
     overlong = lines.where("extra_fields > 0").select(*_EXPORT_ORDER, "line")
     out.report(
-        fires=out.csv("register").write(fires),
+        fires=out.csv("register", order=_EXPORT_ORDER).write(fires),
         quarantined=out.table("quarantine").write(overlong),
     )
     return fires
@@ -95,7 +95,7 @@ def fire_history_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     unreadable = named_fires(fires).where("alert_time IS NULL").select("numero", "date_alerte")
     ambiguous = value_counts(coords.where(all_known(COORDINATES)), "ville").where("count > 1")
     out.report(
-        history_rows=out.csv("history").write(history),
+        history_rows=out.csv("history", order=["numero"]).write(history),
         dropped_without_town=fires.where("nom_commune IS NULL").count(),
         unreadable_times=out.table("unreadable_times").write(unreadable),
         ambiguous_towns=out.table("ambiguous_towns").write(ambiguous),
@@ -121,10 +121,11 @@ def fire_register_upsert(
     lines = materialize(export_lines(read_table(spark, data_dir, "fire_exports")))
     rejected = lines.where("extra_fields > 0 OR numero IS NULL")
     reason = "if(extra_fields > 0, 'overlong', 'no_numero') AS reason"
-    out.table("quarantine").write(rejected.selectExpr(*_EXPORT_ORDER, "line", reason))
+    n_rejected = out.table("quarantine").write(rejected.selectExpr(*_EXPORT_ORDER, "line", reason))
     fresh = exported_fires(lines).where("numero IS NOT NULL")
     fresh = _latest_versions(with_exprs(fresh, {"first_digest": "string(NULL)"}))
-    upsert(register, fresh, ["numero"], _latest_versions, keys_may_move=True)
+    upsert(register, fresh, ["numero"], _latest_versions, moving=["filed_year"])
+    out.report(quarantined=n_rejected)
     change_kind = (
         f"CASE WHEN first_digest IS NULL THEN 'inserted' WHEN export_id IS NULL"
         f" OR first_digest = {_DIGEST} THEN 'unchanged' ELSE 'updated' END AS change_kind"
@@ -145,6 +146,7 @@ def register_csv_handover(
     Every value survives, except that empty text comes back as null. The files are read with their
     declared schema, and a header that differs from it is an error.
     """
-    files = JobOutput(spark, out_dir, "register_csv_handover").csv("register")
-    files.write(read_table(spark, data_dir, "fires"))
+    out = JobOutput(spark, out_dir, "register_csv_handover")
+    files = out.csv("register", order=["numero"])
+    out.report(fires=files.write(read_table(spark, data_dir, "fires")))
     return files.read()

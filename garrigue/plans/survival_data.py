@@ -58,6 +58,12 @@ def features_in(records: DataFrame) -> list[str]:
     return [name for name in ALL_FEATURES if name in records.columns]
 
 
+def without_hindsight(records: DataFrame) -> DataFrame:
+    """Drop the features that reveal later days, and let rows without a fire wait as observed."""
+    revealing = set(ALL_FEATURES) - set(FORECAST_FEATURES)
+    return records.drop(*revealing).withColumn("duration", F.col("observed_days"))
+
+
 def read_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> tuple[DataFrame, str]:

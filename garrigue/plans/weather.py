@@ -16,6 +16,7 @@ from garrigue.columns import (
     QUALITY_FLAGS,
     UNUSED_MEASURES,
 )
+from garrigue.departments import Departments
 from garrigue.functions.dates import compact_date
 from garrigue.functions.expressions import all_known, computed_once, literal, with_exprs
 from garrigue.functions.text import plain_decimal, station_commune, station_id, title_case
@@ -31,6 +32,7 @@ from garrigue.sources.weather_files import file_lines, skipped_files
 
 ON_ISLAND = f"dep = {literal(ISLAND)}"
 STATION_DAY = ("poste", "obs_date")
+READING_ORDER = (*STATION_DAY, "row_id")
 
 # Among downloaded lines for one station day, the last in this order is the current one.
 DOWNLOAD_ORDER = ("fetched_at", "file_id", "line_no")
@@ -94,33 +96,37 @@ def with_town(readings: DataFrame, towns: DataFrame) -> DataFrame:
     return balanced_join(coded, towns, ["code_insee"]).selectExpr(*columns)
 
 
-def with_station_averages(readings: DataFrame, wanted: str | None = None) -> DataFrame:
-    """Add each station's centred averages, and keep the rows that meet the condition ``wanted``.
+def with_station_averages(readings: DataFrame, chosen: Departments = Departments()) -> DataFrame:
+    """Add each station's centred averages, and keep the rows of the ``chosen`` departments.
 
     A station's other rows still count towards its averages; other stations are never sorted.
     """
-    if wanted:
-        stations = readings.where(wanted).select("poste").distinct()
+    if chosen.codes:
+        stations = chosen.select(readings).select("poste").distinct()
         readings = balanced_join(readings, stations, ["poste"], "left_semi")
     averages = centred_means(AVERAGED_MEASURES, AVERAGE_WIDTHS)
-    return with_series_features(readings, ["poste"], DAY_ORDER, averages).where(wanted or "true")
+    return chosen.select(with_series_features(readings, ["poste"], DAY_ORDER, averages))
 
 
 def weather_clean_mainland(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    departments: Sequence[str] | None = None,
 ) -> DataFrame:
     """Type the mainland readings, drop flags and unused measures, and add town and postal code.
 
-    Stores ``readings`` as CSV per department, and the invalid rows as ``quarantine``.
+    Stores ``readings`` as CSV and the invalid rows as ``quarantine``. Only the given
+    ``departments`` (by default all) are read, and replaced in both.
     """
-    out = JobOutput(spark, out_dir, "weather_clean_mainland")
-    archive = read_table(spark, data_dir, "station_days", spread=True)
+    out, chosen = JobOutput(spark, out_dir, "weather_clean_mainland"), Departments(departments)
+    archive = chosen.select(read_table(spark, data_dir, "station_days", spread=True))
     raw = archive.drop(*QUALITY_FLAGS, *UNUSED_MEASURES).where(f"NOT {ON_ISLAND}")
     towns = official_towns(read_table(spark, data_dir, "communes"))
-    readings = materialize(with_town(valid_readings(raw), towns))
+    readings = with_town(valid_readings(raw), towns)
     out.report(
-        readings=out.csv("readings", ["dep"]).write(readings),
-        quarantined=out.table("quarantine").write(invalid_readings(raw)),
+        readings=chosen.store(out.csv("readings", ["dep"], READING_ORDER), readings),
+        quarantined=chosen.store(out.table("quarantine", ["dep"]), invalid_readings(raw)),
     )
     return readings
 
@@ -136,10 +142,10 @@ def weather_clean_island(
     out = JobOutput(spark, out_dir, "weather_clean_island")
     raw = read_raw_readings(spark, data_dir).where(ON_ISLAND).drop("dep")
     codes = commune_codes_scrape(spark, data_dir, out.out_dir)
-    readings = materialize(with_town(valid_readings(raw), listed_towns(codes)))
+    readings = with_town(valid_readings(raw), listed_towns(codes))
     repeated = value_counts(codes, "code_insee").where("count > 1")
     out.report(
-        readings=out.csv("readings").write(readings),
+        readings=out.csv("readings", order=READING_ORDER).write(readings),
         quarantined=out.table("quarantine").write(invalid_readings(raw)),
         repeated_codes=out.table("repeated_codes").write(repeated),
     )
@@ -147,16 +153,19 @@ def weather_clean_island(
 
 
 def weather_moving_averages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    departments: Sequence[str] | None = None,
 ) -> DataFrame:
     """Average rain, evapotranspiration, wind and lowest temperature over 31 and 365 readings.
 
     The spans are centred and never mix stations. Stores ``readings``, with all measures and the
-    eight averages, as CSV per department.
+    eight averages, as CSV, in which only the given ``departments`` (by default all) are replaced.
     """
-    raw = read_raw_readings(spark, data_dir)
-    readings = materialize(with_station_averages(valid_readings(raw)))
-    JobOutput(spark, out_dir, "weather_moving_averages").csv("readings", ["dep"]).write(readings)
+    out, chosen = JobOutput(spark, out_dir, "weather_moving_averages"), Departments(departments)
+    readings = with_station_averages(valid_readings(read_raw_readings(spark, data_dir)), chosen)
+    out.report(readings=chosen.store(out.csv("readings", ["dep"], READING_ORDER), readings))
     return readings.selectExpr("row_id", *STATION_DAY, *AVERAGES)
 
 
@@ -180,9 +189,11 @@ def weather_archive_upsert(
         out.table("quarantine_rows").write(invalid_readings(raw))
         archived = valid_readings(raw).unionByName(fresh.limit(0), allowMissingColumns=True)
         archive.write(_current_readings(archived))
-    out.table("quarantine_files").write(skipped_files(files))
-    out.table("quarantine_lines").write(rejected_lines(lines))
-    upsert(archive, _current_readings(fresh), STATION_DAY, _current_readings, keys_may_move=True)
+    upsert(archive, _current_readings(fresh), STATION_DAY, _current_readings, moving=["dep"])
+    out.report(
+        quarantined_files=out.table("quarantine_files").write(skipped_files(files)),
+        quarantined_lines=out.table("quarantine_lines").write(rejected_lines(lines)),
+    )
     change_kind = (
         "CASE WHEN file_id IS NULL THEN 'kept' WHEN row_id IS NULL THEN 'inserted'"
         " ELSE 'replaced' END AS change_kind"

@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 _SCRATCH: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
@@ -37,16 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    if not _configured_folder(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="garrigue-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="garrigue-"))
+    return _configured_folder(spark).rstrip("/")
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -60,12 +60,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_space(
+    spark: SparkSession, out_dir: str | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that ``materialize`` makes within this block when the block ends.
 
-    The block gets a function that stores a result outside it, for what is still needed afterwards.
+    They lie in the shared folder, or in ``out_dir`` if the session has none. The block gets a
+    function that stores a result outside it, for what is still needed afterwards.
     """
-    outer, own = _SCRATCH.get(), ScratchFolder(spark, shared_folder(spark))
+    outer = _SCRATCH.get()
+    parent = outer.path if outer else _configured_folder(spark) or out_dir or shared_folder(spark)
+    own = ScratchFolder(spark, parent)
     token = _SCRATCH.set(own)
     try:
         yield lambda result: _store(result, outer)

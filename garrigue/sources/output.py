@@ -1,26 +1,27 @@
 """Where jobs put their results.
 
-Nothing is overwritten in place. Each write goes to a new ``version=...`` folder, and a small note
-then names the folders and partitions that make up the table. A run that dies half way therefore
-leaves the previous table intact, and a job can read the very table that it is replacing.
+Nothing is overwritten in place. Each write goes to a new folder in ``_versions``, and a small note
+then names the folders that make up the table. A run that dies half way therefore leaves the
+previous table intact, and a job can read the very table that it is replacing. Other readers pass
+over ``_versions``, so they cannot mix runs by accident; they take the folders from the job's report.
 """
 
 from __future__ import annotations
 
-import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garrigue.functions.expressions import exprs, quoted
-from garrigue.operators.skew import hot_key_salt
-from garrigue.session import shared_folder
+from garrigue.session import scratch_space, shared_folder
 from garrigue.sources.files import Document
 
 log = logging.getLogger("garrigue")
@@ -42,17 +43,34 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
+# This many appended versions are merged into one, and as many merged ones again, and so on.
+MERGED_AT_ONCE = 8
+
+# How Spark names a partition's folder: the characters that it escapes, and its word for null.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
-# The partitions that are current in each version folder.
-Versions = dict[str, list[Partition]]
 # What a write was made from: a fingerprint of the input, or the number of a batch.
 Stamp = str | int | None
 
 
+class _Version(NamedTuple):
+    """One write's folder: its current partitions, how many it had, and how often it was merged."""
+
+    name: str
+    partitions: list[Partition]
+    n_written: int
+    level: int
+
+
 class Table:
     """A stored table in folders per ``by``. A table that exists remembers its layout.
 
+    The rows of each file are sorted by ``order``, nulls last. Parquet rows are first gathered by
+    partition, as later steps read them again; text is written from where the rows are, unshuffled.
+
     Every write returns the number of rows written. It may carry a ``stamp`` that says what it was
     made from; a write with the stamp that the table already has is a repeat, and is skipped.
     """
@@ -62,14 +80,15 @@ class Table:
         spark: SparkSession,
         path: str,
         by: Sequence[str] = (),
+        order: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, Any] | None = None,
     ):
-        self._spark, self._path = spark, path
+        self._spark, self._root = spark, f"{path}/_versions"
         self._note = Document(spark, f"{path}/_current")
         self._state = self._note.load()
-        layout = self._state["layout"] if self._state else (list(by), file_format, options or {})
-        self._by, self._format, self._options = layout
+        given = list(by), list(order), file_format, options or {}
+        self.by, self._order, self._format, self._options = (self._state or {}).get("layout", given)
 
     def exists(self) -> bool:
         return self._state is not None
@@ -78,103 +97,111 @@ class Table:
         return stamp is not None and self.exists() and self._state["stamp"] == stamp
 
     def folders(self) -> list[str]:
-        """The version folders in use. Any others are no longer read and may be cleared away."""
-        return [self._folder(version) for version in self._versions()]
+        """Folders that together hold exactly the current rows. Any others may be cleared away."""
+        return self._folders(self._versions())
+
+    def last_folder(self) -> str:
+        """The folder of the latest write, which after ``write`` holds the whole table."""
+        return f"{self._root}/{_Version._make(self._state['versions'][-1]).name}"
 
     def partitions(self) -> set[Partition]:
-        return {part for parts in self._versions().values() for part in parts}
+        return {part for version in self._versions() for part in version.partitions}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions to which these rows belong."""
         return {tuple(part) for (part,) in rows.selectExpr(self._partition()).distinct().collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
+        """The current rows, of all partitions or of the given ones. No others are even listed."""
         if not self.exists():
-            raise FileNotFoundError(f"No finished table at {self._path}.")
-        schema = StructType.fromJson(self._state["schema"])
-        versions = self._versions(lambda part: partitions is None or part in partitions)
-        if not versions:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._with_format(self._spark.read).schema(schema).option("basePath", self._path)
-        rows = reader.load([self._folder(version) for version in versions])
-        if self._by:
-            live = [[version, *part] for version, parts in versions.items() for part in parts]
-            listed = F.from_json(F.lit(json.dumps(live)), "array<array<string>>")
-            own = F.expr(f"array_prepend({self._partition()}, version)")
-            rows = rows.where(F.array_contains(listed, own))
-        return rows.selectExpr(*map(quoted, schema.names))
+            raise FileNotFoundError(f"No finished table in {self._root}.")
+        return self._read(self._versions(lambda part: partitions is None or part in partitions))
 
     def write(self, rows: DataFrame, stamp: Stamp = None) -> int:
         """Make ``rows`` the whole table."""
-        return self._publish_once(rows, {}, stamp)
+        return self._publish(rows, [], stamp)
 
     def append(self, rows: DataFrame, stamp: Stamp = None) -> int:
-        return self._publish_once(rows, self._versions(), stamp)
+        """Add rows. After n appends, a table has about log n versions and rewrote a row as often."""
+        written, level = self._publish(rows, self._versions(), stamp), 0
+        while len(peers := [one for one in self._versions() if one.level == level]) >= MERGED_AT_ONCE:
+            level += 1
+            others = [one for one in self._versions() if one not in peers]
+            merged, _ = self._new_version(self._read(peers), level)
+            self._save({**self._state, "versions": [*others, merged]})
+        return written
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, stamp: Stamp = None
     ) -> int:
         """Put ``rows`` in the place of these partitions and leave the others' files untouched."""
-        return self._publish_once(rows, self._versions(lambda part: part not in partitions), stamp)
-
-    def compact(self) -> int:
-        """Rewrite the table as one version, after many small writes. It keeps its stamp."""
-        return self._publish(self.read(), {}, self._state["stamp"])
-
-    def _publish_once(self, rows: DataFrame, kept: Versions, stamp: Stamp) -> int:
-        return self._state["written"] if self.has_stamp(stamp) else self._publish(rows, kept, stamp)
+        return self._publish(rows, self._versions(lambda part: part not in partitions), stamp)
+
+    def _publish(self, rows: DataFrame, kept: list[_Version], stamp: Stamp) -> int:
+        if not self.has_stamp(stamp):
+            version, written = self._new_version(rows)
+            # An empty table keeps its one file, so that even then a CSV has its header.
+            versions = [*kept, version] if written or not kept else kept
+            layout = self.by, self._order, self._format, self._options
+            facts = {"schema": rows.schema.jsonValue(), "stamp": stamp, "written": written}
+            self._save({**facts, "layout": layout, "versions": versions})
+        return self._state["written"]
+
+    def _save(self, state: dict[str, Any]) -> None:
+        self._note.save(state)
+        self._state = state
 
-    def _publish(self, rows: DataFrame, kept: Versions, stamp: Stamp) -> int:
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        if self._by:
-            rows = self._gathered(rows)
+    def _new_version(self, rows: DataFrame, level: int = 0) -> tuple[_Version, int]:
+        name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        if self.by and self._format == "parquet":
+            rows = rows.hint("rebalance", *self.by)
         seen = Observation()
         metrics = exprs("count(*) AS written", f"collect_set({self._partition()}) AS partitions")
-        writer = self._with_format(rows.observe(seen, *metrics).write)
-        (writer.partitionBy(*self._by) if self._by else writer).save(self._folder(version))
+        rows = rows.observe(seen, *metrics)
+        if self._order:
+            rows = rows.sortWithinPartitions(*self.by, *map(F.asc_nulls_last, self._order))
+        writer = self._with_format(rows.write)
+        (writer.partitionBy(*self.by) if self.by else writer).save(f"{self._root}/{name}")
         figures = seen.get
-        # An empty table keeps its one file, so that even then a CSV has its header.
-        added = figures["partitions"] if self._by or kept else [()]
-        state = {
-            "schema": rows.schema.jsonValue(),
-            "layout": (self._by, self._format, self._options),
-            "stamp": stamp,
-            "written": figures["written"],
-            "versions": {**kept, version: added},
-        }
-        self._note.save(state)
-        self._state = state
-        log.info("wrote %d rows to %s", state["written"], self._folder(version))
-        return state["written"]
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it has few files.
+        log.info("wrote %d rows to %s/%s", figures["written"], self._root, name)
+        partitions = figures["partitions"] if self.by else [()]
+        return _Version(name, partitions, len(partitions), level), figures["written"]
 
-        Spark splits a partition of many bytes among tasks again. That is too late for text, which
-        is slow to write, so there the hot partitions are looked for and salted beforehand.
-        """
-        salt = "0" if self._format == "parquet" else hot_key_salt(rows, self._by)
-        salted = rows.withColumn("_salt", F.expr(salt))
-        return salted.hint("rebalance", *self._by, "_salt").drop("_salt")
-
-    def _versions(self, wanted: Callable[[Partition], bool] = lambda part: True) -> Versions:
-        versions = self._state["versions"] if self.exists() else {}
-        chosen = {name: list(filter(wanted, map(tuple, parts))) for name, parts in versions.items()}
-        return {name: parts for name, parts in chosen.items() if parts}
-
-    def _folder(self, version: str) -> str:
-        return f"{self._path}/version={version}"
+    def _read(self, versions: list[_Version]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schema"])
+        if not versions:
+            return self._spark.createDataFrame([], schema).limit(0)
+        # Without the second option, Spark refuses partitions that lie in different parent folders.
+        nested = {"basePath": self._root, "ignoreInvalidPartitionPaths": True}
+        reader = self._with_format(self._spark.read).schema(schema).options(**nested)
+        return reader.load(self._folders(versions)).selectExpr(*map(quoted, schema.names))
+
+    def _versions(self, wanted: Callable[[Partition], bool] = lambda part: True) -> list[_Version]:
+        stored = map(_Version._make, self._state["versions"] if self.exists() else [])
+        chosen = (v._replace(partitions=[*filter(wanted, map(tuple, v.partitions))]) for v in stored)
+        return [version for version in chosen if version.partitions]
+
+    def _folders(self, versions: list[_Version]) -> list[str]:
+        return [
+            "/".join([self._root, version.name, *map(_folder_name, self.by, part)])
+            for version in versions
+            for part in ([()] if len(version.partitions) == version.n_written else version.partitions)
+        ]
 
     def _partition(self) -> str:
         # Spark files empty text in the same folder as null.
-        values = ", ".join(f"nullif(string({column}), '')" for column in self._by)
+        values = ", ".join(f"nullif(string({column}), '')" for column in self.by)
         return f"CAST(array({values}) AS array<string>)"
 
     def _with_format(self, reader_or_writer):
         return reader_or_writer.format(self._format).options(**self._options)
 
 
+def _folder_name(column: str, value: str | None) -> str:
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or NULL_PARTITION)
+    return f"{column}={escaped}"
+
+
 class JobOutput:
     """The folder ``out_dir/job`` with one job's tables, models and report.
 
@@ -185,21 +212,32 @@ class JobOutput:
         self.spark, self.job = spark, job
         self.out_dir = str(out_dir or f"{shared_folder(spark)}/garrigue-{uuid.uuid4().hex}")
         self.path = f"{self.out_dir.rstrip('/')}/{job}"
+        self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", by)
+    def table(self, name: str, by: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
+        return self._open(name, by, order)
 
-    def csv(self, name: str, by: Sequence[str] = (), separator: str = ";") -> Table:
-        options = {**CSV_OPTIONS, "sep": separator}
-        return Table(self.spark, f"{self.path}/{name}", by, "csv", options)
+    def csv(
+        self, name: str, by: Sequence[str] = (), order: Sequence[str] = (), separator: str = ";"
+    ) -> Table:
+        return self._open(name, by, order, "csv", {**CSV_OPTIONS, "sep": separator})
 
     def json(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", file_format="json")
+        return self._open(name, (), (), "json")
 
     def document(self, name: str) -> Document:
         return Document(self.spark, f"{self.path}/{name}")
 
+    def scratch(self) -> AbstractContextManager[Callable[[DataFrame], DataFrame]]:
+        """A ``scratch_space``, which lies in this folder unless the session has a shared one."""
+        return scratch_space(self.spark, self.path)
+
     def report(self, **figures: Any) -> None:
-        """Log the run's key figures and save them as the document ``report``."""
+        """Log the run's key figures. Save them, and each table's ``folders``, as ``report``."""
         log.info("%s: %s", self.job, figures)
-        self.document("report").save(figures)
+        folders = {name: table.folders() for name, table in self._tables.items()}
+        self.document("report").save({**figures, "folders": folders})
+
+    def _open(self, name: str, *layout) -> Table:
+        self._tables[name] = Table(self.spark, f"{self.path}/{name}", *layout)
+        return self._tables[name]

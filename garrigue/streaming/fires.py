@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from garrigue.columns import CORE_MEASURES
 from garrigue.functions.dates import alert_time
@@ -16,33 +17,39 @@ from garrigue.operators.upsert import upsert
 from garrigue.plans.weather import valid_readings
 from garrigue.session import materialize
 from garrigue.sources.output import JobOutput, Table
-from garrigue.streaming.runner import Pace, read_stream, run_stream
+from garrigue.streaming.runner import Pace, bucket_of, read_stream, run_stream
 
 _MONTH = ("departement", "annee", "mois")
 _COMMUNE_DAY = ("code_insee", "obs_date")
+_YEAR_MONTH = "100 * year(obs_date) + month(obs_date) AS year_month"
 
 
 def _read_alerts(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
-    """Arriving fires with the day of their alert as ``obs_date`` and its year as ``annee``."""
+    """Arriving fires with the day of their alert as ``obs_date``."""
     fires = read_stream(spark, data_dir, "fires", pace, ["numero", "date_alerte", *columns])
-    dated = with_exprs(fires, {"obs_date": f"date({alert_time('date_alerte')})"})
-    return dated.selectExpr("*", "year(obs_date) AS annee")
+    return with_exprs(fires, {"obs_date": f"date({alert_time('date_alerte')})"})
 
 
-def _of_same_years(table: Table, rows: DataFrame) -> DataFrame:
-    return table.read(table.partitions_of(rows))
+def _history(out: JobOutput, name: str, partition: str = "year_month") -> Table:
+    return out.table(name, [partition], order=["obs_date"])
+
+
+def _of_same_days(history: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows in the partitions of these rows, and within their range of days."""
+    first, last = rows.selectExpr("min(obs_date)", "max(obs_date)").first()
+    return history.read(history.partitions_of(rows)).where(F.col("obs_date").between(first, last))
 
 
 @contextmanager
 def _unseen(fires: DataFrame, seen: Table, batch_id: int) -> Iterator[DataFrame]:
     """Yield the fires that no earlier batch had, and afterwards add them to ``seen``.
 
-    Copies of a fire share their year, so only those years are looked up. As ``seen`` is written
+    Copies of a fire share their day, so only those days are looked up. As ``seen`` is written
     last, a batch that fails finds the same unseen fires when it is replayed.
     """
     fresh = fires.distinct()
     if seen.exists():
-        fresh = fresh.join(_of_same_years(seen, fires), "numero", "left_anti")
+        fresh = fresh.join(_of_same_days(seen, fires), "numero", "left_anti")
     fresh = materialize(fresh)
     yield fresh
     seen.append(fresh, batch_id)
@@ -56,18 +63,19 @@ def stream_monthly_fire_counts(
     Keeps the table ``counts``. Fires without a readable time or a department go to ``quarantine``.
     """
     out = JobOutput(spark, out_dir, "stream_monthly_fire_counts")
-    counts, seen = out.table("counts", ["annee"]), out.table("seen_fires", ["annee"])
+    counts, seen = out.table("counts", ["annee"]), _history(out, "seen_fires")
     quarantine = out.table("quarantine")
     usable = all_known(["departement", "obs_date"])
 
     def apply_batch(alerts: DataFrame, batch_id: int) -> None:
         reason = "if(departement IS NULL, 'no_department', 'no_time') AS reason"
-        left_out = alerts.where(f"NOT {usable}").selectExpr("* EXCEPT (obs_date, annee)", reason)
+        left_out = alerts.where(f"NOT {usable}").selectExpr("* EXCEPT (obs_date)", reason)
         quarantine.append(left_out, batch_id)
-        with _unseen(alerts.where(usable).drop("date_alerte"), seen, batch_id) as fires:
+        counted = alerts.where(usable).selectExpr("* EXCEPT (date_alerte)", _YEAR_MONTH)
+        with _unseen(counted, seen, batch_id) as fires:
             singles = fires.selectExpr(
                 f"{department_code('departement')} AS departement",
-                "annee",
+                "year(obs_date) AS annee",
                 "month(obs_date) AS mois",
                 "1L AS n_fires",
                 "coalesce(surface_m2, 0) AS burnt_m2",
@@ -85,28 +93,28 @@ def _monthly_totals(parts: DataFrame) -> DataFrame:
 
 
 def stream_fire_intervals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    n_buckets: int = 32,
 ) -> DataFrame:
     """Keep each commune's waits between fire days; a late alert splits the wait that it falls in.
 
-    Keeps the table ``intervals`` by year, and rewrites only years in which an interval changes.
+    Keeps the table ``intervals`` in ``n_buckets`` of communes. A batch reads and rewrites only the
+    buckets of its own communes.
     """
     out = JobOutput(spark, out_dir, "stream_fire_intervals")
-    intervals, seen = out.table("intervals", ["annee"]), out.table("seen_fires", ["annee"])
+    intervals, seen = out.table("intervals", ["bucket"]), _history(out, "seen_fires", "bucket")
 
     def apply_batch(alerts: DataFrame, batch_id: int) -> None:
         with _unseen(alerts, seen, batch_id) as fires:
-            days = fires.selectExpr(
-                *_COMMUNE_DAY, "annee", "1L AS n_fires", "date(NULL) AS next_date", "true AS is_new"
-            )
-            if intervals.exists():
-                communes = fires.select("code_insee").distinct()
-                known = intervals.read().join(communes, "code_insee", "left_semi")
-                days = days.unionByName(known.selectExpr("*", "false AS is_new"))
-            upsert(intervals, _changed_intervals(days), _COMMUNE_DAY, stamp=batch_id)
-
-    stream = _read_alerts(spark, data_dir, pace, "code_insee").drop("date_alerte")
-    return run_stream(stream.dropna(), apply_batch, intervals, out, pace).selectExpr(
+            days = fires.selectExpr(*_COMMUNE_DAY, "bucket", "1L AS n_fires")
+            upsert(intervals, _linked_days(days), _COMMUNE_DAY, _linked_days, batch_id)
+
+    alerts = _read_alerts(spark, data_dir, pace, "code_insee").drop("date_alerte").dropna()
+    stream = alerts.selectExpr("*", bucket_of("code_insee", n_buckets, out))
+    return run_stream(stream, apply_batch, intervals, out, pace).selectExpr(
         "code_insee",
         "obs_date AS fire_date",
         "n_fires",
@@ -115,14 +123,11 @@ def stream_fire_intervals(
     )
 
 
-def _changed_intervals(days: DataFrame) -> DataFrame:
-    merged = days.groupBy(*_COMMUNE_DAY, "annee").agg(
-        *exprs("sum(n_fires) AS n_fires", "max(next_date) AS was_next", "any(is_new) AS is_new")
-    )
+def _linked_days(days: DataFrame) -> DataFrame:
+    merged = days.groupBy(*_COMMUNE_DAY, "bucket").agg(F.expr("sum(n_fires) AS n_fires"))
     # A commune has at most one row per calendar day here.
     following = "lead(obs_date) OVER (PARTITION BY code_insee ORDER BY obs_date) AS next_date"
-    linked = merged.selectExpr("*", following)
-    return linked.where("is_new OR NOT next_date <=> was_next").drop("was_next", "is_new")
+    return merged.selectExpr("*", following)
 
 
 def stream_fire_weather_join(
@@ -131,21 +136,21 @@ def stream_fire_weather_join(
     """Match arriving alerts with arriving readings of the same commune and day.
 
     Either may come first, however late the other. Each match is added to ``matches`` once, by the
-    batch that brings its second half.
+    batch that brings its second half. Both sides are kept by month, and a batch reads its own.
     """
     out = JobOutput(spark, out_dir, "stream_fire_weather_join")
-    seen, archive = out.table("seen_fires", ["annee"]), out.table("seen_readings", ["annee"])
+    seen, archive = _history(out, "seen_fires"), _history(out, "seen_readings")
     matches = out.table("matches")
 
     alerts = _read_alerts(spark, data_dir, pace, "code_insee").drop("date_alerte").dropna()
     station_code = f"concat({weather_department('left(code_insee, 2)')}, substr(code_insee, 3))"
-    alerts = with_exprs(alerts, {"code_insee": station_code})
+    alerts = with_exprs(alerts, {"code_insee": station_code}).selectExpr("*", _YEAR_MONTH)
     raw_columns = ["row_id", "poste", "date_txt", *CORE_MEASURES]
     weather = valid_readings(read_stream(spark, data_dir, "station_days", pace, raw_columns))
-    coded = with_exprs(weather, {"code_insee": station_commune("poste"), "annee": "year(obs_date)"})
+    coded = weather.selectExpr("*", f"{station_commune('poste')} AS code_insee", _YEAR_MONTH)
 
     def pairs(readings: DataFrame, fires: DataFrame) -> DataFrame:
-        met = balanced_join(readings, fires.drop("annee"), _COMMUNE_DAY, "inner")
+        met = balanced_join(readings, fires.drop("year_month"), _COMMUNE_DAY, "inner")
         return met.selectExpr("numero", *weather.columns)
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
@@ -153,9 +158,9 @@ def stream_fire_weather_join(
         archive.append(readings, batch_id)
         new_alerts = arrived.where("numero IS NOT NULL").selectExpr(*alerts.columns)
         with _unseen(new_alerts, seen, batch_id) as fires:
-            found = pairs(_of_same_years(archive, fires), fires)
+            found = pairs(_of_same_days(archive, fires), fires)
             if seen.exists():
-                found = found.union(pairs(readings, _of_same_years(seen, readings)))
+                found = found.union(pairs(readings, _of_same_days(seen, readings)))
             matches.append(found, batch_id)
 
     both = alerts.unionByName(coded, allowMissingColumns=True)

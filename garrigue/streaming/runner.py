@@ -40,6 +40,14 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(path)
 
 
+def bucket_of(key: str, n_buckets: int, out: JobOutput) -> str:
+    """A key's ``bucket``. The job keeps the number of buckets with which it was first run."""
+    layout = out.document("buckets")
+    if layout.load() is None:
+        layout.save(n_buckets)
+    return f"int(pmod(xxhash64({key}), {layout.load()})) AS bucket"
+
+
 def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
@@ -48,7 +56,13 @@ def run_stream(
     pace: Pace,
 ) -> DataFrame:
     """Apply all batches that the job's ``progress`` folder does not list yet; read ``result``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with out.scratch():
+            apply_batch(batch, batch_id)
+        out.report(last_batch=batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.trigger(**trigger).option("checkpointLocation", f"{out.path}/progress").start()
     try:
@@ -57,5 +71,5 @@ def run_stream(
         query.stop()
     if not result.exists():
         # No file has arrived yet. An empty batch gives the tables their columns.
-        apply_batch(out.spark.createDataFrame([], stream.schema), -1)
+        apply_and_tidy(out.spark.createDataFrame([], stream.schema), -1)
     return result.read()

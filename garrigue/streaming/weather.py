@@ -11,34 +11,38 @@ from garrigue.plans.weather import DOWNLOAD_ORDER, STATION_DAY, downloaded_readi
 from garrigue.session import materialize
 from garrigue.sources.output import JobOutput
 from garrigue.sources.weather_files import file_lines, skipped_files
-from garrigue.streaming.runner import Pace, read_stream, run_stream
+from garrigue.streaming.runner import Pace, bucket_of, read_stream, run_stream
 
 
 def stream_weather_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    n_buckets: int = 64,
 ) -> DataFrame:
     """Keep the newest reading of every station day, and its number of versions, as files arrive.
 
-    An older file that arrives late overwrites nothing. Keeps the table ``readings`` by year, and
-    adds what is unusable to ``quarantine_files`` and ``quarantine_lines``.
+    An older file that arrives late overwrites nothing. Keeps the table ``readings`` by year and in
+    ``n_buckets`` of stations, so that a file, which is one station's year, rewrites one small part.
+    Adds what is unusable to ``quarantine_files`` and ``quarantine_lines``.
     """
     out = JobOutput(spark, out_dir, "stream_weather_ingest")
-    readings = out.table("readings", ["annee"])
+    readings, bucket = out.table("readings", ["annee", "bucket"]), bucket_of("poste", n_buckets, out)
     bad_files, bad_lines = out.table("quarantine_files"), out.table("quarantine_lines")
 
+    def newest(versions: DataFrame) -> DataFrame:
+        columns, count = ["dep", *DOWNLOAD_ORDER, *MEASURES], "sum(n_versions) AS n_versions"
+        winners = last_row(versions, STATION_DAY, DOWNLOAD_ORDER, columns, count)
+        return winners.selectExpr("*", "year(obs_date) AS annee", bucket)
+
     def apply_batch(files: DataFrame, batch_id: int) -> None:
         lines = materialize(file_lines(files))
         bad_files.append(skipped_files(files), batch_id)
         bad_lines.append(rejected_lines(lines), batch_id)
         fresh = downloaded_readings(lines).selectExpr("*", "1L AS n_versions")
-        upsert(readings, _newest(fresh), STATION_DAY, _newest, batch_id)
+        upsert(readings, newest(fresh), STATION_DAY, newest, batch_id)
 
     stream = read_stream(spark, data_dir, "weather_files", pace)
     current = run_stream(stream, apply_batch, readings, out, pace)
     return current.selectExpr(*STATION_DAY, "dep", "file_id", "n_versions", *MEASURES)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    columns, count = ["dep", *DOWNLOAD_ORDER, *MEASURES], "sum(n_versions) AS n_versions"
-    winners = last_row(versions, STATION_DAY, DOWNLOAD_ORDER, columns, count)
-    return winners.selectExpr("*", "year(obs_date) AS annee")

@@ -1,14 +1,13 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
 from garrigue.jobs import JOBS
 from garrigue.operators.skew import HOT_KEY_ROWS_SETTING
 from garrigue.session import build_session
-from tests.support import setting
+from tests.support import assert_scalable, on_every_write, setting
 
 
 def pytest_addoption(parser):
@@ -36,8 +35,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, data_root):
+    return str(data_root / request.config.getoption("--tables", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(data_root):
+    """Tables with enough rows for a model's accuracy to mean something."""
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture
@@ -45,18 +57,30 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def scratch_dir(tmp_path_factory, monkeypatch):
+    """An empty folder that stands in for the session's shared one."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("garrigue.session._configured_folder", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="module")
 def run_jobs(request, spark):
-    """Run the jobs that a module's tests name, several at a time, as each leaves cores idle."""
+    """Run the jobs that a module's tests name, several at a time, as each leaves cores idle.
+
+    The plan of each result, and of every table written on the way, must be one that scales.
+    """
 
     def run(name, folder):
         result = JOBS[name](spark, folder)
-        return SimpleNamespace(frame=result, rows=result.toArrow())
+        assert_scalable(result)
+        return result.toArrow()
 
     def run_all(folder):
         tests = (item for item in request.session.items if item.module is request.module)
         names = [item.callspec.params["name"] for item in tests if hasattr(item, "callspec")]
-        with ThreadPoolExecutor(4) as pool:
+        with on_every_write(spark, assert_scalable), ThreadPoolExecutor(4) as pool:
             return {name: pool.submit(run, name, folder) for name in names}
 
     return run_all

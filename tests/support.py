@@ -110,7 +110,29 @@ def _in_order(table, exact, inexact):
 
 
 def report_of(spark, out_dir, job):
-    return JobOutput(spark, out_dir, job).document("report").load()
+    """The figures of a job's report."""
+    report = JobOutput(spark, out_dir, job).document("report").load()
+    return {name: figure for name, figure in report.items() if name != "folders"}
+
+
+def stored(spark, out_dir, job, table):
+    return JobOutput(spark, out_dir, job).table(table).read()
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(df):
+    plan = plan_of(df)
+    assert not [step for step in ("Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
+
+
+def on_every_write(spark, look):
+    """Within this block, ``look`` sees each DataFrame that is written anywhere."""
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+    return patch.object(frame_type, "write", property(lambda df: look(df) or write(df)))
 
 
 @contextmanager

@@ -10,10 +10,12 @@ from tests.support import write_tables
 FIXED_ROWS = {
     "concordance_index": 3,
     "cox_boosted_fit": 101,
+    "cox_boosted_tuning": 12,
     "cox_linear_fit": 5,
     "fire_count_reconciliation": 7,
     "fire_register_profile": 6,
     "model_comparison": 2,
+    "risk_feature_importance": 22,
     "weather_null_report": 1,
     "weather_profile": 33,
 }
@@ -31,7 +33,7 @@ def runs(run_jobs, empty_dir):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(runs, name):
-    assert runs[name].result().rows.num_rows == FIXED_ROWS.get(name, 0)
+    assert runs[name].result().num_rows == FIXED_ROWS.get(name, 0)
 
 
 def test_an_empty_history_is_warned_of(spark, empty_dir, caplog):

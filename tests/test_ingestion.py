@@ -4,6 +4,7 @@ import csv
 import json
 import os
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from garrigue.plans.geocoding import geocoder_supplement_build
 from garrigue.plans.register import fire_exports_ingest, register_csv_handover
 from garrigue.sources.delimited import data_lines, with_header
 from garrigue.sources.output import JobOutput
-from tests.support import frame, report_of, tuples, write_tables
+from tests.support import frame, report_of, setting, stored, tuples, write_tables
 
 
 def test_fields_are_split_like_the_csv_module_does(spark):
@@ -69,6 +70,33 @@ def test_a_folder_of_weather_files_is_compiled_with_every_column(spark, tmp_path
     assert row == {**filled, "TX": "", "rr_": "", "a.b": ""}
 
 
+def test_a_runaway_header_is_reported_and_disturbs_no_other_file(spark, tmp_path, out_dir):
+    lost_line_ends = "\r".join(["POSTE;DATE;RR", *(f"{n};{n}x;{n}y" for n in range(5200))])
+    many = [f"C{n}" for n in range(1500)]
+    texts = {
+        "06/good.csv": "POSTE;DATE;RR;VERSION\n1;2;3;4\n",
+        "13/runaway.csv": lost_line_ends,
+        "13/wide.csv": ";".join(["POSTE", "DATE", *many, "TX"]) + f"\n5;6{';' * 1500}last;7",
+    }
+    folder = save_files(tmp_path / "downloads", texts)
+    rows = weather_files_compile(spark, None, out_dir, files_dir=folder)
+    assert tuples(rows, "poste", "rr", "tx") == [("1", "3", None), ("5", None, "7")]
+    table = partial(stored, spark, out_dir, "weather_files_compile")
+    assert tuples(table("compiled"), "dep", "POSTE", "VERSION") == [("06", "1", "4"), ("13", "5", None)]
+    assert tuples(table("oversized_files"), "file_name") == [("13/runaway.csv",), ("13/wide.csv",)]
+    values = tuples(table("surplus_fields").where("line_no > 1"), "name", "value")
+    assert values == [("C1499", "last"), ("TX", "7")]
+    assert table("surplus_fields").where("file_id = 2").count() == lost_line_ends.count(";") - 1
+
+
+def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path, out_dir):
+    lines = ["POSTE;DATE", *(f"{n};é" if n % 9 else "" for n in range(2, 5000))]
+    folder = save_files(tmp_path / "downloads", {"13/a.csv": "\r\n".join(lines), "13/b.csv": "\n"})
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 3000):
+        rows = tuples(weather_files_compile(spark, None, out_dir, folder), "line_no", "poste", "date_txt")
+    assert rows == [(n, str(n), "é") for n in range(2, 5000) if n % 9]
+
+
 def test_compiling_says_so_when_no_file_is_readable(spark, tmp_path, out_dir, caplog):
     folder = save_files(tmp_path / "downloads", {"13/a.csv": "try again later"})
     assert weather_files_compile(spark, None, out_dir, files_dir=folder).isEmpty()

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from garrigue.operators.upsert import upsert
-from garrigue.session import shared_folder
+from garrigue.session import materialize, scratch_space, shared_folder
+from garrigue.sources import output
 from garrigue.sources.output import JobOutput, Table
 from garrigue.sources.tables import SchemaError, fingerprint, read_table
 from tests.support import frame, tuples, write_tables
@@ -17,11 +18,12 @@ def data_files(folder):
 
 
 def test_odd_partition_values_survive(spark, out_dir):
-    rows = [(n, dep, "x") for n, dep in enumerate(["06", "6", None, "2A/2B = 100%", "[*]"])]
+    rows = [(n, dep, "x") for n, dep in enumerate(["06", "6", None, "2A/2B = 100%", "[*]{a,b}é"])]
     Table(spark, out_dir, ["dep"]).write(frame(spark, DDL, rows))
     reopened = Table(spark, out_dir)
     assert tuples(reopened.read()) == rows
     assert tuples(reopened.read({("06",), (None,)})) == [rows[0], rows[2]]
+    assert all(tuples(reopened.read({row[1:2]})) == [row] for row in rows)
     assert reopened.read(set()).dtypes == reopened.read().dtypes
 
 
@@ -40,13 +42,47 @@ def test_a_repeated_stamp_is_skipped(spark, out_dir):
     assert Table(spark, out_dir).read().count() == 4
 
 
-def test_compacting_keeps_the_rows_and_the_stamp(spark, out_dir):
-    table = Table(spark, out_dir)
-    for batch in range(3):
-        table.append(spark.range(batch, batch + 1), batch)
-    table.compact()
-    table.append(spark.range(2, 3), stamp=2)
-    assert (tuples(table.read()), len(table.folders())) == ([(0,), (1,), (2,)], 1)
+def test_appended_versions_are_merged_in_tiers(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(output, "MERGED_AT_ONCE", 3)
+    n_folders = []
+    for batch in range(10):
+        table = Table(spark, out_dir, ["dep"])
+        for _ in range(2):
+            assert table.append(frame(spark, DDL, [(batch, str(batch % 2), "x")]), batch) == 1
+        n_folders.append(len(table.folders()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(table.read(), "id") == [(batch,) for batch in range(10)]
+
+
+def test_a_plain_reader_never_sees_two_runs_mixed(spark, out_dir):
+    for run in ("old", "new"):
+        out = JobOutput(spark, out_dir, "job")
+        rows = [(1, "13", run), (2, "06", run)] if run == "old" else [(1, "13", run)]
+        out.csv("rows", ["dep"]).replace({("13",)}, frame(spark, DDL, rows))
+        out.report()
+    assert spark.read.schema(DDL).csv(f"{out.path}/rows", recursiveFileLookup=True).isEmpty()
+    folders = out.document("report").load()["folders"]["rows"]
+    plain = spark.read.csv(folders, sep=";", header=True, recursiveFileLookup=True)
+    assert tuples(plain) == [("1", "new"), ("2", "old")]
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, scratch_dir):
+    (scratch_dir / "foreign.txt").touch()
+    with scratch_space(spark):
+        with pytest.raises(ZeroDivisionError), scratch_space(spark) as keep:
+            kept = keep(materialize(spark.range(0, 3, 1, 1)))
+            assert len(data_files(scratch_dir)) == 2
+            raise ZeroDivisionError
+        assert (kept.count(), len(data_files(scratch_dir))) == (3, 1)
+    assert [path.name for path in scratch_dir.iterdir()] == ["foreign.txt"]
+
+
+def test_without_a_shared_folder_scratch_tables_lie_in_the_output(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("garrigue.session._configured_folder", lambda spark: None)
+    with JobOutput(spark, out_dir, "job").scratch():
+        materialize(spark.range(1))
+        assert data_files(out_dir)
+    assert not data_files(out_dir)
 
 
 def test_a_write_that_would_undo_another_is_refused(spark, out_dir):
@@ -63,7 +99,7 @@ def test_upsert_rewrites_only_where_keys_go_or_were(spark, out_dir):
     table.write(frame(spark, DDL, [(1, "13", "old"), (2, "20", "old"), (3, "84", "old")]))
     before = data_files(out_dir)
     fresh = frame(spark, DDL, [(1, "20", "moved"), (4, "20", "new")])
-    upsert(table, fresh, ["id"], keys_may_move=True)
+    upsert(table, fresh, ["id"], moving=["dep"])
     expected = [(1, "20", "moved"), (2, "20", "old"), (3, "84", "old"), (4, "20", "new")]
     assert tuples(table.read()) == expected
     after = data_files(out_dir)

@@ -1,10 +1,13 @@
 """Streams give the batch result, whatever the order of arrival, the batches and the failures."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from garrigue.jobs import JOBS
-from garrigue.sources.output import JobOutput
+from garrigue.sources.output import JobOutput, Table
 from garrigue.streaming.runner import Pace
 from tests.support import (
     assert_same_rows,
@@ -45,11 +48,12 @@ def run_with_a_failure(spark, job, deliveries, inbox, out_dir, last_table):
     ],
 )
 def test_stream_survives_disorder_and_failure(
-    spark, data_dir, tmp_path, out_dir, job, inputs, last_table
+    spark, data_dir, tmp_path, out_dir, scratch_dir, job, inputs, last_table
 ):
     thirds = zip(*(shuffled_thirds(data_dir, name) for name in inputs))
     deliveries = [dict(zip(inputs, tables)) for tables in thirds]
     result = run_with_a_failure(spark, job, deliveries, tmp_path, out_dir, last_table)
+    assert list(scratch_dir.iterdir()) == []
     assert_same_rows(result, stated(data_dir, job))
 
     out = JobOutput(spark, out_dir, job)
@@ -64,6 +68,55 @@ def test_stream_survives_disorder_and_failure(
         assert out.table("quarantine").read().count() == left_out
 
 
+ONE_ALERT = {
+    "numero": -1,
+    "departement": "13",
+    "code_insee": "13001",
+    "date_alerte": "2023-07-14 12:00:00",
+}
+ONE_LINE = {"file_id": -1, "dep": "13", "file_text": "POSTE;DATE;RR\n13000001;20250101;1"}
+
+
+def a_year_of_many_stations():
+    def text(station):
+        lines = (f"{station};2025{month:02d}01;1" for month in range(1, 13))
+        return "\n".join(["POSTE;DATE;RR", *lines])
+
+    return [{"file_id": n, "dep": "13", "file_text": text(13_000_000 + n)} for n in range(500)]
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "delivery"),
+    [
+        ("stream_weather_ingest", [], {"weather_files": [ONE_LINE]}),
+        ("stream_monthly_fire_counts", ["fires"], {"fires": [ONE_ALERT]}),
+        ("stream_fire_intervals", ["fires"], {"fires": [ONE_ALERT]}),
+        ("stream_fire_weather_join", ["fires", "station_days"], {"fires": [ONE_ALERT]}),
+    ],
+)
+def test_a_batch_of_one_row_touches_little_of_the_history(
+    spark, data_dir, tmp_path, out_dir, monkeypatch, job, inputs, delivery
+):
+    def n_rows(files):
+        return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
+
+    def recording(table, versions):
+        folders = find_folders(table, versions)
+        opened.append({file for folder in folders for file in Path(folder).rglob("*.parquet")})
+        return folders
+
+    history = {name: load_table(data_dir, name) for name in inputs}
+    write_tables(tmp_path, **history or {"weather_files": a_year_of_many_stations()})
+    JOBS[job](spark, tmp_path, out_dir)
+    before, opened, find_folders = set(Path(out_dir).rglob("*.parquet")), [], Table._folders
+    monkeypatch.setattr(Table, "_folders", recording)
+    monkeypatch.setattr(Table, "folders", lambda table: [])
+    JOBS[job](spark, write_tables(tmp_path, **delivery), out_dir)
+    *read_by_the_batch, _ = opened
+    assert n_rows(set().union(*read_by_the_batch)) < 0.08 * n_rows(before)
+    assert 0 < n_rows(set(Path(out_dir).rglob("*.parquet")) - before) < 0.08 * n_rows(before)
+
+
 def test_scoring_stream_keeps_its_model_and_the_newest_rows(spark, data_dir, tmp_path, out_dir):
     job = "stream_risk_scoring"
     scored = JOBS["horizon_probabilities"](spark, data_dir, out_dir).toPandas()
