@@ -1,20 +1,25 @@
 """The jobs that SQL cannot state: models, splits and estimates."""
 
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from garrigue.columns import CORE_MEASURES
 from garrigue.jobs import JOBS
 from garrigue.plans import risk
-from garrigue.plans.survival_data import FORECAST_FEATURES, WEATHER_FEATURES
+from garrigue.plans.survival_data import ALL_FEATURES, FORECAST_FEATURES, WEATHER_FEATURES
 from garrigue.sources.output import JobOutput
 from garrigue.survival.baseline import HORIZONS
 from garrigue.survival.boosted import Boosting
-from garrigue.survival.model import RiskModel
+from garrigue.survival.model import RiskModel, fit_boosted
+from garrigue.survival.scaling import fit_scales
+from garrigue.survival.splits import with_test_flag
 from tests import brute_force
-from tests.support import assert_same_rows, load_table, report_of, stated, write_tables
+from tests.support import assert_same_rows, load_table, report_of, stated, stored, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +45,23 @@ def assert_probabilities(scored, log_risk, time, event):
         np.testing.assert_allclose(scored[f"proba_{horizon}"], expected)
 
 
-def test_scaling_sees_the_training_period_only(spark, data_dir, records):
-    result = by_row(JOBS["features_impute_scale"](spark, data_dir))
+def test_the_split_is_even_in_each_department_and_year(spark, large_data_dir):
+    rows = JOBS["train_test_split"](spark, large_data_dir).selectExpr("*", "year(obs_date) AS annee")
+    for group in ("dep", "annee"):
+        sizes = rows.groupBy(group).agg(F.count("*"), F.count_if("is_test")).collect()
+        assert all(abs(n_test - 0.3 * n) <= 2.5 * n**0.5 for _, n, n_test in sizes)
+
+
+def test_scaling_sees_the_training_period_only(spark, data_dir, records, out_dir):
+    result = by_row(JOBS["features_impute_scale"](spark, data_dir, out_dir))
     cutoff = sorted(records.obs_date)[-(-len(records) * 7 // 10) - 1]
     training = (records.obs_date <= cutoff).to_numpy()
     assert result.is_train.tolist() == training.tolist()
     expected = brute_force.standardised(records[list(WEATHER_FEATURES)].to_numpy(), training)
     np.testing.assert_allclose(result.iloc[:, 2:], expected, atol=1e-10)
+    saved = JobOutput(spark, out_dir, "features_impute_scale").document("scales").load()["scales"]
+    again = [(records[s["name"]].fillna(s["median"]) - s["mean"]) / s["deviation"] for s in saved]
+    np.testing.assert_allclose(np.transpose(again), expected, atol=1e-10)
 
 
 def test_linear_model_is_the_likeliest_and_scores_every_row(spark, data_dir, records, models_dir):
@@ -86,7 +101,10 @@ def test_risk_map_ranks_held_out_rows_well(spark, data_dir, records, models_dir,
     assert report["test_concordance"] == pytest.approx(concordance) and concordance >= 0.72
     assert report["greatest_probability"]["proba_30"] == scored.proba_30.max()
 
-    linear, boosted = JOBS["model_comparison"](spark, data_dir, models_dir).collect()
+    comparison = JOBS["model_comparison"](spark, data_dir, models_dir)
+    assert_same_rows(stored(spark, models_dir, "model_comparison", "comparison"), comparison)
+    assert_same_rows(stored(spark, models_dir, "fire_risk_map", "map")[first_run.columns], first_run)
+    linear, boosted = comparison.collect()
     assert (boosted.n_rows, boosted.n_test) == (len(records), len(test))
     assert boosted.c_test == pytest.approx(concordance) and linear.c_test >= 0.65
     assert linear.is_best == (linear.c_test > boosted.c_test) != boosted.is_best
@@ -95,6 +113,68 @@ def test_risk_map_ranks_held_out_rows_well(spark, data_dir, records, models_dir,
     assert_same_rows(JOBS["fire_risk_map"](spark, data_dir, models_dir), first_run)
 
 
+def test_importance_is_the_concordance_lost_by_shuffling(spark, data_dir, models_dir):
+    found = JOBS["risk_feature_importance"](spark, data_dir, models_dir).toPandas()
+    features = JOBS["survival_feature_table"](spark, data_dir, models_dir)
+    assert dict(zip(found.feature_name, found.n_missing)) == dict(
+        features.toPandas()[list(ALL_FEATURES)].isna().sum()
+    )
+    model = RiskModel.load(JobOutput(spark, models_dir, "fire_risk_map").document("model"))
+    assert found.n_splits.sum() == sum(leaves - 1 for leaves in model.risk.leaf_counts())
+    assert (found.importance[found.n_splits == 0] == 0).all()
+    ranked = found.sort_values(["importance", "feature_name"], ascending=[False, True])
+    assert ranked.rank_no.tolist() == list(range(1, 23))
+
+    test = with_test_flag(features).where("is_test")
+    donors, rows = (test.orderBy(F.xxhash64(F.lit(seed), "row_id")).toArrow() for seed in (1, 2))
+    shuffled = rows.drop_columns("fires_in_month").append_column("fires_in_month", donors["fires_in_month"])
+    scored = (model.with_log_risk(spark.createDataFrame(one)).toPandas() for one in (rows, shuffled))
+    before, after = (brute_force.c_index(one.duration, one.has_event, one.log_risk) for one in scored)
+    (row,) = found[found.feature_name == "fires_in_month"].itertuples()
+    assert (row.c_test, row.c_shuffled) == pytest.approx((before, after)) and row.importance >= 0.05
+
+
+def test_tuning_judges_each_setting_on_unseen_towns(spark, data_dir, records, out_dir):
+    scores = JOBS["cox_boosted_tuning"](spark, data_dir, out_dir, Boosting(n_trees=6))
+    assert_same_rows(stored(spark, out_dir, "cox_boosted_tuning", "scores"), scores)
+    scores = scores.toPandas().set_index(["setting_no", "fold_no"])
+    means = scores.c_index.groupby("setting_no").transform("mean")
+    np.testing.assert_allclose(scores.mean_c, means)
+    assert scores.is_best.tolist() == (means == means.max()).tolist()
+    assert (scores.train_loss[4] < scores.train_loss[1]).all()
+    chosen = JobOutput(spark, out_dir, "cox_boosted_tuning").document("chosen").load()
+    best = scores[scores.is_best].iloc[0]
+    assert (chosen["depth"], chosen["learning_rate"]) == (best.max_depth, best.learning_rate)
+
+    rows = stated(data_dir, "survival_feature_table").to_pandas()
+    rows = rows.merge(records[["row_id", "observed_days"]])
+    in_fold = rows.groupby(["dep", "ville"]).ngroup() % 3 == 1
+    training, test = (spark.createDataFrame(pa.table(rows[side])) for side in (~in_fold, in_fold))
+    scales = fit_scales(training, [name for name in ALL_FEATURES if name in FORECAST_FEATURES], 64)
+    model = fit_boosted(training, scales, Boosting(6, 0.05, depth=5), "observed_days")
+    test = model.with_log_risk(test).toPandas()
+    c_index = brute_force.c_index(test.observed_days, test.has_event, test.log_risk)
+    expected = [5, 0.05, training.count(), len(test), model.risk.losses[-1], c_index]
+    assert scores.loc[3, 1].tolist()[:6] == pytest.approx(expected)
+
+
+def test_fire_days_are_told_from_the_weather_of_earlier_ones(spark, large_data_dir, tmp_path, out_dir):
+    job = JOBS["fire_day_classifier"]
+    scored, report = by_row(job(spark, large_data_dir, out_dir)), report_of(spark, out_dir, job.__name__)
+    table = load_table(large_data_dir, "town_days")
+    days = table.to_pandas()
+    known = days.dropna(how="all", subset=list(CORE_MEASURES)).sort_values("row_id")
+    cutoff = sorted(known.obs_date)[-(-len(known) * 7 // 10) - 1]
+    assert scored.is_fire.tolist() == (known.feux[known.obs_date > cutoff] == 1).tolist()
+    area = brute_force.c_index(np.zeros(len(scored)), scored.is_fire, scored.fire_chance)
+    figures = {"rows_without_weather": len(days) - len(known), "cutoff": str(cutoff)}
+    assert report == {**figures, "roc_area": pytest.approx(area)} and area >= 0.65
+
+    days.loc[days.obs_date > cutoff, "feux"] ^= 1
+    write_tables(tmp_path, town_days=pa.Table.from_pandas(days, table.schema))
+    np.testing.assert_allclose(by_row(job(spark, tmp_path)).fire_chance, scored.fire_chance)
+
+
 def test_risk_map_uses_features_at_hand_and_follows_new_data(spark, data_dir, tmp_path, out_dir):
     days = load_table(data_dir, "town_days").drop_columns(["etpmon", "tx"])
     saved = JobOutput(spark, out_dir, "fire_risk_map").document("model")
@@ -131,7 +211,6 @@ def test_backtest_cannot_see_later_fires(spark, data_dir, records, tmp_path, out
     assert scored.observed_days.tolist() == later.observed_days.tolist()
     concordance = brute_force.c_index(scored.observed_days, scored.has_event, scored.log_risk)
     assert report["concordance_after"] == pytest.approx(concordance)
-    assert concordance >= 0.55 or len(records) < 100_000
 
     days = load_table(data_dir, "town_days")
     changed = days.to_pandas()
@@ -141,6 +220,11 @@ def test_backtest_cannot_see_later_fires(spark, data_dir, records, tmp_path, out
     np.testing.assert_allclose(rescored.log_risk, scored.log_risk, atol=1e-10)
 
 
+def test_backtest_has_skill_on_later_days(spark, large_data_dir, out_dir):
+    JOBS["risk_backtest"](spark, large_data_dir, out_dir)
+    assert report_of(spark, out_dir, "risk_backtest")["concordance_after"] >= 0.55
+
+
 def test_estimated_quartiles_are_within_a_percent_of_their_rank(spark, data_dir):
     readings = stated(data_dir, "valid_readings").to_pandas(date_as_object=False)
     readings["mois"] = readings.obs_date.dt.month
@@ -169,22 +253,43 @@ def test_estimated_commune_counts_are_within_five_percent(spark, data_dir):
         assert row.n_communes == pytest.approx(len(set(expected[row[:3]])), rel=0.05, abs=2)
 
 
-def test_calibration_accounts_for_every_day_with_a_known_outcome(spark, data_dir, records):
+def test_calibration_sets_the_backtest_s_chances_against_outcomes(spark, data_dir, records):
     bands = JOBS["risk_calibration"](spark, data_dir).toPandas()
     cutoff = sorted(records.obs_date)[-(-len(records) * 7 // 10) - 1]
     last_day = records.groupby(["dep", "ville"]).obs_date.transform("max")
     known = records[(records.obs_date > cutoff) & (records.obs_date + timedelta(30) <= last_day)]
-    assert bands.n_rows.sum() == len(known)
-    burnt = (known.has_event & (known.duration <= 30)).sum()
-    assert (bands.observed * bands.n_rows).sum() == pytest.approx(burnt)
-    assert (100 * bands.predicted).between(bands.band_percent, bands.band_percent + 5).all()
-
-
-def test_raw_data_leads_to_a_map_that_ranks_held_out_days_well(spark, data_dir):
-    scored = JOBS["raw_to_risk_map"](spark, data_dir, departments=["13", "20"]).toPandas()
+    past = records[records.obs_date <= cutoff]
+    watched = past.groupby(["dep", "ville"]).obs_date.transform("max") - past.obs_date
+    watched = np.array([span.days for span in watched])
+    burnt = (past.has_event & (past.duration <= watched)).to_numpy()
+    hazard = brute_force.cumulative_hazard(np.where(burnt, past.duration, watched), burnt, 30)
+    known = known.merge(JOBS["risk_backtest"](spark, data_dir).toPandas())
+    known["predicted"] = 1 - np.exp(-hazard * np.exp(known.log_risk))
+    known["observed"] = known.has_event & (known.duration <= 30)
+    expected = known.groupby(5 * np.minimum(known.predicted * 20 // 1, 19)).agg(
+        n_rows=("row_id", "size"), chance=("predicted", "mean"), share=("observed", "mean")
+    )
+    np.testing.assert_allclose(bands.sort_values("band_percent"), expected.reset_index())
+
+
+def test_raw_data_leads_to_a_map_with_and_without_hindsight(spark, data_dir, out_dir):
+    job = partial(JOBS["raw_to_risk_map"], spark, data_dir, out_dir, ["13", "20"])
     dataset = stated(data_dir, "raw_to_model_dataset").to_pandas().query("dep in ('13', '20')")
+    to_the_end = dataset.groupby(["dep", "ville"]).obs_date.transform("max") - dataset.obs_date
+    dataset = dataset.assign(
+        has_event=dataset.fire_ahead == 1,
+        duration=dataset.countdown.fillna(0),
+        observed_days=dataset.countdown.fillna(to_the_end.map(lambda span: span.days)),
+    )
+
+    scored = job().toPandas()
     rows = scored.merge(dataset, on=["dep", "ville", "obs_date"], validate="1:1")
     assert len(rows) == len(scored) == len(dataset)
-    test = rows[rows.is_test]
-    duration, has_event = test.countdown.fillna(0), test.fire_ahead == 1
-    assert brute_force.c_index(duration, has_event, test.log_risk) >= 0.72
+    training, test = rows[~rows.is_test], rows[rows.is_test]
+    assert brute_force.c_index(test.duration, test.has_event, test.log_risk) >= 0.72
+    assert_probabilities(rows, rows.log_risk, training.duration, training.has_event)
+
+    rows = job(Boosting(n_trees=2), False).toPandas().merge(dataset, on=["dep", "ville", "obs_date"])
+    training = rows[~rows.is_test]
+    assert set(report_of(spark, out_dir, "raw_to_risk_map")["features"]) == set(FORECAST_FEATURES)
+    assert_probabilities(rows, rows.log_risk, training.observed_days, training.has_event)
