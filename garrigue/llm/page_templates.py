@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from garrigue.functions.expressions import exprs
 from garrigue.llm.batches import by_bytes
 from garrigue.llm.page_tokens import Element, Page, PageReader, is_tag, is_wrapper
+from garrigue.operators.skew import balanced_join
 from garrigue.session import materialize
 
 _HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^:/?#]+)"
@@ -57,7 +58,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
     frequent = materialize(vectors.where(F.col("support") >= min_pages))
     sizes = frequent.where(f"token = {_ANY_PAGE}").selectExpr("host", "support AS n_pages")
     classes = (
-        frequent.join(sizes, "host")
+        balanced_join(frequent, sizes, ["host"], "inner")
         .where(f"token != {_ANY_PAGE} AND support >= {min_share} * n_pages")
         .groupBy("host", "support", "vector")
         .agg(F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"))
