@@ -8,6 +8,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+# The text on which a task works at a time. Its working memory is about fifteen times as much.
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no more than is worked on at a time, unless the user chose a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        # Spark closes a batch only once it is over the limit.
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES * 9 // 10)
 
 
 def by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -20,9 +33,11 @@ def by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:
+def by_bytes(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes, which bounds a task's working memory."""
-    return by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    yield from by_size(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    # Arrow keeps freed memory for itself, and Spark keeps idle Python workers alive.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import quoted
-from garrigue.llm.batches import Words, as_lists, by_bytes, code_points, offsets_of, ranges
+from garrigue.llm.batches import (
+    Words,
+    as_lists,
+    by_bytes,
+    code_points,
+    offsets_of,
+    ranges,
+    use_small_batches,
+)
 
 # The letters for which digits and signs are commonly written.
 LEET = {
@@ -44,8 +52,6 @@ _SURPRISING = np.log(1e-4)
 _ORDER, _BORDER, _OTHER, _SYMBOLS = 4, 0, 27, 28
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
-BATCH_BYTES = 8 << 20
-
 
 def fit_character_model(documents: DataFrame, text_column: str = "text") -> np.ndarray:
     """The log chances of a Witten-Bell model of the plain words in all texts.
@@ -53,6 +59,7 @@ def fit_character_model(documents: DataFrame, text_column: str = "text") -> np.n
     Its size is fixed by the alphabet, so it may be collected and broadcast. Without any words,
     all symbols are equally likely.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(quoted(text_column)).alias("text"))
     partial = texts.mapInArrow(_count_grams, "gram int, count bigint")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
@@ -66,13 +73,14 @@ def deobfuscate(rows: DataFrame, log_chances: np.ndarray, text_column: str = "te
 
     Numbers and punctuation are left out, so a null text or one without letters becomes empty.
     """
+    use_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(log_chances)
 
     @F.arrow_udf("string")
     def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(shared.value)
         for batch in batches:
-            for run in by_bytes(batch, BATCH_BYTES):
+            for run in by_bytes(batch):
                 yield decoder.restore(batch[run]).joined()
 
     return rows.withColumn("restored", restored(quoted(text_column)))
@@ -202,7 +210,7 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SYMBOLS**_ORDER)
     for batch in batches:
-        for run in by_bytes(batch["text"], BATCH_BYTES):
+        for run in by_bytes(batch["text"]):
             tokens = _tokens(batch["text"][run])
             is_plain = pc.utf8_is_alpha(tokens.spellings).to_numpy(zero_copy_only=False)
             uses = np.bincount(tokens.codes, minlength=len(is_plain)) * is_plain

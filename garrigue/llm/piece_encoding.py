@@ -26,11 +26,11 @@ from garrigue.llm.batches import (
     offsets_of,
     ranges,
     run_starts,
+    use_small_batches,
 )
 from garrigue.llm.piece_model import SPACE_MARK, PieceModel
 
-# The text in which repeated words are encoded once, and that under one suffix array.
-_BATCH_BYTES = 12 << 20
+# The text under one suffix array, and the ids that are decoded at a time.
 _LATTICE_BYTES = 192 << 10
 _DECODED_IDS = 1 << 20
 # With fewer edges than this at a position, a plain loop relaxes them faster than array steps do.
@@ -47,6 +47,7 @@ def encode_pieces(
     that holds the space mark U+2581 fails to round-trip, as that decodes to a space. Among equally
     good unigram paths, the one with the longer last piece wins.
     """
+    use_small_batches(rows.sparkSession)
     # The size of a model is that of its fixed vocabulary.
     shared = rows.sparkSession.sparkContext.broadcast(Codec(model))
 
@@ -54,7 +55,7 @@ def encode_pieces(
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
         for batch in batches:
-            for run in by_bytes(batch, _BATCH_BYTES):
+            for run in by_bytes(batch):
                 texts = batch[run].cast(pa.string())
                 ids = codec.encode(texts)
                 same = pc.equal(codec.decode(ids), texts) if verify else pa.nulls(len(ids), "bool")
@@ -71,6 +72,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "token_i
     Control ids, null ids and ids beyond the vocabulary give no text. Bytes that are not valid UTF-8
     give the replacement character.
     """
+    use_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(Codec(model))
 
     @F.arrow_udf("string")

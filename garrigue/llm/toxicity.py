@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs, quoted
-from garrigue.llm.batches import Words, as_lists, by_bytes, offsets_of, run_starts
-from garrigue.llm.deobfuscation import BATCH_BYTES, Decoder, fit_character_model
+from garrigue.llm.batches import Words, as_lists, by_bytes, offsets_of, run_starts, use_small_batches
+from garrigue.llm.deobfuscation import Decoder, fit_character_model
 from garrigue.session import materialize
 
 _STEM_LENGTHS = range(4, 9)
@@ -63,7 +63,7 @@ def fit_toxicity(
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
         for batch in batches:
-            for run in by_bytes(batch["text"], BATCH_BYTES):
+            for run in by_bytes(batch["text"]):
                 yield decoder.value.restore(batch["text"][run]), batch[run]
 
     counts = examples.mapInArrow(
@@ -85,6 +85,8 @@ def fit_toxicity(
     )
     n_clean, clean_size = examples.where("NOT toxic").selectExpr("count(*)", "sum(size)").first()
     cues, n_unexplained = _choose_cues(candidates, offers.toArrow(), clean_size or 0)
+    for broadcast in (decoder, ranked):
+        broadcast.destroy()
     # Smoothed to stay below a half, so that no text is ever rejected without a cue.
     return ToxicityModel(log_chances, cues, n_unexplained / (2 * n_unexplained + n_clean + 1))
 
@@ -102,6 +104,7 @@ def drop_toxic(
 
 
 def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Column:
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -110,7 +113,7 @@ def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Colum
         decoder, cues = Decoder(model.log_chances), pa.array(list(model.cues), pa.string())
         log_harmless = np.log1p(-np.array(list(model.cues.values())))
         for batch in batches:
-            for run in by_bytes(batch, BATCH_BYTES):
+            for run in by_bytes(batch):
                 words = decoder.restore(batch[run])
                 text, cue = _find_cues(words, cues)
                 harmless = np.exp(np.bincount(text, log_harmless[cue], words.n_texts))
