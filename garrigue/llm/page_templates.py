@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs
 from garrigue.llm.batches import by_bytes
-from garrigue.llm.page_tokens import Element, Page, PageReader, is_tag, is_wrapper
+from garrigue.llm.page_slots import article_blocks
+from garrigue.llm.page_tokens import Page, PageReader, is_tag
 from garrigue.operators.skew import balanced_join
 from garrigue.session import materialize
 
@@ -29,16 +30,12 @@ _BATCH_BYTES = 2 << 20
 # A token that every page has, by which a host's pages are counted.
 _ANY_PAGE = -1
 
-# In the search for the article, how much a text counts that recurs on other pages without being
-# template, and how much more the texts beside the headline count.
-_RECURRING_WEIGHT, _HEADLINE_WEIGHT = 0.1, 4.0
-
 
 def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
     """Each ``host`` of ``pages(page_id, url, html)`` with its equivalence ``classes`` of tokens.
 
-    A class has at least two tokens, in their usual order, and occurs on ``min_pages`` pages and on
-    the share ``min_share`` of the host's. A host's classes therefore hold no more tokens than
+    A class lists its tokens in their usual order, and occurs on ``min_pages`` pages and on the
+    share ``min_share`` of the host's. A host's classes therefore hold no more tokens than
     ``1 / min_share`` average pages. The most widespread come first.
     """
 
@@ -62,7 +59,6 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
         .where(f"token != {_ANY_PAGE} AND support >= {min_share} * n_pages")
         .groupBy("host", "support", "vector")
         .agg(F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"))
-        .where("size(tokens) > 1")
     )
     ranked = "sort_array(collect_list(struct(support, size(tokens), tokens)), false).tokens"
     return classes.groupBy("host").agg(F.expr(f"{ranked} AS classes"))
@@ -74,7 +70,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     The text is the article's blocks in page order, with references decoded and white space made
     single, and an empty line between blocks. Templates are deduced from ``pages`` unless given.
     Every row is kept and read whole; null, empty and article-less pages give an empty text. Pages
-    without a host, or of a host with too few pages for a template, are judged by their markup alone.
+    without a host, or of one with too few pages for a template, are judged by their markup alone.
     """
     templates = materialize(deduce_templates(pages)) if templates is None else templates
 
@@ -135,75 +131,7 @@ def _fits_between(inner: list[int], run_length: int, outer: list[int]) -> bool:
 
 def _main_text(page: Page, classes: Sequence[Sequence[int]]) -> str:
     # A class without a tag is data that recurs, such as the paragraphs of a copied article.
-    template = (members for members in nest_classes(page.tokens, classes) if any(map(is_tag, members)))
-    constant, recurring = set().union(*template), set().union(*classes)
-    tokens = [page.tokens[block.token_number] for block in page.blocks]
-    unmarked = _unmarked_blocks(page)
-    slots = [number for number in unmarked if tokens[number] not in constant]
-    # If nothing varies, the host's pages are copies of each other and reveal no template.
-    weights = {
-        number: len(page.blocks[number].text) * (_RECURRING_WEIGHT if tokens[number] in recurring else 1)
-        for number in slots or unmarked
-    }
-    article = _article_blocks(page, weights, unmarked)
-    varying = [number for number in article if number in weights]
-    # Likewise, an article that is mostly constant is one of many near copies, and stays whole.
-    kept = varying if 2 * len(varying) >= len(article) else article
-    return "\n\n".join(page.blocks[number].text for number in kept)
-
-
-def _unmarked_blocks(page: Page) -> list[int]:
-    numbers, covered = [], 0
-    for element in page.furniture:
-        if element.first >= covered and not is_wrapper(element, page):
-            numbers += range(covered, element.first)
-            covered = element.end
-    return [*numbers, *range(covered, len(page.blocks))]
-
-
-def _article_blocks(page: Page, weights: dict[int, float], unmarked: list[int]) -> list[int]:
-    """The blocks of the elements in the role with the most slot text, and the headline before them."""
-    blocks, homes = page.blocks, {}
-    by_role, members, headlines = Counter(), defaultdict(set), []
-    for number, weight in weights.items():
-        home = _home(blocks[number].element, homes)
-        if blocks[number].element.name == "h1":
-            headlines.append(number)
-        if home.name == "article" or not blocks[number].is_link:
-            by_role[home.name == "article", home.role] += weight
-            members[home.role].add(home)
-    if not by_role:
-        return []
-    headed = {_home(blocks[number].element, homes).role for number in headlines}
-
-    def merit(key: tuple[bool, int]) -> float:
-        is_article, role = key
-        return by_role[key] * _HEADLINE_WEIGHT ** (is_article + (role in headed))
-
-    is_article, role = max(by_role, key=merit)
-    inside = set().union(*(range(home.first, home.end) for home in members[role]))
-    if inside.isdisjoint(headlines):
-        start = min(inside)
-        inside.update([number for number in headlines if number < start][-1:])
-    return [
-        number
-        for number in unmarked
-        if number in inside
-        and (is_article or not blocks[number].is_link or blocks[number].element.name in ("h1", "p"))
-    ]
-
-
-def _home(element: Element, known: dict[Element, Element | None]) -> Element:
-    """The article element around a block's element, or else the container of its paragraphs."""
-    path, at = [], element
-    while at is not None and at not in known:
-        path.append(at)
-        at = at.parent
-    article = known.get(at)
-    for at in reversed(path):
-        article = known[at] = article or (at if at.name == "article" else None)
-    if article:
-        return article
-    while element.parent and element.name not in ("body", "div", "main", "section", "td"):
-        element = element.parent
-    return element
+    with_markup = [members for members in classes if any(map(is_tag, members))]
+    template = set().union(*nest_classes(page.tokens, with_markup))
+    blocks = article_blocks(page, template, recurring=set().union(*classes))
+    return "\n\n".join(block.text for block in blocks)

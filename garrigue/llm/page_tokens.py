@@ -7,6 +7,8 @@ so that the same word or tag in a menu and in an article are two different token
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -18,9 +20,9 @@ from xxhash import xxh3_64_intdigest
 # whose content is no visible text, and the open ones that each start tag closes.
 _BLOCKS = set(
     """
-    address article aside blockquote body button caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul
+    address article aside blockquote body button caption center dd details dialog div dl dt
+    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu
+    nav ol p pre section summary table tbody td tfoot th thead tr ul
     """.split()
 )
 _VOID = {"hr"}
@@ -34,7 +36,7 @@ _CLOSES = {
 }
 
 # Elements, and words in classes, ids and roles, with which authors mark what is not the article.
-_FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav"}
+FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav"}
 _FURNITURE_WORDS = set(
     """
     ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
@@ -47,7 +49,7 @@ _FURNITURE_WORDS = set(
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|({_UNSEEN})(?![\w-]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|({_UNSEEN})(?![\w-]){_ATTRIBUTES}(?<!/)>(.*?)(?:</\1\s*>|\Z)"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -70,7 +72,7 @@ class Element:
 class Block(NamedTuple):
     text: str
     element: Element
-    token_number: int
+    token: int
     is_link: bool
 
 
@@ -78,6 +80,7 @@ class Block(NamedTuple):
 class Page:
     """The hashes of a page's tokens and its blocks of text, in order, and its marked furniture."""
 
+    title: str = ""
     tokens: list[int] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
     furniture: list[Element] = field(default_factory=list)
@@ -94,56 +97,82 @@ class PageReader:
         self._describe = lru_cache(4096)(_describe)
 
     def read(self, html: str | None) -> Page:
-        page, parts = Page(), _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html or ""))
-        tokens, blocks = page.tokens, page.blocks
-        current = Element("", 0, None, 0)
-        n_open = dict.fromkeys(_BLOCKS, 0)
-        pieces, in_link, linked = [], False, 0
-
-        def close() -> None:
-            nonlocal current
-            current.end = len(blocks)
-            n_open[current.name] -= 1
-            tokens.append(current.role ^ 2)
-            current = current.parent
-
-        for piece, tag, attributes in zip(parts[::4], [*parts[2::4], "hr"], [*parts[3::4], ""]):
-            if piece:
-                pieces.append(unescape(piece))
-                linked += in_link * len(piece)
-            if tag is None:
-                continue
-            is_end, name = tag[0] == "/", tag.lstrip("/").lower()
-            if name not in _BLOCKS:
-                if name == "a":
-                    in_link = not is_end
-                elif name == "br":
-                    pieces.append(" ")
-                continue
-            if pieces:
-                if text := " ".join("".join(pieces).split()):
-                    blocks.append(Block(text, current, len(tokens), 2 * linked > len(text)))
-                    tokens.append(_hash(text, current.role) | 1)
-                pieces, linked = [], 0
-            if is_end:
-                remaining = max(n_open[name] - 1, 0)
-                while n_open[name] > remaining:
-                    close()
-                continue
-            while current.name in _CLOSES.get(name, ("p",)):
-                close()
-            if name not in _VOID:
-                in_article = n_open["article"] + n_open["main"] > 0
-                role, is_furniture = self._describe(current.role, name, attributes, in_article)
-                current = Element(name, role, current, len(blocks))
-                n_open[name] += 1
-                tokens.append(role)
-                if is_furniture:
-                    page.furniture.append(current)
-        while current.parent:
-            close()
-        current.end = len(blocks)
-        return page
+        builder = _PageBuilder(self._describe)
+        parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html or ""))
+        for text, unseen, content, tag, attributes in zip(*(parts[n::5] for n in range(5))):
+            if text:
+                builder.add_text(unescape(text))
+            if tag:
+                builder.add_tag(tag.lower(), attributes)
+            elif unseen and unseen.lower() == "title":
+                builder.page.title = " ".join(unescape(content).split())
+        builder.add_text(unescape(parts[-1]))
+        return builder.finish()
+
+
+class _PageBuilder:
+    def __init__(self, describe: Callable[[int, str, str, bool], tuple[int, bool]]):
+        self.page, self._describe = Page(), describe
+        self._current, self._n_open = Element("", 0, None, 0), Counter()
+        self._pieces, self._in_link, self._linked = [], False, 0
+        self._after_break = False
+
+    def add_text(self, text: str) -> None:
+        self._pieces.append(text)
+        self._linked += self._in_link * len(text)
+        self._after_break &= text.isspace()
+
+    def add_tag(self, tag: str, attributes: str) -> None:
+        name = tag.lstrip("/")
+        if name in _BLOCKS:
+            self._end_block()
+            if name == tag:
+                self._open(name, attributes)
+            elif self._n_open[name]:
+                while self._close() != name:
+                    pass
+        elif name == "a":
+            self._in_link = name == tag
+        elif name == "br":
+            # One line break is white space, and two in a row part paragraphs.
+            if self._after_break:
+                self._end_block()
+            self._pieces.append(" ")
+            self._after_break = True
+
+    def finish(self) -> Page:
+        self._end_block()
+        while self._current.parent:
+            self._close()
+        self._current.end = len(self.page.blocks)
+        return self.page
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            token, is_link = _hash(text, self._current.role) | 1, 2 * self._linked > len(text)
+            self.page.blocks.append(Block(text, self._current, token, is_link))
+            self.page.tokens.append(token)
+        self._pieces, self._linked = [], 0
+
+    def _open(self, name: str, attributes: str) -> None:
+        while self._current.name in _CLOSES.get(name, ("p",)):
+            self._close()
+        if name in _VOID:
+            return
+        in_article = self._n_open["article"] + self._n_open["main"] > 0
+        role, is_furniture = self._describe(self._current.role, name, attributes, in_article)
+        self._current = Element(name, role, self._current, len(self.page.blocks))
+        self._n_open[name] += 1
+        self.page.tokens.append(role)
+        if is_furniture:
+            self.page.furniture.append(self._current)
+
+    def _close(self) -> str:
+        closed, self._current = self._current, self._current.parent
+        closed.end = len(self.page.blocks)
+        self._n_open[closed.name] -= 1
+        self.page.tokens.append(closed.role | 2)
+        return closed.name
 
 
 def _describe(parent_role: int, name: str, attributes: str, in_article: bool) -> tuple[int, bool]:
@@ -153,21 +182,11 @@ def _describe(parent_role: int, name: str, attributes: str, in_article: bool) ->
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_site_header = not in_article and "header" in (name, *words)
-    is_marked = name in _FURNITURE_TAGS or name == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+    is_marked = name in FURNITURE_TAGS or name == "form" or not _FURNITURE_WORDS.isdisjoint(words)
     is_furniture = name not in ("body", "main") and (is_marked or is_hidden or is_site_header)
     return _hash(" ".join([name, *words]), parent_role), is_furniture
 
 
-def is_wrapper(element: Element, page: Page) -> bool:
-    """Whether an element marked like furniture, as in ``class="with-sidebar"``, holds the article."""
-    held = page.blocks[element.first : element.end]
-    if element.name in (*_FURNITURE_TAGS, "header") or len(held) < 2:
-        return False
-    names = {block.element.name for block in held}
-    size, total = (sum(len(block.text) for block in part) for part in (held, page.blocks))
-    return names >= {"h1", "p"} and 2 * size > total
-
-
 def _hash(content: str, role: int) -> int:
     """A positive bigint whose last bit is free to mark a text, and the one before it an end tag."""
     return xxh3_64_intdigest(content.encode(), role) >> 3 << 2

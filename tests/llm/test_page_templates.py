@@ -34,6 +34,11 @@ LAYOUTS = {
         "<div class=a><h1>{title}</h1><div class=b>{body}</div></div><div class=c><h3>Opinions</h3>"
         "<div class=d><p>{other}</p></div><div class=d><p>{other} too</p></div></div>"
     ),
+    "long comments inside the post": (
+        "<title>{title} | Site</title><h1>Site</h1><div class=a><h2>{title}</h2>{body}"
+        "<div class=c><h3>Opinions</h3><div class=d><div>{n}</div><p>{other} {other} {other}"
+    ),
+    "rotating advert": "<article><h1>{title}</h1><div class=x>Offer {offer}</div>{body}</article>",
 }
 
 
@@ -41,6 +46,7 @@ def made_up_page(layout, number):
     blocks = [made_up_text(12, 100 * number + i) for i in range(2 + number % 4)]
     page = LAYOUTS[layout].format(
         n=number,
+        offer=number % 2,
         title=blocks[0],
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
         other=made_up_text(15, -number - 7),
@@ -64,8 +70,12 @@ def test_given_pages_equal_their_article_elements(spark, data_dir):
 
 
 def test_each_host_gets_its_own_template(spark):
-    made = [(host, *made_up_page(layout, n)) for host, layout in enumerate(LAYOUTS) for n in range(9)]
-    rows = [(i, f"http://Site{host}.example:80/{i}", page) for i, (host, page, _) in enumerate(made)]
+    made = [
+        (f"http://Site{host}.example:80/{number}", *made_up_page(layout, number))
+        for host, layout in enumerate(LAYOUTS)
+        for number in range(12)
+    ]
+    rows = [(page_id, url, page) for page_id, (url, page, _) in enumerate(made)]
     found = tuples(extract_main_text(frame(spark, DDL, rows).repartition(5)), "page_id", "text")
     assert [text for _, text in found] == [article for *_, article in made]
 
@@ -77,7 +87,8 @@ def test_without_hints_only_the_template_reveals_the_article(spark):
 
 
 def test_classes_hold_the_tokens_with_equal_occurrence_vectors(spark):
-    pages = [(n, "//a", "<div>Top</div>" + f"<p>{n}</p>" * n + "<li>Odd" * (n % 2)) for n in range(12)]
+    htmls = ("<div>Top</div>" + f"<p>{n}</p>" * n + "<li>Odd" * (n % 2) for n in range(12))
+    pages = [(page_id, "//host", page) for page_id, page in enumerate(htmls)]
     ((_, classes),) = deduce_templates(frame(spark, DDL, pages)).collect()
     assert list(map(len, classes)) == [3, 2, 3]
 
@@ -106,6 +117,8 @@ ODD_PAGES = {
     "": "",
     "<nav>Menu</nav><footer>End</footer>": "",
     "bare  text < 3": "bare text < 3",
+    "<div>one<br> <br>two</div>": "one\n\ntwo",
+    "<div><div>one</div><h3>two</h3><div>three</div></div>": "one\n\ntwo\n\nthree",
     "<P>a&amp;b&nbsp;&#233;\n c<br>d <b>bo</b>ld<p title='>'>&lt;p&gt;</div><p>cut <a hr": (
         "a&b é c d bold\n\n<p>\n\ncut"
     ),
