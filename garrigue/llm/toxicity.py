@@ -1,8 +1,9 @@
 """Toxicity scores of deobfuscated text.
 
 One slur makes a text toxic however long the rest is, so the classifier is a noisy-OR over cues:
-whole words and word stems of the restored text. The cues are learnt from labels alone, by picking
-again and again the one with the most evidence that the cues before it do not explain away.
+whole words and word stems of the restored text, used at all or used repeatedly. The cues are learnt
+from labels alone: first all that are beyond doubt, then one by one those that best account for the
+toxic texts that are still unexplained.
 """
 
 from __future__ import annotations
@@ -17,29 +18,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs, quoted
-from garrigue.llm.batches import Words, as_lists, by_bytes, offsets_of, run_starts, use_small_batches
+from garrigue.llm.batches import (
+    Words,
+    as_lists,
+    by_bytes,
+    offsets_of,
+    run_starts,
+    use_small_batches,
+)
 from garrigue.llm.deobfuscation import Decoder, fit_character_model
-from garrigue.session import materialize
+from garrigue.session import materialize, scratch_space
 
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS, _LEAST_USES = range(4, 9), (1, 3)
 # The best candidate cues are broadcast, and the best of each toxic example are collected.
 _CANDIDATES, _CANDIDATES_PER_EXAMPLE = 200_000, 128
-# The log likelihood ratio that a cue must reach, as many thousands are tried: among the examples
-# that no cue explains yet, or else among those that lack its closest rival.
-_NEW_EVIDENCE, _OWN_EVIDENCE = 7.0, 15.0
+# The log likelihood ratio that a cue must reach, as many thousands are tried: among all examples,
+# or else among those that no cue explains yet.
+_SURE_EVIDENCE, _NEW_EVIDENCE = 15.0, 7.0
+# Texts whose sizes differ by less than this factor may be near copies.
+_SIZE_STEP = 1.1
 # The share of a true cue's texts that is expected to be labelled clean.
 _LABEL_NOISE = 0.03
 
+Cue = tuple[str, int]
+_CUE = pa.struct([("form", pa.string()), ("least", pa.int64())])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The character model, and the chance that each cue, or no cue at all, makes a text toxic.
 
-    A cue that ends in a space is a whole word; any other is the beginning of a word.
+    A cue is a form and how often a text must use it. A form that ends in a space is a whole word;
+    any other is the beginning of a word.
     """
 
     log_chances: np.ndarray
-    cues: dict[str, float]
+    cues: dict[Cue, float]
     base_rate: float
 
 
@@ -56,37 +70,12 @@ def fit_toxicity(
     are ignored, an id with both labels is toxic, and equal texts count as one example. Without
     examples there are no cues, and every text scores 0.
     """
-    spark = documents.sparkSession
     log_chances = fit_character_model(documents, text_column)
-    decoder = spark.sparkContext.broadcast(Decoder(log_chances))
-    examples = materialize(_examples(documents, labels, max_examples, id_column, text_column))
-
-    def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
-        for batch in batches:
-            for run in by_bytes(batch["text"]):
-                yield decoder.value.restore(batch["text"][run]), batch[run]
-
-    counts = examples.mapInArrow(
-        lambda batches: (part for pair in restored(batches) for part in _count_cues(*pair)),
-        "cue string, toxic bigint, clean bigint",
-    )
-    candidates = (
-        counts.groupBy("cue")
-        .agg(*exprs("sum(toxic) AS toxic", "sum(clean) AS clean"))
-        .where("toxic >= greatest(clean, 2)")
-        .orderBy(*exprs("clean - toxic", "endswith(cue, ' ')", "-length(cue)", "cue"))
-        .limit(_CANDIDATES)
-        .toArrow()
-    )
-    ranked = spark.sparkContext.broadcast(candidates["cue"].combine_chunks())
-    offers = examples.where("toxic").mapInArrow(
-        lambda batches: (_best_candidates(*pair, ranked.value) for pair in restored(batches)),
-        "size bigint, candidates array<int>",
-    )
-    n_clean, clean_size = examples.where("NOT toxic").selectExpr("count(*)", "sum(size)").first()
-    cues, n_unexplained = _choose_cues(candidates, offers.toArrow(), clean_size or 0)
-    for broadcast in (decoder, ranked):
-        broadcast.destroy()
+    with scratch_space(documents.sparkSession):
+        examples = materialize(_examples(documents, labels, max_examples, id_column, text_column))
+        candidates, offers = _candidate_cues(examples, Decoder(log_chances))
+        n_clean, size = examples.where("NOT toxic").selectExpr("count(*)", "sum(size)").first()
+    cues, n_unexplained = _choose_cues(candidates, offers, size or 0)
     # Smoothed to stay below a half, so that no text is ever rejected without a cue.
     return ToxicityModel(log_chances, cues, n_unexplained / (2 * n_unexplained + n_clean + 1))
 
@@ -110,7 +99,7 @@ def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Colum
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        decoder, cues = Decoder(model.log_chances), pa.array(list(model.cues), pa.string())
+        decoder, cues = Decoder(model.log_chances), pa.array(list(model.cues), _CUE)
         log_harmless = np.log1p(-np.array(list(model.cues.values())))
         for batch in batches:
             for run in by_bytes(batch):
@@ -136,40 +125,78 @@ def _examples(
     return distinct.withColumn("size", F.expr("bigint(octet_length(text)) + 1"))
 
 
+def _candidate_cues(examples: DataFrame, decoder: Decoder) -> tuple[pa.Table, pa.Table]:
+    """The likeliest cues with their counts, best first, and those that each toxic example has."""
+    context = examples.sparkSession.sparkContext
+    shared = context.broadcast(decoder)
+
+    def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
+        for batch in batches:
+            for run in by_bytes(batch["text"]):
+                yield shared.value.restore(batch["text"][run]), batch[run]
+
+    counts = examples.mapInArrow(
+        lambda batches: (part for pair in restored(batches) for part in _count_cues(*pair)),
+        "form string, least bigint, toxic bigint, clean bigint",
+    )
+    candidates = (
+        counts.groupBy("form", "least")
+        .agg(*exprs("sum(toxic) AS toxic", "sum(clean) AS clean"))
+        .where("toxic >= greatest(clean, 2)")
+        .orderBy(*exprs("clean - toxic", "least", "endswith(form, ' ')", "-length(form)", "form"))
+        .limit(_CANDIDATES)
+        .selectExpr("struct(form, least) AS cue", "toxic", "clean")
+        .toArrow()
+    )
+    ranked = context.broadcast(candidates["cue"].combine_chunks())
+    toxic = examples.where("toxic").mapInArrow(
+        lambda batches: (_best_candidates(*pair, ranked.value) for pair in restored(batches)),
+        "size bigint, candidates array<int>",
+    )
+    offers = toxic.toArrow()
+    shared.destroy()
+    ranked.destroy()
+    return candidates, offers
+
+
 def _forms(spellings: pa.Array) -> Iterator[pa.Array]:
-    """The cues that each word offers, one array per kind, with null where it is too short."""
+    """The forms of each word, one array per kind, with null where the word is too short."""
     yield pc.binary_join_element_wise(spellings, " ", "")
     for length in _STEM_LENGTHS:
         is_long_enough = pc.greater_equal(pc.utf8_length(spellings), length)
         yield pc.if_else(is_long_enough, pc.utf8_slice_codeunits(spellings, 0, length), None)
 
 
-def _distinct_pairs(text: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct items in order, leaving out the item -1."""
+def _tally(text: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct items in order, without the item -1, and how often it has them."""
     keys = np.sort((text << 32 | item)[item >= 0])
-    keys = keys[run_starts(keys)]
-    return keys >> 32, keys & 0xFFFF_FFFF
+    starts = run_starts(keys)
+    return keys[starts] >> 32, keys[starts] & 0xFFFF_FFFF, np.diff(starts, append=len(keys))
 
 
-def _find_cues(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text's number and the number of a cue in it."""
-    forms = list(_forms(words.spellings))
-    numbers = pc.index_in(pa.concat_arrays(forms), cues).fill_null(-1).to_numpy()
-    numbers = numbers.reshape(len(forms), len(words.spellings))
+def _find_cues(words: Words, cues: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text's number and the number of a cue that it meets, in order."""
+    forms, least = pa.concat_arrays(list(_forms(words.spellings))), cues.field("least").to_numpy()
+    alike = (pc.if_else(least == uses, cues.field("form"), None) for uses in _LEAST_USES)
+    found = [pc.index_in(forms, some, skip_nulls=True).fill_null(-1).to_numpy() for some in alike]
+    numbers = np.reshape(found, (len(found) * (1 + len(_STEM_LENGTHS)), len(words.spellings)))
     telling = words.where((numbers >= 0).any(axis=0)[words.codes])
-    return _distinct_pairs(telling.owners, numbers[:, telling.codes])
+    text, cue, uses = _tally(telling.owners, numbers[:, telling.codes])
+    return text[uses >= least[cue]], cue[uses >= least[cue]]
 
 
 def _count_cues(words: Words, examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)
-    owner, word = _distinct_pairs(words.owners, words.codes)
-    for form in map(pc.dictionary_encode, _forms(words.spellings)):
-        text, cue = _distinct_pairs(owner, form.indices.fill_null(-1).to_numpy()[word])
-        toxic, clean = (
-            np.bincount(cue[is_toxic[text] == label], minlength=len(form.dictionary))
-            for label in (True, False)
-        )
-        yield pa.record_batch({"cue": form.dictionary, "toxic": toxic, "clean": clean})
+    is_toxic, owners = examples["toxic"].to_numpy(zero_copy_only=False), words.owners
+    for coded in map(pc.dictionary_encode, _forms(words.spellings)):
+        text, form, uses = _tally(owners, coded.indices.fill_null(-1).to_numpy()[words.codes])
+        for least in _LEAST_USES:
+            toxic, clean = (
+                np.bincount(form[(uses >= least) & label[text]], minlength=len(coded.dictionary))
+                for label in (is_toxic, ~is_toxic)
+            )
+            columns = [coded.dictionary, np.full(len(toxic), least), toxic, clean]
+            counts = pa.record_batch(columns, ["form", "least", "toxic", "clean"])
+            yield counts.filter(toxic + clean > 0)
 
 
 def _best_candidates(words: Words, examples: pa.RecordBatch, ranked: pa.Array) -> pa.RecordBatch:
@@ -182,36 +209,40 @@ def _best_candidates(words: Words, examples: pa.RecordBatch, ranked: pa.Array) -
 
 def _choose_cues(
     candidates: pa.Table, toxic: pa.Table, clean_size: int
-) -> tuple[dict[str, float], int]:
+) -> tuple[dict[Cue, float], int]:
     """The cues with their precisions, and how many toxic examples none of them explains.
 
     A true cue is as likely in a short toxic text as in a long one, whereas any other word falls
-    into texts in proportion to their sizes. The evidence for a cue is the log of that ratio. The
-    harmless words of a much-copied toxic text always appear beside its cue, which explains them.
+    into texts in proportion to their sizes. The evidence for a cue is the log of that ratio.
     """
     size, n_clean = toxic["size"].to_numpy(), candidates["clean"].to_numpy()
+    names = [tuple(cue.values()) for cue in candidates["cue"].to_pylist()]
     offers = toxic["candidates"].combine_chunks()
     text, cue = offers.value_parent_indices().to_numpy(), offers.flatten().to_numpy()
-
-    def weighed(among: np.ndarray) -> np.ndarray:
-        """Each candidate's evidence and precision, if only these toxic examples count."""
-        texts, cues = text[among[text]], cue[among[text]]
-        mean_size = (clean_size + size[among].sum()) / max(among.sum(), 1)
-        # Rounded, so that sums are exact and ties do not depend on the order of the rows.
-        surprise = np.round(1024 * np.log(mean_size / size[texts])) / 1024
-        n_toxic = np.bincount(cues, minlength=len(n_clean))
-        precision = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
-        evidence = np.bincount(cues, surprise, len(n_clean)) + n_clean * np.log(_LABEL_NOISE)
-        return np.stack([evidence, precision])
-
+    size_class = np.rint(np.log(size) / np.log(_SIZE_STEP)).astype(np.int64)
     chosen, unexplained = {}, np.ones(len(size), bool)
-    own = weighed(unexplained)
-    while len(cue):
-        evidence, precision = np.where(own[0] >= _OWN_EVIDENCE, own, weighed(unexplained))
-        if evidence[best := evidence.argmax()] < _NEW_EVIDENCE:
+
+    def evidence(classes: np.ndarray, cues: np.ndarray) -> np.ndarray:
+        mean_size = (1 + clean_size + size[unexplained].sum()) / max(unexplained.sum(), 1)
+        n_texts, steps = (np.bincount(cues, weights, len(names)) for weights in (None, classes))
+        surprise = n_texts * np.log(mean_size) - steps * np.log(_SIZE_STEP)
+        return surprise + n_clean * np.log(_LABEL_NOISE)
+
+    def choose(number: int, n_toxic: int) -> None:
+        chosen[names[number]] = float((n_toxic + 0.5) / (n_toxic + n_clean[number] + 1))
+        unexplained[text[cue == number]] = False
+
+    # Each size counts once, or every harmless word of a much-copied toxic text would seem sure.
+    for number in np.flatnonzero(evidence(*_tally(size_class[text], cue)[:2]) >= _SURE_EVIDENCE):
+        if not any(_says_the_same(names[number], earlier) for earlier in chosen):
+            choose(number, candidates["toxic"][number].as_py())
+    while (is_open := unexplained[text]).any():
+        new = evidence(size_class[text[is_open]], cue[is_open])
+        if new.max() < _NEW_EVIDENCE:
             break
-        chosen[candidates["cue"][best].as_py()] = float(precision[best])
-        lacks_it = np.ones(len(size), bool)
-        lacks_it[text[cue == best]] = False
-        own, unexplained = np.minimum(own, weighed(lacks_it)), unexplained & lacks_it
+        choose(new.argmax(), np.count_nonzero(cue[is_open] == new.argmax()))
     return chosen, int(unexplained.sum())
+
+
+def _says_the_same(cue: Cue, earlier: Cue) -> bool:
+    return (cue[0].startswith(earlier[0]) or earlier[0].startswith(cue[0])) and cue[1] >= earlier[1]

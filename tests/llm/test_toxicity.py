@@ -43,7 +43,14 @@ def model(spark):
 
 
 def test_only_the_insults_become_cues(model):
-    assert sorted(model.cues) == sorted(INSULTS)
+    assert sorted(model.cues) == [(word, 1) for word in sorted(INSULTS)]
+
+
+def test_a_word_that_is_harmless_once_may_be_a_cue_when_repeated(spark):
+    texts = [made_up_text(30, i) + " vermin" * (4 if i % 5 == 0 else i % 2) for i in range(300)]
+    rows, known = documents(spark, texts), [(i, int(i % 5 == 0)) for i in range(300)]
+    fitted = fit_toxicity(rows, labels(spark, known))
+    assert list(fitted.cues) == [("vermin", 3)] and drop_toxic(rows, fitted).count() == 240
 
 
 def test_disguised_insults_are_restored_and_scored(spark, model):
@@ -72,7 +79,8 @@ def test_viterbi_finds_the_best_of_all_paths(model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     long = made_up_text(300_000, 1)
-    clean = [*enumerate([None, "", " 12 | 3.5 % ", "हिन्दी 日本語", long, "x-" * 20_000]), (None, "ba")]
+    odd = [None, "", " 12 | 3.5 % ", "हिन्दी 日本語", long, "x-" * 20_000]
+    clean = [*enumerate(odd), (None, "ba")]
     toxic = [(4, f"{long} m0r0n"), (None, "idiot"), (7, "loser"), (7, "loser")]
     rows = with_clashing_columns(documents(spark, clean * 2 + toxic), "score", "toxic")
     kept = with_clashing_columns(documents(spark, clean * 2), "score", "toxic")
@@ -88,13 +96,12 @@ def test_too_few_examples_give_no_cues(spark, texts, known):
     assert fitted.cues == {} and drop_toxic(rows, fitted).count() == len(texts)
 
 
-def test_held_out_documents_are_classified_well(spark, data_dir):
-    folder = data_dir.replace("sf0.01", "sf0.1")
-    truth = dict(given_rows(folder, "labels", "doc_id", "toxic"))
-    rows = toxicity_scores(spark, folder).collect()
-    assert len(rows) == load_table(folder, "documents").num_rows
+def test_held_out_documents_are_classified_well(spark, large_data_dir):
+    truth = dict(given_rows(large_data_dir, "labels", "doc_id", "toxic"))
+    rows = toxicity_scores(spark, large_data_dir).collect()
+    assert len(rows) == load_table(large_data_dir, "documents").num_rows
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    pairs = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [(truth.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     caught, missed, wronged = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.85 * (caught + missed) and caught >= 0.9 * (caught + wronged)
 
@@ -102,6 +109,7 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
 def test_held_out_labels_have_no_effect(spark, data_dir, tmp_path):
     known = load_table(data_dir, "labels")
     held_out = [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in known["doc_id"].to_pylist()]
-    flipped = known.drop_columns("toxic").append_column("toxic", [known["toxic"].to_numpy() ^ held_out])
+    toxic = known["toxic"].to_numpy() ^ held_out
+    flipped = known.drop_columns("toxic").append_column("toxic", [toxic])
     folder = write_tables(tmp_path, documents=load_table(data_dir, "documents"), labels=flipped)
     assert tuples(toxicity_scores(spark, folder)) == tuples(toxicity_scores(spark, data_dir))
