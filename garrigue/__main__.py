@@ -7,14 +7,14 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from garrigue.jobs import JOBS
 from garrigue.session import build_session, scratch_space
 from garrigue.sources.output import JobOutput, log
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     parser = argparse.ArgumentParser("garrigue", description="Wildfire-risk analytics on Spark.")
     parser.add_argument("job", nargs="?", help="the job to run; without one, all jobs are listed")
     parser.add_argument("--data", help="the folder of input tables; omit it to read about the job")
@@ -35,12 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
 
     if given.job is None:
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if given.job not in JOBS:
+    if given.job not in jobs:
         parser.error(f"there is no job {given.job}; run without arguments for a list")
-    job = JOBS[given.job]
+    job = jobs[given.job]
     if given.data is None:
         print(f"{given.job}{inspect.signature(job)}\n\n{inspect.getdoc(job)}")
         return

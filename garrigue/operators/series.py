@@ -102,36 +102,42 @@ def centred_means(columns: Sequence[str], widths: Sequence[int]) -> Feature:
     if not columns:
         return Feature({})
     reach = max(widths) // 2
-    block = max(math.isqrt(reach), 1)
-    helpers = {
+    # Looking up a block's sum costs about four times as much as adding a row to it.
+    block = max(2 * math.isqrt(reach), 1)
+    values = f"struct({', '.join(columns)})"
+    zeros = f"struct({', '.join(f'0D AS {name}' for name in columns)})"
+    blocks = {
+        "_behind": _sums_around(columns, block - 1, 0),
+        "_ahead": _sums_around(columns, 0, block - 1),
+    }
+    parts = {
         "_earlier": f"row_number() OVER ({_SERIES}) - 1",
         "_later": f"count(*) {_THROUGHOUT} - row_number() OVER ({_SERIES})",
+        "_first": f"first({values}) {_THROUGHOUT}",
+        "_last": f"last({values}) {_THROUGHOUT}",
     }
-    for name in columns:
-        helpers[f"_{name}_behind"] = _sum_around(name, block - 1, 0)
-        helpers[f"_{name}_ahead"] = _sum_around(name, 0, block - 1)
-        helpers[f"_{name}_first"] = f"first({name}) {_THROUGHOUT}"
-        helpers[f"_{name}_last"] = f"last({name}) {_THROUGHOUT}"
-    outputs = {f"{name}_avg_{w}": _centred_sum(name, w, block) for name in columns for w in widths}
-    means = {f"{name}_avg_{w}": _rounded(f"{name}_avg_{w} / {w}") for name in columns for w in widths}
-    return Feature(means, helpers=[helpers, outputs], reach=reach)
-
-
-def _sum_around(name: str, before: int, after: int) -> str:
+    sums, means = {}, {}
+    for width in widths:
+        half = width // 2
+        own = {f"_centre_{width}": _sums_around(columns, half % block, half % block)}
+        for distance in range(half % block + 1, half + 1, block):
+            own[f"_behind_{distance}"] = f"lag(_behind, {distance}, {zeros}) OVER ({_SERIES})"
+            own[f"_ahead_{distance}"] = f"lead(_ahead, {distance}, {zeros}) OVER ({_SERIES})"
+        parts |= own
+        for name in columns:
+            terms = [f"{part}.{name}" for part in own]
+            terms.append(f"if(_earlier < {half}, ({half} - _earlier) * _first.{name}, 0)")
+            terms.append(f"if(_later < {half}, ({half} - _later) * _last.{name}, 0)")
+            sums[f"_{name}_{width}"] = " + ".join(terms)
+            means[f"{name}_avg_{width}"] = _rounded(f"_{name}_{width} / {width}")
+    return Feature(means, helpers=[blocks, parts, sums], reach=reach)
+
+
+def _sums_around(columns: Sequence[str], before: int, after: int) -> str:
     """A null counts as NaN, which unlike null carries through sums."""
     frame = f"OVER ({_SERIES} ROWS BETWEEN {before} PRECEDING AND {after} FOLLOWING)"
-    return f"sum(coalesce({name}, double('NaN'))) {frame}"
-
-
-def _centred_sum(name: str, width: int, block: int) -> str:
-    half = width // 2
-    terms = [_sum_around(name, half % block, half % block)]
-    for distance in range(half % block + 1, half + 1, block):
-        terms.append(f"lag(_{name}_behind, {distance}, 0D) OVER ({_SERIES})")
-        terms.append(f"lead(_{name}_ahead, {distance}, 0D) OVER ({_SERIES})")
-    terms.append(f"if(_earlier < {half}, ({half} - _earlier) * _{name}_first, 0)")
-    terms.append(f"if(_later < {half}, ({half} - _later) * _{name}_last, 0)")
-    return " + ".join(terms)
+    sums = (f"sum(coalesce({name}, double('NaN'))) {frame} AS {name}" for name in columns)
+    return f"struct({', '.join(sums)})"
 
 
 def _rounded(mean: str) -> str:

@@ -149,4 +149,4 @@ def register_csv_handover(
     out = JobOutput(spark, out_dir, "register_csv_handover")
     files = out.csv("register", order=["numero"])
     out.report(fires=files.write(read_table(spark, data_dir, "fires")))
-    return files.read()
+    return files.read().replace("", None)

@@ -20,7 +20,7 @@ def fire_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Each fire counts once. Every recorded cause but ``Naturelle`` is a human one.
     """
     columns = ["numero", "departement", "annee", "nom_commune", "surface_m2", "nature"]
-    fires = read_table(spark, data_dir, "fires", columns).where("departement IS NOT NULL").distinct()
+    fires = read_table(spark, data_dir, "fires", columns).dropna(subset="departement").distinct()
 
     def hectares(condition: str) -> str:
         return f"coalesce(sum(if({condition}, double(surface_m2), NULL)), 0) / {M2_PER_HECTARE}"
@@ -57,16 +57,19 @@ def weather_against_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = ("rr", "tx")
     readings = valid_readings(read_raw_readings(spark, data_dir, measures))
-    days = readings.groupBy(*STATION_DAY).agg(*exprs(*(f"max_by({m}, row_id) {m}" for m in measures)))
-    months = days.groupBy(*exprs("poste", "year(obs_date) AS annee", "month(obs_date) AS mois")).agg(
-        *exprs(*(f"{how}({name}) AS {name}_{how}" for name in measures for how in ("sum", "count")))
-    )
-    # A station has one row per month of its life here.
-    alike = "OVER (PARTITION BY poste, mois)"
-    normals = (
-        f"if({m}_count > 0, {m}_count * sum({m}_sum) {alike} / sum({m}_count) {alike}, NULL) {m}_normal"
-        for m in measures
-    )
+    latest = (f"max_by({name}, row_id) AS {name}" for name in measures)
+    days = readings.groupBy(*STATION_DAY).agg(*exprs(*latest))
+    month = "poste", "year(obs_date) AS annee", "month(obs_date) AS mois"
+    totals = (f"{how}({name}) AS {name}_{how}" for name in measures for how in ("sum", "count"))
+    months = days.groupBy(*exprs(*month)).agg(*exprs(*totals))
+
+    def normal_total(name: str) -> str:
+        # A station has one row per month of its life here.
+        alike = "OVER (PARTITION BY poste, mois)"
+        daily = f"sum({name}_sum) {alike} / sum({name}_count) {alike}"
+        return f"if({name}_count > 0, {name}_count * {daily}, NULL) AS {name}_normal"
+
+    normals = map(normal_total, measures)
     return (
         months.selectExpr("*", *normals)
         .groupBy("poste", "annee")

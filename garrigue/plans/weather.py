@@ -165,8 +165,9 @@ def weather_moving_averages(
     """
     out, chosen = JobOutput(spark, out_dir, "weather_moving_averages"), Departments(departments)
     readings = with_station_averages(valid_readings(read_raw_readings(spark, data_dir)), chosen)
-    out.report(readings=chosen.store(out.csv("readings", ["dep"], READING_ORDER), readings))
-    return readings.selectExpr("row_id", *STATION_DAY, *AVERAGES)
+    files = out.csv("readings", ["dep"], READING_ORDER)
+    out.report(readings=chosen.store(files, readings))
+    return chosen.read(files).selectExpr("row_id", *STATION_DAY, *AVERAGES)
 
 
 def weather_archive_upsert(

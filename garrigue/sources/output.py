@@ -3,7 +3,7 @@
 Nothing is overwritten in place. Each write goes to a new folder in ``_versions``, and a small note
 then names the folders that make up the table. A run that dies half way therefore leaves the
 previous table intact, and a job can read the very table that it is replacing. Other readers pass
-over ``_versions``, so they cannot mix runs by accident; they take the folders from the job's report.
+over ``_versions``, so they cannot mix runs by accident; a job's report tells them the folders.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime, timezone
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from garrigue.functions.expressions import exprs, quoted
 from garrigue.session import scratch_space, shared_folder
@@ -43,6 +44,9 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
+# Spark reads a quoted empty CSV field as null, unless it is given a stand-in that no text equals.
+_EMPTY_TEXT = uuid.uuid4().hex
+
 # This many appended versions are merged into one, and as many merged ones again, and so on.
 MERGED_AT_ONCE = 8
 
@@ -122,14 +126,15 @@ class Table:
         return self._publish(rows, [], stamp)
 
     def append(self, rows: DataFrame, stamp: Stamp = None) -> int:
-        """Add rows. After n appends, a table has about log n versions and rewrote a row as often."""
-        written, level = self._publish(rows, self._versions(), stamp), 0
-        while len(peers := [one for one in self._versions() if one.level == level]) >= MERGED_AT_ONCE:
-            level += 1
-            others = [one for one in self._versions() if one not in peers]
-            merged, _ = self._new_version(self._read(peers), level)
+        """Add rows. Merging in tiers leaves about log n versions after n appends."""
+        written = self._publish(rows, self._versions(), stamp)
+        for level in count():
+            peers = [version for version in self._versions() if version.level == level]
+            if len(peers) < MERGED_AT_ONCE:
+                return written
+            others = [version for version in self._versions() if version.level != level]
+            merged, _ = self._new_version(self._read(peers), level + 1)
             self._save({**self._state, "versions": [*others, merged]})
-        return written
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, stamp: Stamp = None
@@ -174,18 +179,27 @@ class Table:
         # Without the second option, Spark refuses partitions that lie in different parent folders.
         nested = {"basePath": self._root, "ignoreInvalidPartitionPaths": True}
         reader = self._with_format(self._spark.read).schema(schema).options(**nested)
-        return reader.load(self._folders(versions)).selectExpr(*map(quoted, schema.names))
+        rows = reader.option("emptyValue", _EMPTY_TEXT).load(self._folders(versions))
+        return rows.selectExpr(*map(self._restored, schema))
+
+    def _restored(self, field: StructField) -> str:
+        name = quoted(field.name)
+        if self._format != "csv" or field.dataType != StringType() or field.name in self.by:
+            return name
+        return f"if({name} = '{_EMPTY_TEXT}', '', {name}) AS {name}"
 
     def _versions(self, wanted: Callable[[Partition], bool] = lambda part: True) -> list[_Version]:
-        stored = map(_Version._make, self._state["versions"] if self.exists() else [])
-        chosen = (v._replace(partitions=[*filter(wanted, map(tuple, v.partitions))]) for v in stored)
-        return [version for version in chosen if version.partitions]
+        versions = []
+        for name, parts, *history in self._state["versions"] if self.exists() else []:
+            if chosen := list(filter(wanted, map(tuple, parts))):
+                versions.append(_Version(name, chosen, *history))
+        return versions
 
     def _folders(self, versions: list[_Version]) -> list[str]:
         return [
-            "/".join([self._root, version.name, *map(_folder_name, self.by, part)])
-            for version in versions
-            for part in ([()] if len(version.partitions) == version.n_written else version.partitions)
+            "/".join([self._root, name, *map(_folder_name, self.by, part)])
+            for name, parts, n_written, _ in versions
+            for part in ([()] if len(parts) == n_written else parts)
         ]
 
     def _partition(self) -> str:

@@ -28,7 +28,8 @@ def stream_weather_ingest(
     Adds what is unusable to ``quarantine_files`` and ``quarantine_lines``.
     """
     out = JobOutput(spark, out_dir, "stream_weather_ingest")
-    readings, bucket = out.table("readings", ["annee", "bucket"]), bucket_of("poste", n_buckets, out)
+    readings = out.table("readings", ["annee", "bucket"])
+    bucket = bucket_of("poste", n_buckets, out)
     bad_files, bad_lines = out.table("quarantine_files"), out.table("quarantine_lines")
 
     def newest(versions: DataFrame) -> DataFrame:

@@ -14,7 +14,10 @@ from garrigue.survival.scaling import FeatureScale
 
 
 def fit_chance(
-    records: DataFrame, scales: Sequence[FeatureScale], l2_penalty: float = 1.0, max_steps: int = 100
+    records: DataFrame,
+    scales: Sequence[FeatureScale],
+    l2_penalty: float = 1.0,
+    max_steps: int = 100,
 ) -> str:
     """The fitted chance of ``has_event``, as a SQL expression of the features.
 

@@ -82,7 +82,8 @@ def test_a_runaway_header_is_reported_and_disturbs_no_other_file(spark, tmp_path
     rows = weather_files_compile(spark, None, out_dir, files_dir=folder)
     assert tuples(rows, "poste", "rr", "tx") == [("1", "3", None), ("5", None, "7")]
     table = partial(stored, spark, out_dir, "weather_files_compile")
-    assert tuples(table("compiled"), "dep", "POSTE", "VERSION") == [("06", "1", "4"), ("13", "5", None)]
+    compiled = tuples(table("compiled"), "dep", "POSTE", "VERSION")
+    assert compiled == [("06", "1", "4"), ("13", "5", None)]
     assert tuples(table("oversized_files"), "file_name") == [("13/runaway.csv",), ("13/wide.csv",)]
     values = tuples(table("surplus_fields").where("line_no > 1"), "name", "value")
     assert values == [("C1499", "last"), ("TX", "7")]
@@ -93,7 +94,8 @@ def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path, out_
     lines = ["POSTE;DATE", *(f"{n};é" if n % 9 else "" for n in range(2, 5000))]
     folder = save_files(tmp_path / "downloads", {"13/a.csv": "\r\n".join(lines), "13/b.csv": "\n"})
     with setting(spark, "spark.sql.files.maxPartitionBytes", 3000):
-        rows = tuples(weather_files_compile(spark, None, out_dir, folder), "line_no", "poste", "date_txt")
+        compiled = weather_files_compile(spark, None, out_dir, folder)
+    rows = tuples(compiled, "line_no", "poste", "date_txt")
     assert rows == [(n, str(n), "é") for n in range(2, 5000) if n % 9]
 
 

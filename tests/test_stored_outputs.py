@@ -37,8 +37,7 @@ def count(data_dir, rows, condition="true"):
 
 
 def assert_holds(table, result):
-    """A text file cannot tell empty text from null."""
-    assert_same_rows(*(rows.select(result.columns).replace("", None) for rows in (table, result)))
+    assert_same_rows(table.select(result.columns), result)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +54,7 @@ def assert_holds(table, result):
         ("latest_town_risk", "current_risks"),
     ],
 )
-def test_a_second_run_replaces_what_the_first_stored(spark, data_dir, awkward_dir, out_dir, job, table):
+def test_a_second_run_replaces_the_first(spark, data_dir, awkward_dir, out_dir, job, table):
     JOBS[job](spark, awkward_dir, out_dir)
     result = JOBS[job](spark, data_dir, out_dir)
     assert_holds(stored(spark, out_dir, job, table), result)
@@ -73,11 +72,13 @@ def test_a_second_run_replaces_what_the_first_stored(spark, data_dir, awkward_di
         ("model_dataset_impute_last", "dataset", "ville"),
     ],
 )
-def test_departments_are_exported_one_at_a_time_in_order(spark, data_dir, out_dir, job, table, series):
+def test_departments_are_exported_singly_and_in_order(spark, data_dir, out_dir, job, table, series):
     runs = [JOBS[job](spark, data_dir, out_dir, [code]) for code in ("13", "6")]
-    both, whole, chosen = runs[0].union(runs[1]), stated(data_dir, job), pc.field("dep").isin(["13", "06"])
+    both, whole = runs[0].union(runs[1]), stated(data_dir, job)
+    chosen = pc.field("dep").isin(["13", "06"])
     if "dep" not in whole.column_names:
-        chosen = pc.field("row_id").isin(load_table(data_dir, "station_days").filter(chosen)["row_id"])
+        readings = load_table(data_dir, "station_days").filter(chosen)
+        chosen = pc.field("row_id").isin(readings["row_id"])
     assert_same_rows(both, whole.filter(chosen))
     assert_holds(stored(spark, out_dir, job, table), both)
     files = list(Path(out_dir, job, table).glob("*/*/dep=*/*.csv"))
@@ -88,8 +89,9 @@ def test_departments_are_exported_one_at_a_time_in_order(spark, data_dir, out_di
         assert keys == sorted(keys)
 
 
-def test_cleaned_weather_is_exported_without_a_shuffle_or_a_copy(spark, data_dir, tmp_path, out_dir):
-    write_tables(tmp_path, **{name: load_table(data_dir, name) for name in ("station_days", "communes")})
+def test_cleaned_weather_is_exported_without_shuffle_or_copy(spark, data_dir, tmp_path, out_dir):
+    inputs = ("station_days", "communes")
+    write_tables(tmp_path, **{name: load_table(data_dir, name) for name in inputs})
     plans = []
     with on_every_write(spark, lambda rows: plans.append(plan_of(rows))):
         JOBS["weather_clean_mainland"](spark, tmp_path, out_dir)
@@ -143,7 +145,8 @@ def test_the_archive_merge_quarantines_all_that_it_cannot_use(spark, data_dir, o
     table = partial(stored, spark, out_dir, "weather_archive_upsert")
     n_invalid = count(data_dir, "station_days") - count(data_dir, "valid_readings")
     audit = stated(data_dir, "weather_file_audit").to_pandas()
-    n_lost = audit.kept_lines.sum() + audit.long_lines.sum() - count(data_dir, "downloaded_readings")
+    n_lines = audit.kept_lines.sum() + audit.long_lines.sum()
+    n_lost = n_lines - count(data_dir, "downloaded_readings")
     assert table("quarantine_rows").count() == n_invalid > 0
     assert table("quarantine_lines").count() == n_lost > 0
     assert table("quarantine_files").count() == audit.kept_lines.isna().sum()
