@@ -82,10 +82,9 @@ def expand_prefix_targets(
     is cut. A task makes about ``task_bytes`` of one conversation's examples at most.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    turn = F.struct("turn", role.alias("role"), text.alias("text"))
     conversations = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text")))).alias(
-            "turns"
-        ),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
         F.count_if(role == target_role).alias("replies"),
         F.sum(F.octet_length(text) + len("".join(template.controls))).alias("bytes"),
     )

@@ -159,7 +159,8 @@ class _Models:
         marked = np.sort(self._places(flat(batch["ids"])) << 1 | in_target)
         starts = run_starts(marked >> 1)
         shard, cell = np.divmod(marked[starts] >> 1, 2**31)
-        target, background = np.add.reduceat(marked & 1, starts), np.diff(starts, append=len(marked))
+        target = np.add.reduceat(marked & 1, starts)
+        background = np.diff(starts, append=len(marked))
         offsets = np.append(run_starts(shard), len(shard))
         shards = shard[offsets[:-1]].astype(np.int32)
         lists = (as_lists(offsets, part.astype(np.int32)) for part in (cell, target, background))
@@ -168,7 +169,8 @@ class _Models:
 
     def losses(self, batch: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss of each document's tokens under both models."""
-        word, lengths, answers = flat(batch["ids"]), list_lengths(batch["ids"]), answers.sort_by("shard")
+        word, lengths = flat(batch["ids"]), list_lengths(batch["ids"])
+        answers = answers.sort_by("shard")
         context, owner = np.roll(word, 1), np.repeat(np.arange(len(batch)), lengths)
         bigram = np.unique(self._places(word), return_inverse=True)[1]
         own_pairs, own_contexts = _uses_by_owner(owner, bigram), _uses_by_owner(owner, context)
@@ -189,7 +191,8 @@ class _Models:
 def _answers(requests: pa.Table) -> pa.Table:
     """Replace the counts in all requests to a shard by their totals."""
     cell = pa.array(flat(requests["cell"])).dictionary_encode().indices.to_numpy()
-    offsets, answers = offsets_of(list_lengths(requests["cell"])), requests.select(["shard", "batch"])
+    offsets = offsets_of(list_lengths(requests["cell"]))
+    answers = requests.select(["shard", "batch"])
     for name in _MODELS:
         totals = np.bincount(cell, flat(requests[name])).astype(np.int64)
         answers = answers.append_column(name, as_lists(offsets, totals[cell]))

@@ -117,7 +117,7 @@ def drop_contaminated(
 
 
 def _templates(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Three aligned arrays per text: its lower-case ``words``, their ``kinds``, its ``template``."""
+    """Three aligned arrays per text: lower-case ``words``, their ``kinds``, the ``template``."""
     text = F.col(quoted(text_column))
     tokens = rows.select(
         F.col(quoted(id_column)).alias("id"),

@@ -40,12 +40,12 @@ _FEW_EDGES = 32
 def encode_pieces(
     rows: DataFrame, model: PieceModel, text_column: str = "text", verify: bool = False
 ) -> DataFrame:
-    """Add ``token_ids`` and, with ``verify``, whether decoding gives the text back (``round_trips``).
+    """Add ``token_ids`` and, with ``verify``, whether they decode to the text (``round_trips``).
 
     Every row is kept and encoded whole. A null text has null ids and an empty one has none. Control
-    strings such as ``<s>`` are ordinary text, and unknown characters become byte pieces. Only a text
-    that holds the space mark U+2581 fails to round-trip, as that decodes to a space. Among equally
-    good unigram paths, the one with the longer last piece wins.
+    strings such as ``<s>`` are ordinary text, and unknown characters become byte pieces. Only a
+    text that holds the space mark U+2581 fails to round-trip, as that decodes to a space. Among
+    equally good unigram paths, the one with the longer last piece wins.
     """
     use_small_batches(rows.sparkSession)
     # The size of a model is that of its fixed vocabulary.
@@ -102,7 +102,8 @@ class Codec:
         runs = by_bytes(coded.dictionary, _LATTICE_BYTES)
         parts = [self._encode_words(coded.dictionary[run]) for run in runs]
         ids = pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))]).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_word), ids.values, mask=texts.is_null())
+        offsets = ids.offsets.take(first_word)
+        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         texts = []
@@ -237,7 +238,7 @@ class SuffixArray:
         self._sorted = suffixes[self.positions]
 
     def find(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each zero-padded pattern, the first of the ``positions`` it occurs at, and how many."""
+        """For each zero-padded pattern, where its range of ``positions`` starts, and its length."""
         highest = np.where(patterns == 0, np.iinfo(self._symbol).max, patterns)
         first = np.searchsorted(self._sorted, self._as_strings(patterns), "left")
         return first, np.searchsorted(self._sorted, self._as_strings(highest), "right") - first

@@ -155,7 +155,8 @@ class Merges:
             joined = (across < in_left) & (across <= in_right)
             apart[pair[joined]] = False
             going = ~joined & (np.minimum(in_left, in_right) < _NEVER)
-            left_step, right_step = left_step + (in_left <= in_right), right_step + (in_left > in_right)
+            left_step += in_left <= in_right
+            right_step += in_left > in_right
             pair, left_step, right_step = pair[going], left_step[going], right_step[going]
         return apart[inverse]
 

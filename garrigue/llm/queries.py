@@ -76,6 +76,11 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_entropy_difference(marked, "in_target")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted training example per assistant turn, with the span of that reply."""
+    return expand_prefix_targets(read_corpus(spark, data_dir, "conversations"))
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix-target examples, and read their digests back from those."""
     return audit_examples(expand_prefix_targets(turns, keep_unanswered=True))
@@ -121,7 +126,8 @@ def sentencepiece_ids(
     """Each document's token ids, their number, and whether they decode to the text again."""
     documents = read_corpus(spark, data_dir, "documents")
     encoded = encode_pieces(documents, load_model(spark, model_path), verify=True)
-    return encoded.selectExpr("doc_id", "token_ids", "array_size(token_ids) AS n_tokens", "round_trips")
+    n_tokens = F.array_size("token_ids").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trips")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -100,7 +100,8 @@ def redact_secrets(
     update_ledger(versions, ledger, rules, path_columns, text_column)
     masked = _redacted(F.col("row")[text_column], F.col("findings"), mask)
     found = _with_findings(versions, ledger, rules, text_column)
-    return found.withColumn("row", F.col("row").withField(quoted(text_column), masked)).select("row.*")
+    row = F.col("row").withField(quoted(text_column), masked)
+    return found.withColumn("row", row).select("row.*")
 
 
 def update_ledger(
@@ -129,8 +130,8 @@ def update_ledger(
         met = ledger.read().groupBy("blob").agg(F.expr("flatten(collect_list(rules)) AS met"))
         holders = holders.join(met, "blob", "left")
         due = F.array_except(due, F.coalesce("met", F.array()))
-    pending = materialize(holders.select("blob", "holder", due.alias("rules")).where("size(rules) > 0"))
-    unseen = blobs.join(pending, ["blob", "holder"]).dropDuplicates(["blob", "holder"])
+    pending = holders.select("blob", "holder", due.alias("rules")).where("size(rules) > 0")
+    unseen = blobs.join(materialize(pending), ["blob", "holder"]).dropDuplicates(["blob", "holder"])
     return ledger.append(_scanned(unseen, rules))
 
 

@@ -74,7 +74,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep one row of each group, that with the smallest id and text, and all rows without an id."""
+    """Keep each group's row with the smallest id and text, and all rows without an id."""
     groups = near_duplicate_groups(documents, settings, id_column, text_column)
     surplus = groups.where("doc_id != component_id OR n_rows > 1")
     surplus = materialize(surplus.selectExpr("doc_id AS id", "doc_id = component_id AS stays_once"))

@@ -2,7 +2,7 @@
 
 See Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (2001). Candidates and
 queries are dealt into blocks of bounded size. Each pair of blocks is searched by one task, and the
-winners of a query's blocks are merged, so neither side is broadcast and equal vectors cause no skew.
+winners of a query's blocks are merged, so nothing is broadcast and equal vectors cause no skew.
 """
 
 from __future__ import annotations

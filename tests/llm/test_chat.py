@@ -51,7 +51,8 @@ def test_each_reply_is_the_only_target_of_its_own_example(spark):
 
 def test_unanswered_turns_are_kept_on_request_but_never_trained_on(spark):
     whole = expand_prefix_targets(frame(spark, DDL, CHAT), keep_unanswered=True).where("is_whole")
-    assert tuples(whole, "conv_id", "n_turns", F.expr("loss_end - loss_start")) == [(1, 6, 0), (2, 1, 0)]
+    loss_chars = F.expr("loss_end - loss_start")
+    assert tuples(whole, "conv_id", "n_turns", loss_chars) == [(1, 6, 0), (2, 1, 0)]
 
 
 def test_given_conversations_read_back_whole(spark, data_dir):

@@ -91,5 +91,6 @@ def test_no_rows(spark):
 @pytest.mark.parametrize("broadcast_ids", [0, 10])
 def test_target_ids_mark_documents_with_and_without_broadcast(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(cross_entropy, "BROADCAST_IDS", broadcast_ids)
-    marked = mark_target(documents(spark, "ab"), frame(spark, "doc_id bigint", [(1,), (1,), (None,)]))
+    ids = frame(spark, "doc_id bigint", [(1,), (1,), (None,)])
+    marked = mark_target(documents(spark, "ab"), ids)
     assert tuples(marked) == [(0, "a", None), (1, "b", True)]

@@ -20,7 +20,12 @@ QUESTION = (
 ORIGINAL = dict(a="Alice", again="Alice", b="Bob", x="3", y="12", unit="miles")
 CHANGED = dict(a="Zoë", again="Zoë", b="Kwame", x="seven", y="1,204.5", unit="km")
 SUM = "What is 12 + 7 - 3 * 41 + 5 - 66 + 19 * 8?"
-ITEMS = [(1, QUESTION.format(**ORIGINAL)), (2, SUM), (3, "Name the largest moon of Saturn"), (4, "Why?")]
+ITEMS = [
+    (1, QUESTION.format(**ORIGINAL)),
+    (2, SUM),
+    (3, "Name the largest moon of Saturn"),
+    (4, "Why?"),
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -99,7 +104,8 @@ def test_odd_rows_with_and_without_broadcast(spark, monkeypatch, broadcast_hashe
     monkeypatch.setattr(decontamination, "BROADCAST_HASHES", broadcast_hashes)
     leak = CASES["other values"]
     clean = [(1, None), (2, ""), (None, "no leak"), (3, "same id"), (4, "1," * 50_000)] * 2
-    leaks = [(None, leak), (3, leak), (5, f"{leak} " * 300), (6, f"{made_up_text(150_000, 1)} {leak}")]
+    long = f"{made_up_text(150_000, 1)} {leak}"
+    leaks = [(None, leak), (3, leak), (5, f"{leak} " * 300), (6, long)]
     clashing = "id", "words", "hash", "text_hash", "item_id", "position"
     rows = with_clashing_columns(documents(spark, clean + leaks + leaks[:2]), *clashing)
     items = with_clashing_columns(benchmark(spark, ITEMS * 2 + [(None, None), (7, "")]), "doc_id")

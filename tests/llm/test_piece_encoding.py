@@ -41,7 +41,7 @@ def unigram_model_file(pieces):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(name, score, kind):
-        return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     special = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
     entries = [*special, *((name, score, 1) for name, score in pieces.items())]
@@ -68,7 +68,8 @@ def test_any_text_equals_the_library(codec, library, texts):
 def test_a_unigram_model_takes_the_path_with_the_best_score():
     chance = random.Random(1)
     names = {*"ab▁", *("".join(chance.choices("abc▁", k=chance.randint(2, 5))) for _ in range(90))}
-    data = unigram_model_file({name: -chance.randrange(1 << 10, 1 << 14) / 1024 for name in sorted(names)})
+    scores = {name: -chance.randrange(1 << 10, 1 << 14) / 1024 for name in sorted(names)}
+    data = unigram_model_file(scores)
     own, library = Codec(parse_model(data)), SentencePieceProcessor(model_proto=data)
     texts = ["".join(chance.choices("aabb é", k=chance.randint(0, 30))) for _ in range(300)]
     ids = own.encode(pa.array(texts))
@@ -100,7 +101,8 @@ def test_odd_rows_and_clashing_columns(spark, library):
     given_table = with_clashing_columns(documents(spark, rows), "token_ids", "round_trips")
     model = load_model(spark, str(MODEL_FILE))
     encoded = encode_pieces(given_table, model)
-    assert tuples(decode_pieces(encoded, model).drop("token_ids")) == tuples(given_table.drop("token_ids"))
+    decoded = decode_pieces(encoded, model)
+    assert tuples(decoded.drop("token_ids")) == tuples(given_table.drop("token_ids"))
     for row in encoded.collect():
         assert row.token_ids == (None if row.text is None else library.encode(row.text))
     assert encode_pieces(documents(spark, []), model).isEmpty()

@@ -39,7 +39,7 @@ def brute_force(rows, n_shards, seed):
 
 def assert_even_and_gapless(places, n_shards):
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(places) == sorted((shard, n) for shard in sizes for n in range(sizes[shard]))
     assert max(sizes.values()) - min(sizes[shard] for shard in range(n_shards)) <= 1
 
 
@@ -77,7 +77,8 @@ def test_odd_rows_and_clashing_columns_are_all_kept(spark):
 
 
 def test_fewer_rows_than_shards_and_no_rows(spark):
-    assert_even_and_gapless(tuples(assign_shards(frame(spark, DDL, ROWS[:3]), 8), "shard", "slot"), 8)
+    few = assign_shards(frame(spark, DDL, ROWS[:3]), 8)
+    assert_even_and_gapless(tuples(few, "shard", "slot"), 8)
     assert assign_shards(frame(spark, DDL, []), 8).isEmpty()
 
 

@@ -36,11 +36,11 @@ def plain_components(prints, radius=3):
         while pending:
             if ids[node := pending.pop()] not in component:
                 component[ids[node]] = ids[first]
-                pending += np.flatnonzero(np.bitwise_count(values ^ values[node]) <= radius).tolist()
+                pending.extend(np.flatnonzero(np.bitwise_count(values ^ values[node]) <= radius))
     return component
 
 
-@pytest.mark.parametrize("radius, bits", [(0, -1), (2, -1), (3, -1), (3, 0xF0F0_0001), (4, 2**20 - 1)])
+@pytest.mark.parametrize("radius, bits", [(0, -1), (2, -1), (3, -1), (3, 0xF0F00001), (4, 0xFFFFF)])
 def test_masks_cover_every_choice_of_differing_bits(radius, bits):
     masks = covering_masks(radius, bits)
     assert len(masks) == 2 ** (radius + 1) - 1 and all(mask and not mask & ~bits for mask in masks)
