@@ -16,7 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 _SCRATCH: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)

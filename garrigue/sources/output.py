@@ -104,10 +104,6 @@ class Table:
         """Folders that together hold exactly the current rows. Any others may be cleared away."""
         return self._folders(self._versions())
 
-    def last_folder(self) -> str:
-        """The folder of the latest write, which after ``write`` holds the whole table."""
-        return f"{self._root}/{_Version._make(self._state['versions'][-1]).name}"
-
     def partitions(self) -> set[Partition]:
         return {part for version in self._versions() for part in version.partitions}
 
@@ -227,6 +223,7 @@ class JobOutput:
         self.out_dir = str(out_dir or f"{shared_folder(spark)}/garrigue-{uuid.uuid4().hex}")
         self.path = f"{self.out_dir.rstrip('/')}/{job}"
         self._tables: dict[str, Table] = {}
+        self._report = self.document("report")
 
     def table(self, name: str, by: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
         return self._open(name, by, order)
@@ -250,7 +247,7 @@ class JobOutput:
         """Log the run's key figures. Save them, and each table's ``folders``, as ``report``."""
         log.info("%s: %s", self.job, figures)
         folders = {name: table.folders() for name, table in self._tables.items()}
-        self.document("report").save({**figures, "folders": folders})
+        self._report.save({**figures, "folders": folders})
 
     def _open(self, name: str, *layout) -> Table:
         self._tables[name] = Table(self.spark, f"{self.path}/{name}", *layout)

@@ -107,6 +107,16 @@ def test_upsert_rewrites_only_where_keys_go_or_were(spark, out_dir):
     assert {path.parent.name for path in after.keys() - before.keys()} == {"dep=20"}
 
 
+def test_moved_keys_are_sought_only_where_they_can_be(spark, out_dir):
+    table = Table(spark, out_dir, ["dep", "value"])
+    table.write(frame(spark, DDL, [(1, "13", "2024"), (2, "13", "2023")]))
+    # A deliberately corrupted file, which the merge has no business opening.
+    (other_year,) = Path(out_dir).rglob("value=2023/part-*")
+    other_year.write_text("not Parquet")
+    upsert(table, frame(spark, DDL, [(1, "20", "2024")]), ["id"], moving=["dep"])
+    assert table.partitions() == {("20", "2024"), ("13", "2023")}
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     assert JobOutput(spark, None, "job").path.startswith(shared_folder(spark))
 

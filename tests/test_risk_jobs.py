@@ -165,7 +165,7 @@ def test_fire_days_are_learnt_from_earlier_days_only(spark, large_data_dir, tmp_
     scored = by_row(job(spark, large_data_dir, out_dir))
     report = report_of(spark, out_dir, job.__name__)
     table = load_table(large_data_dir, "town_days")
-    days = table.to_pandas()
+    days = table.to_pandas().dropna(subset="ville")
     known = days.dropna(how="all", subset=list(CORE_MEASURES)).sort_values("row_id")
     cutoff = sorted(known.obs_date)[-(-len(known) * 7 // 10) - 1]
     assert scored.is_fire.tolist() == (known.feux[known.obs_date > cutoff] == 1).tolist()
