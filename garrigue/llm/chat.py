@@ -79,7 +79,7 @@ def expand_prefix_targets(
 
     Null roles and texts count as empty, and a null ``conv_id`` is a conversation of its own. Turns
     are ordered by ``turn`` (nulls first), role and text; repeated rows are repeated turns. No text
-    is cut. A task makes about ``task_bytes`` of one conversation's examples at most.
+    is cut. A conversation is shared among tasks once its examples exceed ``task_bytes``.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct("turn", role.alias("role"), text.alias("text"))
@@ -88,13 +88,14 @@ def expand_prefix_targets(
         F.count_if(role == target_role).alias("replies"),
         F.sum(F.octet_length(text) + len("".join(template.controls))).alias("bytes"),
     )
-    n_parts = F.least(F.ceil(F.col("bytes") / task_bytes * F.col("replies")), F.col("replies"))
+    tasks, replies = shuffle_partitions(turns.sparkSession), F.col("replies")
+    n_parts = F.least(F.ceil(F.col("bytes") / task_bytes * replies), replies, F.lit(tasks))
     conversations = conversations.select("conv_id", "turns", n_parts.alias("n_parts"))
     short = conversations.where("n_parts <= 1").withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
     long = (
         conversations.where("n_parts > 1")
         .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part")
+        .repartition(tasks, "conv_id", "part")
     )
     return _examples(short.unionByName(long), template, target_role, keep_unanswered)
 

@@ -28,8 +28,7 @@ _RIVAL_CHARS = 60
 def article_blocks(page: Page, template: set[int], recurring: set[int]) -> list[Block]:
     """The article's blocks, given the tokens of the ``template`` and all that recur on the host."""
     blocks = _unmarked_blocks(page)
-    # If nothing varies, the host's pages are copies of each other and reveal no template.
-    slots = {n: block for n, block in blocks.items() if block.token not in template} or blocks
+    slots = {n: block for n, block in blocks.items() if block.token not in template}
     headline = _headline(slots, page.title)
     homes = _article_homes(slots, recurring, headline)
     if not homes:
@@ -41,6 +40,11 @@ def article_blocks(page: Page, template: set[int], recurring: set[int]) -> list[
     return _without_inserts(article, headline, template, recurring)
 
 
+def content_token(page: Page) -> int:
+    """One text token for all that the page says outside its furniture. Its copies have the same."""
+    return (2 * sum(block.token for block in _unmarked_blocks(page).values()) + 1) % 2**63
+
+
 def _unmarked_blocks(page: Page) -> dict[int, Block]:
     """The blocks outside all furniture, by their number."""
     numbers, covered = [], 0

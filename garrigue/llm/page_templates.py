@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs
 from garrigue.llm.batches import by_bytes
-from garrigue.llm.page_slots import article_blocks
+from garrigue.llm.page_slots import article_blocks, content_token
 from garrigue.llm.page_tokens import Page, PageReader, is_tag
 from garrigue.operators.skew import balanced_join
 from garrigue.session import materialize
@@ -92,7 +92,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _occurrences(page: Page) -> list[tuple[int, int, int]]:
-    counted = enumerate(Counter([_ANY_PAGE, *page.tokens]).items())
+    counted = enumerate(Counter([_ANY_PAGE, *page.tokens, content_token(page)]).items())
     return [(token, times, first) for first, (token, times) in counted]
 
 
@@ -130,8 +130,9 @@ def _fits_between(inner: list[int], run_length: int, outer: list[int]) -> bool:
 
 
 def _main_text(page: Page, classes: Sequence[Sequence[int]]) -> str:
-    # A class without a tag is data that recurs, such as the paragraphs of a copied article.
-    with_markup = [members for members in classes if any(map(is_tag, members))]
-    template = set().union(*nest_classes(page.tokens, with_markup))
+    # A class without a tag, or one that only copies of this page have, is data that recurs.
+    own = content_token(page)
+    eligible = [members for members in classes if any(map(is_tag, members)) and own not in members]
+    template = set().union(*nest_classes(page.tokens, eligible))
     blocks = article_blocks(page, template, recurring=set().union(*classes))
     return "\n\n".join(block.text for block in blocks)

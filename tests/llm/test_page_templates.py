@@ -83,7 +83,8 @@ def test_each_host_gets_its_own_template(spark):
 def test_without_hints_only_the_template_reveals_the_article(spark):
     pages, articles = zip(*(made_up_page("plain", number) for number in range(9)))
     assert all("Welcome" in text for text in extracted(spark, pages, url=None))
-    assert extracted(spark, pages) == list(articles)
+    no_article = LAYOUTS["plain"].format(banner=made_up_text(300, 5), title="", body="")
+    assert extracted(spark, [*pages, no_article]) == [*articles, ""]
 
 
 def test_classes_hold_the_tokens_with_equal_occurrence_vectors(spark):
