@@ -97,7 +97,9 @@ def _article_homes(
         claims[home] = sqrt(length) * (_MARKED if home.name == "article" else 1)
         if headline is None:
             continue
-        if home.end <= headline:
+        if home.name == "article" and home.first <= headline < home.end:
+            claims[home] = inf
+        elif home.end <= headline:
             claims[home] *= _BEFORE_HEADLINE
         else:
             claims[home] *= _PER_RIVAL ** len(rivals - {home.role})

@@ -117,6 +117,7 @@ ODD_PAGES = {
     None: "",
     "": "",
     "<nav>Menu</nav><footer>End</footer>": "",
+    f"<article><h1>Short</h1><p>news</article><div><p>{'chat ' * 500}</div>": "Short\n\nnews",
     "bare  text < 3": "bare text < 3",
     "<div>one<br> <br>two</div>": "one\n\ntwo",
     "<div><div>one</div><h3>two</h3><div>three</div></div>": "one\n\ntwo\n\nthree",
