@@ -121,14 +121,14 @@ def weather_files_compile(
     wide = in_order.select("dep", *fields).toDF(*_told_apart(["dep", *written]))
     surplus = materialize(surplus_columns(openings, written))
     oversized = surplus.groupBy("file_id", "file_name").agg(F.expr("count(*) AS surplus_columns"))
+    n_oversized = out.table("oversized_files").write(oversized)
+    further = surplus_fields(surplus, lines if n_oversized else lines.limit(0))
     out.report(
         any_file_readable=any_readable,
         skipped_files=n_skipped,
         compiled_lines=out.csv("compiled", ["dep"], separator=",").write(wide),
-        oversized_files=(n_oversized := out.table("oversized_files").write(oversized)),
-        surplus_fields=out.table("surplus_fields").write(
-            surplus_fields(surplus, lines if n_oversized else lines.limit(0))
-        ),
+        oversized_files=n_oversized,
+        surplus_fields=out.table("surplus_fields").write(further),
     )
     kept = file_lines(files, HEADER_NAMES, raw_lines).where("extra_fields <= 0")
     return kept.select("file_id", "line_no", "dep", *HEADER_NAMES)

@@ -1,6 +1,7 @@
 """The tables and files that jobs leave behind hold what the jobs say they do."""
 
 import csv
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from garrigue.jobs import JOBS
 from garrigue.plans.dashboard import CHARTS
 from garrigue.sources.output import JobOutput
 from garrigue.statements import statement
+from garrigue.survival.model import RiskModel
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -187,3 +189,29 @@ def test_each_chart_is_replaced_by_its_new_counts(spark, data_dir, awkward_dir,
 def test_unplaced_rows_are_counted(spark, data_dir, out_dir, job, source):
     n_dropped = count(data_dir, source) - JOBS[job](spark, data_dir, out_dir).count()
     assert report_of(spark, out_dir, job)["dropped_rows"] == n_dropped > 0
+
+
+@pytest.mark.parametrize("job", ["horizon_probabilities", "latest_town_risk"])
+def test_scores_come_from_the_model_as_it_was_saved(spark, awkward_dir, out_dir, monkeypatch, job):
+    def save_without_hazard(model, *where):
+        save(replace(model, baseline=dict.fromkeys(model.baseline, 0.0)), *where)
+
+    save = RiskModel.save
+    monkeypatch.setattr(RiskModel, "save", save_without_hazard)
+    assert tuples(JOBS[job](spark, awkward_dir, out_dir).select("proba_180").distinct()) == [(0,)]
+
+
+def test_the_linear_model_is_saved_with_its_scales(spark, awkward_dir, out_dir):
+    effects = JOBS["cox_linear_fit"](spark, awkward_dir, out_dir).collect()
+    model = RiskModel.load(JobOutput(spark, out_dir, "cox_linear_fit").document("model"))
+    names = [scale.name for scale in model.scales]
+    assert [row[:2] for row in effects] == list(zip(names, model.risk.coefficients))
+    assert report_of(spark, out_dir, "cox_linear_fit")["iterations"] == model.risk.iterations > 0
+
+
+def test_the_feature_table_is_stored_once(spark, awkward_dir, out_dir):
+    job = "survival_feature_table"
+    features = JOBS[job](spark, awkward_dir, out_dir)
+    assert_holds(stored(spark, out_dir, job, "features"), features)
+    with on_every_write(spark, lambda rows: pytest.fail("The features were built again.")):
+        assert_same_rows(JOBS[job](spark, awkward_dir, out_dir), features)

@@ -9,6 +9,10 @@ import pytest
 from garrigue.jobs import JOBS
 from garrigue.sources.output import JobOutput, Table
 from garrigue.streaming.runner import Pace
+from garrigue.survival.baseline import HORIZONS
+from garrigue.survival.linear import LinearRisk
+from garrigue.survival.model import RiskModel
+from garrigue.survival.scaling import FeatureScale
 from tests.support import (
     assert_same_rows,
     load_table,
@@ -132,6 +136,15 @@ def test_scoring_stream_keeps_its_model_and_the_newest_rows(spark, data_dir, tmp
     assert_same_rows(JOBS[job](spark, data_dir), result)
 
 
+@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_needs_no_file_to_know_its_schema(spark, tmp_path, out_dir, job):
+    for name in ("fires", "station_days", "town_days", "weather_files"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    flat = RiskModel([FeatureScale("rr")], LinearRisk([0.0], 0, True), dict.fromkeys(HORIZONS, 0.0))
+    flat.save(JobOutput(spark, out_dir, job).document("model"))
+    assert JOBS[job](spark, tmp_path, out_dir).isEmpty()
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir):
     (tmp_path / "fires.parquet").mkdir()
     assert JOBS["stream_fire_intervals"](spark, tmp_path, out_dir).isEmpty()
