@@ -131,7 +131,12 @@ def update_ledger(
         holders = holders.join(met, "blob", "left")
         due = F.array_except(due, F.coalesce("met", F.array()))
     pending = holders.select("blob", "holder", due.alias("rules")).where("size(rules) > 0")
-    unseen = blobs.join(materialize(pending), ["blob", "holder"]).dropDuplicates(["blob", "holder"])
+    pending = materialize(pending)
+    if not ledger.exists() and pending.count() == versions.count():
+        # In a first scan of deduplicated texts there is nothing to skip, so no text need move.
+        unseen = blobs.withColumn("rules", due)
+    else:
+        unseen = blobs.join(pending, ["blob", "holder"]).dropDuplicates(["blob", "holder"])
     return ledger.append(_scanned(unseen, rules))
 
 
