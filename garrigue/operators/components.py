@@ -15,6 +15,8 @@ from garrigue.session import materialize, scratch_space
 
 # How many Arrow batches of links a task holds in memory at a time.
 _BATCHES_AT_ONCE = 128
+# Tasks with fewer links than this merge little, and only make for more passes.
+_LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contracted(links: DataFrame) -> DataFrame:
     links = materialize(links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     labels = None
-    while labels is None or not links.isEmpty():
-        ranges = links.repartitionByRange("a", "b")
+    while (n_links := links.count()) or labels is None:
+        ranges = links.repartitionByRange("a", "b").coalesce(n_links // _LINKS_PER_TASK + 1)
         pieces = materialize(ranges.mapInArrow(_merge_locally, "node bigint, piece bigint"))
         lowest = pieces.groupBy("node").agg(F.expr("min(piece) AS component"))
         shared = balanced_join(pieces, lowest, ["node"], "inner").where("piece != component")

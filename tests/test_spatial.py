@@ -102,7 +102,8 @@ def test_clusters_equal_those_grown_one_by_one(spark, tile_sizes):
     assert [row[1:] for row in tuples(result, "name", "point_role", "cluster_no")] == expected
 
 
-def test_components_are_joined_up_across_tasks(spark):
+def test_components_are_joined_up_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr("garrigue.operators.components._LINKS_PER_TASK", 1)
     nodes = np.random.default_rng(6).permutation(3000).reshape(3, -1).tolist()
     links = [pair for chain in nodes[:2] for pair in zip(chain, chain[1:])]
     links += [(max(nodes[2]), leaf) for leaf in nodes[2]] + [(5000, 5000)]
