@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from garrigue.session import shuffle_partitions
 
+# The examples of one conversation that a single task makes, before others share the work.
+TASK_BYTES = 16 << 20
+
 _ESCAPE = "\\"
 
 
@@ -68,7 +71,7 @@ def expand_prefix_targets(
     template: ChatTemplate = ChatTemplate(),
     target_role: str = "assistant",
     keep_unanswered: bool = False,
-    task_bytes: int = 16 << 20,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Make one example of each reply among ``turns`` (``conv_id, turn, role, text``).
 
@@ -81,6 +84,32 @@ def expand_prefix_targets(
     are ordered by ``turn`` (nulls first), role and text; repeated rows are repeated turns. No text
     is cut. A conversation is shared among tasks once its examples exceed ``task_bytes``.
     """
+    short, long = _short_and_long(turns, template, target_role, task_bytes)
+    return _examples(short.unionByName(long), template, target_role, keep_unanswered)
+
+
+def audit_prefix_targets(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    target_role: str = "assistant",
+    task_bytes: int = TASK_BYTES,
+) -> DataFrame:
+    """Expand ``turns``, unanswered ones included, and apply ``audit_examples`` to the result.
+
+    Only the examples of long conversations are shuffled for this. Those of a short one are read
+    back by the task that made them, which a union of both kinds would hide from the planner.
+    """
+    short, long = (
+        audit_examples(_examples(parts, template, target_role, keep_unanswered=True), template)
+        for parts in _short_and_long(turns, template, target_role, task_bytes)
+    )
+    return short.unionByName(long)
+
+
+def _short_and_long(
+    turns: DataFrame, template: ChatTemplate, target_role: str, task_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Conversations as rows: one for each short one, and ``n_parts`` copies of each long one."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct("turn", role.alias("role"), text.alias("text"))
     conversations = turns.groupBy("conv_id").agg(
@@ -97,7 +126,7 @@ def expand_prefix_targets(
         .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
         .repartition(tasks, "conv_id", "part")
     )
-    return _examples(short.unionByName(long), template, target_role, keep_unanswered)
+    return short, long
 
 
 def _examples(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garrigue.llm.chat import audit_examples, expand_prefix_targets
+from garrigue.llm.chat import audit_prefix_targets, expand_prefix_targets
 from garrigue.llm.cross_entropy import cross_entropy_difference, mark_target
 from garrigue.llm.decontamination import find_contamination
 from garrigue.llm.page_templates import extract_main_text
@@ -83,7 +83,7 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix-target examples, and read their digests back from those."""
-    return audit_examples(expand_prefix_targets(turns, keep_unanswered=True))
+    return audit_prefix_targets(turns)
 
 
 def secret_ledger(spark: SparkSession, out_dir: str | None = None) -> Table:

@@ -5,7 +5,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from garrigue.llm.chat import ChatTemplate, expand_prefix_targets
+from garrigue.llm.chat import (
+    ChatTemplate,
+    audit_examples,
+    audit_prefix_targets,
+    expand_prefix_targets,
+)
 from garrigue.llm.queries import chat_audit, read_corpus
 from tests.llm.corpus import assert_runs_no_python, given_rows, with_clashing_columns
 from tests.support import frame, tuples
@@ -89,6 +94,17 @@ def test_a_long_conversation_is_expanded_by_several_tasks_alike(spark):
     assert sum(conv_id == 9 for conv_id, _ in tasks) > 1
 
 
+def test_the_audit_shuffles_short_conversations_only_once(spark):
+    rows = [(9, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(120)]
+    turns = frame(spark, DDL, rows + CHAT)
+    audit = audit_prefix_targets(turns, task_bytes=10_000)
+    of_all_examples = audit_examples(expand_prefix_targets(turns, keep_unanswered=True))
+    assert sorted(audit.collect()) == sorted(of_all_examples.collect())
+    plan = audit._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # One shuffle gathers the turns; two more deal out the long conversation and gather it again.
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
 @pytest.mark.parametrize("marker", ["<", "<a<b>", "<s>x", "<\\>"])
 def test_ambiguous_markers_are_refused(marker):
     with pytest.raises(ValueError):
