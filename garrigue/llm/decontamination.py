@@ -18,6 +18,8 @@ from garrigue.session import materialize
 # A number with its separators, or a word. Anything else only stands between tokens.
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+# A capitalised word that does not begin a sentence, and so is surely a name.
+_SURE_NAME = r"(?<=[\p{Ll}\p{N},][ -])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 
@@ -47,6 +49,9 @@ class Matching:
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or the
     share ``min_share`` of them. An item shorter than a window is matched whole. Items of fewer
     than ``shortest_item`` tokens are everyday phrases, and match nothing.
+
+    An item is also tried with every name and spelt-out number in one word, and with every name in
+    two. Such a wording counts only if a single consistent alignment covers ``min_share`` of it.
     """
 
     window: int = 8
@@ -83,22 +88,26 @@ def find_contamination(
     if n_hashes <= BROADCAST_HASHES:
         windows = windows.join(F.broadcast(index.select("hash").distinct()), "hash", "left_semi")
 
-    pair = "doc_id", "text_hash", "item_id", "item_hash", "item_tokens"
-    counted = _consistent_windows(windows.join(index, "hash"), pair)
+    pair = "doc_id", "text_hash", "item_id", "item_hash"
+    attempt = *pair, "wording", "item_tokens"
+    counted = _consistent_windows(windows.join(index, "hash"), attempt)
     last = f"least(start + {matching.window - 1}, item_tokens)"
+    is_long_passage = f"wording = 0 AND matched_tokens >= {matching.min_tokens}"
+    figures = F.struct("matched_tokens", "coverage", "reparameterised")
+    preference = F.expr("struct(coverage = 1, wording = 0, coverage, wording)")
     matches = (
         counted.withColumn("token", F.expr(f"explode(sequence(start, {last}))"))
-        .groupBy(*pair)
+        .groupBy(*attempt, F.expr("if(wording = 0, NULL, shift) AS alignment"))
         .agg(
             F.expr("size(collect_set(token)) AS matched_tokens"),
-            F.expr("bool_or(reparameterised) AS reparameterised"),
+            F.expr("bool_or(reparameterised OR wording > 0) AS reparameterised"),
         )
         .withColumn("coverage", F.expr("matched_tokens / item_tokens"))
-        .where(f"matched_tokens >= {matching.min_tokens} OR coverage >= {matching.min_share}")
-    )
-    return matches.select(
-        "doc_id", "item_id", "matched_tokens", "coverage", "reparameterised", "text_hash"
+        .where(f"{is_long_passage} OR coverage >= {matching.min_share}")
+        .groupBy(*pair)
+        .agg(F.max_by(figures, preference).alias("best"))
     )
+    return matches.select("doc_id", "item_id", "best.*", "text_hash")
 
 
 def drop_contaminated(
@@ -168,11 +177,46 @@ def _window_hash(template: str) -> Column:
     return F.xxhash64(_cut(F.when(mostly_slots, F.col("words")).otherwise(F.col(template))))
 
 
+def _wordings(benchmark: DataFrame) -> DataFrame:
+    """Each ``item`` as written (wording 0), and with other numbers of words in its slots.
+
+    A longer or shorter name shifts all that follows it. Varying the few items instead of merging
+    the words of every document's names keeps that cost off the corpus.
+    """
+
+    def is_name(token: Column) -> Column:
+        return F.array_contains("names", token)
+
+    def is_spelt_number(token: Column) -> Column:
+        return F.lower(token).isin(NUMBER_WORDS)
+
+    def is_last_of_slot(token: Column, index: Column) -> Column:
+        after = F.coalesce(F.get("tokens", index + 1), F.lit(""))
+        return ~(is_name(token) & is_name(after) | is_spelt_number(token) & is_spelt_number(after))
+
+    def with_first_name(token: Column) -> Column:
+        return F.when(is_name(token), F.concat(F.lit("First"), token, F.lit(" "), token))
+
+    short = F.filter("tokens", is_last_of_slot)
+    long = F.transform(short, lambda token: F.coalesce(with_first_name(token), token))
+    texts = F.array_distinct(F.array(*(F.array_join(own, " ") for own in ("tokens", short, long))))
+    items = benchmark.select("item_id", "text").distinct()
+    parsed = items.select(
+        "item_id",
+        F.xxhash64("text").alias("item_hash"),
+        F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"),
+        F.array_distinct(F.regexp_extract_all("text", F.lit(_SURE_NAME), 0)).alias("names"),
+    )
+    worded = parsed.select("item_id", "item_hash", F.posexplode(texts).alias("wording", "text"))
+    return worded.select(F.struct("item_id", "item_hash", "wording").alias("item"), "text")
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Index each window also with its names spelt out, as a copy in another case shows none."""
     items = (
-        _templates(benchmark.select("item_id", "text").distinct(), "item_id", "text")
+        _templates(_wordings(benchmark), "item", "text")
         .where(F.size("words") >= max(matching.shortest_item, 1))
+        .where(f"id.wording = 0 OR size(words) >= {matching.window}")
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
         .withColumn("recased", _with_placeholders(_NUMBER, _UNIT))
     )
@@ -185,8 +229,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.xxhash64(_cut("words")),
     )
     return _positions(items).select(
-        F.col("id").alias("item_id"),
-        F.col("text_hash").alias("item_hash"),
+        "id.*",
         F.size("words").alias("item_tokens"),
         F.col("position").alias("start"),
         _cut("kinds").alias("kind"),
@@ -195,14 +238,14 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _consistent_windows(hits: DataFrame, pair: tuple[str, ...]) -> DataFrame:
+def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...]) -> DataFrame:
     """The ``start`` of each item window that is copied word for word or refilled consistently.
 
     An alignment is consistent if a value that the item repeats is replaced alike everywhere, and
     different names stay different.
     """
     slots = f"filter(arrays_zip(kind, original, filled), s -> s.kind != {_WORD})"
-    alignments = hits.groupBy(*pair, F.expr("position - start AS shift")).agg(
+    alignments = hits.groupBy(*attempt, F.expr("position - start AS shift")).agg(
         F.expr("collect_set(start) AS starts"),
         F.expr("collect_set(if(original = filled, start, NULL)) AS verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
@@ -216,7 +259,8 @@ def _consistent_windows(hits: DataFrame, pair: tuple[str, ...]) -> DataFrame:
     return alignments.withColumn(
         "consistent", F.expr(f"{one_filling_each} AND {names_apart}")
     ).selectExpr(
-        *pair,
+        *attempt,
+        "shift",
         "consistent AND size(starts) > size(verbatim) AS reparameterised",
         "explode(if(consistent, starts, verbatim)) AS start",
     )

@@ -1,7 +1,7 @@
 import pytest
 
 from garrigue.llm import decontamination
-from garrigue.llm.decontamination import drop_contaminated, find_contamination
+from garrigue.llm.decontamination import Matching, drop_contaminated, find_contamination
 from garrigue.llm.queries import benchmark_leaks
 from tests.llm.corpus import (
     assert_runs_no_python,
@@ -92,6 +92,28 @@ def test_inconsistent_slots_and_chance_overlaps_are_left_alone(found, case):
     assert case not in found
 
 
+def test_slots_may_be_refilled_with_more_or_fewer_words(spark):
+    # A question made up for the test.
+    swap = (
+        "If {0} now gives all of the pens to {1} and asks for {2} of them back, will {0} then "
+        "have more pens left than {1} has in the end?"
+    )
+    short = swap.format("Tom", "Ann", 3)
+    long = swap.format("Mary Jane", "Li Wei", 40)
+    spelt = swap.format("Jean-Luc Martin", "Ana Maria Costa", "two hundred forty-one")
+    merged = swap.format("Mary Jane", "Mary Jane", 40)
+    texts = documents(spark, [amid_prose(text) for text in (short, long, merged)])
+    found = find_contamination(texts, benchmark(spark, [(1, short), (2, spelt)]))
+    rows = tuples(found, "doc_id", "item_id", "coverage", "reparameterised")
+    # The text with merged names shares a passage with an item, but is no refilling of it.
+    assert [row for row in rows if row[2] >= Matching().min_share] == [
+        (0, 1, 1.0, False),
+        (0, 2, 1.0, True),
+        (1, 1, 1.0, True),
+        (1, 2, 1.0, True),
+    ]
+
+
 def test_given_documents_equal_a_substring_search(spark, data_dir):
     texts = [(i, text.upper()) for i, text in given_rows(data_dir, "documents", "doc_id", "text")]
     items = given_rows(data_dir, "benchmark", "item_id", "text")
