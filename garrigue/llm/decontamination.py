@@ -220,12 +220,12 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
         .withColumn("recased", _with_placeholders(_NUMBER, _UNIT))
     )
-    has_wording = F.expr(
-        f"2 * size(filter(slice(kinds, position, width), k -> k IN ({_WORD}, {_NAME}))) >= width"
-    )
+    # No lambda may be used per window: Spark would then buffer a copy of the item for each window.
+    words_and_names = F.array_remove(F.array_remove(_cut("kinds"), _NUMBER), _UNIT)
+    has_words = 2 * F.size(words_and_names) >= F.col("width")
     hashes = F.array(
         _window_hash("template"),
-        F.when(has_wording, F.xxhash64(_cut("recased"))),
+        F.xxhash64(_cut(F.when(has_words, F.col("recased")).otherwise(F.col("words")))),
         F.xxhash64(_cut("words")),
     )
     return _positions(items).select(
@@ -234,7 +234,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.col("position").alias("start"),
         _cut("kinds").alias("kind"),
         _cut("words").alias("original"),
-        F.explode(F.array_distinct(F.array_compact(hashes))).alias("hash"),
+        F.explode(F.array_distinct(hashes)).alias("hash"),
     )
 
 

@@ -137,6 +137,13 @@ def test_odd_rows_with_and_without_broadcast(spark, monkeypatch, broadcast_hashe
     assert tuples(drop_contaminated(rows, items)) == tuples(kept)
 
 
+def test_a_very_long_item_is_matched_whole_with_a_longer_name(spark):
+    story = f"{made_up_text(5_000, 1)} {{0}} {made_up_text(5_000, 2)} {{0}} left"
+    copy, items = documents(spark, [story.format("Mary Jane")]), [(1, story.format("Tom"))]
+    found = find_contamination(copy, benchmark(spark, items))
+    assert tuples(found, "matched_tokens", "coverage", "reparameterised") == [(10_005, 1.0, True)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(documents(spark, [SUM]), benchmark(spark, [])).count() == 1
