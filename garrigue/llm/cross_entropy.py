@@ -5,18 +5,16 @@ have the same vocabulary, order and smoothing:
 
     P(w | v) = (count(v, w) + prior * P(w)) / (count(v) + prior)
 
-where P(w) is the add-one share of the word. The vocabulary has a proven bound and is broadcast. The
-bigram counts grow with the corpus, so they are spread over shards. Each batch of documents sends a
-shard its own counts of that shard's bigrams, and is answered with their counts in the whole corpus.
-A batch names a bigram only once, so even the commonest is no hot key.
+where P(w) is the add-one share of the word. Words and bigrams both grow with the corpus, so they are
+named by 64-bit hashes and spread over shards. Each batch of documents sends a shard its own counts
+of that shard's words, and is answered with their counts in the whole corpus; then it does the same
+with its bigrams. A batch names a word or bigram only once, so even the commonest is no hot key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 from string import punctuation
 
 import numpy as np
@@ -24,32 +22,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from garrigue.functions.expressions import exprs, quoted
-from garrigue.llm.batches import (
-    Words,
-    as_lists,
-    by_bytes,
-    flat,
-    list_lengths,
-    offsets_of,
-    run_starts,
-)
-from garrigue.session import materialize, scratch_space, shuffle_partitions
+from garrigue.functions.expressions import quoted
+from garrigue.llm.batches import Words, as_lists, by_bytes, offsets_of, run_starts
+from garrigue.session import materialize, shuffle_partitions
 
 # Up to this many ids of target documents are broadcast.
 BROADCAST_IDS = 8_000_000
 
-_SPLIT_BYTES = 12 << 20
+_BYTES_PER_TOKEN = 6
 
-# The first two ids: the border between documents, and any word outside the vocabulary.
-_BORDER, _UNKNOWN, _FIRST_WORD = range(3)
+# The border between documents, and any word outside the vocabulary. No word holds a space.
+_BORDER, _UNKNOWN = (np.uint64(xxh3_64_intdigest(name)) for name in (b" end", b" unknown"))
+# An odd factor, by which the order of a bigram's words shows in its hash.
+_CONTEXT_FACTOR = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 _MODELS = ("target", "background")
-_WORD_COUNTS = "word string, target bigint, background bigint"
-_TOKENS = "batch int, doc_id bigint, in_target boolean, ids array<int>"
-_REQUESTS = "shard int, batch int, cell array<int>, target array<int>, background array<int>"
-_ANSWERS = "shard int, batch int, target array<bigint>, background array<bigint>"
+_SUMS = ("n_known", "target", "background", "unknown_target", "unknown_background")
+_BATCHES = "doc_id array<bigint>, n_tokens bigint, texts binary, codes binary, words binary"
+_MESSAGES = "shard int, batch bigint, counts binary"
+_WORD_ANSWERS = ", ".join([_MESSAGES, *(f"{name} bigint" for name in _SUMS)])
 _LOSSES = "doc_id bigint, n_tokens int, target_loss double, background_loss double"
 
 
@@ -57,12 +50,12 @@ _LOSSES = "doc_id bigint, n_tokens int, target_loss double, background_loss doub
 class BigramSettings:
     """What the two models share.
 
-    A word is in the vocabulary if it occurs twice in the target and makes up ``min_share`` of it,
-    so there are at most ``1 / min_share`` such words; all others are counted and scored as one
-    unknown word. ``batch_tokens`` sizes the work in memory and does not change the result.
+    A word is in the vocabulary if it occurs ``min_count`` times in all rows, target or not, however
+    many there are. The others are one unknown word, from which each model learns how often it meets
+    a new one. ``batch_tokens`` sizes the work in memory and does not change the result.
     """
 
-    min_share: float = 1e-6
+    min_count: int = 2
     prior: float = 1000.0
     batch_tokens: int = 1_000_000
 
@@ -83,7 +76,7 @@ def cross_entropy_difference(
 
     Tokens are the lower-case words of the whole text and its end, so a null or empty text has one.
     Repeated rows and rows with null ids are counted and scored like any other. Without target rows,
-    every word is unknown.
+    the target model finds all words equally likely.
     """
     spark = documents.sparkSession
     rows = documents.selectExpr(
@@ -91,19 +84,28 @@ def cross_entropy_difference(
         f"{quoted(text_column)} AS text",
         f"coalesce({quoted(target_column)}, false) AS in_target",
     )
-    words, counts = _shared_vocabulary(rows, settings.min_share)
-    # A shard may hear from every batch, so there are no more batches than tokens in a batch.
-    n_tokens = int(counts[1].sum())
-    n_batches = min(n_tokens // settings.batch_tokens, math.isqrt(n_tokens))
-    n_batches = max(n_batches, shuffle_partitions(spark))
-    models = spark.sparkContext.broadcast(_Models(words, counts, settings.prior, n_batches))
-
-    dealt = rows.withColumn("batch", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_batches}))"))
-    tokens = materialize(dealt.mapInArrow(lambda b: map(models.value.tokens, _parts(b)), _TOKENS))
-    requests = tokens.groupBy("batch").applyInArrow(lambda b: models.value.requests(b), _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(_answers, _ANSWERS)
-    answered = tokens.groupBy("batch").cogroup(answers.groupBy("batch"))
-    losses = answered.applyInArrow(lambda batch, got: models.value.losses(batch, got), _LOSSES)
+    packed = rows.mapInArrow(lambda parts: _batches(parts, settings.batch_tokens), _BATCHES)
+    batches = materialize(packed.withColumn("batch", F.monotonically_increasing_id()))
+    n_tokens = batches.agg(F.sum("n_tokens")).first()[0] or 0
+    n_shards = max(n_tokens // settings.batch_tokens, shuffle_partitions(spark))
+
+    words = materialize(
+        batches.select("batch", "words")
+        .mapInArrow(lambda parts: _word_requests(parts, n_shards), _MESSAGES)
+        .groupBy("shard")
+        .applyInArrow(lambda asked: _word_answers(asked, settings.min_count), _WORD_ANSWERS)
+    )
+    n_known, *sums = (total or 0 for total in words.agg(*map(F.sum, _SUMS)).first())
+    models = _Models(settings, n_shards, n_known + 1, *np.reshape(sums, (2, 2, 1)))
+
+    by_batch, words = batches.groupBy("batch"), words.drop(*_SUMS)
+    requests = by_batch.cogroup(words.groupBy("batch")).applyInArrow(
+        lambda batch, got: models.requests(batch, got), _MESSAGES
+    )
+    bigrams = requests.groupBy("shard").applyInArrow(lambda asked: _answers(asked)[0], _MESSAGES)
+    answers = words.withColumn("order", F.lit(1)).union(bigrams.withColumn("order", F.lit(2)))
+    answered = by_batch.cogroup(answers.groupBy("batch"))
+    losses = answered.applyInArrow(lambda batch, got: models.losses(batch, got), _LOSSES)
     return losses.withColumn("score", F.expr("target_loss - background_loss"))
 
 
@@ -113,115 +115,153 @@ def mark_target(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     if listed.count() <= BROADCAST_IDS:
         return texts.join(F.broadcast(listed), "doc_id", "left")
-    # Scoring reads the texts twice, and they are to be shuffled only once.
-    return materialize(texts.join(listed, "doc_id", "left"))
-
-
-def _shared_vocabulary(rows: DataFrame, min_share: float) -> tuple[pa.Array, np.ndarray]:
-    """The known words, and for both models the count of every id."""
-    sums = exprs("sum(target) AS target", "sum(background) AS background")
-    partial = rows.mapInArrow(lambda batches: map(_word_counts, _parts(batches)), _WORD_COUNTS)
-    with scratch_space(rows.sparkSession):
-        words = materialize(partial.groupBy("word").agg(*sums))
-        totals = np.array([total or 0 for total in words.agg(*sums).first()])
-        least = max(2, math.ceil(min_share * totals[0]))
-        known = words.where(f"word IS NULL OR target >= {least}").toArrow()
-    known = known.sort_by("word", null_placement="at_start")
-    counts = np.stack([known[name].to_numpy() for name in _MODELS])
-    borders, unknown = counts[:, :1].sum(axis=1), totals - counts.sum(axis=1)
-    return known["word"][1:].combine_chunks(), np.column_stack([borders, unknown, counts[:, 1:]])
+    return texts.join(listed, "doc_id", "left")
 
 
+@dataclass(frozen=True)
 class _Models:
-    """The part of both models that every task has, and the steps that are taken with it.
+    """The few numbers that every task has of both models, and the steps that are taken with them.
 
-    Bigram ``(v, w)`` has the key ``v * size + w``. The key's remainder by the number of shards is
-    its shard and the quotient its cell, which there are enough shards to keep within an int.
+    They are the vocabulary's ``size`` and, in a row per model, the counts of all tokens and of the
+    unknown ones.
     """
 
-    def __init__(self, words: pa.Array, counts: np.ndarray, prior: float, least_shards: int):
-        self._words, self._counts, self._prior = words, counts, prior
-        self._size = counts.shape[1]
-        self._shares = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-        enough = count(max(least_shards, self._size**2 // 2**31 + 1))
-        self._n_shards = next(n for n in enough if math.gcd(n, self._size) == 1)
-
-    def tokens(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        words = _words(rows["text"])
-        id_of = pc.add(pc.index_in(words.spellings, self._words), _FIRST_WORD).fill_null(_UNKNOWN)
-        ids = np.insert(id_of.to_numpy().astype(np.int32)[words.codes], words.offsets[1:], _BORDER)
-        lists = as_lists(offsets_of(np.diff(words.offsets) + 1), ids)
-        return rows.select(["batch", "doc_id", "in_target"]).append_column("ids", lists)
-
-    def requests(self, batch: pa.Table) -> pa.Table:
-        """The batch's distinct bigrams with their counts, in order, in one row per shard."""
-        in_target = np.repeat(batch["in_target"].to_numpy(), list_lengths(batch["ids"]))
-        marked = np.sort(self._places(flat(batch["ids"])) << 1 | in_target)
-        starts = run_starts(marked >> 1)
-        shard, cell = np.divmod(marked[starts] >> 1, 2**31)
-        target = np.add.reduceat(marked & 1, starts)
-        background = np.diff(starts, append=len(marked))
-        offsets = np.append(run_starts(shard), len(shard))
-        shards = shard[offsets[:-1]].astype(np.int32)
-        lists = (as_lists(offsets, part.astype(np.int32)) for part in (cell, target, background))
-        columns = [shards, np.full_like(shards, batch["batch"][0].as_py()), *lists]
-        return pa.table(columns, ["shard", "batch", "cell", *_MODELS])
+    settings: BigramSettings
+    n_shards: int
+    size: int
+    totals: np.ndarray
+    unknown: np.ndarray
+
+    def requests(self, batch: pa.Table, answers: pa.Table) -> pa.Table:
+        """The batch's distinct bigrams with their counts, given the answers about its words."""
+        lengths, in_target = _unpacked(batch["texts"][0])
+        _, keys, _ = self._tokens(batch, answers)
+        distinct, background = np.unique(keys, return_counts=True)
+        held, uses = np.unique(keys[np.repeat(in_target > 0, lengths)], return_counts=True)
+        target = np.zeros_like(background)
+        target[np.searchsorted(distinct, held)] = uses
+        counts = np.stack([distinct.view(np.int64), target, background])
+        return pa.table(_requests(batch["batch"][0].as_py(), counts, self.n_shards))
 
     def losses(self, batch: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss of each document's tokens under both models."""
-        word, lengths = flat(batch["ids"]), list_lengths(batch["ids"])
-        answers = answers.sort_by("shard")
-        context, owner = np.roll(word, 1), np.repeat(np.arange(len(batch)), lengths)
-        bigram = np.unique(self._places(word), return_inverse=True)[1]
+        lengths, in_target = _unpacked(batch["texts"][0])
+        word, keys, counts = self._tokens(batch, answers.filter(pc.field("order") == 1))
+        pair_counts = _in_order(answers.filter(pc.field("order") == 2))
+        shares, prior = (counts + 1) / (self.totals + self.size), self.settings.prior
+        context, owner = np.roll(word, 1), np.repeat(np.arange(len(lengths)), lengths)
+        bigram = np.unique(keys, return_inverse=True)[1]
         own_pairs, own_contexts = _uses_by_owner(owner, bigram), _uses_by_owner(owner, context)
-        result = {"doc_id": batch["doc_id"], "n_tokens": lengths}
-        for model, is_member in enumerate([batch["in_target"].to_numpy()[owner], True]):
-            pairs = flat(answers[_MODELS[model]])[bigram] - is_member * own_pairs
-            contexts = self._counts[model][context] - is_member * own_contexts
-            chance = (pairs + self._prior * self._shares[model][word]) / (contexts + self._prior)
+        result = {"doc_id": batch["doc_id"][0].values, "n_tokens": lengths.astype(np.int32)}
+        for model, is_member in enumerate([(in_target > 0)[owner], True]):
+            pairs = pair_counts[model][bigram] - is_member * own_pairs
+            contexts = counts[model][context] - is_member * own_contexts
+            chance = (pairs + prior * shares[model][word]) / (contexts + prior)
             result[f"{_MODELS[model]}_loss"] = np.bincount(owner, -np.log(chance)) / lengths
         return pa.table(result)
 
-    def _places(self, ids: np.ndarray) -> np.ndarray:
-        """Shard and cell of each token's bigram, as one number. Every text ends in a border."""
-        cell, shard = np.divmod(np.roll(ids, 1).astype(np.int64) * self._size + ids, self._n_shards)
-        return shard << 31 | cell
+    def _tokens(self, batch: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
+        """Each token's word number and bigram hash, and both models' counts by word number."""
+        (codes,), counts = _unpacked(batch["codes"][0]), _in_order(answers)
+        hashes = np.append(_unpacked(batch["words"][0])[0].view(np.uint64), _UNKNOWN)
+        is_known = _is_known(hashes[:-1], counts, self.settings.min_count)
+        word = np.where(is_known[codes], codes, len(hashes) - 1)
+        # Every text ends in a border, so the last token is also the context of the first.
+        keys = np.roll(hashes[word], 1) * _CONTEXT_FACTOR + hashes[word]
+        return word, keys, np.hstack([counts, self.unknown])
+
+
+def _batches(parts: Iterable[pa.RecordBatch], batch_tokens: int) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        for run in by_bytes(part["text"], _BYTES_PER_TOKEN * batch_tokens):
+            yield _batch(part[run])
+
+
+def _batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row: the sorted hashes of the ``words`` with their counts, and the tokens' ``codes``."""
+    words, in_target = _words(rows["text"]), rows["in_target"].to_numpy(zero_copy_only=False)
+    hashed = np.fromiter(map(xxh3_64_intdigest, words.spellings.cast("binary").tolist()), np.uint64)
+    hashes, code_of = np.unique(np.append(hashed, _BORDER), return_inverse=True)
+    codes = np.insert(code_of[words.codes], words.offsets[1:], code_of[-1])
+    lengths = np.diff(words.offsets) + 1
+    target = np.bincount(codes[np.repeat(in_target, lengths)], minlength=len(hashes))
+    return pa.record_batch(
+        {
+            "doc_id": as_lists([0, len(rows)], rows["doc_id"]),
+            "n_tokens": [len(codes)],
+            "texts": [_packed(np.stack([lengths, in_target]))],
+            "codes": [_packed(codes[None])],
+            "words": [_packed(np.stack([hashes.view(np.int64), target, np.bincount(codes)]))],
+        }
+    )
+
+
+def _words(texts: pa.Array) -> Words:
+    written = Words.split(texts)
+    return written.respelt(pc.utf8_trim(pc.utf8_lower(written.spellings), punctuation))
+
+
+def _is_known(hashes: np.ndarray, counts: np.ndarray, min_count: int) -> np.ndarray:
+    return (counts[1] >= min_count) | (hashes == _BORDER)
+
 
+def _word_requests(parts: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        for batch, words in zip(part["batch"].tolist(), part["words"]):
+            yield _requests(batch, _unpacked(words), n_shards)
 
-def _answers(requests: pa.Table) -> pa.Table:
-    """Replace the counts in all requests to a shard by their totals."""
-    cell = pa.array(flat(requests["cell"])).dictionary_encode().indices.to_numpy()
-    offsets = offsets_of(list_lengths(requests["cell"]))
-    answers = requests.select(["shard", "batch"])
-    for name in _MODELS:
-        totals = np.bincount(cell, flat(requests[name])).astype(np.int64)
-        answers = answers.append_column(name, as_lists(offsets, totals[cell]))
+
+def _word_answers(requests: pa.Table, min_count: int) -> pa.Table:
+    """A shard's answers about words. The first also carries the shard's part of the ``_SUMS``."""
+    answers, hashes, totals = _answers(requests)
+    is_known = _is_known(hashes, totals, min_count)
+    sums = is_known.sum(), *totals.sum(axis=1), *totals[:, ~is_known].sum(axis=1)
+    for name, total in zip(_SUMS, sums):
+        answers = answers.append_column(name, [np.pad([total], (0, len(answers) - 1))])
     return answers
 
 
+def _requests(batch: int, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Cut sorted hashes and their counts into one row per shard, which has a range of hashes."""
+    shard = (counts[0].view(np.uint64) >> 32) * n_shards >> 32
+    starts = run_starts(shard)
+    pieces = [_packed(piece) for piece in np.hsplit(counts, starts[1:])]
+    columns = [shard[starts].astype(np.int32), np.full(len(starts), batch), pieces]
+    return pa.record_batch(columns, ["shard", "batch", "counts"])
+
+
+def _answers(requests: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The requests to a shard with totals for counts, and its distinct hashes with their totals."""
+    asked = [_unpacked(counts) for counts in requests["counts"]]
+    hashes, *counts = np.hstack(asked)
+    coded = pa.array(hashes).dictionary_encode()
+    cell = coded.indices.to_numpy()
+    totals = np.stack([np.bincount(cell, own) for own in counts]).astype(np.int64)
+    cells = np.split(cell, offsets_of([own.shape[1] for own in asked])[1:-1])
+    pieces = pa.array([_packed(totals.take(own, axis=1)) for own in cells])
+    answers = requests.select(["shard", "batch"]).append_column("counts", pieces)
+    return answers, coded.dictionary.to_numpy().view(np.uint64), totals
+
+
+def _in_order(answers: pa.Table) -> np.ndarray:
+    """Both models' totals, in the order in which a batch asked for them."""
+    return np.hstack([_unpacked(counts) for counts in answers.sort_by("shard")["counts"]])
+
+
 def _uses_by_owner(owner: np.ndarray, item: np.ndarray) -> np.ndarray:
     _, inverse, uses = np.unique(owner << 32 | item, return_inverse=True, return_counts=True)
     return uses.astype(np.int32)[inverse]
 
 
-def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for batch in batches for run in by_bytes(batch["text"], _SPLIT_BYTES))
+def _packed(numbers: np.ndarray) -> bytes:
+    """A matrix of integers, compressed with bytes of equal weight together, as most are zero."""
+    digits = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(*numbers.shape, 8)
+    body = pa.compress(digits.swapaxes(1, 2).copy().data, "zstd", asbytes=True)
+    return np.array(numbers.shape, "<i4").tobytes() + body
 
 
-def _words(texts: pa.Array) -> Words:
-    written = Words.split(texts)
-    return written.respelt(pc.utf8_trim(pc.utf8_lower(written.spellings), punctuation))
-
-
-def _word_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The counts of a batch's words, with null for the ends of its texts."""
-    words, in_target = _words(rows["text"]), rows["in_target"].to_numpy(zero_copy_only=False)
-    size = len(words.spellings)
-    target = np.bincount(words.codes[np.repeat(in_target, np.diff(words.offsets))], minlength=size)
-    return pa.record_batch(
-        {
-            "word": pa.concat_arrays([words.spellings, pa.nulls(1, pa.string())]),
-            "target": np.append(target, in_target.sum()),
-            "background": np.append(np.bincount(words.codes, minlength=size), len(rows)),
-        }
-    )
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    height, width = np.frombuffer(data, "<i4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * height * width, "zstd"), np.uint8)
+    return np.stack(planes.reshape(height, 8, width).swapaxes(0, 1), axis=2).view("<i8")[..., 0]

@@ -24,9 +24,8 @@ def plain_losses(rows, settings=BigramSettings()):
     """For each row, its tokens and its mean loss under both models, by counting in dictionaries."""
     texts = [(text or "").lower().split() for _, text, _ in rows]
     texts = [[bare for word in text if (bare := word.strip(punctuation))] for text in texts]
-    target = Counter(word for text, row in zip(texts, rows) if row[2] for word in [*text, " end"])
-    least = max(2, settings.min_share * target.total())
-    vocabulary = {word for word, count in target.items() if count >= least} | {" end", " unknown"}
+    uses = Counter(word for text in texts for word in text)
+    vocabulary = {word for word in uses if uses[word] >= settings.min_count} | {" end", " unknown"}
     texts = [[word if word in vocabulary else " unknown" for word in text] for text in texts]
     bigrams = [Counter(zip([" end", *text], [*text, " end"])) for text in texts]
     sums = [[len(text) + 1, 0, 0] for text in texts]
@@ -66,12 +65,21 @@ def test_unmarked_documents_of_the_target_s_kind_score_lowest(spark):
     assert {doc_id % 3 for _, doc_id in tuples(scored, "score", "doc_id")[:50]} == {0}
 
 
+def test_words_that_only_the_background_uses_are_told_from_the_target_s_rare_words(spark):
+    rows = [(i, f"{made_up_text(20, i)} rare{i}", True) for i in range(40)]
+    rows += [(i, f"{made_up_text(10, i)} {'casino ' * 10}", False) for i in range(40, 80)]
+    rows += [(80, "casino", False), (81, "rare7", False)]
+    scored = cross_entropy_difference(frame(spark, DDL, rows), "good")
+    scores = dict(tuples(scored, "doc_id", "score"))
+    assert scores[80] > 1 > 0 > scores[81]
+
+
 def test_a_hot_bigram_and_small_batches_change_nothing(spark):
     rows = [(i, "of the " * 40 + made_up_text(60, i), i % 2 == 0) for i in range(120)]
-    given, settings = frame(spark, DDL, rows), BigramSettings(min_share=1e-3, batch_tokens=300)
+    given, settings = frame(spark, DDL, rows), BigramSettings(min_count=17, batch_tokens=300)
     split = cross_entropy_difference(given.repartition(9), "good", settings)
     assert_as_counted(split, plain_losses(rows, settings))
-    whole = cross_entropy_difference(given, "good", BigramSettings(min_share=1e-3))
+    whole = cross_entropy_difference(given, "good", BigramSettings(min_count=17))
     assert tuples(split) == tuples(whole)
 
 
