@@ -3,9 +3,9 @@
 See Arasu and Garcia-Molina, "Extracting structured data from web pages" (2003). Tokens that one
 part of a template prints occur equally often on every page, so tokens are grouped into classes by
 their vectors of occurrences over the host's pages. A vector is held as a sum of hashes, which Spark
-adds up in parts, so the pages of a host never meet in one task. On each page, the classes that are
-ordered and nest within each other are the template, and the texts that they leave are its slots.
-The article is then chosen among the slots.
+adds up in parts, so the pages of a host never meet in one task. A page is given only the classes of
+its own tokens. Those that are ordered and nest within each other are its template, and the texts
+that they leave are its slots. The article is then chosen among the slots.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs
@@ -25,43 +27,31 @@ from garrigue.llm.page_tokens import Page, PageReader, is_tag
 from garrigue.operators.skew import balanced_join
 from garrigue.session import materialize
 
+# Up to this many tokens of classes are broadcast. Beyond it, tokens and pages are shuffled.
+BROADCAST_TOKENS = 1_000_000
+
 _HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^:/?#]+)"
 _BATCH_BYTES = 2 << 20
-# A token that every page has, by which a host's pages are counted.
-_ANY_PAGE = -1
+# A token in its class: the three numbers that name and rank the class, its place there, and itself.
+_MEMBER = "support", "size", "head", "place", "token"
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
-    """Each ``host`` of ``pages(page_id, url, html)`` with its equivalence ``classes`` of tokens.
+def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """One row for each equivalence class of each ``host`` of ``pages(page_id, url, html)``.
 
-    A class lists its tokens in their usual order, and occurs on ``min_pages`` pages and on the
-    share ``min_share`` of the host's. A host's classes therefore hold no more tokens than
-    ``1 / min_share`` average pages. The most widespread come first.
+    A class lists its ``tokens`` in their usual order. Its ``support`` is the number of pages that
+    it occurs on, which is at least ``min_pages`` however large the host is.
     """
-
-    @F.arrow_udf("array<struct<token: bigint, times: int, first: int>>")
-    def occurrences(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = PageReader()
-        fields = [("token", pa.int64()), ("times", pa.int32()), ("first", pa.int32())]
-        for batch in batches:
-            for run in by_bytes(batch, _BATCH_BYTES):
-                counted = [_occurrences(reader.read(html)) for html in batch[run].tolist()]
-                yield pa.array(counted, pa.list_(pa.struct(fields)))
-
-    tokens = _with_host(pages).select("host", "page_id", F.inline(occurrences("html")))
+    tokens = _with_host(pages).select("host", "page_id", _page_tokens())
     vectors = tokens.groupBy("host", "token").agg(
         *exprs("count(*) AS support", "sum(hash(page_id, times)) AS vector", "sum(first) AS place")
     )
-    frequent = materialize(vectors.where(F.col("support") >= min_pages))
-    sizes = frequent.where(f"token = {_ANY_PAGE}").selectExpr("host", "support AS n_pages")
-    classes = (
-        balanced_join(frequent, sizes, ["host"], "inner")
-        .where(f"token != {_ANY_PAGE} AND support >= {min_share} * n_pages")
+    return (
+        vectors.where(f"support >= {min_pages} AND host IS NOT NULL")
         .groupBy("host", "support", "vector")
         .agg(F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"))
+        .drop("vector")
     )
-    ranked = "sort_array(collect_list(struct(support, size(tokens), tokens)), false).tokens"
-    return classes.groupBy("host").agg(F.expr(f"{ranked} AS classes"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -72,18 +62,63 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Every row is kept and read whole; null, empty and article-less pages give an empty text. Pages
     without a host, or of one with too few pages for a template, are judged by their markup alone.
     """
-    templates = materialize(deduce_templates(pages)) if templates is None else templates
+    if templates is None:
+        # Classes are far fewer than tokens: a file per shuffle partition would be nearly empty.
+        n_cores = pages.sparkSession.sparkContext.defaultParallelism
+        templates = materialize(deduce_templates(pages).coalesce(n_cores))
+    members = templates.selectExpr(
+        "host",
+        "support",
+        "size(tokens) AS size",
+        "tokens[0] AS head",
+        "posexplode(tokens) AS (place, token)",
+    )
+    extract = _by_broadcast if members.count() <= BROADCAST_TOKENS else _by_join
+    return extract(_with_host(pages), members)
+
+
+def _by_broadcast(pages: DataFrame, members: DataFrame) -> DataFrame:
+    """Look up each page's tokens in the task that reads it."""
+    keyed = members.selectExpr("xxhash64(host) ^ token AS key", *_MEMBER).toArrow().sort_by("key")
+    shared = pages.sparkSession.sparkContext.broadcast(np.array(keyed.columns, np.int64))
+
+    def text_of(page: Page, host: int) -> str:
+        keys, fields = shared.value[0], shared.value[1:]
+        own = np.array([*{*page.tokens, content_token(page)}]) ^ host
+        first, end = (np.searchsorted(keys, own, side) for side in ("left", "right"))
+        return _main_text(page, fields[:, first[first < end]].T.tolist())
 
     @F.arrow_udf("string")
     def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         reader = PageReader()
-        for htmls, classes in batches:
+        for htmls, hosts in batches:
             for run in by_bytes(htmls, _BATCH_BYTES):
-                pairs = zip(htmls[run].tolist(), _as_python(classes[run]))
-                yield pa.array([_main_text(reader.read(html), own) for html, own in pairs])
+                pairs = zip(htmls[run].tolist(), hosts[run].tolist())
+                yield pa.array([text_of(reader.read(html), host) for html, host in pairs])
 
-    matched = _with_host(pages).join(templates, "host", "left")
-    return matched.select("page_id", "url", main_text("html", "classes").alias("text"))
+    return pages.select("page_id", "url", main_text("html", F.xxhash64("host")).alias("text"))
+
+
+def _by_join(pages: DataFrame, members: DataFrame) -> DataFrame:
+    """Join the pages' tokens to the classes, and bring each page what it holds of them."""
+
+    @F.arrow_udf("string")
+    def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reader = PageReader()
+        for htmls, held in batches:
+            for run in by_bytes(htmls, _BATCH_BYTES):
+                pairs = zip(htmls[run].tolist(), held[run].tolist())
+                yield pa.array([_main_text(reader.read(html), own or []) for html, own in pairs])
+
+    pages = pages.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    tokens = pages.select("host", "page", _page_tokens()).select("host", "page", "token")
+    held = (
+        balanced_join(tokens, members, ["host", "token"], "inner")
+        .groupBy("host", "page")
+        .agg(F.collect_set(F.array(*_MEMBER)).alias("held"))
+    )
+    matched = balanced_join(pages, held, ["host", "page"])
+    return matched.select("page_id", "url", main_text("html", "held").alias("text"))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -91,14 +126,24 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", host.alias("host"))
 
 
-def _occurrences(page: Page) -> list[tuple[int, int, int]]:
-    counted = enumerate(Counter([_ANY_PAGE, *page.tokens, content_token(page)]).items())
-    return [(token, times, first) for first, (token, times) in counted]
+def _page_tokens() -> Column:
+    """A row for each distinct ``token`` of ``html``: how many ``times`` it occurs, and how soon."""
 
+    @F.arrow_udf("array<struct<token: bigint, times: int, first: int>>")
+    def occurrences(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = PageReader()
+        fields = [("token", pa.int64()), ("times", pa.int32()), ("first", pa.int32())]
+        for batch in batches:
+            for run in by_bytes(batch, _BATCH_BYTES):
+                counted = [_occurrences(reader.read(html)) for html in batch[run].tolist()]
+                yield pa.array(counted, pa.list_(pa.struct(fields)))
 
-def _as_python(classes: pa.Array) -> Iterator[list[list[int]]]:
-    for own in classes.to_numpy(zero_copy_only=False):
-        yield [] if own is None else [tokens.tolist() for tokens in own]
+    return F.inline(occurrences("html"))
+
+
+def _occurrences(page: Page) -> list[tuple[int, int, int]]:
+    counted = enumerate(Counter([*page.tokens, content_token(page)]).items())
+    return [(token, times, first) for first, (token, times) in counted]
 
 
 def nest_classes(tokens: Sequence[int], classes: Sequence[Sequence[int]]) -> list[Sequence[int]]:
@@ -129,10 +174,17 @@ def _fits_between(inner: list[int], run_length: int, outer: list[int]) -> bool:
     return all(bisect_left(outer, first) == bisect_left(outer, last) for first, last in runs)
 
 
-def _main_text(page: Page, classes: Sequence[Sequence[int]]) -> str:
+def _whole_classes(held: list[list[int]]) -> Iterator[list[int]]:
+    """The classes of which all members are held, the most widespread first."""
+    for (_, size, _), members in groupby(sorted(held, reverse=True), lambda member: member[:3]):
+        if len(tokens := [member[-1] for member in members]) == size:
+            yield tokens[::-1]
+
+
+def _main_text(page: Page, held: list[list[int]]) -> str:
     # A class without a tag, or one that only copies of this page have, is data that recurs.
-    own = content_token(page)
+    own, classes = content_token(page), _whole_classes(held)
     eligible = [members for members in classes if any(map(is_tag, members)) and own not in members]
     template = set().union(*nest_classes(page.tokens, eligible))
-    blocks = article_blocks(page, template, recurring=set().union(*classes))
+    blocks = article_blocks(page, template, recurring={member[-1] for member in held})
     return "\n\n".join(block.text for block in blocks)

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from garrigue.llm import page_templates
 from garrigue.llm.page_templates import deduce_templates, extract_main_text, nest_classes
 from garrigue.llm.queries import page_main_text
 from tests.llm.corpus import given_rows, made_up_text, with_clashing_columns
@@ -60,7 +61,13 @@ def extracted(spark, htmls, url="https://one.example/"):
     return [text for _, text in tuples(extract_main_text(pages), "page_id", "text")]
 
 
-def test_given_pages_equal_their_article_elements(spark, data_dir):
+@pytest.fixture(params=["broadcast", "joined"])
+def either_lookup(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(page_templates, "BROADCAST_TOKENS", -1)
+
+
+def test_given_pages_equal_their_article_elements(spark, data_dir, either_lookup):
     expected = []
     for page_id, url, page in sorted(given_rows(data_dir, "pages", "page_id", "url", "html")):
         parts = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
@@ -69,7 +76,7 @@ def test_given_pages_equal_their_article_elements(spark, data_dir):
     assert tuples(page_main_text(spark, data_dir)) == expected
 
 
-def test_each_host_gets_its_own_template(spark):
+def test_each_host_gets_its_own_template(spark, either_lookup):
     made = [
         (f"http://Site{host}.example:80/{number}", *made_up_page(layout, number))
         for host, layout in enumerate(LAYOUTS)
@@ -87,11 +94,17 @@ def test_without_hints_only_the_template_reveals_the_article(spark):
     assert extracted(spark, [*pages, no_article]) == [*articles, ""]
 
 
+def test_a_small_section_of_a_large_host_keeps_its_template(spark, either_lookup):
+    made = [made_up_page("plain" if number < 9 else "semantic", number) for number in range(300)]
+    pages, articles = zip(*made)
+    assert extracted(spark, pages) == list(articles)
+
+
 def test_classes_hold_the_tokens_with_equal_occurrence_vectors(spark):
     htmls = ("<div>Top</div>" + f"<p>{n}</p>" * n + "<li>Odd" * (n % 2) for n in range(12))
     pages = [(page_id, "//host", page) for page_id, page in enumerate(htmls)]
-    ((_, classes),) = deduce_templates(frame(spark, DDL, pages)).collect()
-    assert list(map(len, classes)) == [3, 2, 3]
+    classes = deduce_templates(frame(spark, DDL, pages)).selectExpr("support", "size(tokens)")
+    assert tuples(classes) == [(6, 3), (11, 2), (12, 3)]
 
 
 def test_only_ordered_and_nested_classes_are_valid():
@@ -132,7 +145,7 @@ ODD_PAGES = {
 
 
 @pytest.mark.parametrize("url", [None, "no address", "https://odd.example"])
-def test_odd_rows_and_clashing_columns(spark, url):
+def test_odd_rows_and_clashing_columns(spark, url, either_lookup):
     rows = [(number or None, url, page) for number, page in enumerate(ODD_PAGES)] * 2
     pages = with_clashing_columns(frame(spark, DDL, rows), "host", "classes", "text", "token")
     found = tuples(extract_main_text(pages), "page_id", "text")
