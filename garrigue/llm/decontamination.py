@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from garrigue.functions.expressions import quoted
 from garrigue.session import materialize
 
-# A number with its separators, or a word. Anything else only stands between tokens.
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
+_SIGNS = "-+*/^=<>×÷−"
+_NUMERAL = r"\p{N}++(?:[.,]\p{N}++)*+"
+_OPERATOR = rf"[\s()]*+[{_SIGNS}](?=[\s(-]*+\p{{N}})"
+# A word, or a number with its separators and the operator that joins it to the next number.
+# Anything else only stands between tokens.
+_TOKEN = rf"[\p{{L}}\p{{M}}]++|(?=[0-9]){_NUMERAL}(?:{_OPERATOR})?|{_NUMERAL}"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 # A capitalised word that does not begin a sentence, and so is surely a name.
 _SURE_NAME = r"(?<=[\p{Ll}\p{N},][ -])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
+# The forms of a window: with all placeholders, with its names spelt out, as a copy in another case
+# shows none or nothing else, and word for word.
+_FORMS = _TEMPLATE, _RECASED, _LITERAL = range(3)
 
 # English words that stand for a number, and for a unit of measure, time or money.
 NUMBER_WORDS = """
@@ -50,6 +57,11 @@ class Matching:
     share ``min_share`` of them. An item shorter than a window is matched whole. Items of fewer
     than ``shortest_item`` tokens are everyday phrases, and match nothing.
 
+    A refilled window that is mostly slots might be any table or headline. It counts if its
+    operators are the item's, and it and the windows in line with it keep half a window of the
+    item's words. Where they cover ``min_share`` of the item, operators count as words, and where
+    they cover all of it with its names unchanged, any number of words will do.
+
     An item is also tried with every name and spelt-out number in one word, and with every name in
     two. Such a wording counts only if a single consistent alignment covers ``min_share`` of it.
     """
@@ -75,14 +87,17 @@ def find_contamination(
     texts of any length are searched whole. Null and empty texts match nothing, and repeated rows
     or passages count once.
     """
-    index = materialize(_item_windows(benchmark, matching))
+    items = _items(benchmark, matching)
+    reach = _longest_run_of_slots(items)
+    index = materialize(_item_windows(items, reach))
     n_hashes, widths = index.selectExpr("count(*)", "collect_set(size(original))").first()
     windows = _windows(_templates(documents, id_column, text_column), widths or [matching.window])
-    windows = windows.select(
+    forms = F.when(F.expr("2 * n_slots <= width"), F.lit([_TEMPLATE])).otherwise(F.lit([*_FORMS]))
+    windows = _hashed(windows, forms, reach).select(
         F.col("id").alias("doc_id"),
         "text_hash",
         "position",
-        _window_hash("template").alias("hash"),
+        "hash",
         _cut("words").alias("filled"),
     )
     if n_hashes <= BROADCAST_HASHES:
@@ -90,7 +105,7 @@ def find_contamination(
 
     pair = "doc_id", "text_hash", "item_id", "item_hash"
     attempt = *pair, "wording", "item_tokens"
-    counted = _consistent_windows(windows.join(index, "hash"), attempt)
+    counted = _consistent_windows(windows.join(index, "hash"), attempt, matching.min_share)
     last = f"least(start + {matching.window - 1}, item_tokens)"
     is_long_passage = f"wording = 0 AND matched_tokens >= {matching.min_tokens}"
     figures = F.struct("matched_tokens", "coverage", "reparameterised")
@@ -126,7 +141,7 @@ def drop_contaminated(
 
 
 def _templates(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Three aligned arrays per text: lower-case ``words``, their ``kinds``, the ``template``."""
+    """Aligned arrays per text: lower-case ``words``, their ``kinds`` and ``signs``, templates."""
     text = F.col(quoted(text_column))
     tokens = rows.select(
         F.col(quoted(id_column)).alias("id"),
@@ -134,12 +149,23 @@ def _templates(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
         F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0).alias("tokens"),
     )
     return (
-        tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        tokens.withColumn("words", F.transform("tokens", _word))
+        .withColumn("signs", F.transform("tokens", _sign))
         .withColumn("kinds", F.zip_with("tokens", "words", _kind))
         .withColumn("template", _with_placeholders(_NUMBER, _NAME, _UNIT))
+        .withColumn("recased", _with_placeholders(_NUMBER, _UNIT))
     )
 
 
+def _word(token: Column) -> Column:
+    return F.when(token < ":", F.regexp_extract(token, _NUMERAL, 0)).otherwise(F.lower(token))
+
+
+def _sign(token: Column) -> Column:
+    """The number of the operator after a token, or 0."""
+    return F.when(token < ":", F.position(F.right(token, F.lit(1)), F.lit(_SIGNS))).otherwise(0)
+
+
 def _kind(token: Column, word: Column) -> Column:
     starts_with_digit = (word < ":") & (word >= "0")
     return (
@@ -164,17 +190,55 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 
 def _positions(templates: DataFrame) -> DataFrame:
     starts = "sequence(1, greatest(size(words) - width + 1, 1))"
-    return templates.withColumn("position", F.expr(f"explode({starts})"))
+    windows = templates.withColumn("position", F.expr(f"explode({starts})"))
+    windows = windows.withColumn("slot_kinds", F.array_remove(_cut("kinds"), _WORD))
+    return windows.withColumn("n_slots", F.size("slot_kinds"))
 
 
 def _cut(tokens: Column | str) -> Column:
     return F.slice(tokens, F.col("position"), F.col("width"))
 
 
-def _window_hash(template: str) -> Column:
-    """A window that is mostly slots would match any table or headline, so it keeps its words."""
-    mostly_slots = 2 * F.size(F.array_remove(_cut("kinds"), _WORD)) > F.col("width")
-    return F.xxhash64(_cut(F.when(mostly_slots, F.col("words")).otherwise(F.col(template))))
+def _inner_signs() -> Column:
+    return F.slice("signs", F.col("position"), F.col("width") - 1)
+
+
+def _hashed(windows: DataFrame, forms: Column, reach: int) -> DataFrame:
+    """A row with the ``hash`` of each of the ``forms`` of each window.
+
+    A form ``is_firm`` if at least half of it is spelt out. Any other is hashed with its operators.
+    One without any word or operator would be joined to every table, so it is widened to the nearest
+    word on either side, which in no item is more than ``reach`` tokens away. That word's ``offset``
+    is null if there is none. Forms and sides are rows, since with a column for each, Spark
+    generates a method too long for the JVM to compile.
+    """
+    form, side, first = F.col("form"), F.col("side"), F.col("position")
+    n_open = (
+        F.when(form == _TEMPLATE, F.col("n_slots"))
+        .when(form == _RECASED, F.size(F.array_remove("slot_kinds", _NAME)))
+        .otherwise(0)
+    )
+    has_anchor = F.expr("n_open < width") | (F.array_max(_inner_signs()) > 0)
+    before = F.slice("kinds", F.greatest(first - reach, F.lit(1)), F.least(first - 1, F.lit(reach)))
+    after = F.slice("kinds", first + F.col("width"), F.lit(reach))
+    word, name = (F.nullifzero(F.array_position("beside", kind)) for kind in (_WORD, _NAME))
+    distance = F.least(word, F.when(form == _RECASED, name)).cast("int")
+    shown = (
+        F.when(form == _TEMPLATE, F.col("template"))
+        .when(form == _RECASED, F.col("recased"))
+        .otherwise(F.col("words"))
+    )
+    signs = F.when(~F.col("is_firm"), _inner_signs())
+    anchor = F.get("words", F.expr("position + offset + if(side < 0, -1, width - 2)"))
+    return (
+        windows.withColumn("form", F.explode(forms))
+        .withColumn("n_open", n_open)
+        .withColumn("side", F.explode(F.when(has_anchor, F.lit([0])).otherwise(F.lit([-1, 1]))))
+        .withColumn("is_firm", F.expr("2 * n_open <= width"))
+        .withColumn("beside", F.when(side < 0, F.reverse(before)).when(side > 0, after))
+        .withColumn("offset", F.when(side == 0, 0).otherwise(side * distance))
+        .withColumn("hash", F.xxhash64(_cut(shown), signs, "offset", F.when(side != 0, anchor)))
+    )
 
 
 def _wordings(benchmark: DataFrame) -> DataFrame:
@@ -211,44 +275,58 @@ def _wordings(benchmark: DataFrame) -> DataFrame:
     return worded.select(F.struct("item_id", "item_hash", "wording").alias("item"), "text")
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Index each window also with its names spelt out, as a copy in another case shows none."""
-    items = (
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    return (
         _templates(_wordings(benchmark), "item", "text")
         .where(F.size("words") >= max(matching.shortest_item, 1))
         .where(f"id.wording = 0 OR size(words) >= {matching.window}")
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
-        .withColumn("recased", _with_placeholders(_NUMBER, _UNIT))
     )
+
+
+def _longest_run_of_slots(items: DataFrame) -> int:
+    runs = f"split(array_join(cast(kinds AS array<string>), ''), '{_WORD}')"
+    longest = items.selectExpr(f"max(array_max(transform({runs}, run -> length(run))))")
+    return longest.first()[0] or 0
+
+
+def _item_windows(items: DataFrame, reach: int) -> DataFrame:
+    """A row for each hash under which a window of an item may be met."""
     # No lambda may be used per window: Spark would then buffer a copy of the item for each window.
-    words_and_names = F.array_remove(F.array_remove(_cut("kinds"), _NUMBER), _UNIT)
-    has_words = 2 * F.size(words_and_names) >= F.col("width")
-    hashes = F.array(
-        _window_hash("template"),
-        F.xxhash64(_cut(F.when(has_words, F.col("recased")).otherwise(F.col("words")))),
-        F.xxhash64(_cut("words")),
-    )
-    return _positions(items).select(
+    windows = _hashed(_positions(items), F.lit([*_FORMS]), reach).where("offset IS NOT NULL")
+    return windows.select(
         "id.*",
         F.size("words").alias("item_tokens"),
         F.col("position").alias("start"),
         _cut("kinds").alias("kind"),
         _cut("words").alias("original"),
-        F.explode(F.array_distinct(hashes)).alias("hash"),
-    )
+        _inner_signs().alias("sign"),
+        "is_firm",
+        "hash",
+    ).distinct()
 
 
-def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...]) -> DataFrame:
+def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...], min_share: float) -> DataFrame:
     """The ``start`` of each item window that is copied word for word or refilled consistently.
 
     An alignment is consistent if a value that the item repeats is replaced alike everywhere, and
     different names stay different.
     """
+
+    def n_tokens(column: str, condition: str) -> str:
+        places = f"transform({column}, (one, i) -> if({condition}, start + i, NULL))"
+        return f"size(array_distinct(flatten(collect_set(array_compact({places})))))"
+
     slots = f"filter(arrays_zip(kind, original, filled), s -> s.kind != {_WORD})"
+    is_kept_word = f"one IN ({_WORD}, {_NAME}) AND original[i] = get(filled, i)"
     alignments = hits.groupBy(*attempt, F.expr("position - start AS shift")).agg(
-        F.expr("collect_set(start) AS starts"),
+        F.expr("max(size(original)) AS width"),
+        F.expr("collect_set(start) AS met"),
+        F.expr("collect_set(if(is_firm, start, NULL)) AS firm"),
         F.expr("collect_set(if(original = filled, start, NULL)) AS verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
+        F.expr(f"{n_tokens('kind', is_kept_word)} AS n_words"),
+        F.expr(f"{n_tokens('sign', 'one > 0')} AS n_signs"),
     )
 
     def all_differ(values: str) -> str:
@@ -256,8 +334,13 @@ def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...]) -> DataFrame:
 
     one_filling_each = all_differ("arrays_zip(slots.kind, slots.original)")
     names_apart = all_differ(f"filter(slots, s -> s.kind = {_NAME}).filled")
-    return alignments.withColumn(
-        "consistent", F.expr(f"{one_filling_each} AND {names_apart}")
+    names_kept = f"forall(slots, s -> s.kind != {_NAME} OR s.original = s.filled)"
+    share = "(size(met) + width - 1) / item_tokens"
+    has_anchors = f"2 * (n_words + if({share} >= {min_share}, n_signs, 0)) >= width"
+    return alignments.selectExpr(
+        "*",
+        f"{one_filling_each} AND {names_apart} AS consistent",
+        f"if({has_anchors} OR {share} = 1 AND {names_kept}, met, firm) AS starts",
     ).selectExpr(
         *attempt,
         "shift",

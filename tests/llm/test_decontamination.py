@@ -92,6 +92,28 @@ def test_inconsistent_slots_and_chance_overlaps_are_left_alone(found, case):
     assert case not in found
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    # Questions and tables made up for the test.
+    weights = "{} has {} kg, {} has {} kg and Bob has {} kg. How many kg in all?"
+    row, other_row = (", ".join(map(str, range(first, first + 30))) for first in (1, 101))
+    asked = "Find the mean of {}", "{} have which sum in total?", "Sort {}"
+    items = [weights.format("Tom", 3, "Ann", 5, 7), SUM, *(one.format(row) for one in asked)]
+    copies = [
+        weights.format("Kim", 4, "Ida", 6, 9),
+        "What is 15 + 2 - 9 * 30 + 4 - 71 + 11 * 6?",
+        *(one.format(other_row) for one in asked),
+    ]
+    others = [
+        weights.format("Kim", 4, "Kim", 6, 9),
+        "What is 15 / 2 / 9 + 30 * 4 * 71 - 11 - 6?",
+        f"Rain by week of {other_row} have",
+    ]
+    texts = documents(spark, [amid_prose(text) for text in copies + others])
+    found = find_contamination(texts, benchmark(spark, list(enumerate(items))))
+    rows = tuples(found, "doc_id", "item_id", "coverage", "reparameterised")
+    assert rows == [(number, number, 1.0, True) for number in range(len(items))]
+
+
 def test_slots_may_be_refilled_with_more_or_fewer_words(spark):
     # A question made up for the test.
     swap = (
