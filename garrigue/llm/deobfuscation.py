@@ -7,8 +7,10 @@ character language model of the corpus. A token of plain letters has one path, a
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby, pairwise
 from string import ascii_lowercase
 
@@ -38,9 +40,14 @@ LEET = {
 LOOK_ALIKES = dict(zip("аеіјорсѕухαιον", "aeijopcsyxaiov"))
 # Signs that surround words in ordinary writing.
 PUNCTUATION = "!\"#%&'()*,-./:;<=>?[\\]^_`{}~«»‘’“”„…–—¡¿"
+_NEVER_LETTERS = "".join(sign for sign in PUNCTUATION if sign not in LEET)
 
 # The channel: minus the logarithm of the chance of each way of writing.
 _DISGUISE_COST, _LEET_AS_SIGN_COST = 1.0, 6.0
+# The cost of a digit in a number, and the added one of a letter where its sign is ordinary writing.
+_DIGIT_COST, _ORDINARY_AS_LETTER_COST = 2.0, 3.0
+# Ordinary writing before a word: a bracket or star that is closed again, or the sign of an amount.
+_OPENING = re.compile(r"(?:[(*]++(?=.*\)$)|[$€+](?=[\d.,]+\W*$)|[\"'‘“«\[])*")
 # A sign as a break between words and as mere filler: in most tokens, and in one that is spelt out.
 _SIGN_COSTS, _SPELT_OUT_SIGN_COSTS = {" ": 1.0, "": 2.0}, {" ": 4.0, "": 0.0}
 # By the length of a run of one letter (3 for any longer one), the costs of meaning it 1 to 3 times.
@@ -52,6 +59,8 @@ _SURPRISING = np.log(1e-4)
 _ORDER, _BORDER, _OTHER, _SYMBOLS = 4, 0, 27, 28
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
+_Readings = tuple[tuple[str, float], ...]
+
 
 def fit_character_model(documents: DataFrame, text_column: str = "text") -> np.ndarray:
     """The log chances of a Witten-Bell model of the plain words in all texts.
@@ -71,7 +80,7 @@ def fit_character_model(documents: DataFrame, text_column: str = "text") -> np.n
 def deobfuscate(rows: DataFrame, log_chances: np.ndarray, text_column: str = "text") -> DataFrame:
     """Add ``restored``: the whole text's words in lower case, undisguised, with single spaces.
 
-    Numbers and punctuation are left out, so a null text or one without letters becomes empty.
+    Numbers and punctuation are left out, so a null text or one without words becomes empty.
     """
     use_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(log_chances)
@@ -92,20 +101,33 @@ class Decoder:
     def __init__(self, log_chances: np.ndarray):
         self._log_chances = log_chances
 
-    def restore(self, texts: pa.Array) -> Words:
-        tokens = _with_spaced_letters_joined(_tokens(texts))
+    def restore(self, texts: pa.Array, rivals: bool = False) -> Words:
+        """The texts' words. With ``rivals``, one whose edge sign became a letter is there twice.
+
+        The model knows no whole words, so it cannot always tell "!diot" from "!stupid". The rival
+        is the reading without that sign.
+        """
+        tokens = _with_spaced_letters_joined(_tokens_with_edges(texts))
         spellings = tokens.spellings
-        has_letters, doubtful = self._screen(spellings)
-        readings = pa.array(map(self.decode, spellings.filter(doubtful).tolist()), pa.string())
+        has_letters, doubtful, stretched = self._screen(spellings)
+        decode = self._decode_with_rival if rivals else self.decode
+        written, stretched = spellings.filter(doubtful), stretched[doubtful]
+        readings = pa.array(map(decode, written.tolist(), stretched.tolist()), pa.string())
+        # As in a plain word, a doubled letter stands unless it is odd where it turns out to be.
+        odd = self._screen(readings)[2] & ~stretched
+        anew = pa.array([decode(one, True) for one in written.filter(odd).tolist()], pa.string())
+        readings = pc.replace_with_mask(readings, odd, anew)
         plain = pc.if_else(has_letters, spellings, "")
         return tokens.respelt(pc.replace_with_mask(plain, doubtful, readings))
 
-    def decode(self, token: str) -> str:
+    def decode(self, token: str, doubt_doubles: bool = True) -> str:
         """The likeliest reading of a token: a word, several words, or nothing."""
-        log_chances = memoryview(self._log_chances)
+        log_chances, lattice = memoryview(self._log_chances), list(_lattice(token, doubt_doubles))
+        # Scores only fall, so a path that is worse than reading nothing at all can never win.
+        floor = -sum(map(_cost_of_nothing, lattice))
         # For each context, the best score so far and its letters as a linked list.
         paths = {_BORDER: (0.0, None)}
-        for readings in (*_lattice(token), [(" ", 0.0)]):
+        for readings in (*lattice, [(" ", 0.0)]):
             longer = {}
             for reading, cost in readings:
                 symbols = list(map(_symbol, reading))
@@ -115,7 +137,7 @@ class Decoder:
                         if gram := context * _SYMBOLS + symbol:
                             score += log_chances[gram]
                         context = gram % _CONTEXTS if symbol else _BORDER
-                    if context not in longer or score > longer[context][0]:
+                    if score >= floor and (context not in longer or score > longer[context][0]):
                         longer[context] = score, (reading, letters)
             paths = longer
         backwards, (_, letters) = [], paths[_BORDER]
@@ -124,8 +146,15 @@ class Decoder:
             backwards.append(reading)
         return " ".join("".join(reversed(backwards)).split())
 
-    def _screen(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which tokens have letters, and which mix them with anything else or repeat one oddly."""
+    def _decode_with_rival(self, token: str, doubt_doubles: bool) -> str:
+        reading, bare = self.decode(token, doubt_doubles), token.strip(PUNCTUATION)
+        if not reading or bare in (token, reading):
+            return reading
+        words, rival = set(reading.split()), self.decode(bare, doubt_doubles)
+        return " ".join([reading, *(word for word in rival.split() if word not in words)])
+
+    def _screen(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which tokens have letters, which have other readings, and which repeat a letter oddly."""
         points, grams, owner = _grams(spellings)
         symbols = grams % _SYMBOLS
 
@@ -139,46 +168,105 @@ class Decoder:
         look_alike = np.isin(points, list(map(ord, LOOK_ALIKES)))
         has_letters, has_signs = anywhere(is_letter), anywhere(~is_letter & (points != ord("\n")))
         mixes_scripts = anywhere(look_alike) & anywhere(is_letter & (symbols != _OTHER))
-        return has_letters, has_letters & has_signs | mixes_scripts | anywhere(stretched)
+        has_leet = anywhere(np.isin(points, list(map(ord, LEET))))
+        doubtful = has_leet | has_letters & has_signs | mixes_scripts | anywhere(stretched)
+        return has_letters, doubtful, anywhere(stretched)
 
 
-def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
+def _lattice(token: str, doubt_doubles: bool = True) -> Iterator[_Readings]:
     """For each run of equal characters, what it may stand for and at which cost."""
-    runs = [(character, min(len(list(run)), 3)) for character, run in groupby(token)]
+    runs = [(character, len(list(run))) for character, run in groupby(token)]
+    start = _OPENING.match(token).end()
+    end = len(token.rstrip(PUNCTUATION)) if len(runs) > 1 else 0
     is_spelt_out = not any((a + b).isalnum() for (a, _), (b, _) in pairwise(runs))
-    sign_costs = _SPELT_OUT_SIGN_COSTS if is_spelt_out else _SIGN_COSTS
+    may_be_number, place = " " not in token and not any(map(str.isalpha, token)), 0
     for character, length in runs:
-        disguised = LEET.get(character) or LOOK_ALIKES.get(character, "")
-        letters = dict.fromkeys(disguised, _DISGUISE_COST)
-        if _symbol(character) == _BORDER:
-            extra = _LEET_AS_SIGN_COST if disguised else 0.0
-            readings = [(sign, cost + extra) for sign, cost in sign_costs.items()]
-        else:
-            letters[character], readings = 0.0, []
-        for letter, cost in letters.items():
-            for times, run_cost in enumerate(_RUN_COSTS[length], 1):
-                readings.append((letter * times, cost + run_cost))
+        is_ordinary = not start <= place < end
+        readings = _readings(character, min(length, 3), is_ordinary, is_spelt_out, may_be_number)
+        if length == 2 and not doubt_doubles:
+            readings = tuple(one for one in readings if len(one[0].strip()) != 1)
         yield readings
-
-
+        place += length
+
+
+@cache
+def _readings(
+    character: str, length: int, is_ordinary: bool, is_spelt_out: bool, may_be_number: bool
+) -> _Readings:
+    disguised = LEET.get(character) or LOOK_ALIKES.get(character, "")
+    letters = dict.fromkeys(disguised, _DISGUISE_COST + is_ordinary * _ORDINARY_AS_LETTER_COST)
+    if _symbol(character) != _BORDER:
+        letters[character], readings = 0.0, []
+    elif is_ordinary or may_be_number and not disguised:
+        readings = [("", 0.0)]
+    elif may_be_number:
+        is_arithmetic = character.isdigit() or character in "+*("
+        readings = [(" ", _DIGIT_COST if is_arithmetic else length * _LEET_AS_SIGN_COST)]
+    else:
+        sign_costs = _SPELT_OUT_SIGN_COSTS if is_spelt_out else _SIGN_COSTS
+        extra = _LEET_AS_SIGN_COST if disguised else 0.0
+        readings = [(sign, cost + extra) for sign, cost in sign_costs.items()]
+    for letter, cost in letters.items():
+        for times, run_cost in enumerate(_RUN_COSTS[length], 1):
+            readings.append((letter * times, cost + run_cost))
+    return tuple(readings)
+
+
+@cache
+def _cost_of_nothing(readings: _Readings) -> float:
+    return min((cost for reading, cost in readings if not reading.strip()), default=np.inf)
+
+
+@cache
 def _symbol(character: str) -> int:
     if unicodedata.category(character)[0] not in "LM":
         return _BORDER
     return ascii_lowercase.find(unicodedata.normalize("NFD", character)[0]) + 1 or _OTHER
 
 
-def _tokens(texts: pa.Array) -> Words:
-    """What stands between white space, in standard form and without the punctuation around it."""
+def _written(texts: pa.Array) -> Words:
+    """What stands between white space, in standard form."""
     written = Words.split(texts)
     composed = [unicodedata.normalize("NFKC", token) for token in written.spellings.tolist()]
-    standard = pc.utf8_lower(pa.array(composed, pa.string()))
-    bare = pc.utf8_trim(standard, PUNCTUATION)
-    return written.respelt(pc.if_else(pc.is_in(standard, pa.array(list(LEET))), standard, bare))
+    return Words(pc.utf8_lower(pa.array(composed, pa.string())), written.codes, written.offsets)
+
+
+def _tokens(texts: pa.Array) -> Words:
+    """The written tokens without the punctuation around them."""
+    written = _written(texts)
+    return written.respelt(pc.utf8_trim(written.spellings, PUNCTUATION))
+
+
+def _tokens_with_edges(texts: pa.Array) -> Words:
+    """The written tokens with those signs around them that may be letters."""
+    written = _written(texts)
+    bare = pc.utf8_trim(written.spellings, _NEVER_LETTERS)
+    codes = written.codes.copy()
+    for opening, closing in ((r"\(", r"\)"), (r"^\*", r"\*\W*$")):
+        closed = _closed_places(written, opening, closing)
+        opened, number = np.unique(codes[closed], return_inverse=True)
+        codes[closed] = len(bare) + number
+        # The token gets a closing bracket, by which the lattice knows that its sign is paired.
+        bare = pa.concat_arrays([bare, pc.binary_join_element_wise(bare.take(opened), ")", "")])
+    return Words(bare, codes, written.offsets).respelt(bare)
+
+
+def _closed_places(tokens: Words, opening: str, closing: str) -> np.ndarray:
+    """Where tokens have the pattern ``opening``, and their text has the ``closing`` to match it."""
+    counts = [pc.count_substring_regex(tokens.spellings, one) for one in (opening, closing)]
+    places = np.flatnonzero((pc.add(*counts).to_numpy() > 0)[tokens.codes])
+    opens, closes = (own.to_numpy()[tokens.codes[places]] for own in counts)
+    # Each text lies deeper than all before it, so that it closes nothing of theirs.
+    text = np.searchsorted(tokens.offsets, places, "right")
+    depth = np.cumsum(opens - closes) + text * closes.sum()
+    lowest_later = np.minimum.accumulate(depth[::-1])[::-1]
+    return places[(opens > 0) & (lowest_later < depth + closes)]
 
 
 def _with_spaced_letters_joined(tokens: Words) -> Words:
     """Make one token of three or more single characters in a row, so its spaces can be doubted."""
-    single = (pc.utf8_length(tokens.spellings).to_numpy() == 1)[tokens.codes]
+    forms = tokens.spellings, pc.utf8_trim(tokens.spellings, PUNCTUATION)
+    single = np.any([pc.utf8_length(form).to_numpy() == 1 for form in forms], axis=0)[tokens.codes]
     continues = np.zeros(len(single) + 1, bool)
     continues[1:-1] = single[1:] & single[:-1]
     continues[tokens.offsets] = False

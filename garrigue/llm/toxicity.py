@@ -103,7 +103,7 @@ def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Colum
         log_harmless = np.log1p(-np.array(list(model.cues.values())))
         for batch in batches:
             for run in by_bytes(batch):
-                words = decoder.restore(batch[run])
+                words = decoder.restore(batch[run], rivals=True)
                 text, cue = _find_cues(words, cues)
                 harmless = np.exp(np.bincount(text, log_harmless[cue], words.n_texts))
                 yield pa.array(1 - (1 - model.base_rate) * harmless)
@@ -133,7 +133,7 @@ def _candidate_cues(examples: DataFrame, decoder: Decoder) -> tuple[pa.Table, pa
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
         for batch in batches:
             for run in by_bytes(batch["text"]):
-                yield shared.value.restore(batch["text"][run]), batch[run]
+                yield shared.value.restore(batch["text"][run], rivals=True), batch[run]
 
     counts = examples.mapInArrow(
         lambda batches: (part for pair in restored(batches) for part in _count_cues(*pair)),

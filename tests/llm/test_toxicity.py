@@ -59,6 +59,21 @@ def test_disguised_insults_are_restored_and_scored(spark, model):
     assert min(tuples(score_toxicity(disguised, model), "score")) > (0.9,)
 
 
+def test_signs_may_be_whole_words_or_first_letters_and_still_numbers_or_punctuation(spark):
+    # Texts and disguises made up for the test.
+    insults = "ass", "clown", "idiot"
+    texts = [made_up_text(30, i) + (f" {insults[i % 3]}" if i % 4 == 0 else "") for i in range(480)]
+    known = labels(spark, [(i, int(i % 4 == 0)) for i in range(480)])
+    fitted = fit_toxicity(documents(spark, texts), known)
+    hidden = {"@$$": "ass", "!diot": "idiot", "(lown": "clown", "(idiot 12)": "idiot"}
+    hidden |= {"*idiot*": "idiot", "i d i o t!": "idiot", "1970 | $100 (3.5) *** !": ""}
+    hidden |= {"*clown idiot*": "clown idiot", "4+5": ""}
+    restored = deobfuscate(documents(spark, hidden), fitted.log_chances)
+    assert dict(tuples(restored, "text", "restored")) == hidden
+    kept = drop_toxic(documents(spark, [*hidden, "!clown", "(ass", "*idiot"]), fitted)
+    assert [hidden[text] for (text,) in tuples(kept, "text")] == ["", ""]
+
+
 def test_viterbi_finds_the_best_of_all_paths(model):
     def score(words):
         total = 0.0
