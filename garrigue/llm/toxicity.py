@@ -8,30 +8,23 @@ toxic texts that are still unexplained.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from garrigue.functions.expressions import exprs, quoted
-from garrigue.llm.batches import (
-    Words,
-    as_lists,
-    by_bytes,
-    offsets_of,
-    run_starts,
-    use_small_batches,
-)
+from garrigue.llm.batches import Words, by_bytes, run_starts, use_small_batches
 from garrigue.llm.deobfuscation import Decoder, fit_character_model
+from garrigue.operators.skew import balanced_join
 from garrigue.session import materialize, scratch_space
 
 _STEM_LENGTHS, _LEAST_USES = range(4, 9), (1, 3)
-# The best candidate cues are broadcast, and the best of each toxic example are collected.
-_CANDIDATES, _CANDIDATES_PER_EXAMPLE = 200_000, 128
 # The log likelihood ratio that a cue must reach, as many thousands are tried: among all examples,
 # or else among those that no cue explains yet.
 _SURE_EVIDENCE, _NEW_EVIDENCE = 15.0, 7.0
@@ -73,9 +66,9 @@ def fit_toxicity(
     log_chances = fit_character_model(documents, text_column)
     with scratch_space(documents.sparkSession):
         examples = materialize(_examples(documents, labels, max_examples, id_column, text_column))
-        candidates, offers = _candidate_cues(examples, Decoder(log_chances))
-        n_clean, size = examples.where("NOT toxic").selectExpr("count(*)", "sum(size)").first()
-    cues, n_unexplained = _choose_cues(candidates, offers, size or 0)
+        offers = _offers(examples, Decoder(log_chances))
+        cues, n_unexplained = _choose_cues(examples, offers)
+        n_clean = examples.where("NOT toxic").count()
     # Smoothed to stay below a half, so that no text is ever rejected without a cue.
     return ToxicityModel(log_chances, cues, n_unexplained / (2 * n_unexplained + n_clean + 1))
 
@@ -122,13 +115,13 @@ def _examples(
     )
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
     distinct = labelled.agg(F.expr("2 * count_if(toxic) >= count(*) AS toxic"))
-    return distinct.withColumn("size", F.expr("bigint(octet_length(text)) + 1"))
+    size = "bigint(octet_length(text)) + 1 AS size"
+    return distinct.selectExpr("*", size, "monotonically_increasing_id() AS example")
 
 
-def _candidate_cues(examples: DataFrame, decoder: Decoder) -> tuple[pa.Table, pa.Table]:
-    """The likeliest cues with their counts, best first, and those that each toxic example has."""
-    context = examples.sparkSession.sparkContext
-    shared = context.broadcast(decoder)
+def _offers(examples: DataFrame, decoder: Decoder) -> DataFrame:
+    """A row for each toxic example and each candidate cue that it has, with the cue's counts."""
+    shared = examples.sparkSession.sparkContext.broadcast(decoder)
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
         for batch in batches:
@@ -143,20 +136,16 @@ def _candidate_cues(examples: DataFrame, decoder: Decoder) -> tuple[pa.Table, pa
         counts.groupBy("form", "least")
         .agg(*exprs("sum(toxic) AS toxic", "sum(clean) AS clean"))
         .where("toxic >= greatest(clean, 2)")
-        .orderBy(*exprs("clean - toxic", "least", "endswith(form, ' ')", "-length(form)", "form"))
-        .limit(_CANDIDATES)
-        .selectExpr("struct(form, least) AS cue", "toxic", "clean")
-        .toArrow()
     )
-    ranked = context.broadcast(candidates["cue"].combine_chunks())
-    toxic = examples.where("toxic").mapInArrow(
-        lambda batches: (_best_candidates(*pair, ranked.value) for pair in restored(batches)),
-        "size bigint, candidates array<int>",
+    pairs = examples.where("toxic").mapInArrow(
+        lambda batches: (part for pair in restored(batches) for part in _list_cues(*pair)),
+        "form string, least bigint, example bigint, size bigint",
     )
-    offers = toxic.toArrow()
+    size_class = F.rint(F.log("size") / math.log(_SIZE_STEP)).cast("bigint")
+    offered = balanced_join(pairs, materialize(candidates), ["form", "least"], "inner")
+    offers = materialize(offered.withColumn("size_class", size_class))
     shared.destroy()
-    ranked.destroy()
-    return candidates, offers
+    return offers
 
 
 def _forms(spellings: pa.Array) -> Iterator[pa.Array]:
@@ -199,49 +188,54 @@ def _count_cues(words: Words, examples: pa.RecordBatch) -> Iterator[pa.RecordBat
             yield counts.filter(toxic + clean > 0)
 
 
-def _best_candidates(words: Words, examples: pa.RecordBatch, ranked: pa.Array) -> pa.RecordBatch:
-    text, cue = _find_cues(words, ranked)
-    is_best = np.arange(len(text)) - np.searchsorted(text, text) < _CANDIDATES_PER_EXAMPLE
-    offsets = offsets_of(np.bincount(text[is_best], minlength=words.n_texts))
-    candidates = as_lists(offsets, cue[is_best].astype(np.int32))
-    return pa.record_batch({"size": examples["size"], "candidates": candidates})
+def _list_cues(words: Words, examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    owners, named = words.owners, examples.select(["example", "size"])
+    for coded in map(pc.dictionary_encode, _forms(words.spellings)):
+        text, form, uses = _tally(owners, coded.indices.fill_null(-1).to_numpy()[words.codes])
+        for least in _LEAST_USES:
+            met = uses >= least
+            cues = [coded.dictionary.take(form[met]), np.full(met.sum(), least)]
+            columns = [*cues, *named.take(text[met]).columns]
+            yield pa.record_batch(columns, ["form", "least", "example", "size"])
 
 
-def _choose_cues(
-    candidates: pa.Table, toxic: pa.Table, clean_size: int
-) -> tuple[dict[Cue, float], int]:
+def _choose_cues(examples: DataFrame, offers: DataFrame) -> tuple[dict[Cue, float], int]:
     """The cues with their precisions, and how many toxic examples none of them explains.
 
     A true cue is as likely in a short toxic text as in a long one, whereas any other word falls
     into texts in proportion to their sizes. The evidence for a cue is the log of that ratio.
     """
-    size, n_clean = toxic["size"].to_numpy(), candidates["clean"].to_numpy()
-    names = [tuple(cue.values()) for cue in candidates["cue"].to_pylist()]
-    offers = toxic["candidates"].combine_chunks()
-    text, cue = offers.value_parent_indices().to_numpy(), offers.flatten().to_numpy()
-    size_class = np.rint(np.log(size) / np.log(_SIZE_STEP)).astype(np.int64)
-    chosen, unexplained = {}, np.ones(len(size), bool)
-
-    def evidence(classes: np.ndarray, cues: np.ndarray) -> np.ndarray:
-        mean_size = (1 + clean_size + size[unexplained].sum()) / max(unexplained.sum(), 1)
-        n_texts, steps = (np.bincount(cues, weights, len(names)) for weights in (None, classes))
-        surprise = n_texts * np.log(mean_size) - steps * np.log(_SIZE_STEP)
-        return surprise + n_clean * np.log(_LABEL_NOISE)
-
-    def choose(number: int, n_toxic: int) -> None:
-        chosen[names[number]] = float((n_toxic + 0.5) / (n_toxic + n_clean[number] + 1))
-        unexplained[text[cue == number]] = False
+    chosen = {}
+    rank = exprs("clean - toxic", "least", "endswith(form, ' ')", "-length(form)", "form")
+
+    def unexplained(rows: DataFrame) -> DataFrame:
+        names = [f"{least} {form}" for form, least in chosen]
+        explained = offers.where(F.concat_ws(" ", "least", "form").isin(names)).select("example")
+        return rows.join(F.broadcast(explained.distinct()), "example", "left_anti")
+
+    def with_evidence(pairs: DataFrame) -> DataFrame:
+        n_toxic, size = unexplained(examples).selectExpr("count_if(toxic)", "sum(size)").first()
+        mean_size = (1 + (size or 0)) / max(n_toxic, 1)
+        surprise = F.count("*") * math.log(mean_size) - F.sum("size_class") * math.log(_SIZE_STEP)
+        evidence = surprise + F.col("clean") * math.log(_LABEL_NOISE)
+        by_cue = pairs.groupBy("form", "least", "toxic", "clean")
+        return by_cue.agg(F.count("*").alias("n_texts"), evidence.alias("evidence"))
+
+    def choose(cue: Row, n_toxic: int) -> None:
+        chosen[cue.form, cue.least] = (n_toxic + 0.5) / (n_toxic + cue.clean + 1)
+
+    def best_new_cue() -> Row | None:
+        new = with_evidence(unexplained(offers)).where(F.col("evidence") >= _NEW_EVIDENCE)
+        return new.orderBy(F.desc("evidence"), *rank).first()
 
     # Each size counts once, or every harmless word of a much-copied toxic text would seem sure.
-    for number in np.flatnonzero(evidence(*_tally(size_class[text], cue)[:2]) >= _SURE_EVIDENCE):
-        if not any(_says_the_same(names[number], earlier) for earlier in chosen):
-            choose(number, candidates["toxic"][number].as_py())
-    while (is_open := unexplained[text]).any():
-        new = evidence(size_class[text[is_open]], cue[is_open])
-        if new.max() < _NEW_EVIDENCE:
-            break
-        choose(new.argmax(), np.count_nonzero(cue[is_open] == new.argmax()))
-    return chosen, int(unexplained.sum())
+    by_size = with_evidence(offers.drop("example", "size").distinct())
+    for cue in by_size.where(F.col("evidence") >= _SURE_EVIDENCE).orderBy(*rank).toLocalIterator():
+        if not any(_says_the_same((cue.form, cue.least), earlier) for earlier in chosen):
+            choose(cue, cue.toxic)
+    while cue := best_new_cue():
+        choose(cue, cue.n_texts)
+    return chosen, unexplained(examples).where("toxic").count()
 
 
 def _says_the_same(cue: Cue, earlier: Cue) -> bool:

@@ -9,7 +9,13 @@ from garrigue.llm import deobfuscation
 from garrigue.llm.deobfuscation import Decoder, deobfuscate
 from garrigue.llm.queries import toxicity_scores
 from garrigue.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import documents, given_rows, made_up_text, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    given_rows,
+    made_up_text,
+    made_up_words,
+    with_clashing_columns,
+)
 from tests.support import frame, load_table, tuples, write_tables
 
 INSULTS = "idiot", "stupid", "moron", "loser"
@@ -53,6 +59,19 @@ def test_a_word_that_is_harmless_once_may_be_a_cue_when_repeated(spark):
     assert list(fitted.cues) == [("vermin", 3)] and drop_toxic(rows, fitted).count() == 240
 
 
+def test_a_rare_cue_is_not_hidden_by_the_harmless_words_of_a_much_copied_text(spark):
+    # Texts made up for the test: the rare insult only ever follows a quote of the copied passage.
+    passage = made_up_words(300, 77)
+    texts = [f"{' '.join(passage)} idiot {made_up_text(2, i)}" for i in range(40)]
+    texts += [f"{made_up_text(5 + 3 * i, i)} idiot" for i in range(20)]
+    texts += [f"{' '.join(passage)} {'ba ' * 100 * i} scoundrel" for i in range(10)]
+    known = [(i, int(i < len(texts))) for i in range(len(texts) + 610)]
+    texts += [f"{' '.join(passage)} {made_up_text(2, i)}" for i in range(10)]
+    texts += [f"{made_up_text(600, i)} ba ba ba" for i in range(600)]
+    fitted = fit_toxicity(documents(spark, texts), labels(spark, known))
+    assert sorted(fitted.cues) == [("idiot", 1), ("scoundre", 1)]
+
+
 def test_disguised_insults_are_restored_and_scored(spark, model):
     disguised = documents(spark, DISGUISES)
     assert dict(tuples(deobfuscate(disguised, model.log_chances), "text", "restored")) == DISGUISES
