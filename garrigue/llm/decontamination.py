@@ -22,8 +22,6 @@ _OPERATOR = rf"[\s()]*+[{_SIGNS}](?=[\s(-]*+\p{{N}})"
 # Anything else only stands between tokens.
 _TOKEN = rf"[\p{{L}}\p{{M}}]++|(?=[0-9]){_NUMERAL}(?:{_OPERATOR})?|{_NUMERAL}"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
-# A capitalised word that does not begin a sentence, and so is surely a name.
-_SURE_NAME = r"(?<=[\p{Ll}\p{N},][ -])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 # The forms of a window: with all placeholders, with its names spelt out, as a copy in another case
@@ -44,6 +42,26 @@ UNITS = """
     seconds minute minutes hour hours day days week weeks month months year years mph kph degree
     degrees celsius fahrenheit percent cent cents dollar dollars euro euros yen rupee rupees
 """.split()
+# Words that begin sentences, and are no part of a name that follows them.
+_OPENERS = """
+    After Although An And Are As At Because Before But By Can Could Did Do Does Each Every For From
+    Had Has Have How If In Is Later Now On Once Should Since So Suppose The Then To Today Was Were
+    What When Where Which While Who Why With Would Yesterday
+""".split()
+
+# The same as a token, except that a run of names or of numbers is one. An empty line ends a run.
+_SPACE, _END = r"(?: *+\r?\n *+| ++)", r"(?![\p{L}\p{M}])"
+_NAME_PART = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
+_SPELT = (
+    "(?i:(?=" + "".join(f"[{''.join(sorted({*own}))}]" for own in zip(*NUMBER_WORDS)) + ")"
+    f"(?:{'|'.join(NUMBER_WORDS)})){_END}"
+)
+_NUMBER_PART = rf"(?:-|(?<=hundred|thousand) and |{_SPACE}){_SPELT}|{_SPACE}(?=[0-9]){_NUMERAL}"
+_MERGED_TOKEN = (
+    rf"(?=\p{{Lu}})(?!(?:{'|'.join(_OPENERS)}){_END}|{_SPELT})"
+    rf"{_NAME_PART}(?:(?:-|{_SPACE}){_NAME_PART})*+|{_SPELT}(?:{_NUMBER_PART})*+"
+    rf"|(?=[0-9]){_NUMERAL}(?:{_NUMBER_PART})*+(?:{_OPERATOR})?|{_TOKEN}"
+)
 
 # Up to this many 8-byte window hashes are broadcast. Beyond it, all windows are shuffled.
 BROADCAST_HASHES = 8_000_000
@@ -62,8 +80,8 @@ class Matching:
     item's words. Where they cover ``min_share`` of the item, operators count as words, and where
     they cover all of it with its names unchanged, any number of words will do.
 
-    An item is also tried with every name and spelt-out number in one word, and with every name in
-    two. Such a wording counts only if a single consistent alignment covers ``min_share`` of it.
+    Texts are compared word by word, and again with each run of names or of numbers as one token, so
+    that a slot may be refilled with any number of words.
     """
 
     window: int = 8
@@ -81,7 +99,7 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and each item ``(item_id, text)`` of ``benchmark`` found in it.
 
-    Returns ``doc_id``, ``item_id``, the item's ``matched_tokens`` and their share ``coverage``,
+    Returns ``doc_id``, ``item_id``, the copy's ``matched_tokens``, the item's ``coverage`` by them,
     whether the document fills any slot otherwise (``reparameterised``), and the ``text_hash`` that
     tells apart documents with equal or null ids. Case, spacing and punctuation are ignored, and
     texts of any length are searched whole. Null and empty texts match nothing, and repeated rows
@@ -104,21 +122,20 @@ def find_contamination(
         windows = windows.join(F.broadcast(index.select("hash").distinct()), "hash", "left_semi")
 
     pair = "doc_id", "text_hash", "item_id", "item_hash"
-    attempt = *pair, "wording", "item_tokens"
+    attempt = *pair, "merged", "item_tokens"
     counted = _consistent_windows(windows.join(index, "hash"), attempt, matching.min_share)
-    last = f"least(start + {matching.window - 1}, item_tokens)"
-    is_long_passage = f"wording = 0 AND matched_tokens >= {matching.min_tokens}"
     figures = F.struct("matched_tokens", "coverage", "reparameterised")
-    preference = F.expr("struct(coverage = 1, wording = 0, coverage, wording)")
+    preference = F.expr("struct(coverage = 1, NOT merged)")
     matches = (
-        counted.withColumn("token", F.expr(f"explode(sequence(start, {last}))"))
-        .groupBy(*attempt, F.expr("if(wording = 0, NULL, shift) AS alignment"))
+        counted.select("*", F.inline("covered"))
+        .groupBy(*attempt)
         .agg(
-            F.expr("size(collect_set(token)) AS matched_tokens"),
-            F.expr("bool_or(reparameterised OR wording > 0) AS reparameterised"),
+            F.expr("size(collect_set(token)) AS n_covered"),
+            F.expr("size(collect_set(struct(token, part))) AS matched_tokens"),
+            F.expr("bool_or(reparameterised) AS reparameterised"),
         )
-        .withColumn("coverage", F.expr("matched_tokens / item_tokens"))
-        .where(f"{is_long_passage} OR coverage >= {matching.min_share}")
+        .withColumn("coverage", F.expr("n_covered / item_tokens"))
+        .where(f"n_covered >= {matching.min_tokens} OR coverage >= {matching.min_share}")
         .groupBy(*pair)
         .agg(F.max_by(figures, preference).alias("best"))
     )
@@ -141,13 +158,18 @@ def drop_contaminated(
 
 
 def _templates(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Aligned arrays per text: lower-case ``words``, their ``kinds`` and ``signs``, templates."""
+    """Aligned arrays of lower-case ``words``, their ``kinds`` and ``signs``, and two templates.
+
+    Each text has two rows: word by word, and with the words of each slot ``merged``.
+    """
     text = F.col(quoted(text_column))
-    tokens = rows.select(
+    both = rows.select(
         F.col(quoted(id_column)).alias("id"),
         F.xxhash64(text).alias("text_hash"),
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0).alias("tokens"),
-    )
+        F.coalesce(text, F.lit("")).alias("text"),
+    ).withColumn("merged", F.explode(F.lit([False, True])))
+    words, runs = (F.regexp_extract_all("text", F.lit(one), 0) for one in (_TOKEN, _MERGED_TOKEN))
+    tokens = both.withColumn("tokens", F.when(F.col("merged"), runs).otherwise(words))
     return (
         tokens.withColumn("words", F.transform("tokens", _word))
         .withColumn("signs", F.transform("tokens", _sign))
@@ -158,7 +180,10 @@ def _templates(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _word(token: Column) -> Column:
-    return F.when(token < ":", F.regexp_extract(token, _NUMERAL, 0)).otherwise(F.lower(token))
+    """A token in lower case, without its operator and with single spaces between its words."""
+    is_plain = (token > ":") & ~(token.contains(" ") | token.contains("-") | token.contains("\n"))
+    spaced = F.rtrim(F.regexp_replace(token, rf"[{_SIGNS}\s()]+", " "))
+    return F.lower(F.when(is_plain, token).otherwise(spaced))
 
 
 def _sign(token: Column) -> Column:
@@ -168,9 +193,10 @@ def _sign(token: Column) -> Column:
 
 def _kind(token: Column, word: Column) -> Column:
     starts_with_digit = (word < ":") & (word >= "0")
+    is_compound = word.contains(" ") & F.substring_index(word, " ", 1).isin(NUMBER_WORDS)
     return (
-        F.when(starts_with_digit | word.isin(NUMBER_WORDS), _NUMBER)
-        .when(word.isin(UNITS), _UNIT)
+        F.when(starts_with_digit | is_compound, _NUMBER)
+        .when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER))
         .when((token != word) & token.rlike(_CAPITALISED), _NAME)
         .otherwise(_WORD)
     )
@@ -237,49 +263,17 @@ def _hashed(windows: DataFrame, forms: Column, reach: int) -> DataFrame:
         .withColumn("is_firm", F.expr("2 * n_open <= width"))
         .withColumn("beside", F.when(side < 0, F.reverse(before)).when(side > 0, after))
         .withColumn("offset", F.when(side == 0, 0).otherwise(side * distance))
-        .withColumn("hash", F.xxhash64(_cut(shown), signs, "offset", F.when(side != 0, anchor)))
-    )
-
-
-def _wordings(benchmark: DataFrame) -> DataFrame:
-    """Each ``item`` as written (wording 0), and with other numbers of words in its slots.
-
-    A longer or shorter name shifts all that follows it. Varying the few items instead of merging
-    the words of every document's names keeps that cost off the corpus.
-    """
-
-    def is_name(token: Column) -> Column:
-        return F.array_contains("names", token)
-
-    def is_spelt_number(token: Column) -> Column:
-        return F.lower(token).isin(NUMBER_WORDS)
-
-    def is_last_of_slot(token: Column, index: Column) -> Column:
-        after = F.coalesce(F.get("tokens", index + 1), F.lit(""))
-        return ~(is_name(token) & is_name(after) | is_spelt_number(token) & is_spelt_number(after))
-
-    def with_first_name(token: Column) -> Column:
-        return F.when(is_name(token), F.concat(F.lit("First"), token, F.lit(" "), token))
-
-    short = F.filter("tokens", is_last_of_slot)
-    long = F.transform(short, lambda token: F.coalesce(with_first_name(token), token))
-    texts = F.array_distinct(F.array(*(F.array_join(own, " ") for own in ("tokens", short, long))))
-    items = benchmark.select("item_id", "text").distinct()
-    parsed = items.select(
-        "item_id",
-        F.xxhash64("text").alias("item_hash"),
-        F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"),
-        F.array_distinct(F.regexp_extract_all("text", F.lit(_SURE_NAME), 0)).alias("names"),
+        .withColumn("anchor", F.when(side != 0, anchor))
+        .withColumn("hash", F.xxhash64("merged", _cut(shown), signs, "offset", "anchor"))
     )
-    worded = parsed.select("item_id", "item_hash", F.posexplode(texts).alias("wording", "text"))
-    return worded.select(F.struct("item_id", "item_hash", "wording").alias("item"), "text")
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    distinct = benchmark.select("item_id", "text").distinct()
+    named = distinct.selectExpr("struct(item_id, xxhash64(text) AS item_hash) AS item", "text")
     return (
-        _templates(_wordings(benchmark), "item", "text")
+        _templates(named, "item", "text")
         .where(F.size("words") >= max(matching.shortest_item, 1))
-        .where(f"id.wording = 0 OR size(words) >= {matching.window}")
         .withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
     )
 
@@ -296,6 +290,7 @@ def _item_windows(items: DataFrame, reach: int) -> DataFrame:
     windows = _hashed(_positions(items), F.lit([*_FORMS]), reach).where("offset IS NOT NULL")
     return windows.select(
         "id.*",
+        "merged",
         F.size("words").alias("item_tokens"),
         F.col("position").alias("start"),
         _cut("kinds").alias("kind"),
@@ -307,10 +302,10 @@ def _item_windows(items: DataFrame, reach: int) -> DataFrame:
 
 
 def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...], min_share: float) -> DataFrame:
-    """The ``start`` of each item window that is copied word for word or refilled consistently.
+    """The item tokens ``covered`` by windows copied word for word or refilled consistently.
 
     An alignment is consistent if a value that the item repeats is replaced alike everywhere, and
-    different names stay different.
+    different names stay different. A ``token`` is listed for each word (``part``) that fills it.
     """
 
     def n_tokens(column: str, condition: str) -> str:
@@ -319,11 +314,13 @@ def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...], min_share: fl
 
     slots = f"filter(arrays_zip(kind, original, filled), s -> s.kind != {_WORD})"
     is_kept_word = f"one IN ({_WORD}, {_NAME}) AND original[i] = get(filled, i)"
+    lengths = "transform(filled, one -> length(one) - length(replace(one, ' ')) + 1)"
+    hits = hits.withColumn("span", F.expr(f"struct(start, {lengths} AS lengths)"))
     alignments = hits.groupBy(*attempt, F.expr("position - start AS shift")).agg(
         F.expr("max(size(original)) AS width"),
-        F.expr("collect_set(start) AS met"),
-        F.expr("collect_set(if(is_firm, start, NULL)) AS firm"),
-        F.expr("collect_set(if(original = filled, start, NULL)) AS verbatim"),
+        F.expr("collect_set(span) AS met"),
+        F.expr("collect_set(if(is_firm, span, NULL)) AS firm"),
+        F.expr("collect_set(if(original = filled, span, NULL)) AS verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
         F.expr(f"{n_tokens('kind', is_kept_word)} AS n_words"),
         F.expr(f"{n_tokens('sign', 'one > 0')} AS n_signs"),
@@ -337,13 +334,14 @@ def _consistent_windows(hits: DataFrame, attempt: tuple[str, ...], min_share: fl
     names_kept = f"forall(slots, s -> s.kind != {_NAME} OR s.original = s.filled)"
     share = "(size(met) + width - 1) / item_tokens"
     has_anchors = f"2 * (n_words + if({share} >= {min_share}, n_signs, 0)) >= width"
+    parts = "transform(sequence(1, n), part -> named_struct('token', span.start + i, 'part', part))"
+    of_span = f"flatten(transform(span.lengths, (n, i) -> {parts}))"
     return alignments.selectExpr(
         "*",
         f"{one_filling_each} AND {names_apart} AS consistent",
-        f"if({has_anchors} OR {share} = 1 AND {names_kept}, met, firm) AS starts",
+        f"if({has_anchors} OR {share} = 1 AND {names_kept}, met, firm) AS spans",
     ).selectExpr(
         *attempt,
-        "shift",
-        "consistent AND size(starts) > size(verbatim) AS reparameterised",
-        "explode(if(consistent, starts, verbatim)) AS start",
+        "consistent AND size(spans) > size(verbatim) AS reparameterised",
+        f"flatten(transform(if(consistent, spans, verbatim), span -> {of_span})) AS covered",
     )

@@ -136,6 +136,21 @@ def test_slots_may_be_refilled_with_more_or_fewer_words(spark):
     ]
 
 
+def test_a_short_question_is_found_with_slots_of_any_length(spark):
+    # A question made up for the test.
+    pens = "Did {} pay {} dollars for the {} red pens that {} sold?"
+    fillings = [
+        ("Tom", "twenty-five", "thirty-one", "Ann"),
+        ("Ana Maria Costa", "two hundred and six", "3 million", "Li"),
+        ("Kim", "forty one", 4, "Jean-Luc\nMartin"),
+        ("Mary Jane", "twenty-five", "thirty-one", "Mary Jane"),
+    ]
+    texts = documents(spark, [amid_prose(pens.format(*filling)) for filling in fillings])
+    found = find_contamination(texts, benchmark(spark, [(1, pens.format("Tom", 5, 3, "Ann"))]))
+    rows = tuples(found, "doc_id", "coverage", "reparameterised")
+    assert rows == [(doc_id, 1.0, True) for doc_id in range(3)]
+
+
 def test_given_documents_equal_a_substring_search(spark, data_dir):
     texts = [(i, text.upper()) for i, text in given_rows(data_dir, "documents", "doc_id", "text")]
     items = given_rows(data_dir, "benchmark", "item_id", "text")
