@@ -9,14 +9,16 @@ one task is cut into slices, and still gets exactly the same values:
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from garrigue.functions.expressions import all_known, exprs, with_exprs
+from garrigue.operators.moving_means import STARTS, with_centred_means
 from garrigue.operators.skew import HotKeys, find_hot_keys, key_hash
 from garrigue.session import materialize
 
@@ -42,11 +44,14 @@ class Tally:
 
 @dataclass(frozen=True)
 class Feature:
-    """Output columns, made from tallies and from rows at most ``reach`` places away."""
+    """Output columns, made from tallies and from rows at most ``reach`` places away.
+
+    ``sweep`` adds columns for the outputs to rows that come sorted, with ``STARTS`` marked.
+    """
 
     outputs: Mapping[str, str]
     tallies: Sequence[Tally] = ()
-    helpers: Sequence[Mapping[str, str]] = ()
+    sweep: Callable[[DataFrame], DataFrame] | None = None
     reach: int = 0
 
 
@@ -101,48 +106,14 @@ def centred_means(columns: Sequence[str], widths: Sequence[int]) -> Feature:
         raise ValueError(f"Only an odd number of rows has a centre; got {list(widths)}.")
     if not columns:
         return Feature({})
-    reach = max(widths) // 2
-    # Looking up a block's sum costs about four times as much as adding a row to it.
-    block = max(2 * math.isqrt(reach), 1)
-    values = f"struct({', '.join(columns)})"
-    zeros = f"struct({', '.join(f'0D AS {name}' for name in columns)})"
-    blocks = {
-        "_behind": _sums_around(columns, block - 1, 0),
-        "_ahead": _sums_around(columns, 0, block - 1),
-    }
-    parts = {
-        "_earlier": f"row_number() OVER ({_SERIES}) - 1",
-        "_later": f"count(*) {_THROUGHOUT} - row_number() OVER ({_SERIES})",
-        "_first": f"first({values}) {_THROUGHOUT}",
-        "_last": f"last({values}) {_THROUGHOUT}",
-    }
-    sums, means = {}, {}
-    for width in widths:
-        half = width // 2
-        own = {f"_centre_{width}": _sums_around(columns, half % block, half % block)}
-        for distance in range(half % block + 1, half + 1, block):
-            own[f"_behind_{distance}"] = f"lag(_behind, {distance}, {zeros}) OVER ({_SERIES})"
-            own[f"_ahead_{distance}"] = f"lead(_ahead, {distance}, {zeros}) OVER ({_SERIES})"
-        parts |= own
-        for name in columns:
-            terms = [f"{part}.{name}" for part in own]
-            terms.append(f"if(_earlier < {half}, ({half} - _earlier) * _first.{name}, 0)")
-            terms.append(f"if(_later < {half}, ({half} - _later) * _last.{name}, 0)")
-            sums[f"_{name}_{width}"] = " + ".join(terms)
-            means[f"{name}_avg_{width}"] = _rounded(f"_{name}_{width} / {width}")
-    return Feature(means, helpers=[blocks, parts, sums], reach=reach)
-
-
-def _sums_around(columns: Sequence[str], before: int, after: int) -> str:
-    """A null counts as NaN, which unlike null carries through sums."""
-    frame = f"OVER ({_SERIES} ROWS BETWEEN {before} PRECEDING AND {after} FOLLOWING)"
-    sums = (f"sum(coalesce({name}, double('NaN'))) {frame} AS {name}" for name in columns)
-    return f"struct({', '.join(sums)})"
-
-
-def _rounded(mean: str) -> str:
-    # The inner rounding drops the noise of summing, so that a half is seen as a half.
-    return f"if(abs({mean}) < 1e15, rint(rint({mean} * 1e10) / 1e8) / 100, nanvl({mean}, NULL))"
+    means = {f"{name}_avg_{width}": f"_{name}_{width}" for name in columns for width in widths}
+
+    def sweep(rows: DataFrame) -> DataFrame:
+        added = (StructField(name, DoubleType()) for name in means.values())
+        schema = StructType([*rows.schema, *added])
+        return rows.mapInArrow(partial(with_centred_means, columns, widths), schema)
+
+    return Feature(means, sweep=sweep, reach=max(widths) // 2)
 
 
 def with_series_features(
@@ -168,15 +139,23 @@ def with_series_features(
     def finish(rows: DataFrame) -> DataFrame:
         restarted = {t.name: f"{t.name} - coalesce({t.name}_base, 0)" for t in tallies if t.reset}
         rows = with_exprs(rows, restarted)
-        for helper in (helper for feature in features for helper in feature.helpers):
-            rows = window.add(rows, helper)
         outputs = {
             name: f"if({all_known(keys)}, {value}, NULL)"
             for feature in features
             for name, value in feature.outputs.items()
         }
+        # After a sweep Spark no longer knows the rows' order, so all windows come first.
+        swept = [feature for feature in features if feature.sweep]
+        late = {name: outputs[name] for feature in swept for name in feature.outputs}
+        early = {name: value for name, value in outputs.items() if name not in late}
+        rows = window.add(rows, early | {STARTS: f"row_number() OVER ({_SERIES}) = 1"})
+        if swept:
+            carried = dict.fromkeys([*df.columns, *early, "_borrowed", STARTS])
+            rows = rows.sortWithinPartitions(*window.partition, *order).select(*carried)
+            for feature in swept:
+                rows = feature.sweep(rows)
         kept = [name for name in df.columns if name not in outputs]
-        return window.add(rows, outputs).where("NOT _borrowed").selectExpr(*kept, *outputs)
+        return with_exprs(rows, late).where("NOT _borrowed").selectExpr(*kept, *outputs)
 
     whole = df.where(f"NOT {hot.condition} OR NOT {all_known(keys)}") if hot else df
     whole = with_exprs(whole, {"_slice": apart, "_borrowed": "false"})
