@@ -4,9 +4,12 @@ from threading import Barrier
 
 import pytest
 
+from garrigue.columns import MEASURES
+from garrigue.functions.text import plain_decimal
 from garrigue.operators.skew import balanced_join, lookup_table
+from garrigue.plans.weather import valid_readings
 from garrigue.session import materialize, scratch_space, side_by_side
-from tests.support import plan_of, setting, tuples
+from tests.support import frame, plan_of, setting, tuples
 
 
 @pytest.fixture
@@ -38,3 +41,16 @@ def test_only_a_long_lookup_table_makes_rows_move(spark, no_automatic_broadcast)
     short, long = (balanced_join(rows, lookup_table(names, most), ["id"]) for most in (2, 1))
     assert (shuffles(short), shuffles(long)) == (0, 2)
     assert tuples(short) == tuples(long) == [(0, "0"), (1, "1"), (2, None)]
+
+
+def test_wide_readings_are_parsed_alike_without_a_pattern_match_per_cell(spark):
+    # Made-up cells, most of them deliberately malformed.
+    cells = ["1,5", " -0.25 ", "+3", "007", "9" * 400, "0.1234567890123456789", "NaN", "1e3", ".5"]
+    cells += ["5.", "1,2,3", "-", "", "1\n", "\t1", "\N{ARABIC-INDIC DIGIT THREE}", "1d", None]
+    texts = frame(spark, "row_id bigint, cell string", enumerate(cells * 2))
+    key = "row_id", "'6001001' AS poste", "'20240101' AS date_txt"
+    readings = valid_readings(texts.selectExpr(*key, *(f"cell AS {name}" for name in MEASURES)))
+    assert plan_of(readings).count("RLIKE") == 2
+    assert "Arrow" not in plan_of(readings.select("poste"))
+    expected = texts.selectExpr("row_id", *[plain_decimal("cell")] * len(MEASURES))
+    assert tuples(readings, "row_id", *MEASURES) == tuples(expected)
