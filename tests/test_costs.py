@@ -9,7 +9,8 @@ from garrigue.functions.text import plain_decimal
 from garrigue.operators.skew import balanced_join, lookup_table
 from garrigue.plans.weather import valid_readings
 from garrigue.session import materialize, scratch_space, side_by_side
-from tests.support import frame, plan_of, setting, tuples
+from garrigue.sources.saved_datasets import read_saved_dataset
+from tests.support import frame, on_every_write, plan_of, setting, tuples
 
 
 @pytest.fixture
@@ -54,3 +55,17 @@ def test_wide_readings_are_parsed_alike_without_a_pattern_match_per_cell(spark):
     assert "Arrow" not in plan_of(readings.select("poste"))
     expected = texts.selectExpr("row_id", *[plain_decimal("cell")] * len(MEASURES))
     assert tuples(readings, "row_id", *MEASURES) == tuples(expected)
+
+
+def test_unwanted_cells_of_saved_files_are_not_stored(spark, tmp_path):
+    def read():
+        rows = read_saved_dataset(spark, str(tmp_path), {"dep": "string"}, {"rr": "double"})
+        return tuples(rows, "file_no", "dep", "rr")
+
+    (tmp_path / "a.csv").write_text("dep;note;rr\n06;a long remark;1,5\n")
+    written = []
+    with on_every_write(spark, lambda rows: written.append(str(rows.collect()))):
+        assert read() == [(0, "06", 1.5)]
+    assert "a long remark" not in "".join(written)
+    (tmp_path / "b.csv").write_text('"one;two";dep;x;rr\n;13;;2\n')
+    assert read() == [(0, "06", 1.5), (1, "13", 2.0)]
