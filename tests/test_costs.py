@@ -6,11 +6,13 @@ import pytest
 
 from garrigue.columns import MEASURES
 from garrigue.functions.text import plain_decimal
+from garrigue.operators.imputation import fill_from_nearest_few
 from garrigue.operators.skew import balanced_join, lookup_table
 from garrigue.plans.weather import valid_readings
 from garrigue.session import materialize, scratch_space, side_by_side
+from garrigue.sources.geocoder import commune_hits
 from garrigue.sources.saved_datasets import read_saved_dataset
-from tests.support import frame, on_every_write, plan_of, setting, tuples
+from tests.support import day, frame, on_every_write, plan_of, setting, tuples
 
 
 @pytest.fixture
@@ -69,3 +71,18 @@ def test_unwanted_cells_of_saved_files_are_not_stored(spark, tmp_path):
     assert "a long remark" not in "".join(written)
     (tmp_path / "b.csv").write_text('"one;two";dep;x;rr\n;13;;2\n')
     assert read() == [(0, "06", 1.5), (1, "13", 2.0)]
+
+
+def test_donors_are_chosen_without_reading_the_measures_again(spark):
+    ddl = "row_id bigint, dep string, ville string, obs_date date, latitude double, rr double"
+    given = [(n, "13", f"T{n}", day(0), 43.0 + n, rr) for n, rr in enumerate([None, 1.0, 2.0])]
+    days = materialize(frame(spark, ddl, given).selectExpr("*", "5D AS longitude"))
+    filled = fill_from_nearest_few(days, ["rr"], 5)
+    scans = [line for line in plan_of(filled).splitlines() if "FileScan" in line and "rr#" in line]
+    assert len(scans) == 3
+    assert tuples(filled, "row_id", "rr") == [(0, 1.0), (1, 1.0), (2, 2.0)]
+
+
+def test_a_geocoder_reply_is_parsed_once(spark):
+    replies = spark.range(1).selectExpr("id AS reply_id", "'13' AS dep", "string(id) AS reply_text")
+    assert plan_of(commune_hits(replies)).count("from_json") == 1
