@@ -7,6 +7,7 @@ import pytest
 from garrigue.columns import MEASURES
 from garrigue.functions.text import plain_decimal
 from garrigue.operators.imputation import fill_from_nearest_few
+from garrigue.operators.rows import first_known, merge_repeats
 from garrigue.operators.skew import balanced_join, lookup_table
 from garrigue.plans.weather import valid_readings
 from garrigue.session import materialize, scratch_space, side_by_side
@@ -86,3 +87,22 @@ def test_donors_are_chosen_without_reading_the_measures_again(spark):
 def test_a_geocoder_reply_is_parsed_once(spark):
     replies = spark.range(1).selectExpr("id AS reply_id", "'13' AS dep", "string(id) AS reply_text")
     assert plan_of(commune_hits(replies)).count("from_json") == 1
+
+
+@pytest.mark.parametrize("most_hashes", [0, 100], ids=["shuffled", "broadcast"])
+def test_only_rows_that_share_a_key_are_aggregated(
+    spark, monkeypatch, no_automatic_broadcast, most_hashes
+):
+    repeats = [(1, 2, 5.0), (1, 1, None), (None, 3, 1.0), (None, 4, 2.0)]
+    rows = frame(spark, "key int, arrival int, x double", [*repeats, (2, 5, 3.0), (3, None, 4.0)])
+    aggregated, how = [], (["key"], "arrival", ["x"])
+
+    def count_and_merge(df, *rest):
+        aggregated.append(df.count())
+        return first_known(df, *rest)
+
+    monkeypatch.setattr("garrigue.operators.rows.first_known", count_and_merge)
+    monkeypatch.setattr("garrigue.operators.rows._MOST_BROADCAST_HASHES", most_hashes)
+    merged = merge_repeats(rows, *how, {"count(*) AS n": "1L"})
+    assert tuples(merged) == tuples(first_known(rows, *how, "count(*) AS n"))
+    assert aggregated == [len(repeats)]
