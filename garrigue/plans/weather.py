@@ -31,7 +31,7 @@ from garrigue.operators.series import centred_means, with_series_features
 from garrigue.operators.skew import balanced_join
 from garrigue.operators.upsert import upsert
 from garrigue.plans.collection import commune_codes_scrape
-from garrigue.session import materialize
+from garrigue.session import materialize, side_by_side
 from garrigue.sources.output import JobOutput
 from garrigue.sources.tables import read_table
 from garrigue.sources.weather_files import file_lines, skipped_files
@@ -194,19 +194,30 @@ def weather_archive_upsert(
     """
     out = JobOutput(spark, out_dir, "weather_archive_upsert")
     files = read_table(spark, data_dir, "weather_files")
-    lines = materialize(file_lines(files))
-    fresh = with_exprs(downloaded_readings(lines), {"row_id": "bigint(NULL)"})
     archive = out.table("archive", ["dep", "annee"])
-    if not archive.exists():
-        raw = read_raw_readings(spark, data_dir)
-        out.table("quarantine_rows").write(invalid_readings(raw))
-        archived = valid_readings(raw).unionByName(fresh.limit(0), allowMissingColumns=True)
-        archive.write(_current_readings(archived))
-    upsert(archive, _current_readings(fresh), STATION_DAY, _current_readings, moving=["dep"])
-    out.report(
-        quarantined_files=out.table("quarantine_files").write(skipped_files(files)),
-        quarantined_lines=out.table("quarantine_lines").write(rejected_lines(lines)),
-    )
+
+    def fresh_readings(lines: DataFrame) -> DataFrame:
+        return with_exprs(downloaded_readings(lines), {"row_id": "bigint(NULL)"})
+
+    def fill_archive() -> None:
+        if not archive.exists():
+            raw = read_raw_readings(spark, data_dir)
+            out.table("quarantine_rows").write(invalid_readings(raw))
+            no_lines = fresh_readings(file_lines(files)).limit(0)
+            archived = valid_readings(raw).unionByName(no_lines, allowMissingColumns=True)
+            archive.write(_current_readings(archived))
+
+    def read_downloads() -> tuple[DataFrame, dict[str, int]]:
+        lines = materialize(file_lines(files))
+        return materialize(_current_readings(fresh_readings(lines))), {
+            "quarantined_files": out.table("quarantine_files").write(skipped_files(files)),
+            "quarantined_lines": out.table("quarantine_lines").write(rejected_lines(lines)),
+        }
+
+    with out.scratch():
+        _, (fresh, quarantined) = side_by_side(spark, fill_archive, read_downloads)
+        upsert(archive, fresh, STATION_DAY, _current_readings, moving=["dep"])
+    out.report(**quarantined)
     change_kind = (
         "CASE WHEN file_id IS NULL THEN 'kept' WHEN row_id IS NULL THEN 'inserted'"
         " ELSE 'replaced' END AS change_kind"

@@ -11,10 +11,11 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from itertools import count
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from garrigue.functions.expressions import exprs, quoted
-from garrigue.session import scratch_space, shared_folder
+from garrigue.session import scratch_space, shared_folder, shuffle_partitions
 from garrigue.sources.files import Document
 
 log = logging.getLogger("garrigue")
@@ -50,10 +51,17 @@ _EMPTY_TEXT = uuid.uuid4().hex
 # This many appended versions are merged into one, and as many merged ones again, and so on.
 MERGED_AT_ONCE = 8
 
+# Spark merges small buckets and cuts up large ones; each piece writes a file for every partition
+# in its bucket. With many buckets, only partitions that are large themselves get several files.
+_BUCKETS_PER_TASK = 32
+
 # How Spark names a partition's folder: the characters that it escapes, and its word for null.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = Lock()
+
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 # What a write was made from: a fingerprint of the input, or the number of a batch.
@@ -155,7 +163,8 @@ class Table:
     def _new_version(self, rows: DataFrame, level: int = 0) -> tuple[_Version, int]:
         name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if self.by and self._format == "parquet":
-            rows = rows.hint("rebalance", *self.by)
+            n_buckets = _BUCKETS_PER_TASK * shuffle_partitions(self._spark)
+            rows = rows.hint("rebalance", n_buckets, *self.by)
         seen = Observation()
         metrics = exprs("count(*) AS written", f"collect_set({self._partition()}) AS partitions")
         rows = rows.observe(seen, *metrics)
@@ -175,7 +184,8 @@ class Table:
         # Without the second option, Spark refuses partitions that lie in different parent folders.
         nested = {"basePath": self._root, "ignoreInvalidPartitionPaths": True}
         reader = self._with_format(self._spark.read).schema(schema).options(**nested)
-        rows = reader.option("emptyValue", _EMPTY_TEXT).load(self._folders(versions))
+        with _listing_in_few_tasks(self._spark):
+            rows = reader.option("emptyValue", _EMPTY_TEXT).load(self._folders(versions))
         return rows.selectExpr(*map(self._restored, schema))
 
     def _restored(self, field: StructField) -> str:
@@ -207,6 +217,20 @@ class Table:
         return reader_or_writer.format(self._format).options(**self._options)
 
 
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders in one task per core. Unless told otherwise, Spark starts one per folder."""
+    with _LISTING_LOCK:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def _folder_name(column: str, value: str | None) -> str:
     escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or NULL_PARTITION)
     return f"{column}={escaped}"

@@ -8,7 +8,7 @@ from garrigue.session import materialize, scratch_space, shared_folder
 from garrigue.sources import output
 from garrigue.sources.output import JobOutput, Table
 from garrigue.sources.tables import SchemaError, fingerprint, read_table
-from tests.support import frame, tuples, write_tables
+from tests.support import frame, setting, tuples, write_tables
 
 DDL = "id int, dep string, value string"
 
@@ -140,3 +140,27 @@ def test_fingerprint_follows_the_files(spark, tmp_path):
     first = fingerprint(spark, write_tables(tmp_path, town_coords=[]), "town_coords")
     assert fingerprint(spark, tmp_path, "town_coords") == first
     assert fingerprint(spark, write_tables(tmp_path, town_coords=[]), "town_coords") != first
+
+
+def test_a_partly_replaced_table_is_listed_in_few_tasks(spark, out_dir):
+    context, table = spark.sparkContext, Table(spark, out_dir, ["dep"])
+    n_folders = context.defaultParallelism + 35
+    table.write(frame(spark, DDL, [(n, str(n), "old") for n in range(n_folders)]))
+    table.replace({("0",)}, frame(spark, DDL, [(0, "0", "new")]))
+    context.setLocalProperty("spark.jobGroup.id", out_dir)
+    try:
+        rows = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == n_folders
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(out_dir)
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_small_partitions_of_a_large_table_get_one_file_each(spark, out_dir):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("xxhash64(id) AS value", "id % 30 AS dep")
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        assert Table(spark, out_dir, ["dep"]).write(rows) == 60_000
+    assert len(data_files(out_dir)) == 30
